@@ -49,20 +49,24 @@ def changes_over_time(archives: Archives, registry: DataFrame) -> DataFrame:
     between = with_previous(archives.studies, ["study"], _AGE, "archive_id", "from_archive_id")
     between = without_nulls(between, "from_archive_id").selectExpr("study", "from_archive_id", "archive_id AS to_archive_id")
     steps = materialize(union_all([between, archives.latest().withColumnRenamed("archive_id", "from_archive_id")]))
+    key = ["study", "from_archive_id", "sample_id"]
 
     def state(entries: DataFrame, archive_column: str, name: str) -> DataFrame:
         ends = steps.withColumn("archive_id", F.col(archive_column))
         matched = lookup(entries, ends, ["study", "archive_id"], "inner", match_nulls=True)
-        return matched.select(*steps.columns, "sample_id", F.struct("global_sample_id", "clinical_id").alias(name))
+        return matched.select(*key, F.struct("to_archive_id", "global_sample_id", "clinical_id").alias(name))
 
+    before = state(archives.entries, "from_archive_id", "old")
+    after = state(union_all([archives.entries, registry]), "to_archive_id", "new")
     kind = first_label({"added": "old IS NULL", "removed": "new IS NULL"}, otherwise="changed")
     return (
-        state(archives.entries, "from_archive_id", "old")
-        .join(state(union_all([archives.entries, registry]), "to_archive_id", "new"), [*steps.columns, "sample_id"], "full")
+        before.join(after, key, "full")
         .where("old IS DISTINCT FROM new")
         .withColumn("change_kind", kind)
         .selectExpr(
-            *steps.columns,
+            "study",
+            "from_archive_id",
+            "coalesce(old, new).to_archive_id AS to_archive_id",
             "sample_id",
             "change_kind",
             "old.global_sample_id AS old_global_sample_id",

@@ -115,6 +115,4 @@ def severity(rule_name: str = "rule_name") -> Column:
 
 def first_error(rule_name: str = "rule_name") -> Column:
     """Aggregate: the error among a group's rule names that comes first in ``ERRORS``, or null."""
-    errors = text_array(ERRORS)
-    place = F.nullifzero(F.array_position(errors, F.col(rule_name)))
-    return F.element_at(errors, F.min(place).cast("int"))
+    return F.min_by(rule_name, F.nullifzero(F.array_position(text_array(ERRORS), F.col(rule_name))))

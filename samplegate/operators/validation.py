@@ -94,8 +94,11 @@ def manifest_verdicts(submissions: DataFrame, rows: DataFrame, findings: DataFra
 
 def rows_in_error(master: DataFrame, findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per study and broken rule, the number of master rows that break it, each row counted once."""
-    on_their_own = master.select("study", row_errors(vocabulary).alias("names")).selectExpr(
-        "study", "explode(names) AS rule_name", "1L AS n_rows"
+    # A monogenic case without a family history is among the required nulls already.
+    on_their_own = (
+        master.select("study", row_errors(vocabulary).alias("names"))
+        .selectExpr("study", "explode_outer(names) AS rule_name", "1L AS n_rows")
+        .where("rule_name != 'monogenic_history'")
     )
     # The groups of one rule share no rows, except for identity, which groups them in two ways.
     disjoint = [rule.name for rule in MASTER_GROUP_RULES if rule.name in ERRORS and rule.name != "identity"]

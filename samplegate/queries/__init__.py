@@ -6,8 +6,26 @@ runs a job unpacks the files that the job reads, and lets it write, in scratch s
 Where plain SQL can state a query's result, ``sql/{name}.sql`` does so in DuckDB's dialect.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of this package that take ``spark`` and ``folder``, by name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
 
 def equivalent_sql() -> dict[str, str]:
     """The SQL statements by query name. They expect the collection's tables as views."""
