@@ -10,12 +10,12 @@ from samplegate.functions.text import nulls_last
 type ReplicateOrder = Literal["text", "numeric"]
 
 # Local ids may hold ASCII letters, digits, inner spaces and _ - / ( ) . : =
-_FORBIDDEN_IN_ID = r"[^A-Za-z0-9 _\-/().:=]|\A | \z"
+_LOCAL_ID = r"\A(?! )[A-Za-z0-9 _\-/().:=]*+(?<! )\z"
 
 
 def has_bad_characters(local_id: str) -> Column:
     """Whether a study's own sample or participant id is unfit for the registry; null for null."""
-    return F.col(local_id).rlike(_FORBIDDEN_IN_ID)
+    return ~F.col(local_id).rlike(_LOCAL_ID)
 
 
 def has_wrong_prefix(global_id: str = "global_sample_id", study: str = "study") -> Column:

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-type Conditions = Mapping[str, Column | str]
+type Conditions = Mapping[str | int, Column | str]
 
 
 def first_label(conditions: Conditions, otherwise: str | None = None) -> Column:
@@ -18,6 +18,11 @@ def all_labels(conditions: Conditions) -> Column:
     return F.array_compact(F.array(*_labels(conditions)))
 
 
+def per_label(rows: DataFrame, name: str, conditions: Conditions) -> DataFrame:
+    """One row per row and condition that holds, with the condition's label in column ``name``."""
+    return rows.withColumn(name, F.explode(F.array(*_labels(conditions)))).where(f"{name} IS NOT NULL")
+
+
 def _labels(conditions: Conditions) -> list[Column]:
     return [
         F.when(F.expr(condition) if isinstance(condition, str) else condition, label)

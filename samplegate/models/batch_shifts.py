@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.text import to_number
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, without_nulls
+from samplegate.runtime.scratch import materialize
 
 # A feature is unusual if its shift is both beyond chance and large enough to matter.
 MIN_Z_SCORE = 4.0
@@ -87,7 +88,8 @@ def _value_counts(samples: DataFrame, key: str) -> DataFrame:
         "r260_280": _band(to_number("r260_280"), 0.25),
     }
     values = samples.select(key, *(value.alias(name) for name, value in features.items()))
-    return without_nulls(count_rows(values.unpivot(key, list(features), "feature", "value"), [key, "feature", "value"]), "value")
+    cells = values.unpivot(key, list(features), "feature", "value")
+    return without_nulls(materialize(count_rows(cells, [key, "feature", "value"])), "value")
 
 
 def _band(number: Column, width: float) -> Column:

@@ -21,12 +21,16 @@ REMAINS = "NOT is_excluded"
 _CHECKER = ["study_family", "checked_as"]
 
 
+def audited_columns(compared: Sequence[str]) -> list[str]:
+    """The manifest columns that an audit which compares ``compared`` reads."""
+    return list(dict.fromkeys([*REQUIRED_COLUMNS, *AGE_COLUMNS, *columns_for_reports(compared)]))
+
+
 def clean_pool(
     pool: DataFrame, exclusion_lines: DataFrame, corrections: DataFrame, studies: DataFrame, compared: Sequence[str]
 ) -> DataFrame:
     """The columns that the audit needs, with corrections applied and excluded rows marked ``is_excluded``."""
-    columns = dict.fromkeys([*OWNER, *REQUIRED_COLUMNS, *AGE_COLUMNS, *columns_for_reports(compared)])
-    flagged = flag_excluded(pool.select(*columns), exclusion_lines)
+    flagged = flag_excluded(pool.select(*OWNER, *audited_columns(compared)), exclusion_lines)
     return with_family(with_corrections(flagged, corrections).drop("old_clinical_id"), studies, "own_family")
 
 

@@ -51,20 +51,23 @@ def combined_rows(pool: DataFrame, wanted: DataFrame, keys: Sequence[str] = ())
     return own.unionByName(shared)
 
 
-def tally(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, Column]) -> DataFrame:
-    """``n_rows`` and the named spans of each group."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *(span.alias(name) for name, span in spans.items()))
+def tally(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, Column], weight: str = "1") -> DataFrame:
+    """``n_rows`` and the named spans of each group. A row stands for ``weight`` rows."""
+    named = (span.alias(name) for name, span in spans.items())
+    return rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS n_rows"), *named)
 
 
-def pooled_tally(pool: DataFrame, keys: Sequence[str], spans: Mapping[str, Column]) -> DataFrame:
+def pooled_tally(
+    pool: DataFrame, keys: Sequence[str], spans: Mapping[str, Column], weight: str = "1"
+) -> DataFrame:
     """``tally`` over combined rows.
 
     A group that a submission has rows in is tallied together with its history's rows, and the history's
     own spans are kept as ``history_{name}``. The history's groups follow with a null ``submission_id``:
     what holds for them holds for every submission of the family.
     """
-    own = tally(submitted_part(pool), [*OWNER, *keys], spans)
-    shared = tally(history_part(pool), ["study_family", *keys], spans)
+    own = tally(submitted_part(pool), [*OWNER, *keys], spans, weight)
+    shared = tally(history_part(pool), ["study_family", *keys], spans, weight)
     earlier = shared.withColumnsRenamed({name: f"history_{name}" for name in ("n_rows", *spans)})
     merged = {name: merge_spans(name, f"history_{name}") for name in spans}
     together = lookup(own, earlier, ["study_family", *keys], match_nulls=True).withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.ids import has_bad_characters, has_wrong_prefix, in_study_spelling
-from samplegate.functions.labels import all_labels, first_label
+from samplegate.functions.labels import first_label, per_label
 from samplegate.operators.families import linked_studies, with_family
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 
@@ -113,17 +113,13 @@ def integrity_findings(registry: DataFrame, studies: DataFrame) -> DataFrame:
     """Entries that would be refused today, or lie under a linked study's code, where no check looks."""
     global_id = ["study", "global_sample_id"]
     shared = count_rows(registry, global_id, "n_holders").where("n_holders > 1")
-    findings = all_labels(
-        {
-            "null_id": "global_sample_id IS NULL OR clinical_id IS NULL",
-            "shared_global_id": "n_holders > 1",
-            "wrong_prefix": has_wrong_prefix(),
-            "bad_characters": has_bad_characters("sample_id") | has_bad_characters("clinical_id"),
-            "linked_code": "study_family IS NOT NULL",
-        }
-    )
-    return (
-        lookup(registry, shared, global_id)
-        .join(linked_studies(studies), "study", "left")
-        .select("study", "sample_id", F.explode(findings).alias("finding"), "global_sample_id", "clinical_id")
-    )
+    findings = {
+        "null_id": "global_sample_id IS NULL OR clinical_id IS NULL",
+        "shared_global_id": "n_holders > 1",
+        "wrong_prefix": has_wrong_prefix(),
+        "bad_characters": has_bad_characters("sample_id") | has_bad_characters("clinical_id"),
+        "linked_code": "study_family IS NOT NULL",
+    }
+    entries = lookup(registry, shared, global_id).join(linked_studies(studies), "study", "left")
+    found = per_label(entries, "finding", findings)
+    return found.select("study", "sample_id", "finding", "global_sample_id", "clinical_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.ids import has_bad_characters, has_wrong_prefix
-from samplegate.functions.labels import all_labels, first_label
+from samplegate.functions.labels import first_label, per_label
 from samplegate.operators.families import linked_studies
 from samplegate.operators.frames import count_rows, lookup, without_nulls
 from samplegate.sources.tables import SCHEMAS
@@ -60,22 +60,20 @@ def addition_findings(additions: DataFrame) -> DataFrame:
     for flag, ids in {"n_same_sample": ["study", "sample_id"], "n_same_global": ["global_sample_id"]}.items():
         repeats = count_rows(additions, ["request_id", *ids], flag).where(f"{flag} > 1")
         flagged = lookup(flagged, repeats, ["request_id", *ids])
-    findings = all_labels(
-        {
-            "missing_id": "study IS NULL OR sample_id IS NULL OR global_sample_id IS NULL",
-            "duplicate_sample_id": "n_same_sample > 1",
-            "duplicate_global_id": "n_same_global > 1",
-            "wrong_prefix": has_wrong_prefix(),
-            "bad_sample_id": has_bad_characters("sample_id"),
-            "bad_clinical_id": has_bad_characters("clinical_id"),
-        }
-    )
+    findings = {
+        "missing_id": "study IS NULL OR sample_id IS NULL OR global_sample_id IS NULL",
+        "duplicate_sample_id": "n_same_sample > 1",
+        "duplicate_global_id": "n_same_global > 1",
+        "wrong_prefix": has_wrong_prefix(),
+        "bad_sample_id": has_bad_characters("sample_id"),
+        "bad_clinical_id": has_bad_characters("clinical_id"),
+    }
     bad_value = """CASE
         WHEN finding IN ('duplicate_sample_id', 'bad_sample_id') THEN sample_id
         WHEN finding IN ('duplicate_global_id', 'wrong_prefix') THEN global_sample_id
         WHEN finding = 'bad_clinical_id' THEN clinical_id
     END AS bad_value"""
-    return flagged.withColumn("finding", F.explode(findings)).selectExpr("request_id", "entry_no", "finding", bad_value)
+    return per_label(flagged, "finding", findings).selectExpr("request_id", "entry_no", "finding", bad_value)
 
 
 def refusals(findings: DataFrame) -> DataFrame:

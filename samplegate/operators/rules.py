@@ -1,8 +1,9 @@
 """The rules of the base check, as data. ``validation`` evaluates them."""
 
-from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from itertools import groupby
+from operator import attrgetter, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -55,6 +56,11 @@ class GroupRule(NamedTuple):
     determines: str | None
     per_study: bool = True
 
+    @property
+    def column(self) -> str:
+        """The column to name in a finding."""
+        return self.given or self.determines
+
 
 ONE_STUDY = GroupRule("several_studies", given=None, determines="study", per_study=False)
 ARM_TYPE = GroupRule("arm_type", given="study_arm", determines="study_type")
@@ -96,17 +102,19 @@ def phenotype_rules() -> list[RowRule]:
     return [RowRule(name, "phenotype", F.expr(condition)) for name, condition in conditions.items()]
 
 
-def broken_rules(rules: list[RowRule]) -> Column:
-    """The distinct names of the rules that a row breaks, as an array in the rules' order."""
-    conditions = defaultdict(list)
-    for rule in rules:
-        conditions[rule.name].append(rule.is_broken)
-    return all_labels({name: reduce(or_, tests) for name, tests in conditions.items()})
+def row_errors(vocabulary: Vocabulary) -> list[RowRule]:
+    """The row rules that reject a manifest."""
+    return [rule for rule in row_rules(vocabulary) if rule.name in ERRORS]
+
+
+def breaks_any(rules: Iterable[RowRule]) -> Column:
+    """Whether a row breaks one of the rules; never null."""
+    return F.coalesce(reduce(or_, (rule.is_broken for rule in rules)), F.lit(False))
 
 
-def row_errors(vocabulary: Vocabulary) -> Column:
-    """The names of the errors that a row commits on its own, as an array."""
-    return broken_rules([rule for rule in row_rules(vocabulary) if rule.name in ERRORS])
+def conditions_by_name(rules: Iterable[RowRule]) -> dict[str, Column]:
+    """For each rule name, whether a row breaks it in any column."""
+    return {name: breaks_any(same_name) for name, same_name in groupby(rules, attrgetter("name"))}
 
 
 def severity(rule_name: str = "rule_name") -> Column:

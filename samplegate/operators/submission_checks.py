@@ -6,9 +6,10 @@ All take submitted rows: ``submission_id``, ``row_no`` and the manifest columns.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplegate.functions.labels import per_label
 from samplegate.functions.text import is_numeric
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
-from samplegate.operators.rules import ARM_TYPE, DIAGNOSIS_PHENOTYPE, broken_rules, phenotype_rules, severity
+from samplegate.operators.rules import ARM_TYPE, DIAGNOSIS_PHENOTYPE, conditions_by_name, phenotype_rules, severity
 from samplegate.template import AGE_COLUMNS, REQUIRED_COLUMNS
 
 EXAMPLE_ROWS = 30
@@ -42,7 +43,7 @@ def non_numeric_ages(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def phenotype_rule_findings(rows: DataFrame) -> DataFrame:
     """One row per submitted row and phenotype rule that it breaks."""
-    broken = rows.withColumn("rule_name", F.explode(broken_rules(phenotype_rules())))
+    broken = per_label(rows, "rule_name", conditions_by_name(phenotype_rules()))
     context = ["global_sample_id", "study_type", "phenotype"]
     return broken.select("submission_id", "row_no", "rule_name", severity().alias("severity"), *context)
 

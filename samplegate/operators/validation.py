@@ -5,11 +5,12 @@ A finding has the manifest's keys, ``rule_name``, ``severity``, ``study``, ``col
 the smallest and the greatest of their values.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samplegate.functions.labels import per_label
 from samplegate.functions.spans import is_mixed, span_of
 from samplegate.functions.text import text_array
 from samplegate.operators.frames import count_rows, lookup, union_all
@@ -21,6 +22,8 @@ from samplegate.operators.rules import (
     MASTER_GROUP_RULES,
     GroupRule,
     RowRule,
+    breaks_any,
+    conditions_by_name,
     first_error,
     row_errors,
     row_rules,
@@ -29,6 +32,7 @@ from samplegate.operators.rules import (
 from samplegate.operators.vocabulary import Vocabulary
 
 _GROUP = ("bad_value", "rule_no", "study")
+_DESIGN = ("study", "study_arm", "study_type", "diagnosis", "phenotype")
 
 
 def manifest_findings(
@@ -54,25 +58,21 @@ def as_findings(parts: Iterable[DataFrame]) -> DataFrame:
 
 def row_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[RowRule]) -> DataFrame:
     """Evaluate all row rules in one scan. Only broken cells are counted and shuffled."""
-    columns = list(dict.fromkeys(rule.column for rule in rules))
-    tested = rows.select(
-        *dict.fromkeys([*keys, "study", *columns]), F.array(*(rule.is_broken for rule in rules)).alias("outcomes")
-    )
-    broken = tested.selectExpr("*", "posexplode(outcomes) AS (rule_no, is_broken)").where("is_broken")
+    broken = per_label(rows.where(breaks_any(rules)), "rule_no", dict(enumerate(rule.is_broken for rule in rules)))
     bad_value = f"elt(rule_no + 1, {', '.join(rule.column for rule in rules)}) AS bad_value"
     counted = count_rows(broken.selectExpr(*keys, "rule_no", "study", bad_value), [*keys, *_GROUP])
-    return _named(counted, keys, rules, lambda rule: rule.column)
+    return _named(counted, keys, rules)
 
 
 def group_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
-    """Evaluate all group rules in one scan and one shuffle, within the manifests that ``keys`` tell apart."""
-    groups = tally(_memberships(rows, keys, rules), [*_GROUP, *keys], {"span": span_of("determined")})
+    """Evaluate all group rules in one aggregation, within the manifests that ``keys`` tell apart."""
+    groups = tally(_memberships(rows, keys, rules), [*_GROUP, *keys], {"span": span_of("determined")}, "n_rows")
     return _broken_groups(groups, keys, rules)
 
 
 def pooled_group_findings(pool: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
     """``group_findings`` of every submission together with its history; the result is pooled likewise."""
-    groups = pooled_tally(_memberships(pool, OWNER, rules), _GROUP, {"span": span_of("determined")})
+    groups = pooled_tally(_memberships(pool, OWNER, rules), _GROUP, {"span": span_of("determined")}, "n_rows")
     return _broken_groups(groups, OWNER, rules)
 
 
@@ -95,11 +95,9 @@ def manifest_verdicts(submissions: DataFrame, rows: DataFrame, findings: DataFra
 def rows_in_error(master: DataFrame, findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per study and broken rule, the number of master rows that break it, each row counted once."""
     # A monogenic case without a family history is among the required nulls already.
-    on_their_own = (
-        master.select("study", row_errors(vocabulary).alias("names"))
-        .selectExpr("study", "explode_outer(names) AS rule_name", "1L AS n_rows")
-        .where("rule_name != 'monogenic_history'")
-    )
+    rules = [rule for rule in row_errors(vocabulary) if rule.name != "monogenic_history"]
+    faulty = per_label(master.where(breaks_any(rules)), "rule_name", conditions_by_name(rules))
+    on_their_own = faulty.selectExpr("study", "rule_name", "1L AS n_rows")
     # The groups of one rule share no rows, except for identity, which groups them in two ways.
     disjoint = [rule.name for rule in MASTER_GROUP_RULES if rule.name in ERRORS and rule.name != "identity"]
     in_groups = findings.where(F.col("rule_name").isin(disjoint)).select("study", "rule_name", "n_rows")
@@ -116,28 +114,37 @@ def rows_in_error(master: DataFrame, findings: DataFrame, vocabulary: Vocabulary
 
 
 def _memberships(rows: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
-    """One row per row and rule: the group it falls in, and its value of the determined column."""
+    """For each rule, the group that ``n_rows`` rows fall in, and their value of the determined column."""
 
-    def fields(rule_no: int, rule: GroupRule) -> str:
+    def fields(rule: GroupRule) -> str:
         study = "study" if rule.per_study else None
         has_group = " AND ".join(f"{name} IS NOT NULL" for name in (study, rule.given) if name) or "true"
         values = (name or "CAST(NULL AS string)" for name in (study, rule.given, rule.determines))
-        return f"{rule_no}, {has_group}, {', '.join(values)}"
+        return f"{rules.index(rule)}, {has_group}, {', '.join(values)}"
 
-    stacked = ", ".join(fields(rule_no, rule) for rule_no, rule in enumerate(rules))
-    names = "rule_no, has_group, study, bad_value, determined"
-    return rows.selectExpr(*keys, f"stack({len(rules)}, {stacked}) AS ({names})").where("has_group")
+    def stacked(source: DataFrame, chosen: list[GroupRule]) -> DataFrame:
+        stack = f"stack({len(chosen)}, {', '.join(map(fields, chosen))})"
+        names = "rule_no, has_group, study, bad_value, determined"
+        return source.selectExpr(*keys, "n_rows", f"{stack} AS ({names})").where("has_group")
+
+    # A manifest has few distinct designs, so rules on those need not see every row.
+    designs = count_rows(rows, [*keys, *_DESIGN])
+    on_design = [rule for rule in rules if rule.column in _DESIGN and rule.determines in _DESIGN]
+    on_ids = [rule for rule in rules if rule not in on_design]
+    return stacked(rows.withColumn("n_rows", F.lit(1)), on_ids).unionByName(stacked(designs, on_design))
 
 
 def _broken_groups(groups: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
     must_be_unique = F.col("rule_no").isin([no for no, rule in enumerate(rules) if rule.determines is None])
     broken = groups.where(is_mixed("span") | (must_be_unique & (F.col("n_rows") > 1)))
-    competing = F.when(is_mixed("span"), F.array("span.low.value", "span.high.value")).alias("competing_values")
-    return _named(broken, keys, rules, lambda rule: rule.given or rule.determines, competing)
+    competing = F.when(is_mixed("span"), F.array("span.low.value", "span.high.value"))
+    return _named(broken, keys, rules, competing.alias("competing_values"))
 
 
-def _named(counted: DataFrame, keys: Sequence[str], rules: Sequence, column_of: Callable, *details) -> DataFrame:
+def _named(
+    counted: DataFrame, keys: Sequence[str], rules: Sequence[RowRule | GroupRule], *details: Column
+) -> DataFrame:
     """Replace ``rule_no``, which keeps the shuffle narrow, by the rule's name and column."""
     rule_name = F.get(text_array(rule.name for rule in rules), "rule_no").alias("rule_name")
-    column_name = F.get(text_array(map(column_of, rules)), "rule_no").alias("column_name")
+    column_name = F.get(text_array(rule.column for rule in rules), "rule_no").alias("column_name")
     return counted.select(*keys, rule_name, "study", column_name, "bad_value", "n_rows", *details)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from samplegate.functions.text import fold_ascii_case, is_one_of
 from samplegate.operators.frames import count_rows, lookup, without_nulls
+from samplegate.runtime.scratch import materialize
 from samplegate.template import CODED_COLUMNS, TRAIT_COLUMNS
 
 MAX_INLINED_VALUES = 10_000
@@ -50,7 +51,7 @@ def suggest_fixes(samples: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """
     key = ["column_name", "bad_value"]
     cells = samples.unpivot([], TRAIT_COLUMNS, *key)
-    misspelt = _not_allowed(count_rows(cells, key), vocabularies)
+    misspelt = materialize(_not_allowed(count_rows(cells, key), vocabularies))
     length = F.length("allowed_value")
     near = vocabularies.withColumn("length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
     n_edits = F.levenshtein(fold_ascii_case("bad_value"), fold_ascii_case("allowed_value")).cast("bigint")

@@ -1,11 +1,15 @@
 """Loading each family's history, and combining submissions with it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samplegate.operators.families import families_of
 from samplegate.operators.history import assemble_history, in_sequence, samples_per_batch, sequence_verdicts
-from samplegate.operators.pools import make_pool
+from samplegate.operators.pools import OWNER, make_pool
 from samplegate.sinks.store import Store, Version
+from samplegate.template import MANIFEST_COLUMNS
 
 
 def load_history(families: DataFrame, master: DataFrame, studies: DataFrame, published_root: str, out: str) -> Version:
@@ -18,15 +22,22 @@ def load_history(families: DataFrame, master: DataFrame, studies: DataFrame, pub
 
 
 def combine(
-    submissions: DataFrame, rows: DataFrame, master: DataFrame, studies: DataFrame, published_root: str, out: str
+    submissions: DataFrame,
+    rows: DataFrame,
+    master: DataFrame,
+    studies: DataFrame,
+    published_root: str,
+    out: str,
+    columns: Sequence[str] = MANIFEST_COLUMNS,
 ) -> Version:
     """Check that each submission continues its family's history, and pool the accepted ones with it.
 
-    Writes ``verdicts`` and the ``pool`` that the audit takes. ``operators.pools.combined_rows`` gives any
-    submission's combined rows from it.
+    Writes ``verdicts`` and the ``pool`` that the audit takes, with the given manifest ``columns``.
+    ``operators.pools.combined_rows`` gives any submission's combined rows from it.
     """
     history = assemble_history(families_of(submissions, studies), master, studies, published_root)
     with Store(master.sparkSession, out).new_version() as version:
         verdicts = version.save("verdicts", sequence_verdicts(submissions, rows, history, studies))
-        version.save("pool", make_pool(in_sequence(verdicts), rows, history.rows))
+        pool = make_pool(in_sequence(verdicts), rows.withColumn("origin", F.lit("submission")), history.rows)
+        version.save("pool", pool.select(*OWNER, "origin", *columns))
     return version

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.labels import first_label
+from samplegate.operators.audit import audited_columns
 from samplegate.operators.publishing import WRITES, first_of_each_family
 from samplegate.plans.audit import Standards, audit
 from samplegate.plans.history import combine
@@ -45,39 +45,36 @@ def intake(
     """
     spark = uploads.sparkSession
 
-    def stage(name: str, job: Callable[..., Version]) -> Version:
-        return Store(spark, f"{out}/{name}").latest() or job(out=f"{out}/{name}")
+    def stage(name: str, job: Callable[..., Version], *inputs: object, **options: object) -> Version:
+        return Store(spark, f"{out}/{name}").latest() or job(*inputs, out=f"{out}/{name}", **options)
 
-    ingested = stage("ingest", partial(ingest, uploads, locations.bucket, standards.vocabularies))
-    consent = {"first_confirmed": F.lit(True), "may_overwrite": F.lit(False)}
-    submissions, rows = ingested["verdicts"].where("verdict = 'ok'").drop("verdict", "n_rows", "filename").withColumns(consent), ingested["rows"]
+    ingested = stage("ingest", ingest, uploads, locations.bucket, standards.vocabularies)
+    answers = {"first_confirmed": F.lit(True), "may_overwrite": F.lit(False)}
+    accepted = ingested["verdicts"].where("verdict = 'ok'")
+    submissions, rows = accepted.drop("verdict", "n_rows", "filename").withColumns(answers), ingested["rows"]
 
-    combined = stage("combine", partial(combine, submissions, rows, master, standards.studies, locations.published_root))
-    audited = stage("audit", partial(audit, combined, standards, locations.exclusions, locations.corrections, columns=columns))
+    history = master, standards.studies, locations.published_root
+    combined = stage("combine", combine, submissions, rows, *history, columns=audited_columns(columns))
+    audited = stage("audit", audit, combined, standards, locations.exclusions, locations.corrections, columns=columns)
 
     sound = submissions.join(audited["verdicts"].where("verdict = 'ok'"), "submission_id", "left_semi")
     admitted = materialize(first_of_each_family(sound, standards.studies))
     admitted_rows = rows.join(admitted, "submission_id", "left_semi")
     published = publish(admitted, admitted_rows, standards, locations.published_root, f"{out}/publish")
+    return stage("outcomes", _record_outcomes, ingested, combined, audited, published)
 
-    def summarize(out: str) -> Version:
-        with Store(spark, out).new_version() as version:
-            version.save("outcomes", _outcomes(*(step["verdicts"] for step in (ingested, combined, audited, published))))
-        return version
 
-    return stage("outcomes", summarize)
-
-
-def _outcomes(ingested: DataFrame, combined: DataFrame, audited: DataFrame, published: DataFrame) -> DataFrame:
+def _record_outcomes(ingested: Version, combined: Version, audited: Version, published: Version, out: str) -> Version:
     key = "submission_id"
-    written = published.selectExpr(key, "verdict AS publish", f"IF({WRITES}, target_path, NULL) AS target_path", "n_written")
-    last_stage = first_label({"ingest": "combine IS NULL", "combine": "audit IS NULL", "audit": "audit != 'ok'"}, otherwise="publish")
-    return (
-        ingested.selectExpr(key, "object_path", "verdict AS ingest")
-        .join(combined.selectExpr(key, "verdict AS combine"), key, "left")
-        .join(audited.selectExpr(key, "verdict AS audit", "n_conflicts"), key, "left")
-        .join(written, key, "left")
-        .withColumn("stage", last_stage)
+    written = ["verdict AS publish", f"IF({WRITES}, target_path, NULL) AS target_path", "n_written"]
+    stops = {"ingest": "combine IS NULL", "combine": "audit IS NULL", "audit": "audit != 'ok'"}
+    outcomes = (
+        ingested["verdicts"]
+        .selectExpr(key, "object_path", "verdict AS ingest")
+        .join(combined["verdicts"].selectExpr(key, "verdict AS combine"), key, "left")
+        .join(audited["verdicts"].selectExpr(key, "verdict AS audit", "n_conflicts"), key, "left")
+        .join(published["verdicts"].selectExpr(key, *written), key, "left")
+        .withColumn("stage", first_label(stops, otherwise="publish"))
         .selectExpr(
             "object_path",
             "stage",
@@ -87,3 +84,6 @@ def _outcomes(ingested: DataFrame, combined: DataFrame, audited: DataFrame, publ
             "coalesce(n_written, 0) AS n_written",
         )
     )
+    with Store(ingested.spark, out).new_version() as version:
+        version.save("outcomes", outcomes)
+    return version

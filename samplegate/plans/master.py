@@ -1,10 +1,10 @@
 """Keeping the master sheet as a stored table: importing it from CSV, and merging published batches in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplegate.functions.labels import first_label
-from samplegate.functions.text import to_number
+from samplegate.functions.text import is_numeric, to_number
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import lookup, union_all
 from samplegate.operators.history import file_catalog, manifest_files
@@ -17,25 +17,35 @@ from samplegate.sources.folders import list_tree
 from samplegate.template import AGE_COLUMNS, MANIFEST_COLUMNS
 
 
-def import_master(spark: SparkSession, sheet_path: str, out: str) -> Version:
+def import_master(spark: SparkSession, sheet_path: str, out: str, shelf_digits: int = 1) -> Version:
     """Load the CSV master sheet into the typed table ``samples``, with a report of its ``bad_ages``.
 
-    Ages become numbers, everything else stays text, and legacy columns are dropped. The table is sorted
-    by study into files of even size. A filter on ``study`` then skips all other row groups, without a
-    folder for each of very many small studies or a single task for a large one.
+    Ages become numbers, everything else stays text, and legacy columns are dropped. The table is stored
+    by study, for ``read_study``. A folder per study would mean very many tiny files, so studies share
+    ``16 ** shelf_digits`` folders and are sorted within each file. Several tasks write a crowded folder.
     """
-    # Sorting samples its input first, which is cheap on a columnar copy and would parse a CSV file twice.
-    sheet = materialize(read_master_sheet(spark, sheet_path).select(*MANIFEST_COLUMNS))
     numbers = {age: to_number(age) for age in AGE_COLUMNS}
-    n_bad_ages = sum((F.isnotnull(age) & number.isNull()).cast("bigint") for age, number in numbers.items())
+    unreadable = {age: F.when(~is_numeric(age), F.col(age)) for age in AGE_COLUMNS}
+    extras = {
+        "n_bad_ages": sum(text.isNotNull().cast("bigint") for text in unreadable.values()),
+        "unreadable_ages": F.struct(*(text.alias(age) for age, text in unreadable.items())),
+        "shelf": F.left(_study_digest(F.col("study")), F.lit(shelf_digits)),
+    }
+    sheet = read_master_sheet(spark, sheet_path).select(*MANIFEST_COLUMNS).withColumns(numbers | extras)
+    shelved = sheet.hint("rebalance", "shelf").sortWithinPartitions("shelf", "study")
     with Store(spark, out).new_version() as version:
-        version.save_all(
-            samples=sheet.withColumns({**numbers, "n_bad_ages": n_bad_ages}).orderBy("study", "global_sample_id", "sample_id"),
-            bad_ages=non_numeric_ages(sheet, ["study", "global_sample_id", "sample_id"]),
-        )
+        ids = ["study", "global_sample_id", "sample_id"]
+        faulty = version.save("samples", shelved, ["shelf"]).where("n_bad_ages > 0")
+        version.save("bad_ages", non_numeric_ages(faulty.select(*ids, "unreadable_ages.*"), ids))
     return version
 
 
+def read_study(imported: Version, study: str) -> DataFrame:
+    """One study's rows of an imported master. Only its folder is opened."""
+    on_shelf = F.startswith(_study_digest(F.lit(study)), "shelf")
+    return imported["samples"].where(on_shelf & (F.col("study") == study)).drop("shelf")
+
+
 def refresh_master(master: DataFrame, studies: DataFrame, published_root: str, out: str) -> Version:
     """Add the published batches that ``master`` lacks, and write the result as ``samples``.
 
@@ -57,3 +67,7 @@ def refresh_master(master: DataFrame, studies: DataFrame, published_root: str, o
             held_files=pending.where("is_doubtful").selectExpr("path AS file_path", "'duplicate_mid' AS reason"),
         )
     return version
+
+
+def _study_digest(study: Column) -> Column:
+    return F.md5(F.coalesce(study, F.lit("")))

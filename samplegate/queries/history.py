@@ -8,7 +8,6 @@ from samplegate.operators.headers import header_layouts
 from samplegate.operators.identities import key_clashes
 from samplegate.plans import history as jobs
 from samplegate.runtime.scratch import materialize, scratch_path
-from samplegate.sinks.store import Version
 from samplegate.sources.csv_manifests import read_csv_headers, read_csv_rows
 from samplegate.sources.folders import list_tree
 from samplegate.sources.tables import Tables
@@ -51,7 +50,10 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def combine_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each submission is the same study as its history and the next batch, and their joint size."""
-    return combine_collection(Tables(spark, folder))["verdicts"].drop("study", "study_family")
+    tables = Tables(spark, folder)
+    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies
+    combined = jobs.combine(*inputs, unpack_published(tables), scratch_path(spark, "combine"))
+    return combined["verdicts"].drop("study", "study_family")
 
 
 def history_key_clashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,11 +77,5 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     return differences.resubmission_changes(tables.submissions, tables.submitted_samples)
 
 
-def combine_collection(tables: Tables) -> Version:
-    """Run the combine job on all submissions of a collection."""
-    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies
-    return jobs.combine(*inputs, unpack_published(tables), scratch_path(tables.spark, "combine"))
-
-
 def _published_files(tables: Tables) -> DataFrame:
     return tables.finalized_files.selectExpr("file_path AS path", "csv_text AS content")

@@ -15,7 +15,8 @@ from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unp
 
 def import_master_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The master sheet loaded from CSV into a typed table, with each row's number of unreadable ages."""
-    return import_master(spark, unpack_master_sheet(Tables(spark, folder)), scratch_path(spark, "master"))["samples"]
+    imported = import_master(spark, unpack_master_sheet(Tables(spark, folder)), scratch_path(spark, "master"))
+    return imported["samples"].drop("unreadable_ages", "shelf")
 
 
 def refresh_master_sheet(spark: SparkSession, folder: str) -> DataFrame:

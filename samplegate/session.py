@@ -4,7 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_PLANNER_DEFAULTS = {
+    # One study can hold a large share of all samples. By default Spark leaves such a join key in one
+    # task whenever splitting it would cost the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Manifest text shrinks about tenfold in Parquet. Unaware of that, Spark's size check would let
+    # tables of millions of rows be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -18,15 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    split_skewed_joins(spark)
+    apply_planner_defaults(spark)
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even when that costs another shuffle.
-
-    One study can hold a large share of all samples, and by default Spark leaves such a key in one task
-    whenever the next step could reuse the join's partitioning. A value set by the user is respected.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def apply_planner_defaults(spark: SparkSession) -> None:
+    """Set the two planner options that keep joins safe on this data, unless the user has set them."""
+    for key, value in _PLANNER_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplegate.session import split_skewed_joins
+from samplegate.session import apply_planner_defaults
 from samplegate.template import ENTRY_COLUMNS, MANIFEST_COLUMNS, MASTER_COLUMNS
 
 
@@ -37,7 +37,7 @@ class Tables:
     """The tables of a collection as attributes, each read from ``{folder}/{name}.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        split_skewed_joins(spark)
+        apply_planner_defaults(spark)
         self.spark = spark
         self.folder = folder
 

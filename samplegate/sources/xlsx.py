@@ -2,8 +2,10 @@
 
 import posixpath
 import re
+import string
 import zlib
 from collections.abc import Iterator
+from itertools import product
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -12,7 +14,9 @@ from zipfile import BadZipFile, ZipFile
 # What damaged content raises. I/O errors are not listed: they fail the task, which Spark retries.
 DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
 
-_MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 1 << 16
+_COLUMN_NAMES = ("".join(name) for n in (1, 2, 3) for name in product(string.ascii_uppercase, repeat=n))
+_PLACE_OF_COLUMN = {name: place for place, name in enumerate(_COLUMN_NAMES)}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -28,11 +32,11 @@ def first_tab_rows(stream: BinaryIO) -> Iterator[tuple[int, list[str | None]]]:
 
         shared = []
         if "sharedStrings" in parts:
-            items = _elements(package, parts["sharedStrings"], f"{namespace}si")
+            items = _elements(package, parts["sharedStrings"], "*", f"{namespace}si")
             shared = [_rich_text(item, namespace) for item in items]
 
         row_no = 0
-        for row in _elements(package, parts[link], f"{namespace}row"):
+        for row in _elements(package, parts[link], f"*/{namespace}sheetData", f"{namespace}row"):
             row_no = int(row.get("r", row_no + 1))
             if cells := _cells(row, namespace, shared):
                 yield row_no, cells
@@ -48,38 +52,40 @@ def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
     return related
 
 
-def _elements(package: ZipFile, part: str, tag: str) -> Iterator[Element]:
+def _elements(package: ZipFile, part: str, parent: str, tag: str) -> Iterator[Element]:
+    """Stream the ``tag`` children of the element at path ``parent``, dropping each from the tree."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for holder in document.findall(parent):
+                # The last child may still be open.
+                yield from (child for child in holder[:-1] if child.tag == tag)
+                del holder[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/{tag}")
 
 
 def _cells(row: Element, namespace: str, shared: list[str]) -> list[str | None]:
-    texts, column = {}, 0
+    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
+    texts, place = {}, -1
     for cell in row.findall(f"{namespace}c"):
         address, kind = cell.get("r"), cell.get("t")
-        column = _column_number(address) if address else column + 1
+        place = _PLACE_OF_COLUMN[address.rstrip(string.digits)] if address else place + 1
         if kind == "inlineStr":
-            text = "".join([_rich_text(item, namespace) for item in cell.findall(f"{namespace}is")])
-        elif (text := cell.findtext(f"{namespace}v")) and kind == "s":
+            item = cell.find(inline_tag)
+            text = None if item is None else _rich_text(item, namespace)
+        elif (text := cell.findtext(value_tag)) and kind == "s":
             text = shared[int(text)]
         if text:
-            texts[column] = text
-    return [texts.get(column) for column in range(1, max(texts, default=0) + 1)]
+            texts[place] = text
+    return list(map(texts.get, range(max(texts, default=-1) + 1)))
 
 
 def _rich_text(item: Element, namespace: str) -> str:
-    runs = (item, *item.findall(f"{namespace}r"))
-    text = "".join([run.findtext(f"{namespace}t", "") for run in runs])
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"No such cell: {address}")
-    return number

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplegate.functions.labels import all_labels
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.operators.reconciliation import with_mismatch
-from samplegate.operators.rules import row_errors
+from samplegate.operators.rules import breaks_any, conditions_by_name, row_errors
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.sinks.store import Version, read_together
 from samplegate.streaming.job import KeyedTable, StoredStreamJob
@@ -18,19 +19,20 @@ class RowChecks(StoredStreamJob):
 
     def __init__(self, vocabularies: DataFrame, out: str):
         super().__init__(vocabularies.sparkSession, out)
-        self.vocabulary = Vocabulary(vocabularies)
+        rules = row_errors(Vocabulary(vocabularies))
+        self.is_faulty = breaks_any(rules)
+        self.broken_rules = all_labels(conditions_by_name(rules))
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        checked = batch.withColumn("broken_rules", row_errors(self.vocabulary))
         version.save_all(
-            accepted=checked.where("size(broken_rules) = 0"), quarantined=checked.where("size(broken_rules) > 0")
+            accepted=batch.where(~self.is_faulty),
+            quarantined=batch.where(self.is_faulty).withColumn("broken_rules", self.broken_rules),
         )
 
     def result(self) -> DataFrame:
-        return union_all(
-            self.appended(route).select("submission_id", "row_no", F.lit(route).alias("route"), "broken_rules")
-            for route in ("accepted", "quarantined")
-        )
+        row = ["submission_id", "row_no"]
+        quarantined = self.appended("quarantined").selectExpr(*row, "'quarantined' AS route", "broken_rules")
+        return quarantined.union(self.appended("accepted").selectExpr(*row, "'accepted'", "array()"))
 
 
 class RegistryCheck(StoredStreamJob):
