@@ -20,7 +20,8 @@ def all_labels(conditions: Conditions) -> Column:
 
 def per_label(rows: DataFrame, name: str, conditions: Conditions) -> DataFrame:
     """One row per row and condition that holds, with the condition's label in column ``name``."""
-    return rows.withColumn(name, F.explode(F.array(*_labels(conditions)))).where(f"{name} IS NOT NULL")
+    labelled = rows.withColumn(name, F.array(*_labels(conditions)))
+    return labelled.withColumn(name, F.explode_outer(name)).where(f"{name} IS NOT NULL")
 
 
 def _labels(conditions: Conditions) -> list[Column]:

@@ -9,9 +9,7 @@ from samplegate.operators.frames import count_rows, lookup, without_nulls
 from samplegate.runtime.scratch import materialize
 
 # A feature is unusual if its shift is both beyond chance and large enough to matter.
-MIN_Z_SCORE = 4.0
-MIN_SHIFT = 0.3
-MIN_ROWS = 5
+_IS_UNUSUAL = "z_score >= 4 AND shift >= 0.3 AND least(n_batch, n_history) >= 5"
 
 
 def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, studies: DataFrame) -> DataFrame:
@@ -28,8 +26,8 @@ def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, s
     history = _value_counts(with_family(master, studies), "study_family").withColumnRenamed("n_rows", "n_before")
     batch_sizes = batch.groupBy("submission_id", "feature").agg(F.sum("n_rows").alias("n_batch"))
     history_sizes = history.groupBy(*feature).agg(F.sum("n_before").alias("n_history"), F.count("*").alias("n_values"))
-    cells = lookup(batch, history, cell, match_nulls=True).fillna(0, ["n_before"])
-    sized = lookup(lookup(cells, history_sizes, feature, "inner", match_nulls=True), batch_sizes, ["submission_id", "feature"])
+    cells = lookup(batch, history, cell).fillna(0, ["n_before"])
+    sized = lookup(lookup(cells, history_sizes, feature, "inner"), batch_sizes, ["submission_id", "feature"])
     # Both statistics can be had from the values in the batch alone, so the history's are never fanned out.
     return (
         sized.withColumn("excess", F.expr("n_rows / n_batch - n_before / n_history"))
@@ -52,7 +50,7 @@ def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, s
             "shift",
             "z_score",
             "excess_value",
-            f"z_score >= {MIN_Z_SCORE} AND shift >= {MIN_SHIFT} AND least(n_batch, n_history) >= {MIN_ROWS} AS is_unusual",
+            f"{_IS_UNUSUAL} AS is_unusual",
         )
     )
 

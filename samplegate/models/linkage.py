@@ -23,8 +23,6 @@ from samplegate.template import LIFE_EVENT_AGES, MISSING_TOKENS
 PRIOR = 0.02
 MIN_PROBABILITY = 0.5
 
-_PERSON = ["study_family", "participant_id"]
-
 # Facts are taken as independent of each other, so fields that go together form one fact.
 _FACTS = {
     "sex": ("biological_sex_for_qc",),
@@ -50,14 +48,16 @@ def link_participants(samples: DataFrame, studies: DataFrame, min_probability: f
     participant's strongest link, and ``probability`` is that link's.
     """
     links = materialize(_believable_groups(_match_keys(samples, studies), min_probability))
-    edges = links.selectExpr("0 AS scope", "member AS node", "hub AS other")
-    persons = connected_components(edges).selectExpr("node AS member", "component")
-    strongest = links.groupBy("member", *_PERSON).agg(F.max(F.struct("probability", "evidence")).alias("link"))
-    members = strongest.join(persons, "member")
-    sizes = members.groupBy("component").agg(
-        F.min("participant_id").alias("person_id"), F.count_distinct("study_family").alias("n_study_families")
+    persons = connected_components(links.selectExpr("0 AS scope", "participant_id AS node", "hub AS other"))
+    members = (
+        links.groupBy("participant_id", "study_family")
+        .agg(F.max(F.struct("probability", "evidence")).alias("link"))
+        .join(persons.selectExpr("node AS participant_id", "component AS person_id"), "participant_id")
+    )
+    sizes = members.groupBy("person_id").agg(F.count_distinct("study_family").alias("n_study_families"))
+    return lookup(members, sizes, ["person_id"]).select(
+        "person_id", "participant_id", "study_family", "n_study_families", "link.evidence", "link.probability"
     )
-    return lookup(members, sizes, ["component"]).select("person_id", *_PERSON, "n_study_families", "link.evidence", "link.probability")
 
 
 def _match_keys(samples: DataFrame, studies: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _match_keys(samples: DataFrame, studies: DataFrame) -> DataFrame:
     for fact in _FACTS:
         shares = profiles.groupBy(fact).agg((F.count("*") / n_participants).alias(f"{fact}_share"))
         facts = lookup(facts, shares, [fact])
-    facts = facts.join(_alternative_ids(known, n_participants), _PERSON, "left")
+    facts = facts.join(_alternative_ids(known, n_participants), "participant_id", "left")
     keys = (
         F.struct(
             F.lit(", ".join(key)).alias("evidence"),
@@ -78,34 +78,32 @@ def _match_keys(samples: DataFrame, studies: DataFrame) -> DataFrame:
         )
         for key in _MATCH_KEYS
     )
-    return without_nulls(facts.select(*_PERSON, F.inline(F.array(*keys))), "by_chance").distinct()
+    keyed = facts.select("participant_id", "study_family", F.inline(F.array(*keys)))
+    return without_nulls(keyed, "by_chance").distinct()
 
 
 def _profiles(samples: DataFrame) -> DataFrame:
     """One row per participant. A fact is null unless the samples that give its fields agree on them."""
     numbers = samples.withColumns({age: to_number(age) for age in LIFE_EVENT_AGES})
     numbers = numbers.withColumn("years_to_death", F.expr("round(age_at_death - age_of_onset, 1)"))
-
-    def agreed(fields: tuple[str, ...]) -> str:
-        return " || '|' || ".join(f"IF(min({name}) = max({name}), CAST(min({name}) AS string), NULL)" for name in fields)
-
-    return numbers.groupBy(*_PERSON).agg(*(F.expr(agreed(fields)).alias(fact) for fact, fields in _FACTS.items()))
+    agreed = "IF(min({0}) = max({0}), CAST(min({0}) AS string), NULL)"
+    facts = (F.expr(" || '|' || ".join(map(agreed.format, fields))).alias(fact) for fact, fields in _FACTS.items())
+    return numbers.groupBy("participant_id").agg(F.min("study_family").alias("study_family"), *facts)
 
 
 def _alternative_ids(samples: DataFrame, n_participants: int) -> DataFrame:
     """Each participant's alternative ids. Ids of one form are taken as spread evenly over their digits."""
-    cells = union_all(
-        samples.select(*_PERSON, strip_white_space(column).alias("text")) for column in ("alternative_id1", "alternative_id2")
-    )
+    cells = samples.selectExpr("participant_id", "stack(2, alternative_id1, alternative_id2) AS text")
     ids = (
-        cells.where(~is_one_of("text", MISSING_TOKENS))
-        .select(*_PERSON, fold_ascii_case("text").alias("alternative_id"))
+        cells.withColumn("text", strip_white_space("text"))
+        .where(~is_one_of("text", MISSING_TOKENS))
+        .select("participant_id", fold_ascii_case("text").alias("alternative_id"))
         .distinct()
         .withColumn("form", F.translate("alternative_id", "012345678", "999999999"))
     )
     n_possible = "pow(10, length(form) - length(replace(form, '9')))"
     return lookup(ids, count_rows(ids, ["form"]), ["form"]).selectExpr(
-        *_PERSON, "alternative_id", f"n_rows / {n_possible} / {n_participants} AS alternative_id_share"
+        "participant_id", "alternative_id", f"n_rows / {n_possible} / {n_participants} AS alternative_id_share"
     )
 
 
@@ -115,12 +113,8 @@ def _believable_groups(keys: DataFrame, min_probability: float) -> DataFrame:
     A key that two participants of one family share does not identify a person, so its group is no link.
     """
     group = ["evidence", "values"]
-    rare = keys.withColumns(
-        {"probability": PRIOR / (PRIOR + F.col("by_chance")), "member": F.to_json(F.array(*_PERSON))}
-    ).where(F.col("probability") >= min_probability)
-    groups = (
-        rare.groupBy(*group)
-        .agg(F.min("member").alias("hub"), F.expr("count(*) > 1 AND count(*) = count(DISTINCT study_family) AS links"))
-        .where("links")
-    )
-    return lookup(rare, groups, group, "inner")
+    scored = keys.withColumn("probability", PRIOR / (PRIOR + F.col("by_chance")))
+    rare = materialize(scored.where(F.col("probability") >= min_probability))
+    spans_families = F.expr("count(*) > 1 AND count(*) = count(DISTINCT study_family) AS is_link")
+    groups = rare.groupBy(*group).agg(F.min("participant_id").alias("hub"), spans_families)
+    return lookup(rare, groups.where("is_link"), group, "inner")

@@ -26,7 +26,10 @@ def suggest_phenotypes(master: DataFrame, submitted: DataFrame, vocabulary: Voca
     return (
         lookup(asked, _likeliest(asked.select("diagnosis").distinct(), counts), ["diagnosis"])
         .groupBy("diagnosis", "suggested_phenotype", "confidence")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(IF(phenotype = suggested_phenotype, n_rows, 0)) AS n_agreeing"))
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(IF(phenotype = suggested_phenotype, n_rows, 0)) AS n_agreeing"),
+        )
         .select("diagnosis", "n_rows", "suggested_phenotype", "confidence", "n_agreeing")
     )
 
@@ -54,7 +57,8 @@ def _likeliest(wordings: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("diagnosis", "phenotype")
         .agg(F.sum(F.log1p(F.col("n_rows") / _SMOOTHING)).alias("gain"))
     )
-    scored = lookup(lookup(gains, count_rows(known, ["diagnosis"], "n_known"), ["diagnosis"]), phenotypes, ["phenotype"])
+    n_known = count_rows(known, ["diagnosis"], "n_known")
+    scored = lookup(lookup(gains, n_known, ["diagnosis"]), phenotypes, ["phenotype"])
     return (
         scored.selectExpr("diagnosis", "phenotype", "round(log_prior + n_known * log_unseen + gain, 6) AS score")
         .groupBy("diagnosis")

@@ -25,7 +25,8 @@ class Archives(NamedTuple):
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """Parse a table of ``archive_id``, ``archived_at`` and ``json_text``."""
-        documents = read_registry_documents(table.selectExpr("CAST(archive_id AS string) AS path", "json_text AS content"))
+        files = table.selectExpr("CAST(archive_id AS string) AS path", "json_text AS content")
+        documents = read_registry_documents(files)
         archive_id = "CAST(path AS bigint) AS archive_id"
         return cls(
             documents.studies.selectExpr(archive_id, "study").join(table.select(*_AGE), "archive_id"),
@@ -47,7 +48,7 @@ def restored_entries(registry: DataFrame, archives: Archives) -> DataFrame:
 def changes_over_time(archives: Archives, registry: DataFrame) -> DataFrame:
     """The entries that differ between consecutive states of a study, the live registry being the last."""
     between = with_previous(archives.studies, ["study"], _AGE, "archive_id", "from_archive_id")
-    between = without_nulls(between, "from_archive_id").selectExpr("study", "from_archive_id", "archive_id AS to_archive_id")
+    between = without_nulls(between, "from_archive_id").withColumnRenamed("archive_id", "to_archive_id")
     steps = materialize(union_all([between, archives.latest().withColumnRenamed("archive_id", "from_archive_id")]))
     key = ["study", "from_archive_id", "sample_id"]
 

@@ -60,7 +60,8 @@ def unmatched_in_pool(submissions: DataFrame, cleaned: DataFrame, registry: Data
     person = ["study_family", "participant_id"]
     candidates = lookup(cleaned.where(REMAINS), history_part(lost).select(*person), person, "left_anti")
     own = lookup(submitted_part(candidates), lost, [*OWNER, "participant_id"], "left_anti")
-    shared = history_part(candidates).withColumn("checked_as", F.expr("explode(array_distinct(array(study_family, study)))"))
+    possible_checkers = F.array_distinct(F.array("study_family", "study"))
+    shared = history_part(candidates).withColumn("checked_as", F.explode(possible_checkers))
     checked = union_all(
         [
             own.join(checkers, list(OWNER)).where(IN_SCOPE),

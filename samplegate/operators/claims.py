@@ -89,11 +89,15 @@ def _examine(pending: DataFrame, held: DataFrame) -> DataFrame:
     alive = pending.where("NOT is_rejected")
     additions = alive.where("is_addition")
     first_removals = alive.where("NOT is_addition").groupBy(*_ENTRY).agg(F.min("turn").alias("first_removal"))
-    holders = per_id(lookup(held, first_removals, _ENTRY)).selectExpr(*_ID, "first_removal", "first_removal IS NULL AS stays")
+    holders = per_id(lookup(held, first_removals, _ENTRY)).withColumn("stays", F.isnull("first_removal"))
     ids = (
         union_all([holders, additions.select(*_ID, "turn")])
         .groupBy(*_ID)
-        .agg(F.expr("bool_or(stays) AS stays"), F.expr("max(first_removal) AS held_until"), F.expr("min(turn) AS first_add"))
+        .agg(
+            F.expr("bool_or(stays) AS stays"),
+            F.expr("max(first_removal) AS held_until"),
+            F.expr("min(turn) AS first_add"),
+        )
     )
     first_entries = additions.groupBy("study").agg(F.min("turn").alias("first_entry"))
     facts = {

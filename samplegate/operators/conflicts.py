@@ -74,7 +74,8 @@ def repeated_replicates(pool: DataFrame, conflicts: DataFrame) -> DataFrame:
 def column_verdicts(submissions: DataFrame, conflicts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``PASS`` or ``FAIL`` per submission and compared column, with its conflicts and how many are new."""
     key = ["submission_id", "column_name"]
-    counts = submitted_part(conflicts).groupBy(*key).agg(F.count("*").alias("n_conflicts"), F.count_if("is_new").alias("n_new"))
+    per_column = submitted_part(conflicts).groupBy(*key)
+    counts = per_column.agg(F.count("*").alias("n_conflicts"), F.count_if("is_new").alias("n_new"))
     return (
         submissions.select("submission_id", F.explode(text_array(columns)).alias("column_name"))
         .join(counts, key, "left")

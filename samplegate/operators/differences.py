@@ -58,8 +58,8 @@ def file_drift(files: DataFrame, file_rows: DataFrame, master: DataFrame, studie
 
 def resubmission_changes(submissions: DataFrame, rows: DataFrame) -> DataFrame:
     """The samples added, dropped or changed since the previous submission of the same study and batch."""
-    order = ["submitted_at", "submission_id"]
-    steps = with_previous(submissions.select("study", "mid", *order), ["study", "mid"], order, "submission_id", "earlier")
+    batch, order = ["study", "mid"], ["submitted_at", "submission_id"]
+    steps = with_previous(submissions.select(*batch, *order), batch, order, "submission_id", "earlier")
     steps = materialize(without_nulls(steps, "earlier").selectExpr("submission_id AS later", "earlier"))
     compared = sorted(set(MANIFEST_COLUMNS) - {"filename", "global_sample_id"})
 

@@ -16,6 +16,7 @@ from samplegate.sources.folders import list_tree
 from samplegate.template import MANIFEST_COLUMNS
 
 BATCH = ["study_family", "mid"]
+LAST_BATCH_NUMBER = 99
 
 
 class History(NamedTuple):
@@ -166,5 +167,10 @@ def next_manifest_ids(files: DataFrame, master: DataFrame, studies: DataFrame) -
         )
     )
     return numbering.withColumn("next_mid", mid_after("last_no")).selectExpr(
-        "study_family", "last_no", "next_mid", "last_no - n_used AS n_skipped", "bad_mids", "last_no >= 99 AS is_exhausted"
+        "study_family",
+        "last_no",
+        "next_mid",
+        "last_no - n_used AS n_skipped",
+        "bad_mids",
+        f"last_no >= {LAST_BATCH_NUMBER} AS is_exhausted",
     )

@@ -70,11 +70,13 @@ def identity_clusters(
     links = with_family(without_nulls(samples, "study", *_PAIR), studies).selectExpr(
         "study_family AS scope", "'1' || participant_id AS participant", "'2' || clinical_id AS clinical"
     )
-    ends = links.distinct().selectExpr("scope", "stack(2, participant, clinical, clinical, participant) AS (node, other)")
+    both_ways = "stack(2, participant, clinical, clinical, participant) AS (node, other)"
+    ends = links.distinct().selectExpr("scope", both_ways)
     # Most links are one-to-one. Every link of a tangle has an end with several partners.
     forks = count_rows(ends, ["scope", "node"]).where("n_rows > 1")
     tangled = lookup(ends, forks, ["scope", "node"], "left_semi", match_nulls=True)
-    members = connected_components(tangled, max_edges_per_task).withColumn("is_participant", F.expr("startswith(node, '1')"))
+    clustered = connected_components(tangled, max_edges_per_task)
+    members = clustered.withColumn("is_participant", F.expr("startswith(node, '1')"))
     sizes = members.groupBy("scope", "component").agg(
         F.expr("count_if(is_participant) AS n_participants"), F.expr("count_if(NOT is_participant) AS n_clinical_ids")
     )

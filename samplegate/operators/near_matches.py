@@ -41,10 +41,11 @@ def near_registry_matches(
             .agg(F.sum("n_entries").alias("n_candidates"), F.min(F.struct("n_edits", "sample_id")).alias(best))
         )
 
+    of_anyone = candidates(neighbours, [], "best_any")
     per_participant = unknown.select(*_TYPED, "clinical_id").distinct().join(neighbours, _TYPED)
     of_participant = candidates(per_participant, ["clinical_id"], "best_own").drop("n_candidates")
     return (
-        lookup(lookup(unknown, candidates(neighbours, [], "best_any"), _TYPED), of_participant, [*_TYPED, "clinical_id"])
+        lookup(lookup(unknown, of_anyone, _TYPED), of_participant, [*_TYPED, "clinical_id"])
         .withColumn("best", F.coalesce("best_own", "best_any"))
         .selectExpr(
             "submission_id",
@@ -66,18 +67,20 @@ def _within_one_edit(unknown: DataFrame, entries: DataFrame) -> DataFrame:
     """
     typed = unknown.select(*_TYPED).distinct()
     lengths = typed.selectExpr("study_family", "explode(sequence(length(typed) - 1, length(typed) + 1)) AS length")
-    in_reach = lookup(entries.withColumn("length", F.length("registered")), lengths.distinct(), ["study_family", "length"], "left_semi")
+    measured = entries.withColumn("length", F.length("registered"))
+    in_reach = lookup(measured, lengths.distinct(), ["study_family", "length"], "left_semi")
     # Hole 0 stands for the whole text. Patterns are hashed, or a long id would shuffle its length squared.
     fits = (
         in_reach.select(*_REGISTERED)
         .distinct()
         .selectExpr("*", "explode(sequence(0, length(registered))) AS hole")
-        .selectExpr(*_REGISTERED, "xxhash64(hole, IF(hole = 0, registered, overlay(registered, '', hole, 1))) AS pattern")
+        .selectExpr("*", "IF(hole = 0, registered, overlay(registered, '', hole, 1)) AS rest")
+        .selectExpr(*_REGISTERED, "xxhash64(hole, rest) AS pattern")
     )
     reaches = (
         typed.selectExpr("*", "explode(sequence(1, length(typed) + 1)) AS hole")
         .selectExpr("*", "overlay(typed, '', hole, 1) AS rest")
-        .selectExpr(*_TYPED, "explode(array(xxhash64(hole, rest), xxhash64(hole, typed), xxhash64(0, rest))) AS pattern")
+        .selectExpr(*_TYPED, "stack(3, xxhash64(hole, rest), xxhash64(hole, typed), xxhash64(0, rest)) AS pattern")
     )
     return (
         reaches.join(fits, ["study_family", "pattern"])

@@ -56,7 +56,8 @@ def age_conflicts(samples: DataFrame) -> DataFrame:
 
 def replicate_numbering(samples: DataFrame) -> DataFrame:
     """Participants whose replicates are invalid, repeat or skip, or whose last one depends on the order."""
-    replicates = count_rows(without_nulls(samples, "participant_id").withColumn("number", replicate_number()), ["participant_id", "number"])
+    numbered = without_nulls(samples, "participant_id").withColumn("number", replicate_number())
+    replicates = count_rows(numbered, ["participant_id", "number"])
     return (
         replicates.groupBy("participant_id")
         .agg(

@@ -19,7 +19,9 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
 
-def study_scorecard(master: DataFrame, exclusion_lines: DataFrame, studies: DataFrame, registry: DataFrame) -> DataFrame:
+def study_scorecard(
+    master: DataFrame, exclusion_lines: DataFrame, studies: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Each study's size and faults, ranked by its share of rows that are complete, kept and registered."""
     entries = registry.selectExpr("study AS study_family", "sample_id", "true AS is_registered")
     flagged = (
@@ -36,7 +38,10 @@ def study_scorecard(master: DataFrame, exclusion_lines: DataFrame, studies: Data
     }
     totals = (
         flagged.groupBy("participant_id", "study")
-        .agg(has_several(*TRAIT_COLUMNS).alias("differs"), *(F.expr(f"count_if({rows}) AS {name}") for name, rows in counted.items()))
+        .agg(
+            has_several(*TRAIT_COLUMNS).alias("differs"),
+            *(F.expr(f"count_if({rows}) AS {name}") for name, rows in counted.items()),
+        )
         .groupBy("study")
         .agg(
             F.expr("count(participant_id) AS n_participants"),
@@ -96,7 +101,8 @@ def column_profile(sheet: DataFrame) -> DataFrame:
     """Per text column: nulls, disguised missing values, padding, non-ASCII text, variety and length."""
     values = count_rows(sheet.unpivot([], sheet.columns, "column_name", "value"), ["column_name", "value"])
     # A column is reported even if the sheet has no rows.
-    blanks = sheet.sparkSession.range(1).select(F.explode(text_array(sheet.columns)).alias("column_name"), F.lit(0).alias("n_rows"))
+    names = F.explode(text_array(sheet.columns)).alias("column_name")
+    blanks = sheet.sparkSession.range(1).select(names, F.lit(0).alias("n_rows"))
     counted = {
         "n_null": F.isnull("value"),
         "n_disguised": is_one_of("value", MISSING_TOKENS),

@@ -41,14 +41,17 @@ def publishing_verdicts(
         .join(family_folders(listing), "study_family", "left")
         .join(listing.selectExpr("path", "true AS is_taken"), "path", "left")
         .withColumn("refusal", refusal)
-        .selectExpr("submission_id", "path", "header_names", "n_rows", "refusal", "is_taken", "may_overwrite", f"{_TURN} AS turn")
+        .withColumn("turn", F.expr(_TURN))
+        .select("submission_id", "turn", "path", "header_names", "n_rows", "refusal", "is_taken", "may_overwrite")
     )
     firsts = judged.where("refusal IS NULL").groupBy("path").agg(F.min("turn").alias("first_turn"))
-    outcome = first_label({"published": "is_taken IS NULL AND turn = first_turn", "overwritten": "may_overwrite"}, otherwise="exists")
+    is_free = "is_taken IS NULL AND turn = first_turn"
+    outcome = first_label({"published": is_free, "overwritten": "may_overwrite"}, otherwise="exists")
     return (
         lookup(judged, firsts, ["path"])
         .withColumn("verdict", F.coalesce("refusal", outcome))
-        .selectExpr("submission_id", "verdict", "path AS target_path", f"IF({WRITES}, n_rows, 0) AS n_written", "header_names", "turn")
+        .withColumn("n_written", F.expr(f"IF({WRITES}, n_rows, 0)"))
+        .selectExpr("submission_id", "verdict", "path AS target_path", "n_written", "header_names", "turn")
     )
 
 
@@ -60,5 +63,6 @@ def final_writers(verdicts: DataFrame) -> DataFrame:
 
 def first_of_each_family(submissions: DataFrame, studies: DataFrame) -> DataFrame:
     """Keep each family's earliest submission: any later one would claim the same next batch."""
-    firsts = with_family(submissions, studies).groupBy("study_family").agg(F.expr(f"min({_TURN}).submission_id AS submission_id"))
+    first = F.expr(f"min_by(submission_id, {_TURN}) AS submission_id")
+    firsts = with_family(submissions, studies).groupBy("study_family").agg(first)
     return submissions.join(firsts, "submission_id", "left_semi")

@@ -44,10 +44,14 @@ def answer_requests(
     turns = heads.where("refusal IS NULL").selectExpr(
         "request_id", "struct(requested_at, request_id) AS turn", "request_kind = 'add' AS is_addition"
     )
-    claims = union_all([per_id(requests.additions).withColumn("is_known", F.lit(True)), _removal_claims(requests, known_studies, studies)])
+    addition_claims = per_id(requests.additions).withColumn("is_known", F.lit(True))
+    claims = union_all([addition_claims, _removal_claims(requests, known_studies, studies)])
     decided = decide(claims.join(turns, "request_id"), registry, max_claims_per_task)
     failed = decided.where(FAILS).selectExpr(
-        "request_id", "IF(is_addition, 'registered_', 'unknown_') || id_column AS finding", "id_value AS bad_value", "study"
+        "request_id",
+        "IF(is_addition, 'registered_', 'unknown_') || id_column AS finding",
+        "id_value AS bad_value",
+        "study",
     )
     changes = accepted_changes(decided)
     return Answers(_verdicts(heads, decided, changes), changes, union_all([findings, failed]))
@@ -55,7 +59,8 @@ def answer_requests(
 
 def _removal_claims(requests: Requests, known_studies: DataFrame, studies: DataFrame) -> DataFrame:
     """One claim per target and id. A null id is never held; without any id, the claim cannot fail."""
-    targets = lookup(removal_targets(requests.heads, studies), known_studies.withColumn("is_known", F.lit(True)), ["study"])
+    known = known_studies.withColumn("is_known", F.lit(True))
+    targets = lookup(removal_targets(requests.heads, studies), known, ["study"])
     ids = requests.removals.distinct().withColumn("is_listed", F.lit(True))
     return ids.join(targets, "request_id", "right").selectExpr(
         "request_id",
@@ -72,7 +77,9 @@ def _verdicts(heads: DataFrame, decided: DataFrame, changes: DataFrame) -> DataF
     outcomes = decided.groupBy("request_id").agg(
         F.expr("bool_or(is_rejected) AS is_rejected"), F.expr("bool_or(is_known) AS has_target")
     )
-    effects = changes.groupBy("request_id").agg(F.count("*").alias("n_changed"), F.count_distinct("study").alias("n_studies"))
+    effects = changes.groupBy("request_id").agg(
+        F.count("*").alias("n_changed"), F.count_distinct("study").alias("n_studies")
+    )
     verdict = first_label(
         {
             "already_registered": "request_kind = 'add' AND is_rejected",

@@ -30,8 +30,9 @@ class Requests(NamedTuple):
     def from_log(cls, log: DataFrame) -> Self:
         """Flatten a log with one row per request. Kinds other than ``add`` and ``remove`` are ignored."""
         entries = log.where("request_kind = 'add'").selectExpr("request_id", "posexplode(entries) AS (place, entry)")
+        answerable = log.where("request_kind IN ('add', 'remove')")
         return cls(
-            log.where("request_kind IN ('add', 'remove')").select("request_id", "request_kind", "requested_at", "study"),
+            answerable.select("request_id", "request_kind", "requested_at", "study"),
             entries.selectExpr("request_id", "place + 1L AS entry_no", "entry.*"),
             log.where("request_kind = 'remove'").selectExpr("request_id", "explode(sample_ids) AS sample_id"),
         )
@@ -39,15 +40,17 @@ class Requests(NamedTuple):
     @classmethod
     def to_add(cls, entries: DataFrame, request_id: int, requested_at: datetime) -> Self:
         """One request to add a whole table of entries. A table has no order, so ``entry_no`` is null."""
-        log = entries.sparkSession.createDataFrame([(request_id, "add", requested_at, None, None, None)], SCHEMAS["id_requests"])
-        additions = entries.selectExpr(f"{request_id:d}L AS request_id", "CAST(NULL AS bigint) AS entry_no", *ENTRY_COLUMNS)
-        return cls.from_log(log)._replace(additions=additions)
+        head = (request_id, "add", requested_at, None, None, None)
+        empty = cls.from_log(entries.sparkSession.createDataFrame([head], SCHEMAS["id_requests"]))
+        place = [f"{request_id:d}L AS request_id", "CAST(NULL AS bigint) AS entry_no"]
+        return empty._replace(additions=entries.selectExpr(*place, *ENTRY_COLUMNS))
 
     @classmethod
     def to_remove(cls, study: str, ids: DataFrame, request_id: int, requested_at: datetime) -> Self:
         """One request to remove a whole table of ``sample_id`` from a study."""
-        log = ids.sparkSession.createDataFrame([(request_id, "remove", requested_at, None, study, None)], SCHEMAS["id_requests"])
-        return cls.from_log(log)._replace(removals=ids.selectExpr(f"{request_id:d}L AS request_id", "sample_id"))
+        head = (request_id, "remove", requested_at, None, study, None)
+        empty = cls.from_log(ids.sparkSession.createDataFrame([head], SCHEMAS["id_requests"]))
+        return empty._replace(removals=ids.selectExpr(f"{request_id:d}L AS request_id", "sample_id"))
 
     def without(self, answered: DataFrame) -> Self:
         """Leave out the requests whose ``request_id`` is in ``answered``."""
@@ -103,8 +106,8 @@ def collisions(additions: DataFrame, registry: DataFrame) -> DataFrame:
     )
     return (
         by_sample_id.unionByName(by_global_id.where("sample_id IS DISTINCT FROM held.sample_id"))
-        .withColumn("collision", collision)
-        .selectExpr("request_id", "entry_no", "study", "sample_id", "held.sample_id AS registered_sample_id", "collision")
+        .withColumns({"registered_sample_id": F.col("held.sample_id"), "collision": collision})
+        .select("request_id", "entry_no", "study", "sample_id", "registered_sample_id", "collision")
     )
 
 
@@ -121,7 +124,8 @@ def removal_targets(heads: DataFrame, studies: DataFrame) -> DataFrame:
 
 def unknown_removal_ids(requests: Requests, registry: DataFrame, studies: DataFrame) -> DataFrame:
     """The ids of each removal that a target with entries does not hold, and how often they are listed."""
-    targets = lookup(removal_targets(requests.heads, studies), registry.select("study").distinct(), ["study"], "left_semi")
+    known = registry.select("study").distinct()
+    targets = lookup(removal_targets(requests.heads, studies), known, ["study"], "left_semi")
     return (
         count_rows(requests.removals, ["request_id", "sample_id"], "n_listed")
         .join(targets, "request_id")

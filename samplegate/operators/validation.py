@@ -22,7 +22,6 @@ from samplegate.operators.rules import (
     MASTER_GROUP_RULES,
     GroupRule,
     RowRule,
-    breaks_any,
     conditions_by_name,
     first_error,
     row_errors,
@@ -44,12 +43,14 @@ def manifest_findings(
     """All findings per ``submission_id``, from the submissions' ``header_names`` and from their rows."""
     key = ["submission_id"]
     headers = header_faults(submissions).selectExpr(*key, "finding || '_columns' AS rule_name", "column_name")
-    return as_findings([row_findings(rows, key, row_rules(vocabulary)), group_findings(rows, key, group_rules), headers])
+    by_row = row_findings(rows, key, row_rules(vocabulary))
+    return as_findings([by_row, group_findings(rows, key, group_rules), headers])
 
 
 def master_findings(master: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All findings of the master sheet, taken as one manifest that may hold many studies."""
-    return as_findings([row_findings(master, [], row_rules(vocabulary)), group_findings(master, [], MASTER_GROUP_RULES)])
+    by_row = row_findings(master, [], row_rules(vocabulary))
+    return as_findings([by_row, group_findings(master, [], MASTER_GROUP_RULES)])
 
 
 def as_findings(parts: Iterable[DataFrame]) -> DataFrame:
@@ -58,7 +59,7 @@ def as_findings(parts: Iterable[DataFrame]) -> DataFrame:
 
 def row_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[RowRule]) -> DataFrame:
     """Evaluate all row rules in one scan. Only broken cells are counted and shuffled."""
-    broken = per_label(rows.where(breaks_any(rules)), "rule_no", dict(enumerate(rule.is_broken for rule in rules)))
+    broken = per_label(rows, "rule_no", dict(enumerate(rule.is_broken for rule in rules)))
     bad_value = f"elt(rule_no + 1, {', '.join(rule.column for rule in rules)}) AS bad_value"
     counted = count_rows(broken.selectExpr(*keys, "rule_no", "study", bad_value), [*keys, *_GROUP])
     return _named(counted, keys, rules)
@@ -96,7 +97,7 @@ def rows_in_error(master: DataFrame, findings: DataFrame, vocabulary: Vocabulary
     """Per study and broken rule, the number of master rows that break it, each row counted once."""
     # A monogenic case without a family history is among the required nulls already.
     rules = [rule for rule in row_errors(vocabulary) if rule.name != "monogenic_history"]
-    faulty = per_label(master.where(breaks_any(rules)), "rule_name", conditions_by_name(rules))
+    faulty = per_label(master, "rule_name", conditions_by_name(rules))
     on_their_own = faulty.selectExpr("study", "rule_name", "1L AS n_rows")
     # The groups of one rule share no rows, except for identity, which groups them in two ways.
     disjoint = [rule.name for rule in MASTER_GROUP_RULES if rule.name in ERRORS and rule.name != "identity"]

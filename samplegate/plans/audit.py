@@ -1,7 +1,6 @@
 """Auditing submissions against their histories and the registry, with reports for the curators."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +19,7 @@ from samplegate.operators.frames import count_rows
 from samplegate.operators.history import in_sequence
 from samplegate.operators.reconciliation import registry_verdicts, rows_to_check, unmatched_rows
 from samplegate.operators.vocabulary import Vocabulary
+from samplegate.plans.standards import Standards
 from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import concurrently
 from samplegate.sinks.reports import long_conflict_reports, unmatched_id_report, wide_conflict_reports
@@ -28,15 +28,6 @@ from samplegate.sources.delimited import read_corrections, read_exclusion_lines
 from samplegate.template import TRAIT_COLUMNS
 
 
-@dataclass(frozen=True)
-class Standards:
-    """The tables that manifests are held to."""
-
-    studies: DataFrame
-    vocabularies: DataFrame
-    registry: DataFrame
-
-
 def audit(
     combined: Version,
     standards: Standards,
@@ -69,9 +60,8 @@ def audit(
         findings, unmatched = concurrently(
             spark, [check_rules, lambda: materialize(unmatched_in_pool(submissions, cleaned, standards.registry))]
         )
-        verdicts = version.save(
-            "verdicts", audit_verdicts(submissions, cleaned, findings, version["conflicts"], unmatched, standards.registry)
-        )
+        judged = audit_verdicts(submissions, cleaned, findings, version["conflicts"], unmatched, standards.registry)
+        verdicts = version.save("verdicts", judged)
         compared = verdicts.where("n_conflicts IS NOT NULL")
         conflicts = version["conflicts"].join(compared, "submission_id", "left_semi")
         unconfirmed = submissions.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")

@@ -46,7 +46,8 @@ def store_ingested(chosen: DataFrame, workbooks: Workbooks, vocabulary: Vocabula
     uploads, rows = stamp(chosen, workbooks)
     findings = version.save("findings", manifest_findings(uploads.where("refusal IS NULL"), rows, vocabulary))
     errors = findings.groupBy("submission_id").agg(first_error().alias("error"))
-    judged = uploads.join(errors, "submission_id", "left").withColumn("verdict", F.expr("coalesce(refusal, error, 'ok')"))
+    verdict = F.expr("coalesce(refusal, error, 'ok')")
+    judged = uploads.join(errors, "submission_id", "left").withColumn("verdict", verdict)
     verdicts = version.save("verdicts", judged.drop("refusal", "error"))
     version.save_all(
         rows=rows.join(verdicts.where("verdict = 'ok'"), "submission_id", "left_semi"),

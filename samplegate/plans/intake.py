@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from samplegate.functions.labels import first_label
 from samplegate.operators.audit import audited_columns
 from samplegate.operators.publishing import WRITES, first_of_each_family
-from samplegate.plans.audit import Standards, audit
+from samplegate.plans.audit import audit
 from samplegate.plans.history import combine
 from samplegate.plans.ingest import ingest
 from samplegate.plans.publish import publish
+from samplegate.plans.standards import Standards
 from samplegate.runtime.scratch import materialize
 from samplegate.sinks.store import Store, Version
 from samplegate.template import TRAIT_COLUMNS

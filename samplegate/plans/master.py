@@ -57,9 +57,12 @@ def refresh_master(master: DataFrame, studies: DataFrame, published_root: str, o
     catalog = materialize(file_catalog(list_tree(spark, published_root), master, studies))
     families = catalog.groupBy("study_family").agg(F.bool_or("is_duplicate").alias("is_doubtful"))
     pending = lookup(catalog.where("is_pending"), families, ["study_family"])
-    rows = with_family(manifest_files(read_csv_rows(pending.where("NOT is_doubtful"), published_root)), studies, "own_family")
-    reason = first_label({"other_study": "own_family IS DISTINCT FROM study_family", "other_mid": "manifest_id IS DISTINCT FROM mid"})
-    offered = materialize(rows.select(F.col("path").alias("file_path"), "row_no", *MANIFEST_COLUMNS, reason.alias("reason")))
+    rows = manifest_files(read_csv_rows(pending.where("NOT is_doubtful"), published_root))
+    reason = first_label(
+        {"other_study": "own_family IS DISTINCT FROM study_family", "other_mid": "manifest_id IS DISTINCT FROM mid"}
+    )
+    judged = with_family(rows, studies, "own_family").withColumn("reason", reason)
+    offered = materialize(judged.selectExpr("path AS file_path", "row_no", *MANIFEST_COLUMNS, "reason"))
     with Store(spark, out).new_version() as version:
         version.save_all(
             samples=union_all([master, offered.where("reason IS NULL").drop("row_no", "reason")]),

@@ -9,7 +9,7 @@ from samplegate.operators.reconciliation import registry_verdicts, rows_to_check
 from samplegate.operators.rules import first_error
 from samplegate.operators.validation import manifest_findings
 from samplegate.operators.vocabulary import Vocabulary
-from samplegate.plans.audit import Standards
+from samplegate.plans.standards import Standards
 from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import concurrently
 from samplegate.sinks.manifest_files import manifest_lines, write_manifests
@@ -49,14 +49,17 @@ def publish(
     return plan
 
 
-def _make_plan(submissions: DataFrame, rows: DataFrame, standards: Standards, published_root: str, plans: Store) -> Version:
+def _make_plan(
+    submissions: DataFrame, rows: DataFrame, standards: Standards, published_root: str, plans: Store
+) -> Version:
     spark, studies, registry = rows.sparkSession, standards.studies, standards.registry
+    checked = rows_to_check(submissions, rows, studies, registry)
     with plans.new_version() as plan:
         findings, unmatched, listing = concurrently(
             spark,
             [
                 lambda: plan.save("findings", manifest_findings(submissions, rows, Vocabulary(standards.vocabularies))),
-                lambda: plan.save("unmatched", unmatched_rows(rows_to_check(submissions, rows, studies, registry), registry)),
+                lambda: plan.save("unmatched", unmatched_rows(checked, registry)),
                 lambda: list_tree(spark, published_root),
             ],
         )

@@ -21,7 +21,8 @@ class ManifestError(ValueError):
     def __init__(self, rule: str, findings: DataFrame):
         shown = findings.where(F.col("rule_name") == rule).select("column_name", "bad_value").distinct()
         examples = shown.orderBy(*shown.columns).take(_EXAMPLES_IN_MESSAGE)
-        super().__init__(f"{rule}: " + ", ".join(name if value is None else f"{name}={value!r}" for name, value in examples))
+        described = (name if value is None else f"{name}={value!r}" for name, value in examples)
+        super().__init__(f"{rule}: {', '.join(described)}")
         self.rule = rule
         self.findings = findings
 
@@ -32,8 +33,9 @@ def validate_submissions(submissions: DataFrame, rows: DataFrame, vocabularies:
     Writes ``findings`` (partitioned into errors and warnings), ``verdicts``, and the ``arm_summary`` of
     the submissions that pass.
     """
+    vocabulary = Vocabulary(vocabularies)
     with Store(rows.sparkSession, out).new_version() as version:
-        findings = version.save("findings", manifest_findings(submissions, rows, Vocabulary(vocabularies)), ["severity"])
+        findings = version.save("findings", manifest_findings(submissions, rows, vocabulary), ["severity"])
         verdicts = version.save("verdicts", manifest_verdicts(submissions, rows, findings))
         passing = rows.join(verdicts.where("verdict = 'ok'"), "submission_id", "left_semi")
         version.save("arm_summary", arm_phenotype_summary(passing))
@@ -61,7 +63,8 @@ def require_valid(manifest: DataFrame, vocabularies: DataFrame, *, is_master: bo
     submission = manifest.sparkSession.range(1).select(F.expr(key), text_array(manifest.columns).alias("header_names"))
     cells = (f"CAST({name if name in manifest.columns else 'NULL'} AS string) AS {name}" for name in MANIFEST_COLUMNS)
     rules = MASTER_GROUP_RULES if is_master else MANIFEST_GROUP_RULES
-    findings = materialize(manifest_findings(submission, manifest.selectExpr(key, *cells), Vocabulary(vocabularies), rules).drop("submission_id"))
+    rows = manifest.selectExpr(key, *cells)
+    findings = materialize(manifest_findings(submission, rows, Vocabulary(vocabularies), rules).drop("submission_id"))
     if rule := findings.agg(first_error()).first()[0]:
         raise ManifestError(rule, findings)
     return findings

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplegate.operators import identities, participants
 from samplegate.operators.audit import audited_columns
-from samplegate.operators.conflicts import column_verdicts, columns_for_reports, find_conflicts, long_report, wide_report
+from samplegate.operators.conflicts import (
+    column_verdicts,
+    columns_for_reports,
+    find_conflicts,
+    long_report,
+    wide_report,
+)
 from samplegate.operators.pools import OWNER, participant_pool, submitted_part
-from samplegate.plans.audit import Standards, audit, store_long_report, store_wide_report
+from samplegate.plans.audit import audit, store_long_report, store_wide_report
 from samplegate.plans.history import combine
+from samplegate.plans.standards import Standards
 from samplegate.runtime.scratch import materialize, scratch_path
 from samplegate.sinks.store import Store
 from samplegate.sources.tables import Tables
@@ -23,9 +30,8 @@ def audit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     inputs = tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies
     columns = audited_columns(TRAIT_COLUMNS)
     combined = combine(*inputs, unpack_published(tables), scratch_path(spark, "combine"), columns)
-    standards = Standards(tables.studies, tables.vocabularies, tables.id_registry)
     lists = unpack_exclusions(tables), unpack_corrections(tables)
-    return audit(combined, standards, *lists, scratch_path(spark, "audit"))["verdicts"]
+    return audit(combined, Standards.of(tables), *lists, scratch_path(spark, "audit"))["verdicts"]
 
 
 def conflict_verdicts(spark: SparkSession, folder: str) -> DataFrame:

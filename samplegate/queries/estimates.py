@@ -42,7 +42,8 @@ def link_participants_across_studies(spark: SparkSession, folder: str) -> DataFr
 def batch_feature_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """How far each submission's sexes, phenotypes, ages and DNA measures depart from its family's history."""
     tables = Tables(spark, folder)
-    return batch_shifts.feature_shifts(tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies)
+    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies
+    return batch_shifts.feature_shifts(*inputs)
 
 
 def unusual_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ def import_master_sheet(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_master_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The master's ids after merging in newly published batches; added rows name their file."""
     tables = Tables(spark, folder)
-    refreshed = refresh_master(tables.master_samples, tables.studies, unpack_published(tables), scratch_path(spark, "master"))
+    out = scratch_path(spark, "master")
+    refreshed = refresh_master(tables.master_samples, tables.studies, unpack_published(tables), out)
     ids = ["participant_id", "global_sample_id", "sample_id", "clinical_id"]
     return refreshed["samples"].select("study", "manifest_id", *ids, "file_path")
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplegate.operators.history import manifest_files
-from samplegate.plans.audit import Standards
 from samplegate.plans.intake import Locations, intake
 from samplegate.plans.publish import publish
+from samplegate.plans.standards import Standards
 from samplegate.runtime.scratch import scratch_path
 from samplegate.runtime.tasks import concurrently
 from samplegate.sources.csv_manifests import read_csv_rows
@@ -20,7 +20,7 @@ from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unp
 def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each submission that passes both checks: its verdict, its path and the rows written."""
     tables = Tables(spark, folder)
-    inputs = tables.submissions, tables.submitted_samples, _standards(tables)
+    inputs = tables.submissions, tables.submitted_samples, Standards.of(tables)
     return publish(*inputs, unpack_published(tables), scratch_path(spark, "publish"))["verdicts"]
 
 
@@ -28,12 +28,14 @@ def resume_publishing(spark: SparkSession, folder: str, stop_after: int = 3) ->
     """Publish ``stop_after`` files, stop, and resume: every manifest in the tree afterwards, as read back."""
     tables = Tables(spark, folder)
     root = unpack_published(tables)
-    run = partial(publish, tables.submissions, tables.submitted_samples, _standards(tables), root, scratch_path(spark, "publish"))
+    inputs = tables.submissions, tables.submitted_samples, Standards.of(tables)
+    run = partial(publish, *inputs, root, scratch_path(spark, "publish"))
     run(max_files=stop_after)
     writers = run()["files"]
 
     files = manifest_files(list_tree(spark, root))
-    sizes = read_csv_rows(files, root).groupBy("path").agg(F.count("*").alias("n_rows"), F.count_distinct("sample_id").alias("n_sample_ids"))
+    per_file = read_csv_rows(files, root).groupBy("path")
+    sizes = per_file.agg(F.count("*").alias("n_rows"), F.count_distinct("sample_id").alias("n_sample_ids"))
     return (
         files.join(writers, "path", "left")
         .join(sizes, "path", "left")
@@ -48,8 +50,4 @@ def intake_to_publish(spark: SparkSession, folder: str) -> DataFrame:
     unpackers = unpack_uploads, unpack_published, unpack_exclusions, unpack_corrections
     locations = Locations(*concurrently(spark, [partial(unpack, tables) for unpack in unpackers]))
     out = scratch_path(spark, "intake")
-    return intake(tables.uploads, tables.master_samples, _standards(tables), locations, out)["outcomes"]
-
-
-def _standards(tables: Tables) -> Standards:
-    return Standards(tables.studies, tables.vocabularies, tables.id_registry)
+    return intake(tables.uploads, tables.master_samples, Standards.of(tables), locations, out)["outcomes"]

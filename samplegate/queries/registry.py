@@ -26,14 +26,16 @@ def reconcile_registry(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The submitted samples that the registry does not confirm, and which id is at fault."""
     tables = Tables(spark, folder)
-    checked = reconciliation.rows_to_check(tables.submissions, tables.submitted_samples, tables.studies, tables.id_registry)
+    inputs = tables.submissions, tables.submitted_samples, tables.studies, tables.id_registry
+    checked = reconciliation.rows_to_check(*inputs)
     return reconciliation.unmatched_rows(checked, tables.id_registry).drop("study")
 
 
 def near_registry_matches(spark: SparkSession, folder: str) -> DataFrame:
     """For each submitted sample id that is not registered, the registered one it probably means."""
     tables = Tables(spark, folder)
-    return near_matches.near_registry_matches(tables.submissions, tables.submitted_samples, tables.studies, tables.id_registry)
+    inputs = tables.submissions, tables.submitted_samples, tables.studies, tables.id_registry
+    return near_matches.near_registry_matches(*inputs)
 
 
 def registry_study_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,8 @@ def registry_study_view(spark: SparkSession, folder: str) -> DataFrame:
 def unregistered_studies(spark: SparkSession, folder: str) -> DataFrame:
     """The studies with samples or submissions whose family the registry does not know."""
     tables = Tables(spark, folder)
-    return reconciliation.unregistered_studies(tables.submissions, tables.master_samples, tables.studies, tables.id_registry)
+    inputs = tables.submissions, tables.master_samples, tables.studies, tables.id_registry
+    return reconciliation.unregistered_studies(*inputs)
 
 
 def master_registry_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +70,11 @@ def addition_findings(spark: SparkSession, folder: str) -> DataFrame:
     return requests.addition_findings(Requests.from_log(Tables(spark, folder).id_requests).additions)
 
 
+def requested_ids_per_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ids each request asks to add to each study, for its sender to confirm."""
+    return requests.ids_per_study(Requests.from_log(Tables(spark, folder).id_requests).additions)
+
+
 def registry_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run: the requested additions that collide with entries already in the registry."""
     tables = Tables(spark, folder)

@@ -47,7 +47,8 @@ def stream_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The one answer to each request, as additions and removals reach the stored registry in time order."""
     tables = Tables(spark, folder)
     registry = Registry.create(tables.id_registry, scratch_path(spark, "registry"))
-    return RegistryChanges(registry, tables.studies, scratch_path(spark, "stream")).backfill(tables.id_requests, n_slices=3)
+    job = RegistryChanges(registry, tables.studies, scratch_path(spark, "stream"))
+    return job.backfill(tables.id_requests, n_slices=3)
 
 
 def stream_latest_submissions(spark: SparkSession, folder: str) -> DataFrame:

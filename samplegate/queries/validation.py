@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplegate.operators import submission_checks, uploads, vocabulary
 from samplegate.operators.headers import header_faults
+from samplegate.operators.validation import manifest_findings
 from samplegate.plans.validate import validate_master, validate_submissions
 from samplegate.runtime.scratch import scratch_path
 from samplegate.sources.tables import Tables
@@ -22,6 +23,12 @@ def validate_master_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return validate_master(tables.master_samples, tables.vocabularies, scratch_path(spark, "validate"))["rows_in_error"]
 
 
+def submission_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every error and warning of every submission, not just the first, naming the values at fault."""
+    tables = Tables(spark, folder)
+    return manifest_findings(tables.submissions, tables.submitted_samples, vocabulary.Vocabulary(tables.vocabularies))
+
+
 def header_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The template columns that each submission lacks, and the columns it should not have."""
     return header_faults(Tables(spark, folder).submissions)

@@ -96,12 +96,15 @@ class PublishedCatchUp(StoredStreamJob):
         files = manifest_files(batch.selectExpr("file_path AS path", "saved_at", "csv_text AS content"))
         pending = lookup(files, self.in_master, BATCH, "left_anti")
         rows = version.save("rows", read_csv_rows(pending))
-        sizes = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.count_distinct("participant_id").alias("n_participants"))
+        sizes = rows.groupBy("path").agg(
+            F.count("*").alias("n_rows"), F.count_distinct("participant_id").alias("n_participants")
+        )
         increments = pending.join(sizes, "path", "left").selectExpr(
             *BATCH, "1L AS n_files", "n_rows", "n_participants", "saved_at AS last_saved_at"
         )
         sums = (F.sum(name).alias(name) for name in ("n_files", "n_rows", "n_participants"))
-        self.BATCHES.accumulate(self.store, version, increments.fillna(0), *sums, F.max("last_saved_at").alias("last_saved_at"))
+        latest = F.max("last_saved_at").alias("last_saved_at")
+        self.BATCHES.accumulate(self.store, version, increments.fillna(0), *sums, latest)
 
     def result(self) -> DataFrame:
         return self.BATCHES.read(self.store).selectExpr(

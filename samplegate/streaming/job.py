@@ -97,7 +97,8 @@ class KeyedTable:
         """Upsert ``increments`` merged, by the aggregates ``merge``, with the stored rows of their keys."""
         if store.latest():
             touched = increments.select(*self.keys).distinct()
-            increments = increments.unionByName(lookup(self.read(store), touched, self.keys, "left_semi", match_nulls=True))
+            stored = lookup(self.read(store), touched, self.keys, "left_semi", match_nulls=True)
+            increments = increments.unionByName(stored)
         return self.upsert(store, version, increments.groupBy(*self.keys).agg(*merge))
 
     @property

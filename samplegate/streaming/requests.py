@@ -43,7 +43,8 @@ class RegistryChanges(StreamJob):
         cuts = log.select(micros.alias("micros")).approxQuantile("micros", shares, 0.01)
         for number, (after, up_to) in enumerate(pairwise([-inf, *cuts, inf])):
             log.where((micros > after) & (micros <= up_to)).write.parquet(f"{inbox}/slice-{number}")
-            self.start(self.spark.readStream.schema(log.schema).parquet(f"{inbox}/*"), availableNow=True).awaitTermination()
+            arrivals = self.spark.readStream.schema(log.schema).parquet(f"{inbox}/*")
+            self.start(arrivals, availableNow=True).awaitTermination()
         return self.result()
 
 

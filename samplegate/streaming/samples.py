@@ -94,7 +94,11 @@ class ParticipantConflicts(StoredStreamJob):
             .groupBy(*self.CONFLICTS.keys, "value")
             .agg(*merge)
             .groupBy(*self.CONFLICTS.keys)
-            .agg(F.expr("count(*) AS n_values"), F.expr("count_if(in_master) AS n_master_values"), F.expr("sum(n_streamed) AS n_streamed"))
+            .agg(
+                F.expr("count(*) AS n_values"),
+                F.expr("count_if(in_master) AS n_master_values"),
+                F.expr("sum(n_streamed) AS n_streamed"),
+            )
             .where("n_values > 1")
         )
         self.CONFLICTS.upsert(self.store, version, conflicts)

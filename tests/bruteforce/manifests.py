@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from operator import itemgetter
 
 from samplegate.template import (
     AGE_COLUMNS,
@@ -28,21 +29,28 @@ RULE_ORDER = [
 ]
 
 
-def row_faults(data, row):
-    kind, phenotype = row["study_type"], row["phenotype"]
-    faults = {
-        "required_nulls": None in pick(row, REQUIRED_COLUMNS),
-        "vocabulary": any(row[name] is not None and (name, row[name]) not in data.allowed for name in CODED_COLUMNS),
-        "age": any(row[name] is not None and not is_number(row[name]) for name in AGE_COLUMNS),
+def cell_faults(data, row):
+    """The rule and column of everything that is wrong with a row by itself."""
+    kind, phenotype, filled = row["study_type"], row["phenotype"], {name for name in row if row[name] is not None}
+    combinations = {
         "monogenic_history": kind == "Monogenic" and phenotype != "Control" and row["family_history_for_qc"] is None,
         "lbd": phenotype == "LBD" and kind != "Brain Bank",
         "prodromal": phenotype == "Prodromal" and kind != "Prodromal",
+        "control_in_prodromal": phenotype == "Control" and kind == "Prodromal",
     }
-    return [name for name, is_broken in faults.items() if is_broken]
+    return [
+        *(("required_nulls", name) for name in REQUIRED_COLUMNS if name not in filled),
+        *(("vocabulary", name) for name in CODED_COLUMNS if name in filled and (name, row[name]) not in data.allowed),
+        *(("age", name) for name in AGE_COLUMNS if name in filled and not is_number(row[name])),
+        *((rule, "phenotype") for rule, is_broken in combinations.items() if is_broken),
+    ]
 
 
-def faults_by_row(data, rows):
-    faults = {id(row): set(row_faults(data, row)) for row in rows}
+def row_faults(data, row):
+    return list(dict.fromkeys(rule for rule, _ in cell_faults(data, row) if rule != "control_in_prodromal"))
+
+
+def broken_groups(rows):
     for rule, given, determined in [
         ("duplicate_sample_id", "sample_id", None),
         ("identity", "participant_id", "clinical_id"),
@@ -50,13 +58,37 @@ def faults_by_row(data, rows):
         ("arm_type", "study_arm", "study_type"),
         ("diagnosis_phenotype", "diagnosis", "phenotype"),
     ]:
-        for key, peers in group(rows, lambda row, given=given: (row["study"], row[given])).items():
+        for key, peers in group(rows, itemgetter("study", given)).items():
             if None not in key and len(values(peers, determined) if determined else peers) > 1:
-                for row in peers:
-                    faults[id(row)].add(rule)
+                yield rule, given, determined, peers
+
+
+def faults_by_row(data, rows):
+    faults = {id(row): set(row_faults(data, row)) for row in rows}
+    for rule, _, _, peers in broken_groups(rows):
+        for row in peers:
+            faults[id(row)].add(rule)
     return [faults[id(row)] for row in rows]
 
 
+def findings(data, header, rows):
+    def extremes(peers, column):
+        ordered = sorted(values(peers, column), key=lambda value: (value is not None, value))
+        return [ordered[0], ordered[-1]]
+
+    for name in set(TEMPLATE_COLUMNS) ^ set(header) - {"modality", None}:
+        yield "unexpected_columns" if name in header else "missing_columns", None, name, None, None, None
+    cells = Counter((rule, row["study"], name, row[name]) for row in rows for rule, name in cell_faults(data, row))
+    yield from ((*cell, n_rows, None) for cell, n_rows in cells.items())
+    for rule, given, determined, peers in broken_groups(rows):
+        yield rule, peers[0]["study"], given, peers[0][given], len(peers), determined and extremes(peers, determined)
+    if len(values(rows, "study")) > 1:
+        yield "several_studies", None, "study", None, len(rows), extremes(rows, "study")
+    for arm, peers in group(rows, "study_arm").items():
+        if arm is not None and len(values(peers, "diagnosis")) > 1:
+            yield "arm_diagnoses", None, "study_arm", arm, len(peers), extremes(peers, "diagnosis")
+
+
 def validate(data, header, rows):
     if set(TEMPLATE_COLUMNS) - set(header):
         return "missing_columns"
@@ -202,6 +234,14 @@ def validate_manifests(data):
         )
 
 
+@states
+def submission_findings(data):
+    for submission in data.submissions:
+        for finding in findings(data, submission["header_names"], data.rows_of[submission["submission_id"]]):
+            is_warning = finding[0] in ("control_in_prodromal", "arm_diagnoses")
+            yield submission["submission_id"], *finding, "warning" if is_warning else "error"
+
+
 @states
 def validate_master_sheet(data):
     faults = zip(data.master_samples, faults_by_row(data, data.master_samples))

@@ -71,6 +71,15 @@ def submission(submission_id, study="ASH", mid="m1", **changes):
     }
 
 
+def upload(name, samples, study="ASH", mid="m1", header=MANIFEST_COLUMNS):
+    path, content = f"{study}/{study}_{name}_{TAG}.xlsx", workbook(grid(samples, header))
+    return {"object_path": path, "uploaded_at": moment(), "study": study, "mid": mid, "workbook": content}
+
+
+def published(path, *samples):
+    return {"file_path": path, "saved_at": moment(), "csv_text": csv_text(grid(samples)) if samples else None}
+
+
 def rows_of(submission_id, *samples):
     return [dict(row, submission_id=submission_id, row_no=row_no) for row_no, row in enumerate(samples, start=2)]
 

@@ -3,10 +3,32 @@
 import csv
 from collections import Counter
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame
 
+from samplegate.queries import equivalent_sql
+from samplegate.sources.tables import SCHEMAS
+from tests.bruteforce import EXPECTED, Data
+
+_load = cache(Data)
+
+
+def run_sql(name, folder):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(equivalent_sql()[name]).to_arrow_table()
+
+
+def expected_rows(name, folder):
+    """What a query must return on a collection, by brute force or by its SQL."""
+    if name in EXPECTED:
+        return list(EXPECTED[name](_load(folder)))
+    return [tuple(row.values()) for row in run_sql(name, folder).to_pylist()]
+
 
 def bag(rows):
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -17,7 +39,7 @@ def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     surplus, lacking = list(actual - expected), list(expected - actual)
     if surplus or lacking:
-        raise AssertionError(f"{len(surplus)} unexpected, such as {surplus[:3]}; {len(lacking)} lacking, such as {lacking[:3]}")
+        raise AssertionError(f"{len(surplus)} unexpected: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}")
 
 
 def read_report(folder):
@@ -34,7 +56,8 @@ def read_report(folder):
 
 def read_tree(root):
     """The bytes of every file under ``root``, and None for every folder."""
-    return {str(path.relative_to(root)): path.read_bytes() if path.is_file() else None for path in Path(root).rglob("*")}
+    paths = Path(root).rglob("*")
+    return {str(path.relative_to(root)): path.read_bytes() if path.is_file() else None for path in paths}
 
 
 def _comparable(value):

@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -14,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--collections",
         default="sf0.01,messy-1",
-        help="what to compare the queries on: folders under TEST_DATA_DIR, or messy-SEED for generated ones",
+        help="what to compare the queries on: folders under TEST_DATA_DIR, 'empty', or generated 'messy-SEED'",
     )
 
 
@@ -50,8 +51,10 @@ def messy(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def collection(request, data_root, messy):
+def collection(request, data_root, messy, make_tables):
     kind, _, seed = request.param.partition("-")
+    if kind == "empty":
+        return make_tables(vocabularies=[]).folder
     return messy(int(seed)) if kind == "messy" else str(data_root / request.param)
 
 
@@ -80,3 +83,25 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keeps Spark from merging the partitions of small data, so that groups span several tasks."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def fail_in(monkeypatch):
+    """Returns a context in which the named function stops the job, as a lost machine would."""
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    @contextmanager
+    def context(function_name):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(function_name, stop)
+            yield
+
+    return context

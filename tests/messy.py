@@ -59,7 +59,7 @@ ODD_DOCUMENTS = [
 ]
 
 
-def messy_tables(seed, n_families=120):
+def messy_tables(seed, n_families=400):
     return _Generator(seed).tables(n_families)
 
 
@@ -120,7 +120,7 @@ class _Generator:
         study = self.one_of(*members)
         for _ in range(self.one_of(1, 2, 3)):
             study, mid = self.rarely(study, *members, probability=0.4), f"m{self.rarely(n_batches + 1, 1, 7)}"
-            rows = batch(study, mid, self.one_of(0, 0, 0, 0.3))
+            rows = batch(study, mid, self.one_of(0, 0, 0.4))
             samples += rows
             self.add_submission(study, mid, rows)
             if self.chance(0.3):

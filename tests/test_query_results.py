@@ -1,34 +1,42 @@
 """Every exact query against an independent statement of its result, in SQL or in plain Python."""
 
-from functools import cache
-
-import duckdb
 import pytest
 
 from samplegate.queries import all_queries, equivalent_sql
-from samplegate.sources.tables import SCHEMAS
-from tests.bruteforce import EXPECTED, Data
-from tests.compare import assert_same_rows
-
-load = cache(Data)
-
+from tests.bruteforce import EXPECTED
+from tests.compare import assert_same_rows, expected_rows, run_sql
 
-@pytest.mark.parametrize("name", equivalent_sql())
-def test_query_matches_its_sql(spark, collection, name):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{collection}/{table}.parquet").create_view(table)
-        expected = database.sql(equivalent_sql()[name]).to_arrow_table()
-    actual = all_queries()[name](spark, collection)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, (tuple(row.values()) for row in expected.to_pylist()))
+STATED = sorted([*equivalent_sql(), *EXPECTED])
 
 
-@pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_query_matches_brute_force(spark, collection, name):
-    assert_same_rows(all_queries()[name](spark, collection), EXPECTED[name](load(collection)))
+@pytest.mark.parametrize("name", STATED)
+def test_query_result(spark, collection, name):
+    result = all_queries()[name](spark, collection)
+    assert_same_rows(result, expected_rows(name, collection))
+    if name not in EXPECTED:
+        assert result.columns == run_sql(name, collection).column_names
 
 
 def test_only_estimates_have_no_exact_statement():
-    unstated = all_queries().keys() - equivalent_sql().keys() - EXPECTED.keys()
-    assert {all_queries()[name].__module__ for name in unstated} == {"samplegate.queries.estimates"}
+    modules = {query.__module__ for name, query in all_queries().items() if name not in STATED}
+    assert modules == {"samplegate.queries.estimates"}
+
+
+def test_the_messy_collection_gives_every_query_something_to_find(messy):
+    assert [name for name in STATED if not expected_rows(name, messy(1))] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "n_verdicts"),
+    [
+        ("validate_manifests", 13),
+        ("ingest_uploads", 18),
+        ("combine_with_history", 9),
+        ("audit_consistency", 14),
+        ("publish_manifests", 20),
+        ("register_sample_ids", 7),
+        ("unregister_sample_ids", 3),
+    ],
+)
+def test_the_messy_collection_provokes_every_verdict(messy, name, n_verdicts):
+    assert len({row[1] for row in expected_rows(name, messy(1))}) == n_verdicts
