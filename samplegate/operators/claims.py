@@ -25,7 +25,7 @@ from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records
 from samplegate.template import ENTRY_COLUMNS
 
-MAX_CLAIMS_PER_TASK = 100_000
+MAX_CLAIMS_PER_TASK = 20_000
 
 CLAIM_COLUMNS = ("request_id", "turn", "is_addition", *ENTRY_COLUMNS, "id_column", "id_value", "is_held", "is_known")
 FAILS = "is_known AND is_held = is_addition"

@@ -26,7 +26,9 @@ def validate_master_sheet(spark: SparkSession, folder: str) -> DataFrame:
 def submission_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every error and warning of every submission, not just the first, naming the values at fault."""
     tables = Tables(spark, folder)
-    return manifest_findings(tables.submissions, tables.submitted_samples, vocabulary.Vocabulary(tables.vocabularies))
+    submissions, allowed = tables.submissions, vocabulary.Vocabulary(tables.vocabularies)
+    findings = manifest_findings(submissions, tables.submitted_samples, allowed)
+    return findings.join(submissions, "submission_id", "left_semi")
 
 
 def header_findings(spark: SparkSession, folder: str) -> DataFrame:

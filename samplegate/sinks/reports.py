@@ -1,40 +1,43 @@
 """The CSV reports that curators send back to a study. A report without lines is not made at all."""
 
 import json
+from collections import defaultdict
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplegate.operators.conflicts import DESIGN_COLUMNS, DESIGN_CONTEXT, SAMPLE_IDS
 from samplegate.template import RAW_COLUMN_OF
 
-# A spreadsheet cannot show more columns than this.
-_MAX_REPLICATE_COLUMNS = 16_384
+# There are 99 valid replicates, but the reports also cover rows that have not been validated.
+MAX_REPLICATE_COLUMNS = 1000
 
+_LEADING, _TRAILING = ["submission_id", "participant_id"], ["replacing_value", "study"]
 
-def wide_conflict_reports(wide: DataFrame) -> dict[str, DataFrame]:
-    """``inconsistency_{column}``: a line per participant, with a column per replicate seen, in text order."""
+
+def wide_conflict_reports(wide: DataFrame, max_columns: int = MAX_REPLICATE_COLUMNS) -> dict[str, DataFrame]:
+    """``inconsistency_{column}``: a line per participant, with a column per replicate seen, in text order.
+
+    A report that would need more than ``max_columns`` of them holds the same values a line per replicate.
+    """
     listed = wide.where("status = 'ok'")
-    seen = listed.selectExpr("column_name", "explode(replicates) AS replicate").distinct()
-    headings = seen.orderBy("column_name", F.asc_nulls_last("replicate")).take(_MAX_REPLICATE_COLUMNS + 1)
-    if len(headings) > _MAX_REPLICATE_COLUMNS:
-        raise ValueError(f"The wide reports would need more than {_MAX_REPLICATE_COLUMNS} replicate columns")
+    in_text_order = Window.partitionBy("column_name").orderBy(F.asc_nulls_last("replicate"))
+    headings = (
+        listed.selectExpr("column_name", "explode(replicates) AS replicate")
+        .distinct()
+        .withColumn("place", F.row_number().over(in_text_order))
+        .where(F.col("place") <= max_columns + 1)
+    )
+    replicates_of = defaultdict(list)
+    for heading in sorted(headings.collect(), key=attrgetter("place")):
+        replicates_of[heading.column_name].append(heading.replicate)
 
-    def report(column: str) -> DataFrame:
-        replicates = [replicate for name, replicate in headings if name == column]
-        # Replicates are boxed in arrays because null is one of them, and a map key must not be null.
-        wanted = F.from_json(F.lit(json.dumps([[replicate] for replicate in replicates])), "array<array<string>>")
-        value_of = F.expr("map_from_arrays(transform(replicates, replicate -> array(replicate)), replicate_values)")
-        lines = listed.where(F.col("column_name") == column).withColumn("value_of", value_of)
-        cells = lines.withColumn("cells", F.transform(wanted, lambda replicate: F.col("value_of")[replicate]))
-        leading, trailing = ["submission_id", "participant_id"], ["replacing_value", "study"]
-        return (
-            cells.selectExpr(*leading, *(f"cells[{place}]" for place in range(len(replicates))), *trailing)
-            .orderBy(*leading)
-            .toDF(*leading, *(f"{column}_{replicate or ''}" for replicate in replicates), *trailing)
-        )
-
-    return {f"inconsistency_{column}": report(column) for column in dict.fromkeys(name for name, _ in headings)}
+    def report(column: str, replicates: list[str | None]) -> DataFrame:
+        lines = listed.where(F.col("column_name") == column)
+        return _side_by_side(lines, column, replicates) if len(replicates) <= max_columns else _stacked(lines)
+
+    return {f"inconsistency_{column}": report(column, replicates) for column, replicates in replicates_of.items()}
 
 
 def long_conflict_reports(long: DataFrame) -> dict[str, DataFrame]:
@@ -58,3 +61,21 @@ def unmatched_id_report(unmatched: DataFrame) -> dict[str, DataFrame]:
     """``unmatched_ids``: a line per sample that the registry does not confirm."""
     columns = ["submission_id", "study", "sample_id", "global_sample_id", "clinical_id", "manifest_id", "phenotype"]
     return {} if unmatched.isEmpty() else {"unmatched_ids": unmatched.select(*columns, "cause")}
+
+
+def _side_by_side(lines: DataFrame, column: str, replicates: list[str | None]) -> DataFrame:
+    # Replicates are boxed in arrays because null is one of them, and a map key must not be null.
+    wanted = F.from_json(F.lit(json.dumps([[replicate] for replicate in replicates])), "array<array<string>>")
+    value_of = F.expr("map_from_arrays(transform(replicates, replicate -> array(replicate)), replicate_values)")
+    return (
+        lines.withColumn("value_of", value_of)
+        .select(*_LEADING, *_TRAILING, F.transform(wanted, lambda key: F.col("value_of")[key]).alias("cells"))
+        .orderBy(*_LEADING)
+        .selectExpr(*_LEADING, *(f"cells[{place}]" for place in range(len(replicates))), *_TRAILING)
+        .toDF(*_LEADING, *(f"{column}_{replicate or ''}" for replicate in replicates), *_TRAILING)
+    )
+
+
+def _stacked(lines: DataFrame) -> DataFrame:
+    samples = "inline(arrays_zip(replicates, replicate_values)) AS (replicate_no, value)"
+    return lines.selectExpr(*_LEADING, samples, *_TRAILING).orderBy(*_LEADING, F.asc_nulls_last("replicate_no"))

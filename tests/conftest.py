@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 from pathlib import Path
 
@@ -20,8 +21,8 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "collection" in metafunc.fixturenames:
-        metafunc.parametrize("collection", metafunc.config.getoption("collections").split(","), indirect=True)
+    if "collection_name" in metafunc.fixturenames:
+        metafunc.parametrize("collection_name", metafunc.config.getoption("collections").split(","))
 
 
 @pytest.fixture(scope="session")
@@ -34,28 +35,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def folder_of(spark, tmp_path_factory):
+    """Returns the folder of a sample collection, of the ``empty`` one, or of a ``messy-SEED`` one."""
 
+    @cache
+    def find(name):
+        kind, _, seed = name.partition("-")
+        if kind not in ("empty", "messy"):
+            return str(Path(os.environ["TEST_DATA_DIR"], name))
+        tables = messy_tables(int(seed)) if kind == "messy" else {"vocabularies": []}
+        return write_collection(tmp_path_factory.mktemp(name), **tables)
 
-@pytest.fixture(scope="session")
-def messy(spark, tmp_path_factory):
-    """Returns the folder of the messy collection for a seed."""
-    root = tmp_path_factory.mktemp("messy")
+    return find
 
-    def folder_for(seed):
-        folder = root / str(seed)
-        return str(folder) if folder.exists() else write_collection(folder, **messy_tables(seed))
 
-    return folder_for
+@pytest.fixture(scope="session")
+def messy(spark, folder_of):
+    return Tables(spark, folder_of("messy-1"))
 
 
 @pytest.fixture
-def collection(request, data_root, messy, make_tables):
-    kind, _, seed = request.param.partition("-")
-    if kind == "empty":
-        return make_tables(vocabularies=[]).folder
-    return messy(int(seed)) if kind == "messy" else str(data_root / request.param)
+def collection(folder_of, collection_name):
+    return folder_of(collection_name)
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ from samplegate.operators.pools import OWNER, combined_rows, participant_pool
 from samplegate.plans.audit import audit, reconcile, store_wide_report
 from samplegate.plans.history import combine
 from samplegate.plans.standards import Standards
+from samplegate.sinks.reports import wide_conflict_reports
 from samplegate.sinks.store import Store
 from samplegate.sources.tables import Tables
 from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unpack_published
@@ -99,6 +100,9 @@ def test_the_wide_report_takes_any_text_as_a_replicate(spark, make_tables, out):
     header, (line,) = read_report(version.path("inconsistency_sex"))
     assert dict(zip(header[2:6], line[2:6])) == {"sex_S1": "a", "sex_s.`1": "b", "sex_s1": "c", "sex_": "d"}
 
+    too_wide = wide_conflict_reports(version["wide_conflicts"], max_columns=3)["inconsistency_sex"]
+    assert too_wide.select("replicate_no", "value").collect() == list(replicates.items())
+
 
 @pytest.mark.parametrize(("order", "proposal"), [("text", "Male"), ("numeric", "Female")])
 def test_the_last_replicate_depends_on_the_order(make_tables, order, proposal):

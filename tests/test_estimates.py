@@ -51,8 +51,8 @@ def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark, collection
             assert min(abs(place - percent / 100 * len(numbers)) for place in places) <= 0.005 * len(numbers) + 1
 
 
-def test_phenotype_coding_is_accurate_on_held_out_rows(spark, data_root):
-    wordings = estimates.learn_phenotype_coding(spark, str(data_root / "sf0.01")).collect()
+def test_phenotype_coding_is_accurate_on_held_out_rows(spark, folder_of):
+    wordings = estimates.learn_phenotype_coding(spark, folder_of("sf0.01")).collect()
     assert sum(row.n_agreeing for row in wordings) >= 0.95 * sum(row.n_rows for row in wordings)
     assert all(0 < row.confidence <= 1 for row in wordings)
 
@@ -71,8 +71,8 @@ def test_phenotype_coding_ignores_case_and_submitted_labels_and_answers_any_word
     assert suggestions([]) == dict.fromkeys(wordings)
 
 
-def test_expected_onsets_beat_the_mean_on_held_out_rows(spark, data_root):
-    rows = estimates.learn_onset_ages(spark, str(data_root / "sf0.01")).where("reported_onset IS NOT NULL").collect()
+def test_expected_onsets_beat_the_mean_on_held_out_rows(spark, folder_of):
+    rows = estimates.learn_onset_ages(spark, folder_of("sf0.01")).where("reported_onset IS NOT NULL").collect()
     usual = mean(row.reported_onset for row in rows)
     error = mean(abs(row.expected_onset - row.reported_onset) for row in rows)
     assert error <= 0.3 * mean(abs(usual - row.reported_onset) for row in rows)

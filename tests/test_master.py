@@ -2,7 +2,6 @@ from pathlib import Path
 
 from samplegate.operators.cleaning import with_corrections
 from samplegate.plans.master import import_master, read_study, refresh_master
-from samplegate.sources.tables import Tables
 from samplegate.sources.unpack import unpack_master_sheet, unpack_published
 from samplegate.template import MASTER_COLUMNS
 from tests.builders import published, sample
@@ -43,8 +42,7 @@ def test_a_refresh_holds_doubtful_files_and_rows_back_and_adds_nothing_twice(mak
     assert_same_rows(refresh_master(once["samples"], tables.studies, tree, out)["samples"], once["samples"])
 
 
-def test_correcting_twice_is_correcting_once(spark, messy):
-    tables = Tables(spark, messy(1))
-    once = with_corrections(tables.master_samples, tables.id_corrections)
+def test_correcting_twice_is_correcting_once(messy):
+    once = with_corrections(messy.master_samples, messy.id_corrections)
     assert not once.where("outcome = 'corrected'").isEmpty()
-    assert with_corrections(once, tables.id_corrections).where("outcome = 'corrected'").isEmpty()
+    assert with_corrections(once, messy.id_corrections).where("outcome = 'corrected'").isEmpty()

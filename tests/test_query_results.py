@@ -1,5 +1,7 @@
 """Every exact query against an independent statement of its result, in SQL or in plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from samplegate.queries import all_queries, equivalent_sql
@@ -9,12 +11,27 @@ from tests.compare import assert_same_rows, expected_rows, run_sql
 STATED = sorted([*equivalent_sql(), *EXPECTED])
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder_of):
+    """Runs the selected cases side by side, since one query on small tables leaves most cores idle."""
+
+    def run(name, folder):
+        result = all_queries()[name](spark, folder)
+        return result.columns, result.collect()
+
+    selected = (item.callspec.params for item in request.session.items if item.originalname == "test_query_result")
+    cases = [(params["name"], folder_of(params["collection_name"])) for params in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_result(spark, collection, name):
-    result = all_queries()[name](spark, collection)
-    assert_same_rows(result, expected_rows(name, collection))
+def test_query_result(results, collection, name):
+    columns, rows = results[name, collection].result()
+    assert_same_rows(rows, expected_rows(name, collection))
     if name not in EXPECTED:
-        assert result.columns == run_sql(name, collection).column_names
+        assert columns == run_sql(name, collection).column_names
 
 
 def test_only_estimates_have_no_exact_statement():
@@ -23,7 +40,7 @@ def test_only_estimates_have_no_exact_statement():
 
 
 def test_the_messy_collection_gives_every_query_something_to_find(messy):
-    assert [name for name in STATED if not expected_rows(name, messy(1))] == []
+    assert [name for name in STATED if not expected_rows(name, messy.folder)] == []
 
 
 @pytest.mark.parametrize(
@@ -39,4 +56,4 @@ def test_the_messy_collection_gives_every_query_something_to_find(messy):
     ],
 )
 def test_the_messy_collection_provokes_every_verdict(messy, name, n_verdicts):
-    assert len({row[1] for row in expected_rows(name, messy(1))}) == n_verdicts
+    assert len({row[1] for row in expected_rows(name, messy.folder)}) == n_verdicts

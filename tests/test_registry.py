@@ -43,9 +43,9 @@ def assert_answered_as_if_in_order(answers, folder):
 
 
 @pytest.mark.parametrize(("seed", "max_claims_per_task"), [(1, 100_000), (2, 0), (3, 1500)])
-def test_verdicts_and_offences_do_not_depend_on_how_the_work_is_split(spark, messy, seed, max_claims_per_task):
-    answers = answer(Tables(spark, messy(seed)), max_claims_per_task=max_claims_per_task)
-    assert_answered_as_if_in_order(answers, messy(seed))
+def test_verdicts_and_offences_do_not_depend_on_how_the_work_is_split(spark, folder_of, seed, max_claims_per_task):
+    tables = Tables(spark, folder_of(f"messy-{seed}"))
+    assert_answered_as_if_in_order(answer(tables, max_claims_per_task=max_claims_per_task), tables.folder)
 
 
 def test_a_long_chain_of_overlapping_requests(make_tables):

@@ -13,7 +13,6 @@ from samplegate.operators.submission_checks import required_null_counts
 from samplegate.operators.validation import manifest_findings
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.queries import all_queries
-from samplegate.sources.tables import Tables
 from tests.bruteforce.analysis import components
 from tests.builders import rows_of, sample
 from tests.compare import assert_same_rows
@@ -92,10 +91,9 @@ def test_example_rows_are_limited_before_the_shuffle(make_tables, capsys):
     assert "30, Partial" in plan_of(counts, capsys)
 
 
-def test_a_vocabulary_too_large_to_inline_gives_the_same_findings(spark, messy):
-    tables = Tables(spark, messy(1))
+def test_a_vocabulary_too_large_to_inline_gives_the_same_findings(messy):
     inlined, joined = (
-        manifest_findings(tables.submissions, tables.submitted_samples, Vocabulary(tables.vocabularies, limit))
+        manifest_findings(messy.submissions, messy.submitted_samples, Vocabulary(messy.vocabularies, limit))
         for limit in (10_000, 5)
     )
     assert_same_rows(joined, inlined)
@@ -105,7 +103,7 @@ def test_a_vocabulary_too_large_to_inline_gives_the_same_findings(spark, messy):
     "name", ["submission_findings", "conflict_verdicts", "history_key_clashes", "master_registry_gaps", "unmatched_ids"]
 )
 def test_checks_use_equi_joins_stay_in_the_jvm_and_prune_columns(spark, messy, capsys, name):
-    all_queries()[name](spark, messy(1)).explain("formatted")
+    all_queries()[name](spark, messy.folder).explain("formatted")
     plan = capsys.readouterr().out
     unwanted = ["Cartesian", "NestedLoop", "SinglePartition", "Python", "Arrow", "remarks:string"]
     assert [word for word in unwanted if word in plan] == []

@@ -7,7 +7,6 @@ from samplegate.plans.registry import export_documents, import_documents
 from samplegate.runtime.files import Folder
 from samplegate.sinks.documents import write_documents
 from samplegate.sinks.store import Store
-from samplegate.sources.tables import Tables
 from tests.compare import assert_same_rows, read_tree
 
 
@@ -56,7 +55,7 @@ def test_a_document_that_many_tasks_share_keeps_its_order(spark, tmp_path, many_
 
 
 def test_exported_documents_are_plain_json_and_import_again(spark, messy, out):
-    entries = Tables(spark, messy(1)).id_registry
+    entries = messy.id_registry
     folder = export_documents(entries, f"{out}/export").path("documents")
     documents = [json.loads(path.read_bytes()) for path in Path(folder).iterdir()]
     assert [len(document) for document in documents] == [1] * entries.select("study").distinct().count()

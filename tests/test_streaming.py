@@ -18,17 +18,12 @@ N_DELIVERIES = 4
 
 
 @pytest.fixture
-def tables(spark, messy):
-    return Tables(spark, messy(1))
-
-
-@pytest.fixture
-def feed(spark, tables, tmp_path, monkeypatch):
+def feed(spark, messy, tmp_path, monkeypatch):
     """Delivers a table in parts, restarting the job for each. One micro-batch is delivered twice."""
     monkeypatch.setattr("samplegate.streaming.job.COMPACT_EVERY", 2)
 
     def run(make_job, name, order_by=None):
-        table = pq.read_table(f"{tables.folder}/{name}.parquet")
+        table = pq.read_table(f"{messy.folder}/{name}.parquet")
         shuffled = table.take(random.Random(1).sample(range(len(table)), len(table)))
         table = table.sort_by([(column, "ascending") for column in order_by]) if order_by else shuffled
         inbox, size = Tables(spark, str(tmp_path / "inbox")), len(table) // N_DELIVERIES + 1
@@ -55,54 +50,54 @@ def stopping_after_its_work(job):
     return job
 
 
-def test_row_checks(tables, feed, out):
-    job = feed(lambda: RowChecks(tables.vocabularies, out), "submitted_samples")
-    assert_same_rows(job.result(), expected_rows("stream_row_checks", tables.folder))
+def test_row_checks(messy, feed, out):
+    job = feed(lambda: RowChecks(messy.vocabularies, out), "submitted_samples")
+    assert_same_rows(job.result(), expected_rows("stream_row_checks", messy.folder))
     routed = job.appended("accepted").union(job.appended("quarantined").drop("broken_rules"))
-    assert_same_rows(routed, tables.submitted_samples)
+    assert_same_rows(routed, messy.submitted_samples)
 
 
-def test_registry_check(tables, feed, out):
-    job = feed(lambda: RegistryCheck(tables.studies, tables.id_registry, out), "submitted_samples")
-    totals = expected_rows("stream_registry_check", tables.folder)
+def test_registry_check(messy, feed, out):
+    job = feed(lambda: RegistryCheck(messy.studies, messy.id_registry, out), "submitted_samples")
+    totals = expected_rows("stream_registry_check", messy.folder)
     assert_same_rows(job.result(), totals)
     assert job.appended("unmatched").count() == sum(n_unmatched for _, _, n_unmatched, _ in totals)
 
 
-def test_participant_conflicts(tables, feed, out):
-    job = feed(lambda: ParticipantConflicts(tables.master_samples, out), "submitted_samples")
-    assert_same_rows(job.result(), expected_rows("stream_participant_conflicts", tables.folder))
+def test_participant_conflicts(messy, feed, out):
+    job = feed(lambda: ParticipantConflicts(messy.master_samples, out), "submitted_samples")
+    assert_same_rows(job.result(), expected_rows("stream_participant_conflicts", messy.folder))
 
 
-def test_upload_intake(tables, feed, out):
-    job = feed(lambda: UploadIntake(tables.vocabularies, out), "uploads")
-    batches = expected_rows("stream_upload_intake", tables.folder)
+def test_upload_intake(messy, feed, out):
+    job = feed(lambda: UploadIntake(messy.vocabularies, out), "uploads")
+    batches = expected_rows("stream_upload_intake", messy.folder)
     assert_same_rows(job.result(), batches)
     sizes = job.result().where("n_rows > 0").select("object_path", "n_rows")
     assert_same_rows(job.rows().groupBy("submission_id").count(), sizes)
     assert job.appended("rejected").count() == sum(n_rejected for *_, n_rejected in batches)
 
 
-def test_latest_submissions(tables, feed, out):
-    job = feed(lambda: LatestSubmissions(tables.studies, out), "submissions")
-    assert_same_rows(job.result(), expected_rows("stream_latest_submissions", tables.folder))
+def test_latest_submissions(messy, feed, out):
+    job = feed(lambda: LatestSubmissions(messy.studies, out), "submissions")
+    assert_same_rows(job.result(), expected_rows("stream_latest_submissions", messy.folder))
     assert [version.number for version in job.store.since_last("queue")] == [2, 3]
 
 
-def test_published_catch_up(tables, feed, out):
-    job = feed(lambda: PublishedCatchUp(tables.master_samples, tables.studies, out), "finalized_files")
-    assert_same_rows(job.result(), expected_rows("stream_finalized_catch_up", tables.folder))
+def test_published_catch_up(messy, feed, out):
+    job = feed(lambda: PublishedCatchUp(messy.master_samples, messy.studies, out), "finalized_files")
+    assert_same_rows(job.result(), expected_rows("stream_finalized_catch_up", messy.folder))
     sizes = job.result().where("n_rows > 0").select("study_family", "mid", "n_rows")
     assert_same_rows(job.rows().groupBy("study_family", "mid").count(), sizes)
 
 
-def test_request_activity(spark, tables, feed, out):
+def test_request_activity(spark, messy, feed, out):
     job = feed(lambda: RequestActivity(spark, out), "id_requests")
-    assert_same_rows(job.result(), expected_rows("stream_request_activity", tables.folder))
+    assert_same_rows(job.result(), expected_rows("stream_request_activity", messy.folder))
 
 
-def test_registry_changes(tables, feed, out):
-    registry = Registry.create(tables.id_registry, f"{out}/registry")
-    job = feed(lambda: RegistryChanges(registry, tables.studies, out), "id_requests", ["requested_at", "request_id"])
-    assert_same_rows(job.result(), expected_rows("stream_registry_changes", tables.folder))
-    assert_same_rows(registry.entries(), expected_rows("replay_registry_requests", tables.folder))
+def test_registry_changes(messy, feed, out):
+    registry = Registry.create(messy.id_registry, f"{out}/registry")
+    job = feed(lambda: RegistryChanges(registry, messy.studies, out), "id_requests", ["requested_at", "request_id"])
+    assert_same_rows(job.result(), expected_rows("stream_registry_changes", messy.folder))
+    assert_same_rows(registry.entries(), expected_rows("replay_registry_requests", messy.folder))
