@@ -20,7 +20,7 @@ from samplegate.operators.history import in_sequence
 from samplegate.operators.reconciliation import registry_verdicts, rows_to_check, unmatched_rows
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.plans.standards import Standards
-from samplegate.runtime.scratch import materialize
+from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.runtime.tasks import concurrently
 from samplegate.sinks.reports import long_conflict_reports, unmatched_id_report, wide_conflict_reports
 from samplegate.sinks.store import Store, Version
@@ -28,6 +28,7 @@ from samplegate.sources.delimited import read_corrections, read_exclusion_lines
 from samplegate.template import TRAIT_COLUMNS
 
 
+@dropping_intermediates()
 def audit(
     combined: Version,
     standards: Standards,

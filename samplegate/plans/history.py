@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from samplegate.operators.families import families_of
 from samplegate.operators.history import assemble_history, in_sequence, samples_per_batch, sequence_verdicts
 from samplegate.operators.pools import OWNER, make_pool
+from samplegate.runtime.scratch import dropping_intermediates
 from samplegate.sinks.store import Store, Version
 from samplegate.template import MANIFEST_COLUMNS
 
 
+@dropping_intermediates()
 def load_history(families: DataFrame, master: DataFrame, studies: DataFrame, published_root: str, out: str) -> Version:
     """Store the history ``rows`` of each ``study_family``, and its status and ``batches``."""
     history = assemble_history(families, master, studies, published_root)
@@ -21,6 +23,7 @@ def load_history(families: DataFrame, master: DataFrame, studies: DataFrame, pub
     return version
 
 
+@dropping_intermediates()
 def combine(
     submissions: DataFrame,
     rows: DataFrame,

@@ -7,11 +7,13 @@ from samplegate.operators.rules import first_error
 from samplegate.operators.uploads import chosen_uploads, stamp
 from samplegate.operators.validation import manifest_findings
 from samplegate.operators.vocabulary import Vocabulary
+from samplegate.runtime.scratch import dropping_intermediates
 from samplegate.sinks.store import Store, Version
 from samplegate.sources.folders import list_tree
 from samplegate.sources.workbooks import Workbooks, read_workbooks
 
 
+@dropping_intermediates()
 def decode_bucket(spark: SparkSession, bucket: str, out: str) -> Version:
     """Decode every object under ``bucket``. Writes their ``rows``, and the ``unreadable`` objects with why."""
     workbooks = read_workbooks(list_tree(spark, bucket).where("n_bytes IS NOT NULL"), bucket)
@@ -23,6 +25,7 @@ def decode_bucket(spark: SparkSession, bucket: str, out: str) -> Version:
     return version
 
 
+@dropping_intermediates()
 def ingest(uploads: DataFrame, bucket: str, vocabularies: DataFrame, out: str) -> Version:
     """Ingest the workbooks under ``bucket`` to which ``uploads`` assigns a ``study`` and a ``mid``.
 

@@ -14,7 +14,7 @@ from samplegate.plans.history import combine
 from samplegate.plans.ingest import ingest
 from samplegate.plans.publish import publish
 from samplegate.plans.standards import Standards
-from samplegate.runtime.scratch import materialize
+from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.store import Store, Version
 from samplegate.template import TRAIT_COLUMNS
 
@@ -29,6 +29,7 @@ class Locations:
     corrections: str
 
 
+@dropping_intermediates()
 def intake(
     uploads: DataFrame,
     master: DataFrame,

@@ -9,7 +9,7 @@ from samplegate.operators.families import with_family
 from samplegate.operators.frames import lookup, union_all
 from samplegate.operators.history import file_catalog, manifest_files
 from samplegate.operators.submission_checks import non_numeric_ages
-from samplegate.runtime.scratch import materialize
+from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.store import Store, Version
 from samplegate.sources.csv_manifests import read_csv_rows
 from samplegate.sources.delimited import read_master_sheet
@@ -46,6 +46,7 @@ def read_study(imported: Version, study: str) -> DataFrame:
     return imported["samples"].where(on_shelf & (F.col("study") == study)).drop("shelf")
 
 
+@dropping_intermediates()
 def refresh_master(master: DataFrame, studies: DataFrame, published_root: str, out: str) -> Version:
     """Add the published batches that ``master`` lacks, and write the result as ``samples``.
 

@@ -10,13 +10,14 @@ from samplegate.operators.rules import first_error
 from samplegate.operators.validation import manifest_findings
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.plans.standards import Standards
-from samplegate.runtime.scratch import materialize
+from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.runtime.tasks import concurrently
 from samplegate.sinks.manifest_files import manifest_lines, write_manifests
 from samplegate.sinks.store import Store, Version, read_together
 from samplegate.sources.folders import list_tree
 
 
+@dropping_intermediates()
 def publish(
     submissions: DataFrame,
     rows: DataFrame,

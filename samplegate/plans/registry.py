@@ -12,6 +12,7 @@ from samplegate.operators.frames import count_rows, lookup, union_all
 from samplegate.operators.ordering import with_position, with_total_before
 from samplegate.operators.replay import ACCEPTED, answer_requests
 from samplegate.operators.requests import Requests, ids_per_study
+from samplegate.runtime.scratch import dropping_intermediates
 from samplegate.sinks.registry_export import write_registry_documents
 from samplegate.sinks.store import Store, Version, read_together
 from samplegate.sources.folders import list_tree
@@ -51,6 +52,7 @@ class Registry:
         """The answer to every request so far."""
         return read_together(self.store.versions(), "verdicts")
 
+    @dropping_intermediates()
     def apply(self, requests: Requests, studies: DataFrame, *, rewrite: bool = True) -> Version:
         """Answer the requests that have no answer yet, in order, and apply the accepted ones.
 
@@ -123,6 +125,7 @@ class Registry:
         return version
 
 
+@dropping_intermediates()
 def import_documents(spark: SparkSession, folder: str, out: str) -> Version:
     """Flatten every ``.json`` file under ``folder`` into ``entries``; list the ``malformed`` ones apart."""
     documents = read_registry_documents(list_tree(spark, folder).where("endswith(path, '.json')"), folder)
@@ -131,6 +134,7 @@ def import_documents(spark: SparkSession, folder: str, out: str) -> Version:
     return version
 
 
+@dropping_intermediates()
 def export_documents(entries: DataFrame, out: str) -> Version:
     """Write one JSON document per study into the folder ``documents`` of a new version."""
     with Store(entries.sparkSession, out).new_version() as version:

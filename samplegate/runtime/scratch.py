@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_intermediates: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("intermediates")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -12,18 +17,39 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/samplegate/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_path`` that lasts only as long as the enclosing ``dropping_intermediates``, if any."""
+    path = scratch_path(spark, purpose)
+    _intermediates.get([]).append((spark, path))
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return a scan of it.
+    """Compute ``frame`` once into an intermediate table and return a scan of it.
 
     Unlike a cache, the table outlives lost executors and cuts the lineage. Later readers get column
     pruning, and the optimizer gets its real size.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
+    path = intermediate_path(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """Remove the intermediate folders that a block or job has made, once it has stored its results."""
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+    for spark, location in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.runtime.files import Folder
-from samplegate.runtime.scratch import materialize, scratch_path
+from samplegate.runtime.scratch import intermediate_path, materialize
 from samplegate.runtime.tasks import map_records, spread
 
 
@@ -24,7 +24,7 @@ def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separato
     finishes it only copies one block of bytes from each of them.
     """
     spark = documents.sparkSession
-    target, staging = Folder(spark, root), Folder(spark, scratch_path(spark, "blocks"))
+    target, staging = Folder(spark, root), Folder(spark, intermediate_path(spark, "blocks"))
     staging.make_folder()
     joint = separator.encode()
 

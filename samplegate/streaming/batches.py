@@ -22,11 +22,10 @@ class UploadIntake(StoredStreamJob):
     The others are appended to ``rejected`` with their verdict.
     """
 
-    BATCHES = KeyedTable("batches", ["study", "mid"])
-
     def __init__(self, vocabularies: DataFrame, out: str):
         super().__init__(vocabularies.sparkSession, out)
         self.vocabulary = Vocabulary(vocabularies)
+        self.batches = KeyedTable(self.store, "batches", ["study", "mid"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return chosen_uploads(stream)
@@ -35,17 +34,17 @@ class UploadIntake(StoredStreamJob):
         workbooks = read_workbooks(batch.selectExpr("object_path AS path", "workbook AS content"))
         store_ingested(batch, workbooks, self.vocabulary, version)
         increments = version["verdicts"].selectExpr(
-            *self.BATCHES.keys,
+            *self.batches.keys,
             "IF(verdict = 'ok', struct(submitted_at, object_path, filename, n_rows), NULL) AS latest",
             "1L AS n_uploads",
             "IF(verdict = 'ok', 0L, 1L) AS n_rejected",
         )
         merge = F.max("latest").alias("latest"), *(F.sum(name).alias(name) for name in ("n_uploads", "n_rejected"))
-        self.BATCHES.accumulate(self.store, version, increments, *merge)
+        self.batches.accumulate(version, increments, *merge)
 
     def result(self) -> DataFrame:
         latest = ["latest.object_path", "latest.filename", "latest.n_rows"]
-        return self.BATCHES.read(self.store).select(*self.BATCHES.keys, *latest, "n_uploads", "n_rejected")
+        return self.batches.read().select(*self.batches.keys, *latest, "n_uploads", "n_rejected")
 
     def rows(self) -> DataFrame:
         """The stamped rows of each batch's current upload. A newer one replaces them all in one commit."""
@@ -56,12 +55,12 @@ class UploadIntake(StoredStreamJob):
 class LatestSubmissions(StoredStreamJob):
     """Keeps the review queue: the latest submission per family and batch, and how many claim that batch."""
 
-    QUEUE = KeyedTable("queue", BATCH)
     output_mode = "update"
 
     def __init__(self, studies: DataFrame, out: str):
         super().__init__(studies.sparkSession, out)
         self.studies = studies
+        self.queue = KeyedTable(self.store, "queue", BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # No watermark: a submission counts however late it arrives.
@@ -77,20 +76,19 @@ class LatestSubmissions(StoredStreamJob):
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         latest = (f"latest.{name}" for name in ("submission_id", "study", "object_path", "submitted_at"))
-        self.QUEUE.upsert(self.store, version, batch.select(*BATCH, *latest, "n_claims", "first_submitted_at"))
+        self.queue.upsert(version, batch.select(*BATCH, *latest, "n_claims", "first_submitted_at"))
 
     def result(self) -> DataFrame:
-        return self.QUEUE.read(self.store)
+        return self.queue.read()
 
 
 class PublishedCatchUp(StoredStreamJob):
     """Loads arriving published files that the master lacks, and withdraws a batch that two files claim."""
 
-    BATCHES = KeyedTable("batches", BATCH)
-
     def __init__(self, master: DataFrame, studies: DataFrame, out: str):
         super().__init__(master.sparkSession, out)
         self.in_master = materialize(master_batches(master, studies))
+        self.batches = KeyedTable(self.store, "batches", BATCH)
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         files = manifest_files(batch.selectExpr("file_path AS path", "saved_at", "csv_text AS content"))
@@ -104,10 +102,10 @@ class PublishedCatchUp(StoredStreamJob):
         )
         sums = (F.sum(name).alias(name) for name in ("n_files", "n_rows", "n_participants"))
         latest = F.max("last_saved_at").alias("last_saved_at")
-        self.BATCHES.accumulate(self.store, version, increments.fillna(0), *sums, latest)
+        self.batches.accumulate(version, increments.fillna(0), *sums, latest)
 
     def result(self) -> DataFrame:
-        return self.BATCHES.read(self.store).selectExpr(
+        return self.batches.read().selectExpr(
             *BATCH,
             "IF(n_files = 1, 'loaded', 'duplicate_mid') AS status",
             "n_files",

@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samplegate.operators.frames import lookup
+from samplegate.runtime.scratch import dropping_intermediates
 from samplegate.sinks.store import Store, Version, read_together
 
 # How many micro-batches may store only their changes before one stores the whole table again.
@@ -60,7 +60,7 @@ class StoredStreamJob(StreamJob):
             # The output is there already, but stateful operators commit only when their rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.new_version(batch_no) as version:
+        with dropping_intermediates(), self.store.new_version(batch_no) as version:
             self.store_batch(batch, version)
 
     def appended(self, name: str) -> DataFrame:
@@ -72,38 +72,41 @@ class StoredStreamJob(StreamJob):
         """Write one micro-batch's tables into ``version``."""
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``keys``, kept up to date by storing only the rows that change.
+    """A table in a store with one row per ``keys``, kept up to date by storing only the rows that change.
 
     Readers take each key's latest row. Now and then the whole table is stored, which bounds their work.
     """
 
-    name: str
-    keys: Sequence[str]
+    def __init__(self, store: Store, name: str, keys: Sequence[str]):
+        self.store = store
+        self.name = name
+        self.keys = keys
+        self._changes = f"{name}_changes"
 
-    def read(self, store: Store) -> DataFrame:
-        return self._merged(store.since_last(self.name)).drop("_batch_no")
+    def read(self) -> DataFrame:
+        return self._merged(self.store.since_last(self.name)).drop("_batch_no")
 
-    def upsert(self, store: Store, version: Version, rows: DataFrame) -> DataFrame:
+    def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in the open ``version`` as the new state of their keys, and return them."""
         changes = version.save(self._changes, rows.withColumn("_batch_no", F.lit(version.number).cast("bigint")))
-        versions = [*store.since_last(self.name), version]
+        versions = [*self.store.since_last(self.name), version]
         if len(versions) > COMPACT_EVERY:
             version.save(self.name, self._merged(versions))
         return changes.drop("_batch_no")
 
-    def accumulate(self, store: Store, version: Version, increments: DataFrame, *merge: Column) -> DataFrame:
-        """Upsert ``increments`` merged, by the aggregates ``merge``, with the stored rows of their keys."""
-        if store.latest():
-            touched = increments.select(*self.keys).distinct()
-            stored = lookup(self.read(store), touched, self.keys, "left_semi", match_nulls=True)
-            increments = increments.unionByName(stored)
-        return self.upsert(store, version, increments.groupBy(*self.keys).agg(*merge))
+    def accumulate(
+        self, version: Version, increments: DataFrame, *merge: Column, touching: Sequence[str] = ()
+    ) -> DataFrame:
+        """Upsert ``increments`` merged, by the aggregates ``merge``, with the stored rows of their keys.
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
+        With ``touching``, a part of the keys, the result has all rows that share that part with an increment.
+        """
+        if self.store.latest():
+            touched = increments.select(*touching or self.keys).distinct()
+            stored = lookup(self.read(), touched, touched.columns, "left_semi", match_nulls=True)
+            increments = increments.unionByName(stored)
+        return self.upsert(version, increments.groupBy(*self.keys).agg(*merge))
 
     def _merged(self, versions: list[Version]) -> DataFrame:
         rows = read_together(versions, self._changes)
@@ -111,4 +114,5 @@ class KeyedTable:
             rows = rows.unionByName(versions[0][self.name])
         elif len(versions) == 1:
             return rows
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "_batch_no").alias("row")).select("row.*")
+        latest = F.max_by(F.struct(*rows.columns), "_batch_no").alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select("latest.*")

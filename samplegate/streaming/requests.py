@@ -3,7 +3,7 @@
 from itertools import pairwise
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplegate.functions.names import utc_clock
@@ -51,9 +51,12 @@ class RegistryChanges(StreamJob):
 class RequestActivity(StoredStreamJob):
     """Keeps the number of requests and ids per UTC day, study and kind. Late requests update their day."""
 
-    DAYS = KeyedTable("days", ["request_day", "study", "request_kind"])
     output_mode = "update"
 
+    def __init__(self, spark: SparkSession, out: str):
+        super().__init__(spark, out)
+        self.days = KeyedTable(self.store, "days", ["request_day", "study", "request_kind"])
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         named = stream.selectExpr(
             "requested_at",
@@ -70,12 +73,12 @@ class RequestActivity(StoredStreamJob):
             F.size("studies").alias("n_named"),
             F.posexplode(F.concat("studies", F.array_distinct("studies"))).alias("place", "study"),
         )
-        return mentions.groupBy(*self.DAYS.keys).agg(
+        return mentions.groupBy(*self.days.keys).agg(
             F.expr("count_if(place >= n_named) AS n_requests"), F.expr("count_if(place < n_named) AS n_ids")
         )
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        self.DAYS.upsert(self.store, version, batch)
+        self.days.upsert(version, batch)
 
     def result(self) -> DataFrame:
-        return self.DAYS.read(self.store)
+        return self.days.read()

@@ -38,29 +38,28 @@ class RowChecks(StoredStreamJob):
 class RegistryCheck(StoredStreamJob):
     """Appends the rows that the registry does not confirm to ``unmatched``, and keeps totals per study."""
 
-    TOTALS = KeyedTable("totals", ["study"])
-
     def __init__(self, studies: DataFrame, registry: DataFrame, out: str):
         super().__init__(registry.sparkSession, out)
         self.studies = studies
         self.registry = registry
+        self.totals = KeyedTable(self.store, "totals", ["study"])
+        self.affected = KeyedTable(self.store, "affected", ["study", "submission_id"])
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         checked = with_mismatch(with_family(batch, self.studies), self.registry)
         shown = ["submission_id", "row_no", "study", "sample_id", "global_sample_id", "clinical_id", "cause"]
         unmatched = version.save("unmatched", without_nulls(checked, "cause").select(*shown))
 
-        source = ["study", "submission_id"]
-        affected = unmatched.select(*source).distinct()
+        affected = unmatched.select(*self.affected.keys).distinct()
         if self.store.latest():
-            earlier = self.appended("unmatched").select(*source).distinct()
-            affected = lookup(affected, earlier, source, "left_anti", match_nulls=True)
-        counted = {"n_rows": batch, "n_unmatched": unmatched, "n_submissions_affected": affected}
+            affected = affected.subtract(self.affected.read())
+        newly_affected = self.affected.upsert(version, affected)
+        counted = {"n_rows": batch, "n_unmatched": unmatched, "n_submissions_affected": newly_affected}
         increments = union_all(count_rows(rows, ["study"], name) for name, rows in counted.items()).fillna(0)
-        self.TOTALS.accumulate(self.store, version, increments, *(F.sum(name).alias(name) for name in counted))
+        self.totals.accumulate(version, increments, *(F.sum(name).alias(name) for name in counted))
 
     def result(self) -> DataFrame:
-        return self.TOTALS.read(self.store)
+        return self.totals.read()
 
 
 class ParticipantConflicts(StoredStreamJob):
@@ -70,30 +69,25 @@ class ParticipantConflicts(StoredStreamJob):
     rather than a set per key in operator state, and each micro-batch revisits only its own participants.
     """
 
-    CONFLICTS = KeyedTable("conflicts", ["participant_id", "column_name"])
-
     def __init__(self, master: DataFrame, out: str):
         super().__init__(master.sparkSession, out)
         self.master = master
+        self.seen = KeyedTable(self.store, "seen", ["participant_id", *TRAIT_COLUMNS])
+        self.conflicts = KeyedTable(self.store, "conflicts", ["participant_id", "column_name"])
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        person, variant = ["participant_id"], ["participant_id", *TRAIT_COLUMNS]
-        arrived = version.save("seen", count_rows(without_nulls(batch, *person), variant, "n_streamed"))
-        streamed = read_together([*self.store.versions(), version], "seen")
-        known = union_all([streamed, self.master.selectExpr(*variant, "0L AS n_streamed")])
+        person = ["participant_id"]
+        arrived = without_nulls(batch, *person).selectExpr(*self.seen.keys, "1L AS n_streamed", "false AS in_master")
+        in_master = lookup(self.master, arrived.select(*person).distinct(), person, "left_semi")
+        samples = arrived.union(in_master.selectExpr(*self.seen.keys, "0L", "true"))
         merge = F.expr("sum(n_streamed) AS n_streamed"), F.expr("bool_or(in_master) AS in_master")
-        variants = (
-            lookup(known, arrived.select(*person).distinct(), person, "left_semi")
-            .withColumn("in_master", F.col("n_streamed") == 0)
-            .groupBy(*variant)
-            .agg(*merge)
-        )
+        variants = self.seen.accumulate(version, samples, *merge, touching=person)
         conflicts = (
             lookup(variants, count_rows(variants, person).where("n_rows > 1"), person, "left_semi")
             .unpivot([*person, "n_streamed", "in_master"], TRAIT_COLUMNS, "column_name", "value")
-            .groupBy(*self.CONFLICTS.keys, "value")
+            .groupBy(*self.conflicts.keys, "value")
             .agg(*merge)
-            .groupBy(*self.CONFLICTS.keys)
+            .groupBy(*self.conflicts.keys)
             .agg(
                 F.expr("count(*) AS n_values"),
                 F.expr("count_if(in_master) AS n_master_values"),
@@ -101,7 +95,7 @@ class ParticipantConflicts(StoredStreamJob):
             )
             .where("n_values > 1")
         )
-        self.CONFLICTS.upsert(self.store, version, conflicts)
+        self.conflicts.upsert(version, conflicts)
 
     def result(self) -> DataFrame:
-        return self.CONFLICTS.read(self.store)
+        return self.conflicts.read()

@@ -5,6 +5,8 @@ import pytest
 
 from samplegate.plans.registry import export_documents, import_documents
 from samplegate.runtime.files import Folder
+from samplegate.runtime.scratch import dropping_intermediates, materialize
+from samplegate.runtime.tasks import concurrently
 from samplegate.sinks.documents import write_documents
 from samplegate.sinks.store import Store
 from tests.compare import assert_same_rows, read_tree
@@ -40,6 +42,17 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     assert read_tree(tmp_path) == {"file": b"old"}
 
 
+def test_a_job_drops_its_own_intermediate_tables_and_no_others(spark):
+    def is_there(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(1))
+    with dropping_intermediates():
+        own = [materialize(earlier), *concurrently(spark, [lambda: materialize(earlier)])]
+        assert all(map(is_there, own))
+    assert is_there(earlier) and not any(map(is_there, own))
+
+
 def test_a_document_that_many_tasks_share_keeps_its_order(spark, tmp_path, many_partitions):
     pieces = spark.range(5000).selectExpr(
         "IF(id = 7, 'small', 'large') AS path", "-id AS position", "'é' || id AS text"
