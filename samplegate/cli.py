@@ -1,5 +1,6 @@
 """Run the manifest jobs and queries from the command line."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -12,12 +13,13 @@ from samplegate.plans.master import import_master, refresh_master
 from samplegate.plans.publish import publish
 from samplegate.plans.registry import Registry, export_documents, import_documents
 from samplegate.plans.standards import Standards
-from samplegate.plans.validate import validate_submissions
+from samplegate.plans.validate import validate_published, validate_submissions
 from samplegate.queries import all_queries
 from samplegate.session import build_session
 from samplegate.sinks.store import Version
 from samplegate.sources.delimited import read_master_sheet
 from samplegate.sources.tables import Tables
+from samplegate.sources.vocabularies import standard_vocabularies
 from samplegate.template import ENTRY_COLUMNS, TRAIT_COLUMNS
 
 _ARGUMENTS = {
@@ -41,6 +43,8 @@ _ARGUMENTS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("samplegate").setLevel(logging.INFO)
     if options.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {query.__doc__}")
@@ -67,6 +71,7 @@ def _parser() -> ArgumentParser:
     add("query", _query, "name", "--tables", "--to")
     add("intake", _intake, "--tables", *files, "--out", "--master-sheet", "--registry", "--compare")
     add("validate", _validate, "--tables", "--out")
+    add("validate-published", _validate_published, "--published", "--out")
     add("publish", _publish, "--tables", "--published", "--out", "--registry", "--max-files")
     add("import-master", _import_master, "--sheet", "--out")
     add("refresh-master", _refresh_master, "--tables", "--published", "--out", "--master-sheet")
@@ -100,6 +105,11 @@ def _validate(spark: SparkSession, options: Namespace) -> Version:
     return validate_submissions(tables.submissions, tables.submitted_samples, tables.vocabularies, options.out)
 
 
+def _validate_published(spark: SparkSession, options: Namespace) -> Version:
+    """Run the base check, with the standard vocabularies, on all published manifests."""
+    return validate_published(options.published, standard_vocabularies(spark), options.out)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> Version:
     """Publish the submissions that pass. Run it again to resume."""
     tables = Tables(spark, options.tables)

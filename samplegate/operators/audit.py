@@ -34,20 +34,18 @@ def clean_pool(
     return with_family(with_corrections(flagged, corrections).drop("old_clinical_id"), studies, "own_family")
 
 
-def pool_findings(cleaned: DataFrame, conflicts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def pool_findings(cleaned: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The base check's findings on the remaining rows, pooled. Linked studies count as one study."""
     remaining = cleaned.where(REMAINS).withColumn("study", F.col("own_family"))
     listed_twice = RowRule("repeated_correction", "global_sample_id", F.expr("outcome = 'repeated_correction'"))
-    unordered = repeated_replicates(remaining, conflicts).selectExpr(
-        *OWNER, "'repeated_replicate' AS rule_name", "'participant_id' AS column_name", "participant_id AS bad_value"
-    )
-    return as_findings(
-        [
-            row_findings(remaining, OWNER, [listed_twice, *row_rules(vocabulary)]),
-            pooled_group_findings(remaining, MANIFEST_GROUP_RULES),
-            unordered,
-        ]
-    )
+    by_row = row_findings(remaining, OWNER, [listed_twice, *row_rules(vocabulary)])
+    return as_findings([by_row, pooled_group_findings(remaining, MANIFEST_GROUP_RULES)])
+
+
+def replicate_findings(cleaned: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """A finding for each conflicting participant whose remaining rows repeat a replicate, pooled."""
+    fields = ["'repeated_replicate' AS rule_name", "'participant_id' AS column_name", "participant_id AS bad_value"]
+    return as_findings([repeated_replicates(cleaned.where(REMAINS), conflicts).selectExpr(*OWNER, *fields)])
 
 
 def unmatched_in_pool(submissions: DataFrame, cleaned: DataFrame, registry: DataFrame) -> DataFrame:

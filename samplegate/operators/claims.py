@@ -11,6 +11,7 @@ retries. What is left are chains of requests that really wait for each other. Th
 independent groups and streamed through in order, inside tasks.
 """
 
+import logging
 from collections import Counter, namedtuple
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -25,6 +26,8 @@ from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records
 from samplegate.template import ENTRY_COLUMNS
 
+_log = logging.getLogger(__name__)
+
 MAX_CLAIMS_PER_TASK = 20_000
 
 CLAIM_COLUMNS = ("request_id", "turn", "is_addition", *ENTRY_COLUMNS, "id_column", "id_value", "is_held", "is_known")
@@ -58,6 +61,7 @@ def decide(claims: DataFrame, registry: DataFrame, max_claims_per_task: int = MA
         judged = examined.join(requests, "request_id")
         decided.append(judged.where("NOT is_open").select(*pending.columns))
         backlog.append(requests.where("is_open").agg(F.sum("n_claims")).first()[0] or 0)
+        _log.info("After pass %d, %d claims belong to open requests", len(backlog), backlog[-1])
         if not backlog[-1]:
             return materialize(union_all(decided))
 

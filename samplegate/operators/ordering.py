@@ -1,7 +1,8 @@
 """Ranks, running totals and predecessors within groups of any size.
 
 A window puts each group into one task, and a window without groups puts everything there. These steps
-cut the ordered rows into ranges, run the window per range, and add what the earlier ranges hold.
+cut the ordered rows into ranges, run the window per range, and add what the earlier ranges hold. Only
+that carry-over is computed per group, from one row per range.
 """
 
 from collections.abc import Sequence

@@ -43,14 +43,16 @@ class Requests(NamedTuple):
         head = (request_id, "add", requested_at, None, None, None)
         empty = cls.from_log(entries.sparkSession.createDataFrame([head], SCHEMAS["id_requests"]))
         place = [f"{request_id:d}L AS request_id", "CAST(NULL AS bigint) AS entry_no"]
-        return empty._replace(additions=entries.selectExpr(*place, *ENTRY_COLUMNS))
+        texts = (f"string({column}) AS {column}" for column in ENTRY_COLUMNS)
+        return empty._replace(additions=entries.selectExpr(*place, *texts))
 
     @classmethod
     def to_remove(cls, study: str, ids: DataFrame, request_id: int, requested_at: datetime) -> Self:
         """One request to remove a whole table of ``sample_id`` from a study."""
         head = (request_id, "remove", requested_at, None, study, None)
         empty = cls.from_log(ids.sparkSession.createDataFrame([head], SCHEMAS["id_requests"]))
-        return empty._replace(removals=ids.selectExpr(f"{request_id:d}L AS request_id", "sample_id"))
+        listed = ids.selectExpr(f"{request_id:d}L AS request_id", "string(sample_id) AS sample_id")
+        return empty._replace(removals=listed)
 
     def without(self, answered: DataFrame) -> Self:
         """Leave out the requests whose ``request_id`` is in ``answered``."""

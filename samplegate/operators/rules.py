@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from samplegate.functions.labels import all_labels
 from samplegate.functions.text import is_numeric, text_array
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.template import AGE_COLUMNS, CODED_COLUMNS, REQUIRED_COLUMNS

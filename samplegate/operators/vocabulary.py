@@ -53,7 +53,7 @@ def suggest_fixes(samples: DataFrame, vocabularies: DataFrame) -> DataFrame:
     cells = samples.unpivot([], TRAIT_COLUMNS, *key)
     misspelt = materialize(_not_allowed(count_rows(cells, key), vocabularies))
     length = F.length("allowed_value")
-    near = vocabularies.withColumn("length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
+    near = vocabularies.distinct().withColumn("length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
     n_edits = F.levenshtein(fold_ascii_case("bad_value"), fold_ascii_case("allowed_value")).cast("bigint")
     suggestions = (
         misspelt.withColumn("length", F.length("bad_value"))

@@ -15,7 +15,7 @@ from samplegate.operators.audit import (
 )
 from samplegate.operators.conflicts import column_verdicts, find_conflicts, long_report, wide_report
 from samplegate.operators.families import with_family
-from samplegate.operators.frames import count_rows
+from samplegate.operators.frames import count_rows, union_all
 from samplegate.operators.history import in_sequence
 from samplegate.operators.reconciliation import registry_verdicts, rows_to_check, unmatched_rows
 from samplegate.operators.vocabulary import Vocabulary
@@ -53,25 +53,27 @@ def audit(
     remaining = cleaned.where(REMAINS)
 
     with Store(spark, out).new_version() as version:
-
-        def check_rules() -> DataFrame:
-            conflicts = version.save("conflicts", find_conflicts(cleaned, columns, counted=REMAINS))
-            return version.save("findings", pool_findings(cleaned, conflicts, Vocabulary(standards.vocabularies)))
-
-        findings, unmatched = concurrently(
-            spark, [check_rules, lambda: materialize(unmatched_in_pool(submissions, cleaned, standards.registry))]
+        conflicts, broken_rules, unmatched = concurrently(
+            spark,
+            [
+                lambda: version.save("conflicts", find_conflicts(cleaned, columns, counted=REMAINS)),
+                lambda: materialize(pool_findings(cleaned, Vocabulary(standards.vocabularies))),
+                lambda: materialize(unmatched_in_pool(submissions, cleaned, standards.registry)),
+            ],
         )
-        judged = audit_verdicts(submissions, cleaned, findings, version["conflicts"], unmatched, standards.registry)
+        findings = version.save("findings", union_all([broken_rules, replicate_findings(cleaned, conflicts)]))
+        judged = audit_verdicts(submissions, cleaned, findings, conflicts, unmatched, standards.registry)
         verdicts = version.save("verdicts", judged)
+
         compared = verdicts.where("n_conflicts IS NOT NULL")
-        conflicts = version["conflicts"].join(compared, "submission_id", "left_semi")
+        reported = conflicts.join(compared, "submission_id", "left_semi")
         unconfirmed = submissions.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")
         concurrently(
             spark,
             [
-                lambda: version.save("column_verdicts", column_verdicts(compared, conflicts, columns)),
-                lambda: store_wide_report(version, wide_report(remaining, conflicts, columns, replicate_order)),
-                lambda: store_long_report(version, long_report(remaining, conflicts, columns)),
+                lambda: version.save("column_verdicts", column_verdicts(compared, reported, columns)),
+                lambda: store_wide_report(version, wide_report(remaining, reported, columns, replicate_order)),
+                lambda: store_long_report(version, long_report(remaining, reported, columns)),
                 lambda: version.save_reports(unmatched_id_report(unmatched_for(unconfirmed, cleaned, unmatched))),
             ],
         )

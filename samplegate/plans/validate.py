@@ -1,15 +1,18 @@
-"""The base check as a job: for all submissions, for the master sheet, or for one manifest at hand."""
+"""The base check as a job: for submissions, published files, the master sheet, or one manifest at hand."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.text import text_array
+from samplegate.operators.history import manifest_files
 from samplegate.operators.rules import MANIFEST_GROUP_RULES, MASTER_GROUP_RULES, first_error
 from samplegate.operators.submission_checks import arm_phenotype_summary
 from samplegate.operators.validation import manifest_findings, manifest_verdicts, master_findings, rows_in_error
 from samplegate.operators.vocabulary import Vocabulary
-from samplegate.runtime.scratch import materialize
+from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.store import Store, Version
+from samplegate.sources.csv_manifests import read_csv_headers, read_csv_rows
+from samplegate.sources.folders import list_tree
 from samplegate.template import MANIFEST_COLUMNS
 
 _EXAMPLES_IN_MESSAGE = 10
@@ -42,6 +45,20 @@ def validate_submissions(submissions: DataFrame, rows: DataFrame, vocabularies:
     return version
 
 
+@dropping_intermediates()
+def validate_published(published_root: str, vocabularies: DataFrame, out: str) -> Version:
+    """Check every published manifest again, as after a change of the rules or an edit by hand.
+
+    Writes what ``validate_submissions`` does, with each file's path as its ``submission_id``.
+    """
+    files = manifest_files(list_tree(vocabularies.sparkSession, published_root))
+    headers, rows = (
+        materialize(read(files, published_root).withColumnRenamed("path", "submission_id"))
+        for read in (read_csv_headers, read_csv_rows)
+    )
+    return validate_submissions(headers, rows, vocabularies, out)
+
+
 def validate_master(master: DataFrame, vocabularies: DataFrame, out: str) -> Version:
     """Check the master sheet, which may hold many studies.
 

@@ -52,7 +52,7 @@ def stream_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """The review queue: the latest submission per family and batch, and how many claim that batch."""
+    """The curators' queue: the latest submission per family and batch, and how many claim that batch."""
     tables = Tables(spark, folder)
     return LatestSubmissions(tables.studies, scratch_path(spark, "stream")).catch_up(tables.stream("submissions"))
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from samplegate.operators import submission_checks, uploads, vocabulary
 from samplegate.operators.headers import header_faults
 from samplegate.operators.validation import manifest_findings
-from samplegate.plans.validate import validate_master, validate_submissions
+from samplegate.plans.validate import validate_master, validate_published, validate_submissions
 from samplegate.runtime.scratch import scratch_path
 from samplegate.sources.tables import Tables
+from samplegate.sources.unpack import unpack_published
 
 
 def validate_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,13 @@ def validate_master_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return validate_master(tables.master_samples, tables.vocabularies, scratch_path(spark, "validate"))["rows_in_error"]
 
 
+def validate_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict that each published manifest would get from the base check today."""
+    tables = Tables(spark, folder)
+    validated = validate_published(unpack_published(tables), tables.vocabularies, scratch_path(spark, "validate"))
+    return validated["verdicts"].withColumnRenamed("submission_id", "file_path")
+
+
 def submission_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every error and warning of every submission, not just the first, naming the values at fault."""
     tables = Tables(spark, folder)

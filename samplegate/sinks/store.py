@@ -6,6 +6,7 @@ cannot store a row twice. A store takes one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,6 +20,8 @@ from samplegate.runtime.files import Folder
 from samplegate.runtime.tasks import concurrently
 from samplegate.sources.delimited import CSV_DIALECT
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+/")
 
@@ -106,6 +109,7 @@ class Store:
             raise RuntimeError(f"Another run has committed version {latest.number} of {self.root} meanwhile")
         with self._folder.writing(f"{folder}/{_MARKER}") as marker:
             marker.write(json.dumps(version.schemas).encode())
+        _log.info("Committed %s with the tables %s", version.location, sorted(version.schemas))
 
 
 def read_together(versions: Iterable[Version], name: str) -> DataFrame:

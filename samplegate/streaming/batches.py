@@ -53,7 +53,7 @@ class UploadIntake(StoredStreamJob):
 
 
 class LatestSubmissions(StoredStreamJob):
-    """Keeps the review queue: the latest submission per family and batch, and how many claim that batch."""
+    """Keeps the curators' queue: the latest submission per family and batch, and how many claim that batch."""
 
     output_mode = "update"
 

@@ -36,7 +36,10 @@ class StreamJob(ABC):
         return self.result()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run in the stream itself, before its micro-batches are handled."""
+        """The steps that run in the stream itself, before its micro-batches are handled.
+
+        Columns and filters reach the source only from here.
+        """
         return stream
 
     @abstractmethod

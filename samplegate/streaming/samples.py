@@ -9,9 +9,9 @@ from samplegate.operators.frames import count_rows, lookup, union_all, without_n
 from samplegate.operators.reconciliation import with_mismatch
 from samplegate.operators.rules import breaks_any, conditions_by_name, row_errors
 from samplegate.operators.vocabulary import Vocabulary
-from samplegate.sinks.store import Version, read_together
+from samplegate.sinks.store import Version
 from samplegate.streaming.job import KeyedTable, StoredStreamJob
-from samplegate.template import TRAIT_COLUMNS
+from samplegate.template import ENTRY_COLUMNS, TRAIT_COLUMNS
 
 
 class RowChecks(StoredStreamJob):
@@ -45,10 +45,12 @@ class RegistryCheck(StoredStreamJob):
         self.totals = KeyedTable(self.store, "totals", ["study"])
         self.affected = KeyedTable(self.store, "affected", ["study", "submission_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("submission_id", "row_no", *ENTRY_COLUMNS)
+
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         checked = with_mismatch(with_family(batch, self.studies), self.registry)
-        shown = ["submission_id", "row_no", "study", "sample_id", "global_sample_id", "clinical_id", "cause"]
-        unmatched = version.save("unmatched", without_nulls(checked, "cause").select(*shown))
+        unmatched = version.save("unmatched", without_nulls(checked, "cause").select(*batch.columns, "cause"))
 
         affected = unmatched.select(*self.affected.keys).distinct()
         if self.store.latest():
@@ -75,9 +77,12 @@ class ParticipantConflicts(StoredStreamJob):
         self.seen = KeyedTable(self.store, "seen", ["participant_id", *TRAIT_COLUMNS])
         self.conflicts = KeyedTable(self.store, "conflicts", ["participant_id", "column_name"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return without_nulls(stream, "participant_id").select(*self.seen.keys)
+
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         person = ["participant_id"]
-        arrived = without_nulls(batch, *person).selectExpr(*self.seen.keys, "1L AS n_streamed", "false AS in_master")
+        arrived = batch.selectExpr("*", "1L AS n_streamed", "false AS in_master")
         in_master = lookup(self.master, arrived.select(*person).distinct(), person, "left_semi")
         samples = arrived.union(in_master.selectExpr(*self.seen.keys, "0L", "true"))
         merge = F.expr("sum(n_streamed) AS n_streamed"), F.expr("bool_or(in_master) AS in_master")

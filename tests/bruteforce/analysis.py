@@ -39,7 +39,8 @@ def conflicts(data, columns):
         pool = group(rows + data.master_of[data.family(submission["study"])], "participant_id")
         people = [pool[participant] for participant in values(rows, "participant_id") - {None}]
         for column in columns:
-            yield submission["submission_id"], column, [samples for samples in people if len(values(samples, column)) > 1]
+            conflicting = [samples for samples in people if len(values(samples, column)) > 1]
+            yield submission["submission_id"], column, conflicting
 
 
 @states
@@ -64,7 +65,8 @@ def conflicts_long_report(data):
         for row in rows:
             rank = order.index(nulls_last(row["global_sample_id"])) + 1
             context = pick(row, design) if column in design else [None] * 4
-            yield submission_id, column, rank, *pick(row, ids), row.get(RAW_COLUMN_OF.get(column)), row[column], *context
+            raw_value = row.get(RAW_COLUMN_OF.get(column))
+            yield submission_id, column, rank, *pick(row, ids), raw_value, row[column], *context
 
 
 @states
@@ -103,7 +105,7 @@ def near_registry_matches(data):
         for row in data.rows_of[submission["submission_id"]]:
             if (typed := row["sample_id"]) is not None and typed not in registered:
                 candidates = [
-                    (row["clinical_id"] is None or entry["clinical_id"] != row["clinical_id"], n_edits, entry["sample_id"])
+                    (entry["clinical_id"] not in {row["clinical_id"]} - {None}, n_edits, entry["sample_id"])
                     for entry in entries
                     if (n_edits := edit_distance(typed, entry["sample_id"])) <= 1
                 ]

@@ -220,18 +220,26 @@ def size(rows):
     return None if rows is None else len(rows)
 
 
+def base_check(data, header, rows):
+    arms = [peers for arm, peers in group(rows, "study_arm").items() if arm is not None]
+    return (
+        validate(data, header, rows),
+        len(rows),
+        any(row["phenotype"] == "Control" and row["study_type"] == "Prodromal" for row in rows),
+        any(len(values(peers, "diagnosis")) > 1 for peers in arms),
+    )
+
+
 @states
 def validate_manifests(data):
     for submission in data.submissions:
         rows = data.rows_of[submission["submission_id"]]
-        arms = [peers for arm, peers in group(rows, "study_arm").items() if arm is not None]
-        yield (
-            submission["submission_id"],
-            validate(data, submission["header_names"], rows),
-            len(rows),
-            any(row["phenotype"] == "Control" and row["study_type"] == "Prodromal" for row in rows),
-            any(len(values(peers, "diagnosis")) > 1 for peers in arms),
-        )
+        yield submission["submission_id"], *base_check(data, submission["header_names"], rows)
+
+
+@states
+def validate_published_files(data):
+    return [(file["file_path"], *base_check(data, file["header"], file["rows"])) for file in catalog(data)]
 
 
 @states

@@ -94,7 +94,7 @@ def addition(request_id, *entries, at=None):
 
 
 def removal(request_id, study, *sample_ids, at=None):
-    head = {"request_id": request_id, "request_kind": "remove", "requested_at": moment(request_id if at is None else at)}
+    head = addition(request_id, at=at) | {"request_kind": "remove", "entries": None}
     return head | {"study": study, "sample_ids": list(sample_ids)}
 
 
@@ -136,7 +136,8 @@ def package(rows_xml, strings_xml=""):
     """An XLSX file around raw XML. Its first tab is deliberately not ``sheet1.xml``."""
 
     def links(*targets):
-        items = (f'<Relationship Id="r{no}" Type="{_LINK}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets))
+        link = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        items = (link.format(no, _LINK, *target) for no, target in enumerate(targets))
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheet name="manifest" r:id="r1"/><sheet name="read me" r:id="r0"/>'

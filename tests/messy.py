@@ -9,9 +9,22 @@ import random
 from collections import Counter, defaultdict
 
 from samplegate.template import AGE_COLUMNS, ENTRY_COLUMNS, MANIFEST_COLUMNS, REQUIRED_COLUMNS
-from tests.builders import TAG, addition, csv_text, entry_of, grid, moment, removal, rows_of, sample, submission, workbook
+from tests.builders import (
+    TAG,
+    VOCABULARIES,
+    addition,
+    csv_text,
+    entry_of,
+    grid,
+    moment,
+    removal,
+    rows_of,
+    sample,
+    submission,
+    workbook,
+)
 
-AWKWARD_TEXTS = ['say "redo", twice', "two\nlines", "back\\slash\\", " padded ", "", "NA", "n/a", "#2", "é👍", '"', "${x}", "{a},"]
+AWKWARD_TEXTS = ['a "b", c', "two\nlines", "back\\slash\\", " pad ", "", "NA", "n/a", "#2", "é👍", '"', "${x}", "{a},"]
 AGES = ["61", "61.0", "6.1e1", "-0", "0", ".5", "250", ">89", "61d", " 61", "", "NaN", "1e100", "61\n", None]
 LOCAL_IDS = ["T1-1", "t1-1", "T1-11", "T1-", "T2-1", "T1-é", "T1-👍", "", "NA", " T1", "T1\n", "a#b", '{"T"},', None]
 FLAWS = {
@@ -74,11 +87,12 @@ class _Generator:
         for text in ODD_DOCUMENTS:
             self.add_archive(text)
         self.rows["exclusion_lines"] += [{"line_text": text} for text in ("", " \t", "unknown")]
-        self.rows["id_corrections"] += [{"clinical_id": "1"}, {"clinical_id": "2"}, {}, {"global_sample_id": "", "clinical_id": "NA"}]
+        without_ids = [{"clinical_id": "1"}, {"clinical_id": "2"}, {}, {"global_sample_id": "", "clinical_id": "NA"}]
+        self.rows["id_corrections"] += without_ids
         self.rows["master_samples"].append({})
         for rows in self.rows.values():
             self.random.shuffle(rows)
-        return dict(self.rows)
+        return dict(self.rows, vocabularies=VOCABULARIES * 2)
 
     def chance(self, probability):
         return self.random.random() < probability
@@ -95,7 +109,8 @@ class _Generator:
     def add_family(self, family):
         linked = [f"{family}-A", f"{family}-B"]
         members = self.one_of([family], [family], linked, [*linked, family])
-        self.rows["studies"] += [{"study": study, "study_family": family} for study in members if study != family or self.chance(0.8)]
+        listed = [study for study in members if study != family or self.chance(0.8)]
+        self.rows["studies"] += [{"study": study, "study_family": family} for study in listed]
         replicates = Counter({person: self.one_of(0, 0, 8) for person in range(1, 7)})
 
         def batch(study, mid, flaw_rate):
@@ -148,7 +163,8 @@ class _Generator:
     def add_published(self, stem, rows):
         header, *records = grid(rows, self.some_header())
         records = [self.rarely(record, record[:20], [*record, "surplus"], []) for record in records]
-        dialect = {"lineterminator": self.one_of("\n", "\r\n"), "quoting": self.one_of(csv.QUOTE_ALL, csv.QUOTE_MINIMAL)}
+        line_end, quoting = self.one_of("\n", "\r\n"), self.one_of(csv.QUOTE_ALL, csv.QUOTE_MINIMAL)
+        dialect = {"lineterminator": line_end, "quoting": quoting}
         text = self.one_of("", "\n", "\N{BYTE ORDER MARK}") + csv_text([header, *records], **dialect)
         self.add_file(f"{stem}.csv", self.rarely(text, None, "", csv_text([header])))
         if self.chance(0.25):
@@ -158,17 +174,20 @@ class _Generator:
 
     def add_submission(self, study, mid, rows):
         number = len(self.rows["submissions"]) + 1
-        tag = self.rarely(TAG, *["selfQCV2_2024-01-31"] * 4, "selfQC_240131", "selfQCV3_123456789", "final", probability=0.3)
+        other_tags = [*["selfQCV2_2024-01-31"] * 4, "selfQC_240131", "selfQCV3_123456789", "final"]
+        tag = self.rarely(TAG, *other_tags, probability=0.3)
         folder = self.rarely(study, study.split("-")[0], f"{study}/..", ".hidden", probability=0.4)
         path, header = f"{folder}/{study} {number}_{tag}.xlsx", self.some_header()
         answers = {name: self.one_of(True, True, False, None) for name in ("first_confirmed", "may_overwrite")}
         self.rows["submissions"].append(
-            submission(number, study, mid, object_path=path, header_names=header, submitted_at=self.some_moment(), **answers)
+            submission(number, study, mid, object_path=path, header_names=header, **answers)
+            | {"submitted_at": self.some_moment()}
         )
         self.rows["submitted_samples"] += rows_of(self.rarely(number, -number, probability=0.04), *rows)
 
         first_moved = [dict(row, manifest_id="m9") for row in rows[:1]]
-        sheet = self.rarely(rows, [], rows[1:], [*rows, {}], [*rows, {"study": "NA"}], first_moved + rows[1:], probability=0.25)
+        edits = [[], rows[1:], [*rows, {}], [*rows, {"study": "NA"}], first_moved + rows[1:]]
+        sheet = self.rarely(rows, *edits, probability=0.25)
         content = workbook(grid(sheet, header), shared=self.chance(0.5))
         self.rows["uploads"].append(
             {
@@ -212,11 +231,13 @@ class _Generator:
             for _ in range(self.rarely(0, 1, 1, 1, 2, probability=0.04)):
                 listed = self.one_of(row["clinical_id"], row["clinical_id"], "007", "", None)
                 note = self.one_of(*AWKWARD_TEXTS)
-                self.rows["id_corrections"].append({"global_sample_id": row["global_sample_id"], "clinical_id": listed, "note": note})
+                correction = {"global_sample_id": row["global_sample_id"], "clinical_id": listed, "note": note}
+                self.rows["id_corrections"].append(correction)
 
     def add_archive(self, text):
         archive_id = 1000 - 3 * len(self.rows["registry_archives"])
-        self.rows["registry_archives"].append({"archive_id": archive_id, "archived_at": self.some_moment(), "json_text": text})
+        archive = {"archive_id": archive_id, "archived_at": self.some_moment(), "json_text": text}
+        self.rows["registry_archives"].append(archive)
 
     def add_request(self, studies):
         def some_id():
@@ -231,6 +252,13 @@ class _Generator:
         request_id, at = len(self.rows["id_requests"]) + 1, self.random.randrange(0, 300, 20)
         places = range(self.one_of(0, 1, 1, 1, 1, 2, 2, 3))
         adding = addition(request_id, *(some_entry() for _ in places), at=at)
-        removing = removal(request_id, self.rarely(self.one_of(*studies), None, "STRAY"), *(some_id() for _ in places), at=at)
-        odd = [adding | removing, removing | adding, adding | {"request_kind": "merge"}, adding | {"entries": None}, removing | {"sample_ids": None}]
+        target = self.rarely(self.one_of(*studies), None, "STRAY")
+        removing = removal(request_id, target, *(some_id() for _ in places), at=at)
+        odd = [
+            removing | {"entries": adding["entries"]},
+            removing | adding,
+            adding | {"request_kind": "merge"},
+            adding | {"entries": None},
+            removing | {"sample_ids": None},
+        ]
         self.rows["id_requests"].append(self.rarely(self.one_of(adding, removing), *odd))

@@ -113,6 +113,12 @@ def test_every_snapshot_can_be_read_back_across_versions_and_a_restore(make_tabl
         registry.snapshot(adding, 4)
 
 
+def test_restoring_twice_is_restoring_once_and_keeps_the_earlier_state(messy, out):
+    registry, archives = Registry.create(messy.id_registry, out), Archives.from_table(messy.registry_archives)
+    assert_same_rows(registry.restore(archives)["entries"], registry.restore(archives)["entries"])
+    assert_same_rows(registry.store.versions()[0]["entries"].drop("request_id"), messy.id_registry)
+
+
 def test_a_missing_registry_is_an_error(spark, out):
     with pytest.raises(FileNotFoundError):
         Registry(spark, out).entries()

@@ -14,7 +14,9 @@ from samplegate.sources.csv_manifests import read_csv_rows
 from samplegate.sources.delimited import read_corrections, read_master_sheet
 from samplegate.sources.folders import list_tree
 from samplegate.sources.registry_json import read_registry_documents
+from samplegate.sources.tables import Tables
 from samplegate.sources.unpack import unpack_corrections, unpack_published
+from samplegate.sources.vocabularies import standard_vocabularies
 from samplegate.sources.workbooks import read_workbooks
 from samplegate.sources.xlsx import first_tab_rows
 from tests.builders import grid, moment, package, sample, workbook
@@ -77,6 +79,10 @@ def test_each_csv_file_is_read_under_its_own_header(spark):
     assert_same_rows(rows.where("path != 'broken'").select("path", "sample_id", "remarks"), expected)
 
 
+def test_the_standard_vocabularies_are_those_of_the_sample_collections(spark, folder_of):
+    assert_same_rows(standard_vocabularies(spark), Tables(spark, folder_of("sf0.001")).vocabularies)
+
+
 def test_registry_documents_are_parsed_strictly(spark):
     documents = read_registry_documents(
         files(
