@@ -51,28 +51,26 @@ def decide(claims: DataFrame, registry: DataFrame, max_claims_per_task: int = MA
     decided, backlog = [], []
     while True:
         examined = materialize(_examine(pending, held))
-        requests = materialize(
-            examined.groupBy("request_id").agg(
-                F.expr(f"bool_or({FAILS}) IS TRUE AS is_rejected"),
-                F.expr(f"bool_or(is_known IS NULL OR ({FAILS}) IS NULL) AS is_open"),
-                F.expr("count(*) AS n_claims"),
-            )
-        )
+        requests = materialize(_request_states(examined))
         judged = examined.join(requests, "request_id")
         decided.append(judged.where("NOT is_open").select(*pending.columns))
         backlog.append(requests.where("is_open").agg(F.sum("n_claims")).first()[0] or 0)
         _log.info("After pass %d, %d claims belong to open requests", len(backlog), backlog[-1])
         if not backlog[-1]:
-            return materialize(union_all(decided))
+            break
 
         changes = accepted_changes(decided[-1])
         pending = _note_new_studies(judged.where("is_open").select(*pending.columns), changes)
         held = apply_changes(held, changes)
-        is_small = backlog[-1] <= max_claims_per_task
-        if not is_small:
-            pending, held = materialize(pending), materialize(held)
-        if is_small or (len(backlog) > 2 and backlog[-1] > backlog[-3] / 2):
-            return materialize(union_all([*decided, _decide_in_order(pending, held, is_small)]))
+        if backlog[-1] <= max_claims_per_task:
+            decided.append(_decide_in_order(pending, held, fits_one_task=True))
+            break
+        pending, held = materialize(pending), materialize(held)
+        # A pass takes one link off each chain. If two passes cannot halve the backlog, the chains are long.
+        if len(backlog) > 2 and backlog[-1] > backlog[-3] / 2:
+            decided.append(_decide_in_order(pending, held, fits_one_task=False))
+            break
+    return materialize(union_all(decided))
 
 
 def accepted_changes(decided: DataFrame) -> DataFrame:
@@ -118,6 +116,15 @@ def _examine(pending: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
+def _request_states(examined: DataFrame) -> DataFrame:
+    """A rejected request stays open until all its facts are known, so that all its offences are reported."""
+    return examined.groupBy("request_id").agg(
+        F.expr(f"bool_or({FAILS}) IS TRUE AS is_rejected"),
+        F.expr(f"bool_or(is_known IS NULL OR ({FAILS}) IS NULL) AS is_open"),
+        F.expr("count(*) AS n_claims"),
+    )
+
+
 def _note_new_studies(pending: DataFrame, changes: DataFrame) -> DataFrame:
     founded = changes.where("is_addition").groupBy("study").agg(F.min("turn").alias("founded"))
     is_known = F.expr("IF(founded < turn, true, is_known)")

@@ -10,6 +10,7 @@ from samplegate.operators.audit import (
     audit_verdicts,
     clean_pool,
     pool_findings,
+    replicate_findings,
     unmatched_for,
     unmatched_in_pool,
 )

@@ -5,6 +5,7 @@ Manifests need all three: an empty upload is a finding, an empty folder admits a
 published file is known by its name.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _ARROW_SCHEME = {"s3a": "s3"}
 _STORED_SEGMENT = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
 _LISTED_SEGMENT = {stored: listed for listed, stored in _STORED_SEGMENT.items()}
 
+_DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.draft")
 _BUFFER_BYTES = 1 << 16
 
 
@@ -39,8 +41,13 @@ class Folder:
         return self._files.get_file_info(self._locate(path)).type != fs.FileType.NotFound
 
     def list(self, path: str = "", recursive: bool = False) -> Iterator[tuple[str, int | None]]:
-        """Yield the path and size of everything under ``path``. Folder paths end in ``/``."""
+        """Yield the path and size of everything under ``path``. Folder paths end in ``/``.
+
+        Drafts, which a lost executor may have left behind, are not listed.
+        """
         for info in self._files.get_file_info(fs.FileSelector(self._locate(path), recursive=recursive)):
+            if _DRAFT_NAME.fullmatch(info.base_name):
+                continue
             segments = info.path[len(self._base) + 1 :].split("/")
             listed = "/".join(_LISTED_SEGMENT.get(segment, segment) for segment in segments)
             yield (listed, info.size) if info.is_file else (f"{listed}/", None)

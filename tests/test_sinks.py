@@ -36,8 +36,10 @@ def test_a_run_that_was_overtaken_does_not_commit(spark, out):
 
 def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     (tmp_path / "file").write_bytes(b"old")
-    with pytest.raises(ZeroDivisionError), Folder(spark, tmp_path).writing("file") as stream:
+    folder = Folder(spark, tmp_path)
+    with pytest.raises(ZeroDivisionError), folder.writing("file") as stream:
         stream.write(b"half")
+        assert list(folder.list()) == [("file", 3)]
         raise ZeroDivisionError
     assert read_tree(tmp_path) == {"file": b"old"}
 
