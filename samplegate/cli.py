@@ -1,6 +1,7 @@
 """Run the manifest jobs and queries from the command line."""
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -48,16 +49,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {query.__doc__}")
-    elif version := options.run(build_session(options.master), options):
+        return 0
+    spark = build_session(options.master, dict(options.conf))
+    try:
+        version = options.run(spark, options)
+    except FileNotFoundError as error:
+        print(f"samplegate: {error}", file=sys.stderr)
+        return 1
+    if version:
         if summary := next((name for name in ("outcomes", "verdicts") if name in version), None):
             version[summary].groupBy("verdict").count().orderBy("verdict").show(100, truncate=False)
         print(f"Output: {version.location}")
     return 0
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="samplegate", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, such as local[8]; not needed under spark-submit")
+    parser.add_argument("--conf", help="a Spark setting as key=value", type=_setting, action="append", default=[])
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the ready-made queries.")
 

@@ -41,7 +41,7 @@ def family_folders(listing: DataFrame) -> DataFrame:
 
 def master_batches(master: DataFrame, studies: DataFrame) -> DataFrame:
     """The distinct ``study_family`` and ``mid`` (perhaps null) of the master rows that name a study."""
-    batches = without_nulls(master, "study").selectExpr("study", "manifest_id AS mid")
+    batches = without_nulls(master, "study").selectExpr("study", "manifest_id AS mid").distinct()
     return with_family(batches, studies).select(*BATCH).distinct()
 
 
@@ -98,15 +98,14 @@ def sequence_verdicts(submissions: DataFrame, rows: DataFrame, history: History,
     ``ok`` and, for a confirmed first batch, ``first`` accept it. Also gives its ``study`` and
     ``study_family``, the ``expected_mid`` and the number of rows once combined.
     """
+    batches = count_rows(history.rows, ["study_family", "study", "manifest_id"])
     past = (
-        with_family(history.rows, studies, "own_family")
-        .groupBy("study_family", "manifest_id")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("bool_and(own_family <=> study_family) AS is_own"))
+        with_family(batches, studies, "own_family")
         .withColumn("number", batch_number("manifest_id"))
         .groupBy("study_family")
         .agg(
             F.expr("sum(n_rows) AS n_history"),
-            F.expr("bool_and(is_own) AS history_is_own"),
+            F.expr("bool_and(own_family <=> study_family) AS history_is_own"),
             F.expr("bool_or(number IS NULL) AS has_bad_mid"),
             F.expr("max(number) AS last_no"),
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.spans import merge_spans
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import lookup, union_all
+from samplegate.runtime.scratch import materialize
 
 OWNER = ("study_family", "submission_id")
 
@@ -29,8 +30,9 @@ def participant_pool(submissions: DataFrame, rows: DataFrame, master: DataFrame,
     """Pool all submitted rows with the master rows that their participants have in the same family."""
     own = rows.join(with_family(submissions, studies).select(*OWNER), "submission_id")
     person = ["study_family", "participant_id"]
-    earlier = lookup(with_family(master, studies), own.select(*person).distinct(), person, "left_semi")
-    return union_all([own, earlier])
+    # Stored so that Spark knows its size: few participants are broadcast, and the master is not shuffled.
+    submitted = materialize(own.select(*person).distinct())
+    return union_all([own, with_family(master, studies).join(submitted, person, "left_semi")])
 
 
 def submitted_part(pool: DataFrame) -> DataFrame:

@@ -58,19 +58,20 @@ def answer_requests(
 
 
 def _removal_claims(requests: Requests, known_studies: DataFrame, studies: DataFrame) -> DataFrame:
-    """One claim per target and id. A null id is never held; without any id, the claim cannot fail."""
+    """One claim per target and id, of which null is never held, and one per target that cannot fail.
+
+    The latter tells whether a request without any ids had a known target.
+    """
     known = known_studies.withColumn("is_known", F.lit(True))
     targets = lookup(removal_targets(requests.heads, studies), known, ["study"])
-    ids = requests.removals.distinct().withColumn("is_listed", F.lit(True))
-    return ids.join(targets, "request_id", "right").selectExpr(
+    ids = requests.removals.distinct().selectExpr(
         "request_id",
-        "study",
         "sample_id",
         "'sample_id' AS id_column",
         "sample_id AS id_value",
-        "CASE WHEN is_listed IS NULL THEN true WHEN sample_id IS NULL THEN false END AS is_held",
-        "is_known",
+        "IF(sample_id IS NULL, false, NULL) AS is_held",
     )
+    return union_all([ids, requests.heads.selectExpr("request_id", "true AS is_held")]).join(targets, "request_id")
 
 
 def _verdicts(heads: DataFrame, decided: DataFrame, changes: DataFrame) -> DataFrame:

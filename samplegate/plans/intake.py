@@ -1,7 +1,7 @@
 """The whole way from uploaded workbooks to published manifests, for all studies, as one restartable job."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from samplegate.plans.history import combine
 from samplegate.plans.ingest import ingest
 from samplegate.plans.publish import publish
 from samplegate.plans.standards import Standards
+from samplegate.runtime.files import require_input
 from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.store import Store, Version
 from samplegate.template import TRAIT_COLUMNS
@@ -46,6 +47,9 @@ def intake(
     ``out``. Writes ``outcomes``: the stage at which each upload ended, and its verdict there.
     """
     spark = uploads.sparkSession
+    for location in astuple(locations):
+        require_input(spark, location)
+    pooled_columns = audited_columns(columns)
 
     def stage(name: str, job: Callable[..., Version], *inputs: object, **options: object) -> Version:
         return Store(spark, f"{out}/{name}").latest() or job(*inputs, out=f"{out}/{name}", **options)
@@ -56,7 +60,7 @@ def intake(
     submissions, rows = accepted.drop("verdict", "n_rows", "filename").withColumns(answers), ingested["rows"]
 
     history = master, standards.studies, locations.published_root
-    combined = stage("combine", combine, submissions, rows, *history, columns=audited_columns(columns))
+    combined = stage("combine", combine, submissions, rows, *history, columns=pooled_columns)
     audited = stage("audit", audit, combined, standards, locations.exclusions, locations.corrections, columns=columns)
 
     sound = submissions.join(audited["verdicts"].where("verdict = 'ok'"), "submission_id", "left_semi")

@@ -79,3 +79,8 @@ class Folder:
     def _locate(self, path: str) -> str:
         segments = path.removesuffix("/").split("/") if path else []
         return "/".join([self._base, *(_STORED_SEGMENT.get(segment, segment) for segment in segments)])
+
+
+def require_input(spark: SparkSession, location: str) -> None:
+    if not Folder(spark, location).exists():
+        raise FileNotFoundError(f"Nothing to read at {location}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from samplegate.runtime.files import Folder
+from samplegate.runtime.files import require_input
 from samplegate.sources.layout import without_missing_tokens
 from samplegate.template import MASTER_COLUMNS
 
@@ -40,18 +40,13 @@ def read_corrections(spark: SparkSession, path: str) -> DataFrame:
 
 def read_exclusion_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` of every line of the exclusion list, untrimmed."""
-    _require(spark, path)
+    require_input(spark, path)
     return spark.read.text(str(path), lineSep="\n").select(F.col("value").alias("line_text"))
 
 
 def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Declare every column as text, so that ids keep their leading zeros. Differing headers are an error."""
-    _require(spark, path)
+    require_input(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NONCHARACTER)
     header = reader.csv(str(path)).columns
     return reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(str(path))
-
-
-def _require(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"Nothing to read at {path}")

@@ -6,7 +6,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplegate.runtime.files import Folder
+from samplegate.runtime.files import Folder, require_input
 from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records, spread
 
@@ -18,9 +18,8 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 
     The top-level folders are shared out among the executors, which each list their own.
     """
+    require_input(spark, root)
     folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"No folder at {root}")
 
     def descend(entries: Iterator[tuple]) -> Iterator[tuple]:
         for path, n_bytes in entries:

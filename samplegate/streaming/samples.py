@@ -9,6 +9,7 @@ from samplegate.operators.frames import count_rows, lookup, union_all, without_n
 from samplegate.operators.reconciliation import with_mismatch
 from samplegate.operators.rules import breaks_any, conditions_by_name, row_errors
 from samplegate.operators.vocabulary import Vocabulary
+from samplegate.runtime.scratch import materialize
 from samplegate.sinks.store import Version
 from samplegate.streaming.job import KeyedTable, StoredStreamJob
 from samplegate.template import ENTRY_COLUMNS, TRAIT_COLUMNS
@@ -49,14 +50,17 @@ class RegistryCheck(StoredStreamJob):
         return stream.select("submission_id", "row_no", *ENTRY_COLUMNS)
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        checked = with_mismatch(with_family(batch, self.studies), self.registry)
+        # Stored so that Spark knows its size: a small batch picks its entries without shuffling the registry.
+        samples = materialize(with_family(batch, self.studies))
+        wanted = samples.selectExpr("study_family AS study", "sample_id").distinct()
+        checked = with_mismatch(samples, self.registry.join(wanted, wanted.columns, "left_semi"))
         unmatched = version.save("unmatched", without_nulls(checked, "cause").select(*batch.columns, "cause"))
 
         affected = unmatched.select(*self.affected.keys).distinct()
         if self.store.latest():
             affected = affected.subtract(self.affected.read())
         newly_affected = self.affected.upsert(version, affected)
-        counted = {"n_rows": batch, "n_unmatched": unmatched, "n_submissions_affected": newly_affected}
+        counted = {"n_rows": samples, "n_unmatched": unmatched, "n_submissions_affected": newly_affected}
         increments = union_all(count_rows(rows, ["study"], name) for name, rows in counted.items()).fillna(0)
         self.totals.accumulate(version, increments, *(F.sum(name).alias(name) for name in counted))
 

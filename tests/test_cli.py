@@ -10,7 +10,7 @@ from tests.builders import TAG, addition, csv_text, entry_of, grid, sample, uplo
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("samplegate.cli.build_session", lambda master: spark)
+    monkeypatch.setattr("samplegate.cli.build_session", lambda master, settings: spark)
 
 
 def test_listing_and_running_a_query(spark, make_tables, out, capsys):
@@ -21,6 +21,12 @@ def test_listing_and_running_a_query(spark, make_tables, out, capsys):
     assert spark.read.parquet(out).first().n_skipped == 2
 
 
+def test_a_missing_input_ends_the_intake_before_any_work(make_tables, tmp_path, out, capsys):
+    present = [f"--{name}={tmp_path}" for name in ("bucket", "published", "corrections")]
+    assert main(["intake", f"--tables={make_tables().folder}", *present, "--exclusions=lost.txt", f"--out={out}"]) == 1
+    assert "lost.txt" in capsys.readouterr().err and not Path(out).exists()
+
+
 def test_registering_ids_and_then_taking_in_their_manifest(spark, make_tables, tmp_path, out, capsys):
     earlier, newer = sample(1), sample(2, mid="m2")
     chosen = upload("new", [newer], mid="m2")
