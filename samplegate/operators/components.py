@@ -1,44 +1,53 @@
-"""Connected components of a graph whose edges never leave their scope, such as a study."""
+"""Connected components of a graph whose nodes are named within a scope, such as a study."""
 
 from collections.abc import Hashable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplegate.operators.frames import count_rows, lookup
+from samplegate.operators.frames import lookup
 from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records
 
-MAX_EDGES_PER_TASK = 500_000
+MAX_EDGES_PER_CHUNK = 200_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_chunk: int = MAX_EDGES_PER_CHUNK) -> DataFrame:
     """Label every ``node`` of a ``scope`` with its ``component``: the smallest node it is connected to.
 
-    ``edges`` has ``scope``, ``node`` and ``other``, none of them null. Scopes are counted first. The
-    many small ones are solved by union-find inside tasks, in one pass. Larger ones never meet in one
-    task: they are contracted with joins, in a number of passes that is logarithmic in their size.
+    ``edges`` has ``scope``, ``node`` and ``other``, none of them null. They are sorted and cut into
+    bounded chunks, whatever the size of a scope or a component, and union-find joins each chunk's nodes
+    into pieces. Related ids mostly sort close together, so few pieces share a node. If those seams do not
+    fit into one more chunk, they are closed by joins, in a number of passes logarithmic in their count.
     """
-    edges = materialize(edges.where("node != other").select("scope", "node", "other"))
-    large_scopes = count_rows(edges, ["scope"]).where(F.col("n_rows") > max_edges_per_task)
-    if large_scopes.isEmpty():
-        stars = _solve_in_tasks(edges)
+    links = materialize(
+        edges.where("node != other").selectExpr("scope", "least(node, other) AS node", "greatest(node, other) AS other")
+    )
+    ordered = links.repartitionByRange(*links.columns).sortWithinPartitions(*links.columns)
+    pieces = materialize(_join_within_chunks(ordered, max_edges_per_chunk))
+
+    homes = _smallest_neighbours(pieces)
+    shared = lookup(pieces, homes, ["scope", "node"]).where("other != smallest")
+    seams = materialize(shared.selectExpr("scope", "other AS node", "smallest AS other").distinct())
+    if seams.count() <= max_edges_per_chunk:
+        roots = _join_within_chunks(seams.coalesce(1), max_edges_per_chunk)
     else:
-        small = lookup(edges, large_scopes, ["scope"], "left_anti")
-        large = lookup(edges, large_scopes, ["scope"], "left_semi")
-        stars = _solve_in_tasks(small).unionByName(_contract_to_stars(large))
-    return materialize(stars.withColumnRenamed("other", "component"))
+        roots = _contract_to_stars(seams)
+    labelled = lookup(homes, roots.selectExpr("scope", "node AS smallest", "other AS root"), ["scope", "smallest"])
+    return materialize(labelled.selectExpr("scope", "node", "coalesce(root, smallest) AS component"))
 
 
-def _solve_in_tasks(edges: DataFrame) -> DataFrame:
+def _join_within_chunks(edges: DataFrame, max_edges_per_chunk: int) -> DataFrame:
+    """Point every node of a chunk to the smallest node that the chunk's edges connect it to."""
+
     def solve(records: Iterator[tuple]) -> Iterator[tuple]:
-        for scope, run in groupby(records, itemgetter(0)):
-            for node, root in _union_find(edge[1:] for edge in run):
+        for chunk in batched(records, max_edges_per_chunk):
+            pairs = (((scope, node), (scope, other)) for scope, node, other in chunk)
+            for (scope, node), (_, root) in _union_find(pairs):
                 yield scope, node, root
 
-    return map_records(edges.repartition("scope").sortWithinPartitions("scope"), solve, edges.schema)
+    return map_records(edges, solve, edges.schema)
 
 
 def _union_find[Node: Hashable](pairs: Iterable[tuple[Node, Node]]) -> list[tuple[Node, Node]]:

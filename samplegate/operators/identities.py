@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplegate.operators.components import MAX_EDGES_PER_TASK, connected_components
+from samplegate.operators.components import connected_components
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, without_nulls
 
@@ -62,9 +62,7 @@ def key_clashes(submissions: DataFrame, rows: DataFrame, master: DataFrame, stud
     )
 
 
-def identity_clusters(
-    samples: DataFrame, studies: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def identity_clusters(samples: DataFrame, studies: DataFrame) -> DataFrame:
     """Each participant whose ids are tangled with others of the family, with the cluster they form."""
     # The prefixes keep the two kinds of id apart, and make a participant the smallest node of a cluster.
     links = with_family(without_nulls(samples, "study", *_PAIR), studies).selectExpr(
@@ -75,8 +73,7 @@ def identity_clusters(
     # Most links are one-to-one. Every link of a tangle has an end with several partners.
     forks = count_rows(ends, ["scope", "node"]).where("n_rows > 1")
     tangled = lookup(ends, forks, ["scope", "node"], "left_semi", match_nulls=True)
-    clustered = connected_components(tangled, max_edges_per_task)
-    members = clustered.withColumn("is_participant", F.expr("startswith(node, '1')"))
+    members = connected_components(tangled).withColumn("is_participant", F.expr("startswith(node, '1')"))
     sizes = members.groupBy("scope", "component").agg(
         F.expr("count_if(is_participant) AS n_participants"), F.expr("count_if(NOT is_participant) AS n_clinical_ids")
     )
@@ -89,7 +86,7 @@ def identity_clusters(
     )
 
 
-def kindreds(samples: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def kindreds(samples: DataFrame) -> DataFrame:
     """Each person with a relative in their study, with the kindred's size and its members with PD.
 
     A row's ``family_index`` names a relative by ``clinical_id``; links count in both directions.
@@ -99,7 +96,7 @@ def kindreds(samples: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -
     persons = named.groupBy(*person).agg(F.expr("bool_or(phenotype <=> 'PD') AS is_affected"))
     mentions = without_nulls(named, "family_index").selectExpr("scope", "family_index AS node", "node AS other")
     links = lookup(mentions.distinct(), persons, person, "left_semi")
-    members = connected_components(links, max_edges_per_task).join(persons, person)
+    members = connected_components(links).join(persons, person)
     sizes = members.groupBy("scope", "component").agg(
         F.count("*").alias("n_members"), F.count_if("is_affected").alias("n_affected")
     )

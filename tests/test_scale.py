@@ -49,8 +49,8 @@ def test_ordering_steps_agree_with_plain_windows(skewed, many_partitions, group)
     assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [100, 10_000])
-def test_components_are_the_same_in_tasks_and_by_joins(spark, max_edges_per_task):
+@pytest.mark.parametrize("max_edges_per_chunk", [1, 40, 10_000])
+def test_components_do_not_depend_on_the_chunk_size(spark, many_partitions, max_edges_per_chunk):
     chooser = random.Random(1)
     chain = chooser.sample(range(300), 300)
     graphs = {
@@ -67,7 +67,7 @@ def test_components_are_the_same_in_tasks_and_by_joins(spark, max_edges_per_task
         for node in members
     ]
     frame = spark.createDataFrame([*edges, ("small", 9, 9)], "scope string, node int, other int")
-    assert_same_rows(connected_components(frame, max_edges_per_task), expected)
+    assert_same_rows(connected_components(frame, max_edges_per_chunk), expected)
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skewed, settings, capsys):
