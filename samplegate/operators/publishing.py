@@ -56,8 +56,8 @@ def publishing_verdicts(
 
 
 def final_writers(verdicts: DataFrame) -> DataFrame:
-    """Per ``path``: the ``submission_id`` and ``header_names`` of the last submission to write it."""
-    last = F.max_by(F.struct("submission_id", "header_names"), "turn").alias("last")
+    """Per ``path``: the last submission to write it, its ``header_names``, and if it ``may_replace`` a file."""
+    last = F.expr("max_by(struct(submission_id, header_names, verdict = 'overwritten' AS may_replace), turn) AS last")
     return verdicts.where(WRITES).groupBy(F.col("target_path").alias("path")).agg(last).select("path", "last.*")
 
 

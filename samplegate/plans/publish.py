@@ -34,6 +34,7 @@ def publish(
     files for older ones. ``max_files`` makes it stop early, to publish in instalments.
 
     A family's folder is never created, and a file is replaced only for a submission that ``may_overwrite``.
+    If someone else's file takes a planned name in the meantime, the run fails and leaves that file alone.
     """
     spark = rows.sparkSession
     plans, receipts = Store(spark, f"{out}/plan"), Store(spark, f"{out}/receipts")

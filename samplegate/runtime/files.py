@@ -5,6 +5,7 @@ Manifests need all three: an empty upload is a finding, an empty folder admits a
 published file is known by its name.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -59,11 +60,12 @@ class Folder:
         self._files.create_dir(self._locate(path))
 
     @contextmanager
-    def writing(self, path: str) -> Iterator[pa.NativeFile]:
+    def writing(self, path: str, may_replace: bool = False) -> Iterator[pa.NativeFile]:
         """Write a file into an existing folder so that readers see all of it or none.
 
         The bytes go to a hidden draft with a name of its own, which is renamed once complete. Retried
-        and speculative copies of a task therefore cannot disturb each other.
+        and speculative copies of a task therefore cannot disturb each other. Without ``may_replace``, a
+        file that is already there must have the very same bytes, as one from an earlier attempt does.
         """
         target = self._locate(path)
         draft = f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
@@ -71,11 +73,17 @@ class Folder:
         try:
             with stream:
                 yield stream
+            if not may_replace and self.exists(path) and self._digest(target) != self._digest(draft):
+                raise FileExistsError(f"Another file has taken the name {target}")
             self._files.move(draft, target)
         except BaseException:
             self._files.delete_file(draft)
             raise
 
+    def _digest(self, located: str) -> bytes:
+        with self._files.open_input_file(located) as stream:
+            return hashlib.file_digest(stream, "sha256").digest()
+
     def _locate(self, path: str) -> str:
         segments = path.removesuffix("/").split("/") if path else []
         return "/".join([self._base, *(_STORED_SEGMENT.get(segment, segment) for segment in segments)])

@@ -17,8 +17,8 @@ from samplegate.runtime.tasks import map_records, spread
 def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separator: str = "") -> DataFrame:
     """Write one file per row of ``documents`` into existing folders; return ``path`` and ``n_bytes``.
 
-    A document has a ``path`` under ``root``, an ``opening`` and a ``closing``. Between those go the
-    ``text`` of its pieces, ordered by ``position`` and joined by ``separator``.
+    A document has a ``path`` under ``root``, whether it ``may_replace`` a file there, an ``opening`` and
+    a ``closing``. Between those go the ``text`` of its pieces, by ``position`` and joined by ``separator``.
 
     The pieces are sorted and staged by range, so many tasks share a large document. The task that
     finishes it only copies one block of bytes from each of them.
@@ -40,8 +40,8 @@ def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separato
                 yield path, first_position, block_file, offset, stream.tell() - offset
 
     def assemble(records: Iterator[tuple]) -> Iterator[tuple]:
-        for path, opening, closing, blocks in records:
-            with target.writing(path) as stream:
+        for path, may_replace, opening, closing, blocks in records:
+            with target.writing(path, may_replace) as stream:
                 stream.write(opening.encode())
                 for place, block in enumerate(blocks or ()):
                     stream.write(joint if place else b"")
@@ -58,5 +58,5 @@ def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separato
     blocks = staged.groupBy("path").agg(
         F.sort_array(F.collect_list(F.struct("position", "file", "offset", "length"))).alias("blocks")
     )
-    recipes = documents.select("path", "opening", "closing").join(blocks, "path", "left")
+    recipes = documents.select("path", "may_replace", "opening", "closing").join(blocks, "path", "left")
     return materialize(map_records(spread(recipes), assemble, "path string, n_bytes bigint"))

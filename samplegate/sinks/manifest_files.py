@@ -23,5 +23,5 @@ def manifest_lines(manifests: DataFrame, rows: DataFrame) -> DataFrame:
 def write_manifests(manifests: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Write each manifest's header and lines to its ``path`` under ``root``; return a receipt per file."""
     header = csv_line(F.array_compact("header_names"))
-    documents = manifests.select("path", header.alias("opening"), F.lit("").alias("closing"))
+    documents = manifests.select("path", "may_replace", header.alias("opening"), F.lit("").alias("closing"))
     return write_documents(documents, lines.join(manifests, "path", "left_semi"), root)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from samplegate.session import apply_planner_defaults
 from samplegate.template import ENTRY_COLUMNS, MANIFEST_COLUMNS, MASTER_COLUMNS
 
+_BYTES_PER_CORE = 128 << 20
+
 
 def text_fields(columns: tuple[str, ...]) -> str:
     """The schema, in DDL, of columns that all hold text."""
@@ -51,6 +53,8 @@ class Tables:
         return self.master_samples.select(*MANIFEST_COLUMNS).union(self.submitted_samples.select(*MANIFEST_COLUMNS))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files, those that are there now and those that come later."""
+        """The table as a stream of its files, present and future, in micro-batches that fill the cluster once."""
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # Written as a glob because a file stream refuses the plain path of a single-file table.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -81,6 +81,14 @@ def test_a_run_ends_with_the_same_tree_wherever_it_stopped(run, tmp_path, fail_i
     assert {path: path.stat().st_mtime_ns for path in tree.rglob("*")} == written_at
 
 
+def test_a_file_that_appears_after_planning_is_not_replaced(run, tmp_path):
+    run("tree", max_files=0)
+    (tmp_path / "tree" / path_of("m1")).write_bytes(b"put there by hand")
+    with pytest.raises(Exception, match="Another file has taken the name"):
+        run("tree")
+    assert (tmp_path / "tree" / path_of("m1")).read_bytes() == b"put there by hand"
+
+
 def test_a_restarted_intake_does_not_take_its_own_files_for_history(spark, make_tables, tmp_path, out, fail_in):
     earlier, newer = sample(1, 1), sample(1, 2, mid="m2", race_for_qc="White")
     tables = make_tables(

@@ -37,7 +37,7 @@ def test_a_run_that_was_overtaken_does_not_commit(spark, out):
 def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     (tmp_path / "file").write_bytes(b"old")
     folder = Folder(spark, tmp_path)
-    with pytest.raises(ZeroDivisionError), folder.writing("file") as stream:
+    with pytest.raises(ZeroDivisionError), folder.writing("file", may_replace=True) as stream:
         stream.write(b"half")
         assert list(folder.list()) == [("file", 3)]
         raise ZeroDivisionError
@@ -60,7 +60,8 @@ def test_a_document_that_many_tasks_share_keeps_its_order(spark, tmp_path, many_
         "IF(id = 7, 'small', 'large') AS path", "-id AS position", "'é' || id AS text"
     )
     documents = spark.createDataFrame(
-        [(path, "<", ">") for path in ("large", "small", "empty")], "path string, opening string, closing string"
+        [(path, False, "<", ">") for path in ("large", "small", "empty")],
+        "path string, may_replace boolean, opening string, closing string",
     )
     receipts = write_documents(documents, pieces, str(tmp_path), separator=",")
     large = ",".join(f"é{number}" for number in reversed(range(5000)) if number != 7)
