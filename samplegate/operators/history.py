@@ -47,10 +47,10 @@ def master_batches(master: DataFrame, studies: DataFrame) -> DataFrame:
 
 def file_catalog(files: DataFrame, master: DataFrame, studies: DataFrame) -> DataFrame:
     """Per manifest file: its batch, if another file claims it too, and if the master still lacks it."""
-    manifests = manifest_files(files.select("path"))
+    manifests = manifest_files(files.drop("content"))
     claimed = lookup(manifests, count_rows(manifests, BATCH, "n_files"), BATCH)
     known = lookup(claimed, master_batches(master, studies).withColumn("in_master", F.lit(True)), BATCH)
-    return known.selectExpr("path", *BATCH, "n_files > 1 AS is_duplicate", "in_master IS NULL AS is_pending")
+    return known.selectExpr(*manifests.columns, "n_files > 1 AS is_duplicate", "in_master IS NULL AS is_pending")
 
 
 def assemble_history(families: DataFrame, master: DataFrame, studies: DataFrame, published_root: str) -> History:

@@ -63,10 +63,10 @@ def refresh_master(master: DataFrame, studies: DataFrame, published_root: str, o
         {"other_study": "own_family IS DISTINCT FROM study_family", "other_mid": "manifest_id IS DISTINCT FROM mid"}
     )
     judged = with_family(rows, studies, "own_family").withColumn("reason", reason)
-    offered = materialize(judged.selectExpr("path AS file_path", "row_no", *MANIFEST_COLUMNS, "reason"))
+    offered = materialize(judged.selectExpr("path AS file_path", "line_no", *MANIFEST_COLUMNS, "reason"))
     with Store(spark, out).new_version() as version:
         version.save_all(
-            samples=union_all([master, offered.where("reason IS NULL").drop("row_no", "reason")]),
+            samples=union_all([master, offered.where("reason IS NULL").drop("line_no", "reason")]),
             held_rows=offered.where("reason IS NOT NULL"),
             held_files=pending.where("is_doubtful").selectExpr("path AS file_path", "'duplicate_mid' AS reason"),
         )

@@ -25,7 +25,7 @@ def finalized_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all published manifests as one table, each file read under its own header."""
     root = unpack_published(Tables(spark, folder))
     rows = read_csv_rows(history.manifest_files(list_tree(spark, root)), root)
-    return rows.withColumnRenamed("path", "file_path").drop("row_no")
+    return rows.withColumnRenamed("path", "file_path").drop("line_no")
 
 
 def finalized_header_drift(spark: SparkSession, folder: str) -> DataFrame:

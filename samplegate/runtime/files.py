@@ -41,6 +41,10 @@ class Folder:
     def exists(self, path: str = "") -> bool:
         return self._files.get_file_info(self._locate(path)).type != fs.FileType.NotFound
 
+    def file_size(self, path: str = "") -> int | None:
+        """The size in bytes, or None if ``path`` is not a file."""
+        return self._files.get_file_info(self._locate(path)).size
+
     def list(self, path: str = "", recursive: bool = False) -> Iterator[tuple[str, int | None]]:
         """Yield the path and size of everything under ``path``. Folder paths end in ``/``.
 

@@ -1,50 +1,103 @@
-"""Published CSV manifests, each read under its own header.
+"""CSV manifests, each read under its own header.
 
 Spark's CSV source binds all files of a scan to one header by position, which would silently swap the
-columns of a reordered file. Here each file is streamed through its own header inside a task.
+columns of a reordered file, and it gives a file whose cells hold line breaks to a single task. Here
+every file is read under its own header, and a large one in blocks.
 """
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
+from math import inf
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from samplegate.sources.folders import decode_files
-from samplegate.sources.layout import manifest_picker, without_missing_tokens
+from samplegate.sources.layout import cell_picker, without_missing_tokens
 from samplegate.sources.tables import text_fields
 from samplegate.template import MANIFEST_COLUMNS
 
+BLOCK_BYTES = 16 << 20
+
 _LONGEST_FIELD = 2**31 - 1
 
 
-def read_csv_rows(files: DataFrame, root: str | None = None) -> DataFrame:
-    """``path``, ``row_no`` and the manifest columns of every data record. The header is record 1.
+def read_csv_rows(
+    files: DataFrame, root: str | None = None, columns: Sequence[str] = MANIFEST_COLUMNS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``path``, the ``line_no`` on which it ends, and the ``columns`` of every data record.
 
-    ``files`` has a ``path`` under ``root`` or, without a root, a ``path`` and its ``content``.
+    ``files`` has the ``path`` and ``n_bytes`` of files under ``root`` or, without a root, a ``path`` and its
+    ``content``.
     """
-    fields = f"row_no bigint, {text_fields(MANIFEST_COLUMNS)}"
-    return without_missing_tokens(decode_files(files, root, _manifest_rows, fields))
+    blocks = files.withColumns(dict.fromkeys(["start", "n_quotes", "n_lines"], F.lit(0)))
+    is_split = root is not None and not files.where(F.col("n_bytes") > block_bytes).isEmpty()
+    if is_split:
+        blocks = blocks.unionByName(_later_blocks(files, root, block_bytes), allowMissingColumns=True)
+    read = partial(_block_rows, columns, block_bytes if is_split else inf)
+    fields = f"line_no bigint, {text_fields(columns)}"
+    return without_missing_tokens(decode_files(blocks, root, read, fields, ["start", "n_quotes", "n_lines"]))
 
 
 def read_csv_headers(files: DataFrame, root: str | None = None) -> DataFrame:
     """``path`` and ``header_names`` of every file; an empty file has no names."""
-    return decode_files(files, root, _header, "header_names array<string>")
+    return decode_files(files, root, lambda stream: [(_header(stream),)], "header_names array<string>")
 
 
-def _records(stream: BinaryIO) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    return filter(None, csv.reader(text))
+def _later_blocks(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
+    """The ``start`` of each block but a file's first, with the number of quotes and lines before it.
+
+    An odd number of quotes means that the block starts inside a cell, where a line break ends no record.
+    """
+
+    def count(stream: BinaryIO, start: int) -> Iterator[tuple]:
+        stream.seek(start - block_bytes)
+        previous_block = stream.read(block_bytes)
+        yield start, previous_block.count(b'"'), previous_block.count(b"\n")
 
+    large = files.where(F.col("n_bytes") > block_bytes)
+    starts = large.selectExpr("path", f"explode(sequence({block_bytes}L, n_bytes - 1, {block_bytes}L)) AS start")
+    counts = decode_files(starts, root, count, "start bigint, n_quotes bigint, n_lines bigint", ["start"])
+    so_far = Window.partitionBy("path").orderBy("start")
+    return counts.withColumns({name: F.sum(name).over(so_far) for name in ("n_quotes", "n_lines")})
 
-def _header(stream: BinaryIO) -> Iterator[tuple]:
-    yield (next(_records(stream), []),)
 
+def _block_rows(
+    columns: Sequence[str], block_bytes: float, stream: BinaryIO, start: int, n_quotes: int, n_lines: int
+) -> Iterator[tuple]:
+    header = _reader(_lines(stream))
+    pick = cell_picker(next(filter(None, header), []), columns)
+    records = _reader(_lines(stream, start, start + block_bytes, n_quotes))
+    for cells in filter(None, records):
+        if (line_no := n_lines + records.line_num) > header.line_num:
+            yield line_no, *pick(cells)
 
-def _manifest_rows(stream: BinaryIO) -> Iterator[tuple]:
-    records = _records(stream)
-    pick = manifest_picker(next(records, []))
-    for row_no, cells in enumerate(records, start=2):
-        yield row_no, *pick(cells)
+
+def _header(stream: BinaryIO) -> list[str]:
+    return next(filter(None, _reader(_lines(stream))), [])
+
+
+def _reader(lines: Iterator[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    return csv.reader(lines)
+
+
+def _lines(stream: BinaryIO, start: int = 0, end: float = inf, n_quotes: int = 0) -> Iterator[str]:
+    """The lines of the records that follow a line break within the block. Earlier lines come as blank ones."""
+    stream.seek(start)
+    is_own, position = start == 0, start
+    for line in stream:
+        if is_own:
+            text = line.decode("utf-8" if position else "utf-8-sig", errors="replace")
+            yield from io.StringIO(text, newline="") if "\r" in text else (text,)
+        else:
+            yield ""
+        position += len(line)
+        n_quotes += line.count(b'"')
+        if n_quotes % 2 == 0:
+            if position > end:
+                return
+            is_own = True

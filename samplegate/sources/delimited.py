@@ -1,10 +1,13 @@
-"""The master sheet and the two hand-kept lists, read with Spark's own CSV and text sources."""
+"""The master sheet and the two hand-kept lists."""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from samplegate.runtime.files import require_input
+from samplegate.runtime.files import Folder, require_input
+from samplegate.sources.csv_manifests import read_csv_rows
 from samplegate.sources.layout import without_missing_tokens
 from samplegate.template import MASTER_COLUMNS
 
@@ -24,9 +27,12 @@ _NONCHARACTER = chr(0xFFFF)
 def read_master_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The master sheet's manifest and legacy columns as text, matched by name; absent ones are null.
 
-    ``path`` is one CSV file or a folder of parts with the same header. Cells may hold line breaks, so a
-    file is read by one task: keep a large sheet in parts.
+    ``path`` is one CSV file, which is read in blocks, or a folder of parts with the same header.
     """
+    root, name = posixpath.split(str(path))
+    if (n_bytes := Folder(spark, path).file_size()) is not None:
+        file = spark.createDataFrame([(name, n_bytes)], "path string, n_bytes bigint")
+        return read_csv_rows(file, root or ".", MASTER_COLUMNS).select(*MASTER_COLUMNS)
     sheet = _read_text_csv(spark, path)
     present = set(sheet.columns)
     columns = (name if name in present else f"CAST(NULL AS string) AS {name}" for name in MASTER_COLUMNS)

@@ -1,8 +1,7 @@
 """Folder trees as tables: list them, choose files with ordinary joins, then decode only those."""
 
 import io
-from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records, spread
 
 _LISTING = "path string, n_bytes bigint"
+_READ_BYTES = 1 << 20
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -36,21 +36,24 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_files(
-    files: DataFrame, root: str | None, decode: Callable[[BinaryIO], Iterable[tuple]], fields: str
+    files: DataFrame,
+    root: str | None,
+    decode: Callable[..., Iterable[tuple]],
+    fields: str,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``decode`` on every file and return its records, each led by the file's ``path``.
 
     ``files`` names them by ``path`` under ``root``. Without a root it holds their ``content`` too.
+    ``decode`` gets a binary stream and the row's values of the columns ``arguments``.
     """
-    if root is None:
-        folder, wanted = None, files.selectExpr("path", "CAST(content AS binary)")
-    else:
-        folder, wanted = Folder(files.sparkSession, root), files.select("path")
+    folder = None if root is None else Folder(files.sparkSession, root)
+    wanted = files.selectExpr("path", f"CAST({'NULL' if folder else 'content'} AS binary) AS content", *arguments)
 
     def run(records: Iterator[tuple]) -> Iterator[tuple]:
-        for path, *content in records:
-            with folder.open(path) if folder else io.BytesIO(*content) as stream:
-                for record in decode(stream):
+        for path, content, *values in records:
+            with folder.open(path) if folder else io.BytesIO(content) as raw:
+                for record in decode(io.BufferedReader(raw, _READ_BYTES), *values):
                     yield path, *record
 
     return map_records(spread(wanted), run, f"path string, {fields}")

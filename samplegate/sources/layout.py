@@ -6,19 +6,19 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 
 from samplegate.functions.text import null_if_missing
-from samplegate.template import MANIFEST_COLUMNS
+from samplegate.template import MANIFEST_COLUMNS, MASTER_COLUMNS
 
 
-def manifest_picker(header: Sequence[str | None]) -> Callable[[list], tuple]:
-    """A function that takes a record under ``header`` to its cells in manifest order.
+def cell_picker(header: Sequence[str | None], columns: Sequence[str] = MANIFEST_COLUMNS) -> Callable[[list], tuple]:
+    """A function that takes a record under ``header`` to its cells of ``columns``.
 
     Columns are found by exact name, the leftmost if repeated. Absent columns and cells give None.
     """
     width = len(header)
-    pick = itemgetter(*(header.index(name) if name in header else -1 for name in MANIFEST_COLUMNS))
+    pick = itemgetter(*(header.index(name) if name in header else -1 for name in columns))
     return lambda cells: pick(cells + [None] * max(1, width - len(cells)))
 
 
 def without_missing_tokens(rows: DataFrame) -> DataFrame:
-    """Turn empty cells and missing tokens in the manifest columns into null."""
-    return rows.select(*(null_if_missing(name) if name in MANIFEST_COLUMNS else name for name in rows.columns))
+    """Turn empty cells and missing tokens in the manifest and legacy columns into null."""
+    return rows.select(*(null_if_missing(name) if name in MASTER_COLUMNS else name for name in rows.columns))

@@ -1,5 +1,7 @@
 """A collection: a folder holding one Parquet table per kind of input."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from samplegate.session import apply_planner_defaults
@@ -8,7 +10,7 @@ from samplegate.template import ENTRY_COLUMNS, MANIFEST_COLUMNS, MASTER_COLUMNS
 _BYTES_PER_CORE = 128 << 20
 
 
-def text_fields(columns: tuple[str, ...]) -> str:
+def text_fields(columns: Iterable[str]) -> str:
     """The schema, in DDL, of columns that all hold text."""
     return ", ".join(f"{column} string" for column in columns)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from samplegate.runtime.scratch import materialize
 from samplegate.sources.folders import decode_files
-from samplegate.sources.layout import manifest_picker, without_missing_tokens
+from samplegate.sources.layout import cell_picker, without_missing_tokens
 from samplegate.sources.tables import text_fields
 from samplegate.sources.xlsx import DAMAGE, first_tab_rows
 from samplegate.template import MANIFEST_COLUMNS
@@ -40,11 +40,11 @@ def read_workbooks(files: DataFrame, root: str | None = None) -> Workbooks:
 def _records(stream: BinaryIO) -> Iterator[tuple]:
     """Stream the data rows, then one record without ``row_no`` that says whether they can be trusted."""
     header, problem = [], None
-    pick = manifest_picker(header)
+    pick = cell_picker(header)
     try:
         for row_no, cells in first_tab_rows(stream):
             if row_no == 1:
-                header, pick = cells, manifest_picker(cells)
+                header, pick = cells, cell_picker(cells)
             else:
                 yield None, None, row_no, *pick(cells)
     except DAMAGE as error:

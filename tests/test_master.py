@@ -37,7 +37,7 @@ def test_a_refresh_holds_doubtful_files_and_rows_back_and_adds_nothing_twice(mak
     assert once["samples"].columns == [*MASTER_COLUMNS, "file_path"]
     merged = once["samples"].select("clinical_id", "gdpr_flag", "file_path")
     assert_same_rows(merged, [("0001", "yes", None), ("0002", None, "ASH/ASH_m2.csv")])
-    assert_same_rows(once["held_rows"].select("row_no", "reason"), [(3, "other_mid"), (4, "other_study")])
+    assert_same_rows(once["held_rows"].select("line_no", "reason"), [(3, "other_mid"), (4, "other_study")])
     assert {row.file_path for row in once["held_files"].collect()} == {"ELM/ELM_m1.csv", "ELM/ELM_copy_m1.csv"}
     assert_same_rows(refresh_master(once["samples"], tables.studies, tree, out)["samples"], once["samples"])
 

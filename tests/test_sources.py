@@ -19,7 +19,7 @@ from samplegate.sources.unpack import unpack_corrections, unpack_published
 from samplegate.sources.vocabularies import standard_vocabularies
 from samplegate.sources.workbooks import read_workbooks
 from samplegate.sources.xlsx import first_tab_rows
-from tests.builders import grid, moment, package, sample, workbook
+from tests.builders import csv_text, grid, moment, package, sample, workbook
 from tests.compare import assert_same_rows, read_tree
 
 cell_texts = st.none() | st.text(st.sampled_from("a0 <&\"\n\té👍"), min_size=1, max_size=5)
@@ -79,6 +79,21 @@ def test_each_csv_file_is_read_under_its_own_header(spark):
     assert_same_rows(rows.where("path != 'broken'").select("path", "sample_id", "remarks"), expected)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 64, 1000])
+def test_a_file_read_in_blocks_gives_the_same_records(spark, tmp_path, block_bytes):
+    chooser = random.Random(block_bytes)
+    records = [[str(no), "".join(chooser.choices(['"', ",", "\n", "\r\n", "é", "a"], k=4))] for no in range(60)]
+    for name, line_end in {"unix": "\n", "windows": "\r\n"}.items():
+        text = csv_text([[], [], ["sample_id", "remarks"], *records[:9], [], *records[9:]], lineterminator=line_end)
+        (tmp_path / name).write_bytes(text.removesuffix("\r\n").encode("utf-8-sig"))
+    (tmp_path / "empty").write_bytes(b"")
+
+    listing = list_tree(spark, tmp_path)
+    rows = read_csv_rows(listing, tmp_path, ["sample_id", "remarks"], block_bytes)
+    assert_same_rows(rows.select("sample_id", "remarks"), records * 2)
+    assert_same_rows(rows, read_csv_rows(listing, tmp_path, ["sample_id", "remarks"]))
+
+
 def test_the_standard_vocabularies_are_those_of_the_sample_collections(spark, folder_of):
     assert_same_rows(standard_vocabularies(spark), Tables(spark, folder_of("sf0.001")).vocabularies)
 
