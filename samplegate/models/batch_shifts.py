@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samplegate.functions.text import to_number
 from samplegate.operators.families import with_family
-from samplegate.operators.frames import count_rows, lookup, without_nulls
+from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.runtime.scratch import materialize
 
 # A feature is unusual if its shift is both beyond chance and large enough to matter.
@@ -18,7 +18,7 @@ def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, s
     ``shift`` is the share of the batch that would have to change to match the history (total variation
     distance). ``z_score`` is the chi-squared test of homogeneity on a normal scale (Wilson and Hilferty,
     1931). ``excess_value`` is the value that the batch has most in excess. Features that the batch or
-    the history never fills are left out.
+    the history never fills are left out. DNA measures are counted per sample, the rest per participant.
     """
     feature, cell = ["study_family", "feature"], ["study_family", "feature", "value"]
     owners = with_family(submissions, studies).select("submission_id", "study_family")
@@ -74,19 +74,25 @@ def unusual_batches(submissions: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _value_counts(samples: DataFrame, key: str) -> DataFrame:
-    features = {
+    of_person = {
         "sex": F.col("biological_sex_for_qc"),
         # A swap of the study's own codes leaves an even mix of sexes as it was, but not their pairing.
         "sex_coding": F.expr("sex || ' -> ' || biological_sex_for_qc"),
         "phenotype": F.col("phenotype"),
         "age": _band(to_number("age"), 10),
         "age_of_onset": _band(to_number("age_of_onset"), 10),
+    }
+    of_tube = {
         "dna_volume": _octave(to_number("dna_volume")),
         "dna_conc": _octave(to_number("dna_conc")),
         "r260_280": _band(to_number("r260_280"), 0.25),
     }
-    values = samples.select(key, *(value.alias(name) for name, value in features.items()))
-    cells = values.unpivot(key, list(features), "feature", "value")
+    # A participant's many samples are one observation of the person, or one frequent donor would be a shift.
+    persons = samples.withColumns(of_person).select(key, "participant_id", *of_person).distinct()
+    cells = union_all(
+        observations.unpivot(key, list(features), "feature", "value")
+        for observations, features in [(persons, of_person), (samples.withColumns(of_tube), of_tube)]
+    )
     return without_nulls(materialize(count_rows(cells, [key, "feature", "value"])), "value")
 
 

@@ -1,6 +1,6 @@
 """Learning how diagnosis wordings are coded as phenotypes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplegate.operators.frames import count_rows, lookup, without_nulls
@@ -8,17 +8,19 @@ from samplegate.operators.vocabulary import Vocabulary
 from samplegate.runtime.scratch import materialize
 
 _SMOOTHING = 0.1
+_ROWS_THAT_WORDS_ARE_WORTH = 3
 
 
 def suggest_phenotypes(master: DataFrame, submitted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per submitted wording: the likeliest phenotype, its probability, and how many rows already agree.
 
-    The model is multinomial naive Bayes, trained on the master rows with an allowed phenotype. It stays
-    a table of counts that is joined to the wordings, so no vocabulary has to fit on one machine.
+    The master rows with the same phrase and an allowed phenotype vote. Naive Bayes on the single words
+    adds a few votes, which decide for rare and new phrases. The model stays a table of counts that is
+    joined to the wordings, so it need not fit on one machine.
     """
     labelled = without_nulls(master, "diagnosis", "phenotype").where(~vocabulary.rejects("phenotype"))
     counts = materialize(
-        _terms(count_rows(labelled, ["diagnosis", "phenotype"]))
+        _terms(count_rows(labelled, ["diagnosis", "phenotype"]), _phrase())
         .groupBy("term", "phenotype")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
@@ -34,38 +36,48 @@ def suggest_phenotypes(master: DataFrame, submitted: DataFrame, vocabulary: Voca
     )
 
 
-def _terms(wordings: DataFrame) -> DataFrame:
-    """A wording's ``term`` rows: its words, its words as one phrase, and a marker that every wording has."""
-    words = F.regexp_extract_all(F.lower("diagnosis"), F.lit(r"\p{L}+"), 0)
-    phrase = F.concat(F.lit("="), F.array_join(words, " "))
-    return wordings.withColumn("term", F.explode(F.array_union(words, F.array(phrase, F.lit("*")))))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("diagnosis"), F.lit(r"\p{L}+"), 0)
+
+
+def _phrase() -> Column:
+    return F.concat(F.lit("="), F.array_join(_words(), " "))
+
+
+def _terms(wordings: DataFrame, *extra: Column) -> DataFrame:
+    """A wording's ``term`` rows: its words, a marker that every wording has, and any ``extra`` ones."""
+    return wordings.withColumn("term", F.explode(F.array_union(_words(), F.array(F.lit("*"), *extra))))
 
 
 def _likeliest(wordings: DataFrame, counts: DataFrame) -> DataFrame:
+    # A window here holds one row per phenotype.
+    wording = Window.partitionBy("diagnosis")
+    odds = F.exp(F.col("score") - F.max("score").over(wording))
+    votes = F.zeroifnull("n_rows") + _ROWS_THAT_WORDS_ARE_WORTH * F.col("odds") / F.sum("odds").over(wording)
+    return (
+        lookup(_scores_by_words(wordings, counts).withColumn("term", _phrase()), counts, ["term", "phenotype"])
+        .withColumn("odds", odds)
+        .withColumn("votes", votes)
+        .withColumn("confidence", F.round(F.col("votes") / F.sum("votes").over(wording), 6))
+        .groupBy("diagnosis")
+        .agg(F.max(F.struct("confidence", "phenotype")).alias("best"))
+        .selectExpr("diagnosis", "best.phenotype AS suggested_phenotype", "best.confidence")
+    )
+
+
+def _scores_by_words(wordings: DataFrame, counts: DataFrame) -> DataFrame:
+    """The naive Bayes log ``score`` of every wording under every phenotype."""
+    counts = counts.where("NOT startswith(term, '=')")
     n_terms = counts.select(F.count_distinct("term")).scalar()
     phenotypes = (
         counts.groupBy("phenotype")
         .agg(F.expr("ln(max(IF(term = '*', n_rows, NULL))) AS log_prior"), F.sum("n_rows").alias("n_uses"))
         .withColumn("log_unseen", F.log(_SMOOTHING / (F.col("n_uses") + _SMOOTHING * n_terms)))
     )
-    terms = _terms(wordings)
-    known = lookup(terms, counts.select("term").distinct(), ["term"], "left_semi")
     # A term that a phenotype never had costs a constant, so only pairs seen in training need a row.
     # Through the marker term, every wording meets every phenotype.
-    gains = (
-        terms.join(counts, "term")
-        .groupBy("diagnosis", "phenotype")
-        .agg(F.sum(F.log1p(F.col("n_rows") / _SMOOTHING)).alias("gain"))
-    )
-    n_known = count_rows(known, ["diagnosis"], "n_known")
+    seen = _terms(wordings).join(counts, "term")
+    gains = seen.groupBy("diagnosis", "phenotype").agg(F.sum(F.log1p(F.col("n_rows") / _SMOOTHING)).alias("gain"))
+    n_known = seen.groupBy("diagnosis").agg(F.count_distinct("term").alias("n_known"))
     scored = lookup(lookup(gains, n_known, ["diagnosis"]), phenotypes, ["phenotype"])
-    return (
-        scored.selectExpr("diagnosis", "phenotype", "round(log_prior + n_known * log_unseen + gain, 6) AS score")
-        .groupBy("diagnosis")
-        .agg(F.max(F.struct("score", "phenotype")).alias("best"), F.sort_array(F.collect_list("score")).alias("scores"))
-        .selectExpr(
-            "diagnosis",
-            "best.phenotype AS suggested_phenotype",
-            "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best.score)) AS confidence",
-        )
-    )
+    return scored.selectExpr("diagnosis", "phenotype", "log_prior + n_known * log_unseen + gain AS score")

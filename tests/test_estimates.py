@@ -128,12 +128,15 @@ def test_planted_double_enrolments_are_linked_and_lookalikes_are_not(spark, make
 
 def test_planted_slips_make_a_batch_unusual_and_chance_does_not(spark, make_tables):
     swapped = [row | {"sex": "2" if row["sex"] == "1" else "1"} for row in ordinary_people(30, 101)]
+    donor = next(ordinary_people(1, 107))
+    frequent_donor = [donor | {"dna_conc": tube["dna_conc"]} for tube in ordinary_people(60, 108)]
     batches = {
         101: swapped,
         102: ordinary_people(30, 102, dna_conc="0.12"),
         103: ordinary_people(30, 103, phenotype="Control", age="1e99"),
         104: ordinary_people(2, 104, dna_conc="-1", age="old", phenotype="Control"),
         105: [],
+        106: [*ordinary_people(10, 106), *frequent_donor],
         **{number: ordinary_people(30, number) for number in range(1, 41)},
     }
     tables = make_tables(
@@ -149,7 +152,9 @@ def test_planted_slips_make_a_batch_unusual_and_chance_does_not(spark, make_tabl
 
 def test_feature_shifts_agree_with_the_full_contingency_table(spark, make_tables):
     table = {"PD": (2, 30), "Control": (7, 10), "AD": (0, 5), "LBD": (3, 0)}
-    batch, history = ([sample(phenotype=name) for name in table for _ in range(table[name][side])] for side in (0, 1))
+    batch, history = (
+        [sample(person, phenotype=name) for name in table for person in range(table[name][side])] for side in (0, 1)
+    )
     tables = make_tables(master_samples=history, submissions=[submission(1)], submitted_samples=rows_of(1, *batch))
     found = estimates.batch_feature_shifts(spark, tables.folder).where("feature = 'phenotype'").first()
 
