@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEME = {"s3a": "s3"}
 
 # Object keys may hold these segments, but as folder names they would lead somewhere else.
-_STORED_SEGMENT = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
+_STORED_SEGMENT = {"": "(empty segment)", ".": "(dot segment)", "..": "(dot-dot segment)"}
 _LISTED_SEGMENT = {stored: listed for listed, stored in _STORED_SEGMENT.items()}
 
 _DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.draft")
@@ -63,6 +63,9 @@ class Folder:
     def make_folder(self, path: str = "") -> None:
         self._files.create_dir(self._locate(path))
 
+    def make_folder_of(self, path: str) -> None:
+        self.make_folder(path[: path.rfind("/") + 1])
+
     @contextmanager
     def writing(self, path: str, may_replace: bool = False) -> Iterator[pa.NativeFile]:
         """Write a file into an existing folder so that readers see all of it or none.

@@ -15,7 +15,7 @@ from samplegate.runtime.tasks import map_records, spread
 
 
 def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separator: str = "") -> DataFrame:
-    """Write one file per row of ``documents`` into existing folders; return ``path`` and ``n_bytes``.
+    """Write one file per row of ``documents`` into existing top-level folders; return ``path`` and ``n_bytes``.
 
     A document has a ``path`` under ``root``, whether it ``may_replace`` a file there, an ``opening`` and
     a ``closing``. Between those go the ``text`` of its pieces, by ``position`` and joined by ``separator``.
@@ -41,6 +41,8 @@ def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separato
 
     def assemble(records: Iterator[tuple]) -> Iterator[tuple]:
         for path, may_replace, opening, closing, blocks in records:
+            if path.count("/") > 1 and target.exists(path[: path.index("/") + 1]):
+                target.make_folder_of(path)
             with target.writing(path, may_replace) as stream:
                 stream.write(opening.encode())
                 for place, block in enumerate(blocks or ()):

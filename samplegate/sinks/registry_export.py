@@ -20,7 +20,7 @@ def write_registry_documents(entries: DataFrame, root: str) -> DataFrame:
     """Write the documents into the folder ``root``; return their ``path`` and ``n_bytes``."""
     # A study code may be any text, so only a digest makes a file name that is both safe and unique.
     readable = F.left(F.regexp_replace("study", "[^A-Za-z0-9]", "-"), F.lit(40))
-    path = F.concat(readable, F.lit("."), F.left(F.sha2("study", 256), F.lit(32)), F.lit(".json")).alias("path")
+    path = F.format_string("study-%s-%s.json", readable, F.left(F.sha2("study", 256), F.lit(32))).alias("path")
     opening = F.regexp_replace(F.to_json(F.create_map("study", F.lit(0))), r"0\}\z", " {\n")
     frame = [opening.alias("opening"), F.lit("\n}}\n").alias("closing"), F.lit(False).alias("may_replace")]
     documents = entries.select("study").distinct().select(path, *frame)

@@ -57,10 +57,8 @@ def _unpack(files: DataFrame, purpose: str) -> str:
 
     def write(records: Iterator[tuple]) -> Iterator[tuple]:
         for path, content in records:
-            if path.endswith("/"):
-                folder.make_folder(path)
-            else:
-                folder.make_folder(path[: path.rfind("/") + 1])
+            folder.make_folder_of(path)
+            if not path.endswith("/"):
                 with folder.writing(path) as stream:
                     stream.write(content or b"")
             yield (path,)

@@ -316,7 +316,7 @@ def resume_publishing(data):
     written = {
         path: (writer, [manifest_row(row.items()) for row in data.rows_of[writer]])
         for writer, _, path, n_written in publish_manifests(data)
-        if n_written
+        if n_written and path.count("/") == 1
     }
     for path, (writer, rows) in (from_files | written).items():
         yield path, writer, len(rows), len(values(rows, "sample_id") - {None})

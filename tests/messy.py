@@ -21,6 +21,7 @@ from tests.builders import (
     rows_of,
     sample,
     submission,
+    upload,
     workbook,
 )
 
@@ -57,6 +58,7 @@ LATE_RULE_BREAKERS = [
     {"phenotype": "AD"},
     {"replicate_no": "s1", "race_for_qc": "White"},
 ]
+ODD_STUDIES = ["", "..", "A/B", "a b ", "É$1\\", "_X", "%2E", "q?#*["]
 ODD_DOCUMENTS = [
     "",
     "{}",
@@ -84,6 +86,8 @@ class _Generator:
     def tables(self, n_families):
         for number in range(n_families):
             self.add_family(f"F{number}")
+        for study in ODD_STUDIES:
+            self.add_flawless_first_batch(study)
         for text in ODD_DOCUMENTS:
             self.add_archive(text)
         self.rows["exclusion_lines"] += [{"line_text": text} for text in ("", " \t", "unknown")]
@@ -142,6 +146,15 @@ class _Generator:
                 self.add_submission(study, mid, [self.varied(row, 0.2) for row in rows + rows[:1] if self.chance(0.7)])
         self.add_ids(family, members, samples)
 
+    def add_flawless_first_batch(self, study):
+        number, row = len(self.rows["submissions"]) + 1, sample(study=study)
+        self.rows["studies"].append({"study": study, "study_family": study})
+        self.rows["submissions"].append(submission(number, study, first_confirmed=True))
+        self.rows["submitted_samples"] += rows_of(number, row)
+        self.rows["uploads"].append(upload("first", [row], study))
+        self.rows["id_registry"].append(entry_of(row))
+        self.add_file(f"{study}/", None)
+
     def varied(self, row, flaw_rate):
         row = row | self.rarely({"sex": "1"}, *HARMLESS, probability=0.4)
         row["remarks"] = self.rarely(None, *AWKWARD_TEXTS, probability=0.5)
