@@ -28,7 +28,8 @@ class Registry:
 
     Every change commits a new version and leaves the earlier ones as they are, so each is the archive
     of what came before. A version holds the ``verdicts`` it gave, the ``changes`` it made and, usually,
-    the resulting ``entries``. These become visible together or not at all.
+    the resulting ``entries``. These become visible together or not at all. The state just before any
+    accepted request, its snapshot, is read back from the earlier entries and the changes up to it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -39,7 +40,7 @@ class Registry:
         """Archive ``entries`` as the first version at ``root``, unless a registry is there already."""
         registry = cls(entries.sparkSession, root)
         if registry.store.latest() is None:
-            registry._replace_entries(entries.selectExpr(*ENTRY_COLUMNS, "CAST(NULL AS bigint) AS request_id"))
+            registry._replace_entries(0, entries.selectExpr(*ENTRY_COLUMNS, "CAST(NULL AS bigint) AS request_id"))
         return registry
 
     def entries(self) -> DataFrame:
@@ -60,19 +61,22 @@ class Registry:
         ``ids_per_study`` of additions. Without ``rewrite`` it holds no ``entries``, which saves copying a
         large registry for a few changes; readers then apply the changes as they read.
         """
-        entries, versions = self.entries(), self.store.versions()
+        versions = self.store.versions()
+        entries, base = self.entries(), self._current_versions()[0]
         known = read_together(versions, "studies")
         if any("verdicts" in version for version in versions):
             requests = requests.without(read_together(versions, "verdicts").select("request_id"))
             known = known.union(read_together(versions, "changes").select("study"))
         answers = answer_requests(requests, entries, known.distinct(), studies)
 
-        base = self._current_versions()[0]
-        with self.store.new_version() as version:
+        # Numbered after the state that was read, so that a change made meanwhile stops this one.
+        with self.store.new_version(versions[-1].number + 1) as version:
             number = F.lit(version.number).alias("version")
             changes = answers.changes.withColumn("turn", F.struct(number, "turn.requested_at", "turn.request_id"))
+            label = F.when(F.col("verdict").isin(*ACCEPTED), snapshot_label("request_kind", "study", "requested_at"))
+            place = {"version": number, "base_version": F.lit(base.number), "snapshot_label": label}
             version.save_all(
-                verdicts=answers.verdicts.select("*", number, F.lit(base.number).alias("base_version")),
+                verdicts=answers.verdicts.withColumns(place),
                 changes=changes,
                 offences=answers.offences,
                 ids_per_study=ids_per_study(requests.additions),
@@ -82,7 +86,8 @@ class Registry:
 
     def restore(self, archives: Archives) -> Version:
         """Roll every archived study back to its latest archive, as a new version."""
-        return self._replace_entries(restored_entries(self.entries(), archives))
+        number = self._current_versions()[-1].number + 1
+        return self._replace_entries(number, restored_entries(self.entries(), archives))
 
     def snapshots(self) -> DataFrame:
         """The state before each accepted request: its ``snapshot_label``, ``version_no`` and ``n_entries``."""
@@ -109,8 +114,7 @@ class Registry:
         return apply_changes(base["entries"].select(*ENTRY_COLUMNS, "request_id"), earlier)
 
     def _labelled(self) -> DataFrame:
-        accepted = self.verdicts().where(F.col("verdict").isin(*ACCEPTED))
-        labelled = accepted.withColumn("snapshot_label", snapshot_label("request_kind", "study", "requested_at"))
+        labelled = self.verdicts().where("snapshot_label IS NOT NULL")
         return with_position(labelled, ["snapshot_label"], _APPLIED_ORDER, "version_no")
 
     def _current_versions(self) -> list[Version]:
@@ -119,8 +123,8 @@ class Registry:
             raise FileNotFoundError(f"No registry at {self.store.root}")
         return versions
 
-    def _replace_entries(self, entries: DataFrame) -> Version:
-        with self.store.new_version() as version:
+    def _replace_entries(self, number: int, entries: DataFrame) -> Version:
+        with self.store.new_version(number) as version:
             version.save_all(entries=entries, studies=entries.select("study").distinct())
         return version
 

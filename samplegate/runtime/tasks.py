@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(import_module("samplegate"))
 
 _RECORDS_PER_BATCH = 4096
+_MAX_TASKS_PER_CORE = 4
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -39,7 +40,8 @@ def spread(frame: DataFrame) -> DataFrame:
     """Deal rows out over the whole cluster, for rows that each stand for much work, such as a file."""
     spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured))
+    cores = spark.sparkContext.defaultParallelism
+    return frame.repartition(min(max(cores, configured), _MAX_TASKS_PER_CORE * cores))
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -14,11 +14,14 @@ from samplegate.runtime.scratch import intermediate_path, materialize
 from samplegate.runtime.tasks import map_records, spread
 
 
-def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separator: str = "") -> DataFrame:
+def write_documents(
+    documents: DataFrame, pieces: DataFrame, root: str, separator: str = "", key: str = "path"
+) -> DataFrame:
     """Write one file per row of ``documents`` into existing top-level folders; return ``path`` and ``n_bytes``.
 
     A document has a ``path`` under ``root``, whether it ``may_replace`` a file there, an ``opening`` and
     a ``closing``. Between those go the ``text`` of its pieces, by ``position`` and joined by ``separator``.
+    The text column ``key`` tells which pieces are a document's.
 
     The pieces are sorted and staged by range, so many tasks share a large document. The task that
     finishes it only copies one block of bytes from each of them.
@@ -31,13 +34,13 @@ def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separato
     def stage(records: Iterator[tuple]) -> Iterator[tuple]:
         block_file = uuid.uuid4().hex
         with staging.writing(block_file) as stream:
-            for path, run in groupby(records, itemgetter(0)):
+            for document, run in groupby(records, itemgetter(0)):
                 _, first_position, text = next(run)
                 offset = stream.tell()
                 stream.write(text.encode())
                 for _, _, text in run:
                     stream.write(joint + text.encode())
-                yield path, first_position, block_file, offset, stream.tell() - offset
+                yield document, first_position, block_file, offset, stream.tell() - offset
 
     def assemble(records: Iterator[tuple]) -> Iterator[tuple]:
         for path, may_replace, opening, closing, blocks in records:
@@ -53,12 +56,12 @@ def write_documents(documents: DataFrame, pieces: DataFrame, root: str, separato
                 n_bytes = stream.tell()
             yield path, n_bytes
 
-    order = ["path", "position"]
+    order = [key, "position"]
     ordered = pieces.select(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order)
     position = f"position {pieces.schema['position'].dataType.simpleString()}"
-    staged = map_records(ordered, stage, f"path string, {position}, file string, offset bigint, length bigint")
-    blocks = staged.groupBy("path").agg(
+    staged = map_records(ordered, stage, f"{key} string, {position}, file string, offset bigint, length bigint")
+    blocks = staged.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("position", "file", "offset", "length"))).alias("blocks")
     )
-    recipes = documents.select("path", "may_replace", "opening", "closing").join(blocks, "path", "left")
+    recipes = documents.join(blocks, key, "left").select("path", "may_replace", "opening", "closing", "blocks")
     return materialize(map_records(spread(recipes), assemble, "path string, n_bytes bigint"))

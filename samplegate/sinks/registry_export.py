@@ -23,11 +23,11 @@ def write_registry_documents(entries: DataFrame, root: str) -> DataFrame:
     path = F.format_string("study-%s-%s.json", readable, F.left(F.sha2("study", 256), F.lit(32))).alias("path")
     opening = F.regexp_replace(F.to_json(F.create_map("study", F.lit(0))), r"0\}\z", " {\n")
     frame = [opening.alias("opening"), F.lit("\n}}\n").alias("closing"), F.lit(False).alias("may_replace")]
-    documents = entries.select("study").distinct().select(path, *frame)
+    documents = entries.select("study").distinct().select("study", path, *frame)
     member = F.to_json(F.create_map("sample_id", F.array("global_sample_id", "clinical_id")))
-    pieces = entries.select(path, F.col("sample_id").alias("position"), F.btrim(member, F.lit("{}")).alias("text"))
+    pieces = entries.select("study", F.col("sample_id").alias("position"), F.btrim(member, F.lit("{}")).alias("text"))
     Folder(entries.sparkSession, root).make_folder()
-    return write_documents(documents, pieces, root, separator=",\n")
+    return write_documents(documents, pieces, root, separator=",\n", key="study")
 
 
 def read_exported_entries(spark: SparkSession, root: str) -> DataFrame:

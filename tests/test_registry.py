@@ -86,6 +86,20 @@ def test_a_stop_changes_nothing_and_a_restart_applies_each_request_once(make_tab
     assert read_tree(archive) == archived
 
 
+def test_a_change_based_on_an_outdated_state_is_not_committed(make_tables, out, monkeypatch):
+    tables = make_tables(id_registry=[entry("old")], id_requests=[addition(1, entry("new"))])
+    registry = Registry.create(tables.id_registry, out)
+
+    def answer_while_another_run_commits(*inputs):
+        registry.restore(Archives.from_table(tables.registry_archives))
+        return answer_requests(*inputs)
+
+    monkeypatch.setattr("samplegate.plans.registry.answer_requests", answer_while_another_run_commits)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        registry.apply(Requests.from_log(tables.id_requests), tables.studies)
+    assert registry.entries().count() == 1
+
+
 def test_every_snapshot_can_be_read_back_across_versions_and_a_restore(make_tables, out):
     tables = make_tables(
         id_registry=[entry("a")],
