@@ -5,7 +5,7 @@ import pytest
 
 from samplegate.cli import main
 from samplegate.sinks.store import Store
-from tests.builders import TAG, addition, csv_text, entry_of, grid, sample, upload
+from tests.builders import TAG, addition, csv_text, entry_of, grid, rows_of, sample, submission, upload
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +52,26 @@ def test_registering_ids_and_then_taking_in_their_manifest(spark, make_tables, t
     main(["export-registry", *common, f"--out={out}/export"])
     (document,) = Path(Store(spark, f"{out}/export").latest().path("documents")).iterdir()
     assert json.loads(document.read_bytes())["ASH"].keys() == {"T1-1", "T2-1"}
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "n_rows"),
+    [
+        ("validate --tables={tables} --out", "verdicts", 1),
+        ("validate-published --published={files} --out", "verdicts", 1),
+        ("publish --tables={tables} --published={files} --max-files=1 --out", "files", 1),
+        ("import-master --sheet={files}/ASH/ASH_m2.csv --out", "samples", 2),
+        ("refresh-master --tables={tables} --published={files} --out", "samples", 2),
+        ("import-registry --documents={files} --out", "entries", 1),
+        ("restore-registry --tables={tables} --store", "entries", 1),
+    ],
+)
+def test_a_command_stores_its_output(spark, make_tables, tmp_path, out, command, table, n_rows):
+    row, files = sample(), tmp_path / "files"
+    tables = make_tables(submissions=[submission(1)], submitted_samples=rows_of(1, row), id_registry=[entry_of(row)])
+    (files / "ASH").mkdir(parents=True)
+    (files / "ASH/ASH_m2.csv").write_text(csv_text(grid([sample(2, mid="m2"), sample(3, mid="m2")])))
+    (files / "ids.json").write_text('{"ASH": {"T1": []}}')
+    assert main([*command.format(tables=tables.folder, files=files).split(), out]) == 0
+    stored_at = f"{out}/plan" if command.startswith("publish") else out
+    assert Store(spark, stored_at).latest()[table].count() == n_rows
