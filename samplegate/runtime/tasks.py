@@ -28,7 +28,7 @@ def map_records(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in zip(*(array.to_pylist() for array in batch.columns)))
+        records = (row for batch in batches for row in records_of(batch))
         for chunk in batched(transform(records), _RECORDS_PER_BATCH):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
@@ -36,6 +36,10 @@ def map_records(
     return frame.mapInArrow(run, struct)
 
 
+def records_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(array.to_pylist() for array in batch.columns))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal rows out over the whole cluster, for rows that each stand for much work, such as a file."""
     spark = frame.sparkSession

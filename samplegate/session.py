@@ -1,6 +1,7 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,19 @@ def apply_planner_defaults(spark: SparkSession) -> None:
     for key, value in _PLANNER_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Let ``settings`` hold for a block, and leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
