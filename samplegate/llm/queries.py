@@ -1,15 +1,45 @@
 """Ready-made queries: each applies one operator to a whole table of a folder (see ``tables``).
 
 They report digests and counts in place of texts and token ids, so that runs can be compared cheaply.
+Where plain SQL can state a query's result, a file in ``sql`` does so in DuckDB's dialect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplegate.llm import embeddings, minhash, suffix_arrays, suffix_trees
 from samplegate.llm.byte_bpe import ByteBpe, decode, encode
+from samplegate.llm.lexicon_learning import learn_lexicon
+from samplegate.llm.lines import remove_repeated_lines
 from samplegate.llm.packing import cut_pieces, pack
-from samplegate.llm.tables import read_table, tokenizer_path
+from samplegate.llm.tables import is_held_out, read_table, tokenizer_path, training_labels
 from samplegate.llm.token_counts import UnigramVocabulary, count_tokens
+from samplegate.llm.toxicity import THRESHOLD, score_toxicity
+
+
+def statement(name: str) -> str:
+    """The SQL of that name. It expects the tables as views."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once suffix trees have found the 50-word passages that an earlier one has too."""
+    return _kept_words(suffix_trees.remove_repeats(read_table(spark, folder, "documents")))
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``substring_dedup``, found with a sparse suffix array."""
+    return _kept_words(suffix_arrays.remove_repeats(read_table(spark, folder, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, under a lexicon learnt without the labels of a ``held_out`` quarter of the ids."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, learn_lexicon(docs, training_labels(spark, folder)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +48,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(read_table(spark, folder, "documents"), vocabulary).select("doc_id", "n_tokens")
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each document are within one edit of an earlier line, and a digest of the text without them."""
+    shortened = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return shortened.select("doc_id", "n_lines", "n_removed", _kept_digest(F.col("text")), "removed_lines")
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     vocabulary = ByteBpe.from_tokenizer_file(tokenizer_path("byte_bpe_50k.json"))
@@ -32,3 +68,22 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of others at a cosine of at least 0.9, and the group that such links connect it to."""
+    return embeddings.group_near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of a Jaccard similarity of at least 0.85 between 5-word shingles."""
+    return minhash.group_near_duplicates(read_table(spark, folder, "documents"), minhash.MinHash(threshold=0.85))
+
+
+def _kept_words(shortened: DataFrame) -> DataFrame:
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[^\S ]", " "))
+    return shortened.select("doc_id", "n_words", "n_removed", _kept_digest(single_spaced))
+
+
+def _kept_digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")), 256).alias("kept_sha256")

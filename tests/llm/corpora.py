@@ -64,3 +64,13 @@ def write_tables(spark, folder, **tables):
 
 def sample_folder(name="sf0.01"):
     return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
+def component_ids(ids, links):
+    """For each row, the smallest id that is not null among the rows that ``links`` connect it to, by row number."""
+    groups = [{row} for row in range(len(ids))]
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            for row in (merged := groups[one] | groups[other]):
+                groups[row] = merged
+    return [min((ids[row] for row in group), key=rank_of) for group in groups]
