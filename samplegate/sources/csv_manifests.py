@@ -2,19 +2,22 @@
 
 Spark's CSV source binds all files of a scan to one header by position, which would silently swap the
 columns of a reordered file, and it gives a file whose cells hold line breaks to a single task. Here
-every file is read under its own header, and a large one in blocks.
+every file is read under its own header, and a large one in blocks. The records never depend on the blocks,
+even where quoting is broken.
 """
 
+import codecs
 import csv
-import io
+import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from math import inf
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplegate.runtime.scratch import materialize
 from samplegate.sources.folders import decode_files
 from samplegate.sources.layout import cell_picker, without_missing_tokens
 from samplegate.sources.tables import text_fields
@@ -24,6 +27,9 @@ BLOCK_BYTES = 16 << 20
 
 _LONGEST_FIELD = 2**31 - 1
 
+# Text in which every quoted cell is closed. As for the parser, a quote opens one only at the start of a cell.
+_CLOSED_CELLS = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
+
 
 def read_csv_rows(
     files: DataFrame, root: str | None = None, columns: Sequence[str] = MANIFEST_COLUMNS, block_bytes: int = BLOCK_BYTES
@@ -33,13 +39,13 @@ def read_csv_rows(
     ``files`` has the ``path`` and ``n_bytes`` of files under ``root`` or, without a root, a ``path`` and its
     ``content``.
     """
-    blocks = files.withColumns(dict.fromkeys(["start", "n_quotes", "n_lines"], F.lit(0)))
-    is_split = root is not None and not files.where(F.col("n_bytes") > block_bytes).isEmpty()
-    if is_split:
-        blocks = blocks.unionByName(_later_blocks(files, root, block_bytes), allowMissingColumns=True)
-    read = partial(_block_rows, columns, block_bytes if is_split else inf)
+    first = {"start": F.lit(0), "is_quoted": F.lit(False), "n_lines": F.lit(0)}
+    blocks = files.withColumns(first)
+    if root is not None and not files.where(F.col("n_bytes") > block_bytes).isEmpty():
+        blocks = blocks.unionByName(materialize(_later_blocks(files, root, block_bytes)), allowMissingColumns=True)
+    read = partial(_block_rows, columns, block_bytes)
     fields = f"line_no bigint, {text_fields(columns)}"
-    return without_missing_tokens(decode_files(blocks, root, read, fields, ["start", "n_quotes", "n_lines"]))
+    return without_missing_tokens(decode_files(blocks, root, read, fields, list(first)))
 
 
 def read_csv_headers(files: DataFrame, root: str | None = None) -> DataFrame:
@@ -48,56 +54,73 @@ def read_csv_headers(files: DataFrame, root: str | None = None) -> DataFrame:
 
 
 def _later_blocks(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
-    """The ``start`` of each block but a file's first, with the number of quotes and lines before it.
+    """The ``start`` of each block but a file's first, the lines before it, and if it begins inside a quoted cell.
 
-    An odd number of quotes means that the block starts inside a cell, where a line break ends no record.
+    Every block is scanned on its own for both ways in which it could begin. It either ends the same way for
+    both, which settles the matter anew, or it passes the way it began on, perhaps turned around.
     """
 
-    def count(stream: BinaryIO, start: int) -> Iterator[tuple]:
-        stream.seek(start - block_bytes)
-        previous_block = stream.read(block_bytes)
-        yield start, previous_block.count(b'"'), previous_block.count(b"\n")
+    def scan(stream: BinaryIO, start: int) -> Iterator[tuple]:
+        begin, end = _line_after(stream, start - block_bytes), _line_after(stream, start)
+        stream.seek(begin)
+        text = stream.read(end - begin)
+        endings = (_CLOSED_CELLS.fullmatch(opening + text) is None for opening in (b"", b'"'))
+        yield start, len(text.splitlines()), *endings
 
     large = files.where(F.col("n_bytes") > block_bytes)
-    starts = large.selectExpr("path", f"explode(sequence({block_bytes}L, n_bytes - 1, {block_bytes}L)) AS start")
-    counts = decode_files(starts, root, count, "start bigint, n_quotes bigint, n_lines bigint", ["start"])
+    later = f"explode(sequence({block_bytes}L, n_bytes - 1, {block_bytes}L)) AS start"
+    starts = large.selectExpr("path", later, f"{block_bytes}L AS n_bytes")
+    fields = "start bigint, n_lines bigint, if_unquoted boolean, if_quoted boolean"
     so_far = Window.partitionBy("path").orderBy("start")
-    return counts.withColumns({name: F.sum(name).over(so_far) for name in ("n_quotes", "n_lines")})
+    settled = F.expr("IF(if_unquoted = if_quoted, if_quoted != is_turned, NULL)")
+    return (
+        decode_files(starts, root, scan, fields, ["start"])
+        .withColumn("is_turned", F.count_if(F.expr("if_unquoted AND NOT if_quoted")).over(so_far) % 2 == 1)
+        .withColumns({"n_lines": F.sum("n_lines").over(so_far), "settled": F.last(settled, True).over(so_far)})
+        .selectExpr("path", "start", "n_lines", "coalesce(settled, false) != is_turned AS is_quoted")
+    )
 
 
 def _block_rows(
-    columns: Sequence[str], block_bytes: float, stream: BinaryIO, start: int, n_quotes: int, n_lines: int
+    columns: Sequence[str], block_bytes: int, stream: BinaryIO, start: int, is_quoted: bool, n_lines: int
 ) -> Iterator[tuple]:
-    header = _reader(_lines(stream))
-    pick = cell_picker(next(filter(None, header), []), columns)
-    records = _reader(_lines(stream, start, start + block_bytes, n_quotes))
-    for cells in filter(None, records):
-        if (line_no := n_lines + records.line_num) > header.line_num:
+    """The records that begin in the block's lines, which are those after a line feed within it."""
+    header = _Records(stream, _line_after(stream, 0))
+    pick = cell_picker(next(filter(None, header.reader), []), columns)
+    begin, end = _line_after(stream, start), _line_after(stream, start + block_bytes)
+    records = _Records(stream, begin, is_quoted)
+    if is_quoted:
+        next(records.reader, None)
+    while records.position < end and (cells := next(records.reader, None)) is not None:
+        if cells and (line_no := n_lines + records.reader.line_num) > header.reader.line_num:
             yield line_no, *pick(cells)
 
 
 def _header(stream: BinaryIO) -> list[str]:
-    return next(filter(None, _reader(_lines(stream))), [])
-
-
-def _reader(lines: Iterator[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    return csv.reader(lines)
-
-
-def _lines(stream: BinaryIO, start: int = 0, end: float = inf, n_quotes: int = 0) -> Iterator[str]:
-    """The lines of the records that follow a line break within the block. Earlier lines come as blank ones."""
-    stream.seek(start)
-    is_own, position = start == 0, start
-    for line in stream:
-        if is_own:
-            text = line.decode("utf-8" if position else "utf-8-sig", errors="replace")
-            yield from io.StringIO(text, newline="") if "\r" in text else (text,)
-        else:
-            yield ""
-        position += len(line)
-        n_quotes += line.count(b'"')
-        if n_quotes % 2 == 0:
-            if position > end:
-                return
-            is_own = True
+    return next(filter(None, _Records(stream, _line_after(stream, 0)).reader), [])
+
+
+def _line_after(stream: BinaryIO, position: int) -> int:
+    """Where the line after the next line feed begins. For position 0, where the file's text does."""
+    stream.seek(min(position, stream.seek(0, os.SEEK_END)))
+    if position == 0:
+        return len(codecs.BOM_UTF8) if stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
+    stream.readline()
+    return stream.tell()
+
+
+class _Records:
+    """A CSV ``reader`` from a line's start on, and the ``position`` up to which it has read."""
+
+    def __init__(self, stream: BinaryIO, position: int, is_quoted: bool = False):
+        csv.field_size_limit(_LONGEST_FIELD)
+        self.position = position
+        self.reader = csv.reader(self._lines(stream, '"' if is_quoted else ""))
+
+    def _lines(self, stream: BinaryIO, opening: str) -> Iterator[str]:
+        stream.seek(self.position)
+        for up_to_line_feed in stream:
+            for line in up_to_line_feed.splitlines(keepends=True):
+                self.position += len(line)
+                yield opening + line.decode(errors="replace")
+                opening = ""

@@ -1,5 +1,6 @@
 """Cell texts of the first tab of an XLSX file (ECMA-376), for which Spark has no source."""
 
+import os
 import posixpath
 import re
 import string
@@ -9,7 +10,7 @@ from itertools import product
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 # What damaged content raises. I/O errors are not listed: they fail the task, which Spark retries.
 DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
@@ -23,6 +24,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 def first_tab_rows(stream: BinaryIO) -> Iterator[tuple[int, list[str | None]]]:
     """Yield the number and cells of each row that is not blank. Empty and skipped cells are None."""
     with ZipFile(stream) as package:
+        _check_directory(package, stream.seek(0, os.SEEK_END))
         workbook = _related_parts(package, "")["officeDocument"]
         parts = _related_parts(package, workbook)
         root = ElementTree.fromstring(package.read(workbook))
@@ -42,6 +44,15 @@ def first_tab_rows(stream: BinaryIO) -> Iterator[tuple[int, list[str | None]]]:
                 yield row_no, cells
 
 
+def _check_directory(package: ZipFile, n_bytes: int) -> None:
+    """Catch the damage that would otherwise show as an I/O error, which is taken for a fault of the storage."""
+    for entry in package.infolist():
+        if entry.compress_type not in (ZIP_STORED, ZIP_DEFLATED):
+            raise BadZipFile(f"Workbooks do not use compression method {entry.compress_type}")
+        if not 0 <= entry.header_offset <= n_bytes - entry.compress_size:
+            raise BadZipFile("A part lies outside the file")
+
+
 def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` links to, by link id and by kind."""
     folder, name = posixpath.split(part)

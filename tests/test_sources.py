@@ -1,5 +1,6 @@
 """Readers on awkward files. The damaged files are corrupted on purpose."""
 
+import csv
 import io
 import random
 from pathlib import Path
@@ -65,6 +66,17 @@ def test_a_workbook_that_breaks_midway_gives_no_rows(spark):
     assert_same_rows(workbooks.files.where("problem IS NOT NULL").select("path"), [("broken",), ("empty",)])
 
 
+def test_no_flipped_bit_in_the_zip_directory_stops_the_other_workbooks(spark, tmp_path):
+    content = workbook([["sample_id"], ["T1"]])
+    bits = range(8 * content.index(b"PK\x01\x02"), 8 * len(content))
+    for bit in bits:
+        (tmp_path / str(bit)).write_bytes((int.from_bytes(content, "little") ^ 1 << bit).to_bytes(len(content), "little"))
+    (tmp_path / "good").write_bytes(content)
+    workbooks = read_workbooks(list_tree(spark, tmp_path), tmp_path)
+    assert workbooks.files.count() == len(bits) + 1
+    assert_same_rows(workbooks.rows.where("path = 'good'").select("sample_id"), [("T1",)])
+
+
 def test_each_csv_file_is_read_under_its_own_header(spark):
     long_remark = "x" * 200_000
     rows = read_csv_rows(
@@ -94,6 +106,19 @@ def test_a_file_read_in_blocks_gives_the_same_records(spark, tmp_path, block_byt
     assert_same_rows(rows, read_csv_rows(listing, tmp_path, ["sample_id", "remarks"]))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 11, 300, 1 << 20])
+def test_stray_quotes_give_the_parser_s_records_at_every_block_size(spark, tmp_path, block_bytes):
+    chooser = random.Random(7)
+    texts = {"tubes": 'T0,5" tube\n' + "".join(f'T{no},"line one\nline two"\n' for no in range(1, 40))}
+    texts |= {f"noise{no}": "".join(chooser.choices('"""ab,,\n\n\r', k=150)) for no in range(12)}
+    expected = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(f'"sample_id",remarks\n{text}'.encode("utf-8-sig"))
+        reader = csv.reader(io.StringIO(text, newline=""))
+        expected += [(name, 1 + reader.line_num, *(cell or None for cell in [*cells, ""][:2])) for cells in reader if cells]
+    assert_same_rows(read_csv_rows(list_tree(spark, tmp_path), tmp_path, ["sample_id", "remarks"], block_bytes), expected)
+
+
 def test_the_standard_vocabularies_are_those_of_the_sample_collections(spark, folder_of):
     assert_same_rows(standard_vocabularies(spark), Tables(spark, folder_of("sf0.001")).vocabularies)
 
