@@ -38,16 +38,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def dropping_intermediates() -> Iterator[None]:
-    """Remove the intermediate folders that a block or job has made, once it has stored its results."""
+    """Remove the intermediate folders that a block or job has made when it ends, whether it failed or not."""
     made = []
     token = _intermediates.set(made)
     try:
         yield
     finally:
         _intermediates.reset(token)
-    for spark, location in made:
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for spark, location in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

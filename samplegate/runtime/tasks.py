@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from importlib import import_module
 from itertools import batched
+from math import ceil
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,7 +17,8 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(import_module("samplegate"))
 
 _RECORDS_PER_BATCH = 4096
-_MAX_TASKS_PER_CORE = 4
+_TASKS_PER_CORE = 4
+_BYTES_PER_TASK = 64 << 20
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -40,12 +42,15 @@ def records_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(array.to_pylist() for array in batch.columns))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out over the whole cluster, for rows that each stand for much work, such as a file."""
+def spread(frame: DataFrame, n_bytes: int = 0) -> DataFrame:
+    """Deal rows out over the whole cluster, for rows that each stand for much work, such as a file.
+
+    With the ``n_bytes`` that they stand for in all, there are enough tasks to keep each one's share small.
+    """
     spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     cores = spark.sparkContext.defaultParallelism
-    return frame.repartition(min(max(cores, configured), _MAX_TASKS_PER_CORE * cores))
+    return frame.repartition(max(cores, min(configured, _TASKS_PER_CORE * cores), ceil(n_bytes / _BYTES_PER_TASK)))
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

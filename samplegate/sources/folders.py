@@ -44,7 +44,7 @@ def decode_files(
 ) -> DataFrame:
     """Run ``decode`` on every file and return its records, each led by the file's ``path``.
 
-    ``files`` names them by ``path`` under ``root``. Without a root it holds their ``content`` too.
+    ``files`` has their ``path`` under ``root`` and their ``n_bytes`` or, without a root, their ``content``.
     ``decode`` gets a binary stream and the row's values of the columns ``arguments``.
     """
     folder = None if root is None else Folder(files.sparkSession, root)
@@ -56,4 +56,6 @@ def decode_files(
                 for record in decode(io.BufferedReader(raw, _READ_BYTES), *values):
                     yield path, *record
 
-    return map_records(spread(wanted), run, f"path string, {fields}")
+    # Contents that travel in the rows are sized by the shuffle itself.
+    sized = spread(wanted, files.selectExpr("sum(n_bytes)").first()[0] or 0) if folder else wanted.hint("rebalance")
+    return map_records(sized, run, f"path string, {fields}")

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplegate.session import apply_planner_defaults
 from samplegate.template import ENTRY_COLUMNS, MANIFEST_COLUMNS, MASTER_COLUMNS
 
 _BYTES_PER_CORE = 128 << 20
@@ -34,6 +33,7 @@ SCHEMAS = {
     ),
     "exclusion_lines": "line_text string",
     "id_corrections": "global_sample_id string, clinical_id string, note string",
+    "snapshot_lookups": "lookup_id bigint, snapshot_label string, version_no bigint, study string",
 }
 
 
@@ -41,7 +41,6 @@ class Tables:
     """The tables of a collection as attributes, each read from ``{folder}/{name}.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_planner_defaults(spark)
         self.spark = spark
         self.folder = folder
 

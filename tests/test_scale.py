@@ -13,6 +13,8 @@ from samplegate.operators.submission_checks import required_null_counts
 from samplegate.operators.validation import manifest_findings
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.queries import all_queries
+from samplegate.runtime.tasks import spread
+from samplegate.sources.tables import Tables
 from tests.bruteforce.analysis import components
 from tests.builders import rows_of, sample
 from tests.compare import assert_same_rows
@@ -107,3 +109,14 @@ def test_checks_use_equi_joins_stay_in_the_jvm_and_prune_columns(spark, messy, c
     plan = capsys.readouterr().out
     unwanted = ["Cartesian", "NestedLoop", "SinglePartition", "Python", "Arrow", "remarks:string"]
     assert [word for word in unwanted if word in plan] == []
+
+
+def test_more_bytes_get_more_tasks(spark):
+    few, many = (spread(spark.range(10), n_bytes).rdd.getNumPartitions() for n_bytes in (0, 64 << 30))
+    assert few == max(8, spark.sparkContext.defaultParallelism) and many == 1024
+
+
+def test_reading_a_collection_leaves_the_session_as_it_was(spark, messy):
+    session = spark.newSession()
+    Tables(session, messy.folder).studies.count()
+    assert session.conf.get("spark.sql.sources.fileCompressionFactor", None) is None

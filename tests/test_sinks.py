@@ -1,4 +1,5 @@
 import json
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -44,14 +45,17 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     assert read_tree(tmp_path) == {"file": b"old"}
 
 
-def test_a_job_drops_its_own_intermediate_tables_and_no_others(spark):
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_job_drops_its_own_intermediate_tables_and_no_others(spark, fails):
     def is_there(table):
         return Path(table.inputFiles()[0].removeprefix("file://")).exists()
 
     earlier = materialize(spark.range(1))
-    with dropping_intermediates():
+    with suppress(InterruptedError), dropping_intermediates():
         own = [materialize(earlier), *concurrently(spark, [lambda: materialize(earlier)])]
         assert all(map(is_there, own))
+        if fails:
+            raise InterruptedError
     assert is_there(earlier) and not any(map(is_there, own))
 
 
