@@ -8,6 +8,8 @@ from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.runtime.scratch import materialize
 
+_UNIT = ["submission_id", "plate_name"]
+
 # A feature is unusual if its shift is both beyond chance and large enough to matter.
 _IS_UNUSUAL = "z_score >= 4 AND shift >= 0.3 AND least(n_batch, n_history) >= 5"
 
@@ -15,6 +17,7 @@ _IS_UNUSUAL = "z_score >= 4 AND shift >= 0.3 AND least(n_batch, n_history) >= 5"
 def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, studies: DataFrame) -> DataFrame:
     """Per submission and feature: how far its mix of values departs from its family's master rows.
 
+    Rows with a ``plate_name`` compare that plate alone, since one swapped plate hardly moves a large batch.
     ``shift`` is the share of the batch that would have to change to match the history (total variation
     distance). ``z_score`` is the chi-squared test of homogeneity on a normal scale (Wilson and Hilferty,
     1931). ``excess_value`` is the value that the batch has most in excess. Features that the batch or
@@ -22,16 +25,17 @@ def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, s
     """
     feature, cell = ["study_family", "feature"], ["study_family", "feature", "value"]
     owners = with_family(submissions, studies).select("submission_id", "study_family")
-    batch = _value_counts(rows, "submission_id").join(owners, "submission_id")
-    history = _value_counts(with_family(master, studies), "study_family").withColumnRenamed("n_rows", "n_before")
-    batch_sizes = batch.groupBy("submission_id", "feature").agg(F.sum("n_rows").alias("n_batch"))
+    units = rows.withColumn("plate_name", F.explode(F.expr("array_distinct(array(NULL, plate_name))")))
+    batch = _value_counts(units, _UNIT).join(owners, "submission_id")
+    history = _value_counts(with_family(master, studies), ["study_family"]).withColumnRenamed("n_rows", "n_before")
+    batch_sizes = batch.groupBy(*_UNIT, "feature").agg(F.sum("n_rows").alias("n_batch"))
     history_sizes = history.groupBy(*feature).agg(F.sum("n_before").alias("n_history"), F.count("*").alias("n_values"))
     cells = lookup(batch, history, cell).fillna(0, ["n_before"])
-    sized = lookup(lookup(cells, history_sizes, feature, "inner"), batch_sizes, ["submission_id", "feature"])
+    sized = lookup(lookup(cells, history_sizes, feature, "inner"), batch_sizes, [*_UNIT, "feature"], match_nulls=True)
     # Both statistics can be had from the values in the batch alone, so the history's are never fanned out.
     return (
         sized.withColumn("excess", F.expr("n_rows / n_batch - n_before / n_history"))
-        .groupBy("submission_id", "feature", "n_batch", "n_history")
+        .groupBy(*_UNIT, "feature", "n_batch", "n_history")
         .agg(
             F.expr("round(sum(greatest(excess, 0)), 6) AS shift"),
             F.expr("max_by(value, struct(excess, value)) AS excess_value"),
@@ -43,7 +47,7 @@ def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, s
         .withColumn("variance", F.expr("2 / (9 * freedom)"))
         .withColumn("z_score", F.expr("round((cbrt(chi_squared / freedom) - 1 + variance) / sqrt(variance), 3)"))
         .selectExpr(
-            "submission_id",
+            *_UNIT,
             "feature",
             "n_batch",
             "n_history",
@@ -56,10 +60,11 @@ def feature_shifts(submissions: DataFrame, rows: DataFrame, master: DataFrame, s
 
 
 def unusual_batches(submissions: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Per submission: whether it is unusual, in which features, and its strongest shift."""
+    """Per submission: whether it is unusual, in which features and plates, and its strongest shift."""
     summary = shifts.groupBy("submission_id").agg(
-        F.expr("count(*) AS n_compared"),
-        F.expr("sort_array(collect_list(IF(is_unusual, feature, NULL))) AS features"),
+        F.expr("count_if(plate_name IS NULL) AS n_compared"),
+        F.expr("sort_array(collect_set(IF(is_unusual, feature, NULL))) AS features"),
+        F.expr("sort_array(collect_set(IF(is_unusual, plate_name, NULL))) AS plates"),
         F.expr("max(struct(is_unusual, z_score, feature, shift, excess_value)) AS top"),
     )
     return submissions.join(summary, "submission_id", "left").selectExpr(
@@ -68,12 +73,13 @@ def unusual_batches(submissions: DataFrame, shifts: DataFrame) -> DataFrame:
         "mid",
         "top.is_unusual IS TRUE AS is_unusual",
         "coalesce(features, array()) AS unusual_features",
+        "coalesce(plates, array()) AS unusual_plates",
         "coalesce(n_compared, 0) AS n_features_compared",
         *(f"top.{name} AS top_{name}" for name in ("feature", "excess_value", "shift", "z_score")),
     )
 
 
-def _value_counts(samples: DataFrame, key: str) -> DataFrame:
+def _value_counts(samples: DataFrame, keys: list[str]) -> DataFrame:
     of_person = {
         "sex": F.col("biological_sex_for_qc"),
         # A swap of the study's own codes leaves an even mix of sexes as it was, but not their pairing.
@@ -88,12 +94,12 @@ def _value_counts(samples: DataFrame, key: str) -> DataFrame:
         "r260_280": _band(to_number("r260_280"), 0.25),
     }
     # A participant's many samples are one observation of the person, or one frequent donor would be a shift.
-    persons = samples.withColumns(of_person).select(key, "participant_id", *of_person).distinct()
+    persons = samples.withColumns(of_person).select(*keys, "participant_id", *of_person).distinct()
     cells = union_all(
-        observations.unpivot(key, list(features), "feature", "value")
+        observations.unpivot(keys, list(features), "feature", "value")
         for observations, features in [(persons, of_person), (samples.withColumns(of_tube), of_tube)]
     )
-    return without_nulls(materialize(count_rows(cells, [key, "feature", "value"])), "value")
+    return without_nulls(materialize(count_rows(cells, [*keys, "feature", "value"])), "value")
 
 
 def _band(number: Column, width: float) -> Column:

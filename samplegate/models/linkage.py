@@ -3,13 +3,14 @@
 Participants are linked when they agree on all fields of a *match key*. There are several keys, so that
 one missing or mistyped field does not hide a link. Those who share a key form a group and are never
 compared in pairs. A group is believed only if chance is a poor explanation for it, judged by how common
-its values are in the collection, as in Fellegi and Sunter (1969).
+its values are in the collection, as in Fellegi and Sunter (1969). No share of double enrolments is assumed:
+a link's probability is the share of the matches at least as rare that chance cannot account for.
 """
 
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplegate.functions.text import fold_ascii_case, is_one_of, strip_white_space, to_number
@@ -19,10 +20,11 @@ from samplegate.operators.frames import count_rows, lookup, without_nulls
 from samplegate.runtime.scratch import materialize
 from samplegate.template import LIFE_EVENT_AGES, MISSING_TOKENS
 
-# The share of participants assumed to be enrolled twice, before looking at them.
-PRIOR = 0.02
 MIN_PROBABILITY = 0.5
 
+# Chance is credited with its expected number of matches and this many standard deviations more.
+_DEVIATIONS = 3
+
 # Facts are taken as independent of each other, so fields that go together form one fact.
 _FACTS = {
     "sex": ("biological_sex_for_qc",),
@@ -32,7 +34,7 @@ _FACTS = {
     "survival": ("years_to_death",),
 }
 _MATCH_KEYS = (
-    ("alternative_id", "sex"),
+    ("alternative_id", "sex", "condition"),
     ("alternative_id", "sex", "origin"),
     ("alternative_id", "sex", "course"),
     ("sex", "origin", "condition", "course"),
@@ -92,19 +94,31 @@ def _profiles(samples: DataFrame) -> DataFrame:
 
 
 def _alternative_ids(samples: DataFrame, n_participants: int) -> DataFrame:
-    """Each participant's alternative ids. Ids of one form are taken as spread evenly over their digits."""
+    """Each participant's alternative ids, with the share of all participants that would have one by chance.
+
+    Studies tend to number from 1, so that share is how densely the numbers around an id are in use: the
+    highest density among the ids that differ from it only in the last digit, the last two, and so on.
+    """
     cells = samples.selectExpr("participant_id", "stack(2, alternative_id1, alternative_id2) AS text")
-    ids = (
+    ids = materialize(
         cells.withColumn("text", strip_white_space("text"))
         .where(~is_one_of("text", MISSING_TOKENS))
         .select("participant_id", fold_ascii_case("text").alias("alternative_id"))
         .distinct()
-        .withColumn("form", F.translate("alternative_id", "012345678", "999999999"))
     )
-    n_possible = "pow(10, length(form) - length(replace(form, '9')))"
-    return lookup(ids, count_rows(ids, ["form"]), ["form"]).selectExpr(
-        "participant_id", "alternative_id", f"n_rows / {n_possible} / {n_participants} AS alternative_id_share"
+    blocks = (
+        count_rows(ids, ["alternative_id"], "n_holders")
+        .selectExpr("*", "regexp_count(alternative_id, '[0-9]') AS n_digits")
+        .selectExpr("*", "explode(sequence(0, n_digits)) AS n_free")
+        .selectExpr("*", "'[0-9](?!(?:[^0-9]*+[0-9]){' || n_free || '})' AS free_digits")
+        .withColumn("block", F.regexp_replace("alternative_id", F.col("free_digits"), F.lit("0")))
     )
+    crowds = blocks.groupBy("block", "n_free").agg(F.sum("n_holders").alias("n_in_block"))
+    # An id's own holders count as one, spread over all its digits, or every match would explain itself.
+    density = "(n_in_block - n_holders + int(n_free = n_digits)) / pow(10, n_free)"
+    share = F.expr(f"max({density}) / {n_participants} AS alternative_id_share")
+    shares = lookup(blocks, crowds, ["block", "n_free"]).groupBy("alternative_id").agg(share)
+    return lookup(ids, shares, ["alternative_id"])
 
 
 def _believable_groups(keys: DataFrame, min_probability: float) -> DataFrame:
@@ -112,9 +126,16 @@ def _believable_groups(keys: DataFrame, min_probability: float) -> DataFrame:
 
     A key that two participants of one family share does not identify a person, so its group is no link.
     """
-    group = ["evidence", "values"]
-    scored = keys.withColumn("probability", PRIOR / (PRIOR + F.col("by_chance")))
-    rare = materialize(scored.where(F.col("probability") >= min_probability))
+    group, stratum = ["evidence", "values"], ["evidence", "rarity"]
+    rare = materialize(keys.where("by_chance < 1").withColumn("rarity", F.floor(-F.log10("by_chance"))))
     spans_families = F.expr("count(*) > 1 AND count(*) = count(DISTINCT study_family) AS is_link")
     groups = rare.groupBy(*group).agg(F.min("participant_id").alias("hub"), spans_families)
-    return lookup(rare, groups.where("is_link"), group, "inner")
+    judged = materialize(lookup(rare, groups.where("is_link"), group))
+
+    strata = judged.groupBy(*stratum).agg(F.sum("by_chance").alias("expected"), F.count("hub").alias("observed"))
+    this_rare = Window.partitionBy("evidence").orderBy(F.desc("rarity"))
+    expected, observed = F.sum("expected").over(this_rare), F.sum("observed").over(this_rare)
+    # A chance match brings two participants at once, which doubles the variance of their number.
+    unexplained = 1 - F.try_divide(expected + _DEVIATIONS * F.sqrt(2 * expected), observed)
+    scored = strata.select(*stratum, unexplained.alias("probability"))
+    return lookup(judged.where("is_link"), scored.where(F.col("probability") >= min_probability), stratum, "inner")

@@ -126,6 +126,25 @@ def test_planted_double_enrolments_are_linked_and_lookalikes_are_not(spark, make
     assert_same_rows(links.select("person_id", "participant_id", "n_study_families"), expected)
 
 
+def test_studies_with_the_same_running_numbers_are_not_linked(spark, make_tables):
+    people = [
+        row | {"alternative_id1": f"{number:06d}"}
+        for seed, study in enumerate(["ASH", "ELM"])
+        for number, row in enumerate(ordinary_people(200, seed, study=study), start=1)
+    ]
+    assert estimates.link_participants_across_studies(spark, make_tables(master_samples=people).folder).isEmpty()
+
+
+def test_one_swapped_plate_in_a_large_batch_is_named(spark, make_tables):
+    batch = [row | {"plate_name": f"plate {number // 96}"} for number, row in enumerate(ordinary_people(960, 1))]
+    batch[96:192] = [row | {"phenotype": "Control"} for row in batch[96:192]]
+    tables = make_tables(
+        master_samples=list(ordinary_people(300, 0)), submissions=[submission(1)], submitted_samples=rows_of(1, *batch)
+    )
+    found = estimates.unusual_batches(spark, tables.folder).first()
+    assert (found.is_unusual, found.unusual_features, found.unusual_plates) == (True, ["phenotype"], ["plate 1"])
+
+
 def test_planted_slips_make_a_batch_unusual_and_chance_does_not(spark, make_tables):
     swapped = [row | {"sex": "2" if row["sex"] == "1" else "1"} for row in ordinary_people(30, 101)]
     donor = next(ordinary_people(1, 107))
