@@ -8,7 +8,8 @@ rejected if one of its claims fails; claims on a study that is not yet known are
 Facts start as null. Each pass fills in, with joins and aggregates alone, those that no earlier undecided
 request could change. One pass decides all independent requests, and a second any number of their
 retries. What is left are chains of requests that really wait for each other. Those are split into
-independent groups and streamed through in order, inside tasks.
+independent groups and streamed through in order, inside tasks. Unless they are few anyway, only the claims
+on ids that some request waits for go there, and the other claims of a request as a few rows that sum them up.
 """
 
 import logging
@@ -134,14 +135,46 @@ def _note_new_studies(pending: DataFrame, changes: DataFrame) -> DataFrame:
 def _decide_in_order(pending: DataFrame, held: DataFrame, fits_one_task: bool) -> DataFrame:
     # A removal also frees the global id of the entry it finds, so its claim takes that id along.
     holder_ids = held.selectExpr(*_ENTRY, "global_sample_id AS holder_id")
-    claims = (
-        lookup(lookup(pending, count_rows(per_id(held), _ID, "n_holders"), _ID), holder_ids, _ENTRY)
-        .withColumn("global_sample_id", F.expr("IF(is_addition, global_sample_id, holder_id)"))
-        .fillna(0, ["n_holders"])
+    claims = lookup(pending, holder_ids, _ENTRY).withColumn(
+        "global_sample_id", F.expr("IF(is_addition, global_sample_id, holder_id)")
     )
-    chained = claims.withColumn("chain", F.lit(0)) if fits_one_task else _with_chain(materialize(claims))
-    ordered = chained.select(*_Claim._fields).repartition("chain").sortWithinPartitions("chain", "turn")
-    return map_records(ordered, _walk_chains, ordered.schema).select(*pending.columns)
+    claims = lookup(claims, count_rows(per_id(held), _ID, "n_holders"), _ID)
+    if fits_one_task:
+        return _walk(claims.withColumn("chain", F.lit(0))).select(*pending.columns)
+
+    marked = materialize(_with_contest(claims, pending))
+    others = marked.where("NOT is_contested")
+    summaries = others.selectExpr(
+        "request_id", "turn", "is_addition", "awaited_study AS study", "is_held", "is_known", "is_rejected"
+    )
+    walking = materialize(union_all([marked.where("is_contested"), summaries.distinct()]))
+    walked = materialize(_walk(_with_chain(walking)))
+
+    outcomes = walked.where("id_column IS NULL").groupBy("request_id", F.col("study").alias("awaited_study"))
+    answers = outcomes.agg(F.bool_or("is_known").alias("came_to_be_known"), F.bool_or("is_rejected").alias("failed"))
+    answered = lookup(others, answers, ["request_id", "awaited_study"], match_nulls=True).withColumns(
+        {"is_known": F.coalesce("is_known", "came_to_be_known"), "is_rejected": F.col("failed")}
+    )
+    return union_all(part.select(*pending.columns) for part in (walked.where("id_column IS NOT NULL"), answered))
+
+
+def _walk(chained: DataFrame) -> DataFrame:
+    claims = chained.fillna(0, ["n_holders"]).select(*_Claim._fields)
+    return map_records(claims.repartition("chain").sortWithinPartitions("chain", "turn"), _walk_chains, claims.schema)
+
+
+def _with_contest(claims: DataFrame, pending: DataFrame) -> DataFrame:
+    """Add if a claim ``is_contested``: some claim waits to learn whether one of its entry's ids is held.
+
+    Also adds its study as ``awaited_study`` if some claim waits to learn whether that is known.
+    """
+    waiting = pending.where("is_held IS NULL")
+    for column in ("sample_id", "global_sample_id"):
+        ids = waiting.where(F.col("id_column") == column).selectExpr("study", f"id_value AS {column}").distinct()
+        claims = lookup(claims, ids.withColumn(f"awaits_{column}", F.lit(True)), ["study", column])
+    awaited = pending.where("is_known IS NULL").selectExpr("study", "study AS awaited_study").distinct()
+    is_contested = F.expr("(awaits_sample_id OR awaits_global_sample_id) IS TRUE")
+    return lookup(claims, awaited, ["study"]).withColumn("is_contested", is_contested)
 
 
 def _with_chain(claims: DataFrame) -> DataFrame:
@@ -181,6 +214,7 @@ class _ChainState:
         claims = [self._with_facts(claim) for claim in request]
         if any(claim.is_known and claim.is_held == claim.is_addition for claim in claims):
             return [claim._replace(is_rejected=True) for claim in claims]
+        self.founded_studies.update(claim.study for claim in claims if claim.is_addition)
         for claim in claims:
             if claim.is_known and claim.id_column == "sample_id" and claim.id_value is not None:
                 self._apply(claim)
@@ -197,7 +231,6 @@ class _ChainState:
         entry = claim.study, claim.sample_id
         if claim.is_addition:
             global_id = self.added_global_id[entry] = claim.global_sample_id
-            self.founded_studies.add(claim.study)
         else:
             global_id = self.added_global_id.pop(entry, claim.global_sample_id)
         step = 1 if claim.is_addition else -1
