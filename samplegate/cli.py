@@ -4,21 +4,27 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from samplegate.operators.archives import Archives
 from samplegate.operators.requests import Requests
-from samplegate.plans.intake import Locations, intake
+from samplegate.plans.audit import audit, reconcile
+from samplegate.plans.intake import intake
 from samplegate.plans.master import import_master, refresh_master
 from samplegate.plans.publish import publish
-from samplegate.plans.registry import Registry, export_documents, import_documents
-from samplegate.plans.standards import Standards
-from samplegate.plans.validate import validate_published, validate_submissions
+from samplegate.plans.register import RegistryFiles, register_and_publish
+from samplegate.plans.registry import Registry, export_documents, import_documents, load_documents
+from samplegate.plans.review import review
+from samplegate.plans.standards import Locations, Standards
+from samplegate.plans.validate import validate_master, validate_published, validate_submissions
 from samplegate.queries import all_queries
+from samplegate.runtime.runs import ChangedInputError
+from samplegate.runtime.scratch import dropping_intermediates
 from samplegate.session import build_session
-from samplegate.sinks.store import Version
-from samplegate.sources.delimited import read_master_sheet
+from samplegate.sinks.store import Store, Version
+from samplegate.sources.delimited import read_master_sheet, read_text_csv
 from samplegate.sources.tables import Tables
 from samplegate.sources.vocabularies import standard_vocabularies
 from samplegate.template import ENTRY_COLUMNS, TRAIT_COLUMNS
@@ -36,7 +42,13 @@ _ARGUMENTS = {
     "--documents": {"help": "folder of JSON registry documents", "required": True},
     "--store": {"help": "the stored registry; started from the table id_registry if new", "required": True},
     "--master-sheet": {"help": "CSV master sheet to use instead of the table master_samples"},
-    "--registry": {"help": "stored registry to use instead of the table id_registry"},
+    "--registry": {"help": "stored registry, or folder of JSON documents, to use instead of the table id_registry"},
+    "--originals": {"help": "folder tree of uploaded workbooks, to warn of working copies that were edited"},
+    "--ids": {"help": "CSV list with one record per id", "required": True},
+    "--study": {"help": "the study to remove the listed sample_ids from", "required": True},
+    "--request-id": {"help": "a new number for this request; one is answered only once", "type": int, "required": True},
+    "--additions": {"help": "CSV list of the ids that requests add", "required": True},
+    "--removals": {"help": "CSV list of the ids that requests remove", "required": True},
     "--compare": {"help": "columns on which a participant must agree", "nargs": "+", "default": TRAIT_COLUMNS},
     "--max-files": {"help": "stop after this many files; run again to go on", "type": int},
 }
@@ -52,17 +64,26 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = build_session(options.master, dict(options.conf))
     try:
-        version = options.run(spark, options)
-    except FileNotFoundError as error:
+        with dropping_intermediates():
+            version = options.run(spark, options)
+    except (FileNotFoundError, ChangedInputError) as error:
         print(f"samplegate: {error}", file=sys.stderr)
         return 1
     if version:
-        if summary := next((name for name in ("outcomes", "verdicts") if name in version), None):
-            version[summary].groupBy("verdict").count().orderBy("verdict").show(100, truncate=False)
-        print(f"Output: {version.location}")
+        _summarize(version)
     return 0
 
 
+def _summarize(version: Version) -> None:
+    if summary := next((version[name] for name in ("outcomes", "verdicts") if name in version), None):
+        verdicts = [name for name in summary.columns if name.endswith("verdict")]
+        summary.groupBy(verdicts).count().orderBy(verdicts).show(100, truncate=False)
+    if "findings" in version:
+        rules = ["severity", "rule_name"]
+        version["findings"].groupBy(rules).count().orderBy(rules).show(100, truncate=False)
+    print(f"Output: {version.location}")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -81,17 +102,26 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    files = "--bucket", "--published", "--exclusions", "--corrections"
+    audited = "--tables", "--published", "--exclusions", "--corrections", "--master-sheet", "--registry", "--compare"
+    registry_files = "--documents", "--additions", "--removals"
     add("query", _query, "name", "--tables", "--to")
-    add("intake", _intake, "--tables", *files, "--out", "--master-sheet", "--registry", "--compare")
-    add("validate", _validate, "--tables", "--out")
+    add("intake", _intake, *audited, "--bucket", "--out")
+    add("review", _review, *audited, "--bucket", "--out")
+    add("register-and-publish", _register_and_publish, "--tables", *registry_files, "--published", "--out")
+    add("validate", _validate, "--tables", "--out", "--originals")
+    add("validate-master", _validate_master, "--tables", "--out", "--master-sheet")
+    add("audit", _audit, *audited, "--out")
+    add("reconcile", _reconcile, "--tables", "--out", "--registry")
     add("validate-published", _validate_published, "--published", "--out")
     add("publish", _publish, "--tables", "--published", "--out", "--registry", "--max-files")
     add("import-master", _import_master, "--sheet", "--out")
     add("refresh-master", _refresh_master, "--tables", "--published", "--out", "--master-sheet")
     add("apply-requests", _apply_requests, "--tables", "--store")
     add("restore-registry", _restore_registry, "--tables", "--store")
+    add("add-ids", _add_ids, "--tables", "--store", "--ids", "--request-id")
+    add("remove-ids", _remove_ids, "--tables", "--store", "--study", "--ids", "--request-id")
     add("import-registry", _import_registry, "--documents", "--out")
+    add("import-archives", _import_archives, "--documents", "--out")
     add("export-registry", _export_registry, "--tables", "--out", "--registry")
     return parser
 
@@ -108,15 +138,50 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _intake(spark: SparkSession, options: Namespace) -> Version:
     """Take the chosen uploads through ingest, history, audit and publishing. Run it again to resume."""
     tables = Tables(spark, options.tables)
-    locations = Locations(options.bucket, options.published, options.exclusions, options.corrections)
     inputs = tables.uploads, _master(tables, options), _standards(tables, options)
-    return intake(*inputs, locations, options.out, options.compare)
+    return intake(*inputs, options.bucket, _locations(options), options.out, options.compare)
+
+
+def _review(spark: SparkSession, options: Namespace) -> Version:
+    """Run every check on the working copies and write all reports, without publishing."""
+    tables = Tables(spark, options.tables)
+    inputs = tables.submissions, tables.submitted_samples, _master(tables, options), _standards(tables, options)
+    return review(*inputs, options.bucket, _locations(options), options.out, options.compare)
+
+
+def _register_and_publish(spark: SparkSession, options: Namespace) -> Version:
+    """Change a JSON registry by lists of ids, and publish what it confirmed when submitted. Run it again to resume."""
+    tables = Tables(spark, options.tables)
+    inputs = tables.submissions, tables.submitted_samples, tables.studies, tables.vocabularies
+    files = RegistryFiles(options.documents, options.additions, options.removals)
+    return register_and_publish(*inputs, files, options.published, options.out)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> Version:
+    """Audit the working copies together with their histories, and write the conflict reports."""
+    tables = Tables(spark, options.tables)
+    inputs = tables.submissions, tables.submitted_samples, _master(tables, options), _standards(tables, options)
+    return audit(*inputs, _locations(options), options.out, options.compare)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> Version:
+    """Check the ids of the working copies against the registry."""
+    tables = Tables(spark, options.tables)
+    inputs = tables.submissions, tables.submitted_samples, tables.studies, _registry(tables, options)
+    return reconcile(*inputs, options.out)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> Version:
     """Run the base check on all submissions."""
     tables = Tables(spark, options.tables)
-    return validate_submissions(tables.submissions, tables.submitted_samples, tables.vocabularies, options.out)
+    inputs = tables.submissions, tables.submitted_samples, tables.vocabularies
+    return validate_submissions(*inputs, options.out, options.originals)
+
+
+def _validate_master(spark: SparkSession, options: Namespace) -> Version:
+    """Run the base check on the master sheet."""
+    tables = Tables(spark, options.tables)
+    return validate_master(_master(tables, options), tables.vocabularies, options.out)
 
 
 def _validate_published(spark: SparkSession, options: Namespace) -> Version:
@@ -137,26 +202,46 @@ def _import_master(spark: SparkSession, options: Namespace) -> Version:
 
 
 def _refresh_master(spark: SparkSession, options: Namespace) -> Version:
-    """Merge newly published batches into the master sheet."""
+    """Merge newly published batches into the master under --out. Only the first run starts from the given one."""
     tables = Tables(spark, options.tables)
-    return refresh_master(_master(tables, options), tables.studies, options.published, options.out)
+    master = stored["samples"] if (stored := Store(spark, options.out).latest()) else _master(tables, options)
+    return refresh_master(master, tables.studies, options.published, options.out)
+
+
+def _add_ids(spark: SparkSession, options: Namespace) -> Version:
+    """Register a list of study, sample_id, global_sample_id and clinical_id, all or nothing."""
+    tables = Tables(spark, options.tables)
+    request = Requests.to_add(read_text_csv(spark, options.ids), options.request_id, datetime.now(UTC))
+    return _stored_registry(tables, options).apply(request, tables.studies)
+
+
+def _remove_ids(spark: SparkSession, options: Namespace) -> Version:
+    """Remove a list of sample_id from a study and those linked to it, all or nothing."""
+    tables, ids = Tables(spark, options.tables), read_text_csv(spark, options.ids)
+    request = Requests.to_remove(options.study, ids, options.request_id, datetime.now(UTC))
+    return _stored_registry(tables, options).apply(request, tables.studies)
 
 
 def _apply_requests(spark: SparkSession, options: Namespace) -> Version:
     """Apply the requests that the stored registry has not answered yet."""
     tables = Tables(spark, options.tables)
-    registry = Registry.create(tables.id_registry, options.store)
-    return registry.apply(Requests.from_log(tables.id_requests), tables.studies)
+    return _stored_registry(tables, options).apply(Requests.from_log(tables.id_requests), tables.studies)
 
 
 def _restore_registry(spark: SparkSession, options: Namespace) -> Version:
     """Roll every archived study of the stored registry back to its latest archive."""
     tables = Tables(spark, options.tables)
-    return Registry.create(tables.id_registry, options.store).restore(Archives.from_table(tables.registry_archives))
+    return _stored_registry(tables, options).restore(Archives.from_table(tables.registry_archives))
 
 
 def _import_registry(spark: SparkSession, options: Namespace) -> Version:
-    """Flatten JSON registry documents into a table."""
+    """Make JSON documents the new state of the stored registry under --out, which is started if new."""
+    documents = load_documents(spark, options.documents)
+    return Registry(spark, options.out).replace(documents.entries, documents.studies)
+
+
+def _import_archives(spark: SparkSession, options: Namespace) -> Version:
+    """Flatten JSON documents of any age into one table, and set the malformed ones aside."""
     return import_documents(spark, options.documents, options.out)
 
 
@@ -170,9 +255,20 @@ def _master(tables: Tables, options: Namespace) -> DataFrame:
 
 
 def _registry(tables: Tables, options: Namespace) -> DataFrame:
-    if options.registry:
-        return Registry(tables.spark, options.registry).entries().select(*ENTRY_COLUMNS)
-    return tables.id_registry
+    if not options.registry:
+        return tables.id_registry
+    stored = Registry(tables.spark, options.registry)
+    entries = stored.entries() if stored.store.latest() else load_documents(tables.spark, options.registry).entries
+    return entries.select(*ENTRY_COLUMNS)
+
+
+def _stored_registry(tables: Tables, options: Namespace) -> Registry:
+    registry = Registry(tables.spark, options.store)
+    return registry if registry.store.latest() else Registry.create(tables.id_registry, options.store)
+
+
+def _locations(options: Namespace) -> Locations:
+    return Locations(options.published, options.exclusions, options.corrections)
 
 
 def _standards(tables: Tables, options: Namespace) -> Standards:

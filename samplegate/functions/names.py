@@ -67,3 +67,9 @@ def snapshot_label(kind: str, study: str, moment: str) -> Column:
     change = F.when(F.col(kind) == "add", "before_add").otherwise(removal)
     minute = F.to_csv(F.struct(utc_clock(moment)), {"timestampNTZFormat": "yyyyMMdd_HHmm"})
     return F.concat(change, F.lit("_"), minute)
+
+
+def safe_file_name(text: Column) -> Column:
+    """A file name for any text: its readable part, and a digest that keeps different texts apart."""
+    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]", "-"), F.lit(40))
+    return F.concat_ws("-", readable, F.left(F.sha2(text, 256), F.lit(32)))

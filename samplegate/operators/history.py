@@ -1,5 +1,6 @@
 """A study family's history: its rows in the master sheet, plus published files the master still lacks."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from samplegate.functions.spans import has_several
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.runtime.scratch import materialize
+from samplegate.runtime.tasks import concurrently
 from samplegate.sources.csv_manifests import read_csv_rows
 from samplegate.sources.folders import list_tree
 from samplegate.template import MANIFEST_COLUMNS
@@ -20,11 +22,15 @@ LAST_BATCH_NUMBER = 99
 
 
 class History(NamedTuple):
-    """``families`` with the ``problem`` that keeps one from having a history, else null, and the
-    others' ``rows``: ``study_family``, ``origin`` (``master`` or ``file``) and the manifest columns."""
+    """``families`` with the ``problem`` that keeps one from having a history, else null.
+
+    The others' ``rows`` have ``study_family``, ``origin`` (``master`` or ``file``) and the manifest columns.
+    ``batches`` has their ``n_rows`` per family, origin, ``study`` and ``manifest_id``.
+    """
 
     families: DataFrame
     rows: DataFrame
+    batches: DataFrame
 
 
 def manifest_files(files: DataFrame) -> DataFrame:
@@ -59,8 +65,11 @@ def assemble_history(families: DataFrame, master: DataFrame, studies: DataFrame,
     A family has none if its folder is missing (``no_folder``) or two of its files claim one batch
     (``duplicate_mid``). Legacy columns are dropped.
     """
-    listing = list_tree(master.sparkSession, published_root)
-    catalog = materialize(file_catalog(listing, master, studies))
+    spark, batch = master.sparkSession, ["study", "manifest_id"]
+    listing, master_counts = concurrently(
+        spark, [lambda: list_tree(spark, published_root), lambda: materialize(count_rows(master, batch))]
+    )
+    catalog = materialize(file_catalog(listing, master_counts, studies))
     clashes = catalog.groupBy("study_family").agg(F.bool_or("is_duplicate").alias("has_duplicate"))
     problem = first_label({"no_folder": "has_folder IS NULL", "duplicate_mid": "has_duplicate"})
     families = materialize(
@@ -70,19 +79,22 @@ def assemble_history(families: DataFrame, master: DataFrame, studies: DataFrame,
     )
     usable = families.where("problem IS NULL")
     pending = catalog.where("is_pending").join(usable, "study_family", "left_semi")
-    parts = {
-        "master": with_family(master, studies).join(usable, "study_family", "left_semi"),
-        "file": materialize(read_csv_rows(pending, published_root)).withColumn("study_family", top_folder("path")),
-    }
-    rows = union_all(
-        part.select("study_family", F.lit(origin).alias("origin"), *MANIFEST_COLUMNS) for origin, part in parts.items()
-    )
-    return History(families, rows)
+    read = materialize(read_csv_rows(pending, published_root))
+    from_files = read.withColumns({"study_family": top_folder("path"), "origin": F.lit("file")})
+
+    def with_files(from_master: DataFrame, from_files: DataFrame, columns: Sequence[str]) -> DataFrame:
+        in_families = with_family(from_master, studies).join(usable, "study_family", "left_semi")
+        parts = in_families.withColumn("origin", F.lit("master")), from_files
+        return union_all(part.select("study_family", "origin", *columns) for part in parts)
+
+    file_counts = count_rows(from_files, ["study_family", "origin", *batch])
+    batches = with_files(master_counts, file_counts, [*batch, "n_rows"])
+    return History(families, with_files(master, from_files, MANIFEST_COLUMNS), batches)
 
 
 def samples_per_batch(history: History) -> DataFrame:
     """Each family's ``status`` and, if that is ``ok``, its number of samples per origin and batch."""
-    batches = count_rows(history.rows, ["study_family", "origin", "manifest_id"], "n_samples")
+    batches = history.batches.groupBy("study_family", "origin", "manifest_id").agg(F.sum("n_rows").alias("n_samples"))
     return history.families.join(batches, "study_family", "left").selectExpr(
         "study_family",
         "coalesce(problem, IF(n_samples IS NULL, 'empty', 'ok')) AS status",
@@ -98,9 +110,8 @@ def sequence_verdicts(submissions: DataFrame, rows: DataFrame, history: History,
     ``ok`` and, for a confirmed first batch, ``first`` accept it. Also gives its ``study`` and
     ``study_family``, the ``expected_mid`` and the number of rows once combined.
     """
-    batches = count_rows(history.rows, ["study_family", "study", "manifest_id"])
     past = (
-        with_family(batches, studies, "own_family")
+        with_family(history.batches, studies, "own_family")
         .withColumn("number", batch_number("manifest_id"))
         .groupBy("study_family")
         .agg(

@@ -65,7 +65,7 @@ def pooled_tally(
     """``tally`` over combined rows.
 
     A group that a submission has rows in is tallied together with its history's rows, and the history's
-    own spans are kept as ``history_{name}``. The history's groups follow with a null ``submission_id``:
+    own figures are kept as ``history_{name}``. The history's groups follow with a null ``submission_id``:
     what holds for them holds for every submission of the family.
     """
     own = tally(submitted_part(pool), [*OWNER, *keys], spans, weight)
@@ -75,4 +75,4 @@ def pooled_tally(
     together = lookup(own, earlier, ["study_family", *keys], match_nulls=True).withColumns(
         {"n_rows": F.expr("n_rows + coalesce(history_n_rows, 0)"), **merged}
     )
-    return union_all([together.drop("history_n_rows"), shared])
+    return union_all([together, shared])

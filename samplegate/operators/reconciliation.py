@@ -5,8 +5,9 @@ family, whose global ids (``X_000001_s1``) they spell in their own way (``X-A_00
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.ids import has_bad_characters, has_wrong_prefix, in_study_spelling
@@ -17,6 +18,64 @@ from samplegate.operators.frames import count_rows, lookup, union_all, without_n
 # A linked study answers only for its own rows; any other study for all rows it is given.
 IN_SCOPE = "checked_as = study_family OR checked_as = study"
 
+_SHOWN = ("study", "sample_id", "global_sample_id", "clinical_id", "manifest_id", "phenotype", "cause")
+_GAP = "IF(cause = 'unknown_sample_id', 'not_registered', cause) AS gap"
+
+
+class IdCheck(NamedTuple):
+    """Submissions against a registry.
+
+    ``owners``: each ``submission_id`` with its ``study_family``, and whether that ``is_registered``.
+    ``checked``: the rows that the submissions of registered families answer for.
+    ``unmatched``: those of them that the registry does not confirm, as ``unmatched_rows`` gives them.
+    """
+
+    owners: DataFrame
+    checked: DataFrame
+    unmatched: DataFrame
+
+    def verdicts(self) -> DataFrame:
+        """Per submission: ``unknown_study``, ``unmatched_ids`` or ``ok``, and the rows checked and unmatched."""
+        key = ["submission_id"]
+        counted = self.owners.join(count_rows(self.checked, key, "n_checked"), key, "left")
+        counted = counted.join(count_rows(self.unmatched, key, "n_unmatched"), key, "left")
+        return _with_verdict(counted, "n_checked", "n_unmatched")
+
+
+def check_ids(submissions: DataFrame, rows: DataFrame, studies: DataFrame, registry: DataFrame) -> IdCheck:
+    """Hold every submission to the same ``registry`` entries."""
+    owners = lookup(with_family(submissions, studies), registered_families(registry), ["study_family"])
+    checked = rows_to_check(submissions, rows, studies, registry)
+    return IdCheck(owners, checked, unmatched_rows(checked, registry))
+
+
+def check_ids_as_submitted(
+    submissions: DataFrame, rows: DataFrame, studies: DataFrame, lifetimes: DataFrame, first_studies: DataFrame
+) -> IdCheck:
+    """Hold every submission to the registry after the requests made up to its ``submitted_at``.
+
+    ``lifetimes`` has every entry that there ever was (see ``operators.lifetimes``), and ``first_studies``
+    each ``study`` that was known before any request. No state of the registry is ever spelt out.
+    """
+    spans = lifetimes.selectExpr(
+        "struct(study, sample_id, global_sample_id, clinical_id) AS entry",
+        "since.requested_at AS since",
+        "until.requested_at AS until",
+    )
+    beginnings = union_all([spans.select("entry.study", "since"), first_studies])
+    founded = beginnings.groupBy(F.col("study").alias("study_family")).agg(
+        F.expr("bool_or(since IS NULL) AS is_original"), F.expr("min(since) AS founded_at")
+    )
+    owners = lookup(with_family(submissions, studies), founded, ["study_family"]).withColumn(
+        "is_registered", F.expr("nullif(is_original OR founded_at <= submitted_at, false)")
+    )
+    answering = ["submission_id", "study_family", "study AS checked_as", "submitted_at"]
+    checked = rows.join(owners.where("is_registered").selectExpr(*answering), "submission_id").where(IN_SCOPE)
+    held_then = """entry.study = study_family AND entry.sample_id = sample_id
+        AND (since > submitted_at OR until <= submitted_at) IS NOT TRUE"""
+    compared = checked.join(spans, F.expr(held_then), "left").withColumn("cause", _mismatch("checked_as"))
+    return IdCheck(owners, checked, without_nulls(compared, "cause").select("submission_id", "row_no", *_SHOWN))
+
 
 def study_view(studies: DataFrame, registry: DataFrame) -> DataFrame:
     """Every listed study's entries, as its manifests spell them."""
@@ -38,18 +97,8 @@ def with_mismatch(samples: DataFrame, registry: DataFrame, spelling: str = "stud
     entries = registry.selectExpr(
         "study AS study_family", "sample_id", "struct(global_sample_id, clinical_id) AS entry"
     )
-    global_id = in_study_spelling("entry.global_sample_id", "study_family", spelling)
-    other_global_id = ~global_id.eqNullSafe(F.col("global_sample_id"))
-    other_clinical_id = F.expr("entry.clinical_id IS DISTINCT FROM clinical_id")
-    cause = first_label(
-        {
-            "unknown_sample_id": "entry IS NULL",
-            "both_differ": other_global_id & other_clinical_id,
-            "global_id_differs": other_global_id,
-            "clinical_id_differs": other_clinical_id,
-        }
-    )
-    return samples.join(entries, ["study_family", "sample_id"], "left").withColumn("cause", cause).drop("entry")
+    compared = samples.join(entries, ["study_family", "sample_id"], "left")
+    return compared.withColumn("cause", _mismatch(spelling)).drop("entry")
 
 
 def rows_to_check(submissions: DataFrame, rows: DataFrame, studies: DataFrame, registry: DataFrame) -> DataFrame:
@@ -63,19 +112,13 @@ def unmatched_rows(
     checked: DataFrame, registry: DataFrame, keys: Sequence[str] = ("submission_id", "row_no")
 ) -> DataFrame:
     """The ``keys``, ids and ``cause`` of the checked rows that the registry does not confirm."""
-    shown = ["study", "sample_id", "global_sample_id", "clinical_id", "manifest_id", "phenotype", "cause"]
-    return without_nulls(with_mismatch(checked, registry, "checked_as"), "cause").select(*keys, *shown)
+    return without_nulls(with_mismatch(checked, registry, "checked_as"), "cause").select(*keys, *_SHOWN)
 
 
 def registry_verdicts(families: DataFrame, n_unmatched: DataFrame, registry: DataFrame) -> DataFrame:
     """Per ``submission_id`` of ``families``: ``unknown_study``, ``unmatched_ids`` or ``ok``, and the count."""
     known = lookup(families, registered_families(registry), ["study_family"])
-    verdict = first_label({"unknown_study": "is_registered IS NULL", "unmatched_ids": "n_unmatched > 0"}, "ok")
-    return known.join(n_unmatched, "submission_id", "left").select(
-        "submission_id",
-        verdict.alias("verdict"),
-        F.expr("IF(is_registered, coalesce(n_unmatched, 0), NULL) AS n_unmatched"),
-    )
+    return _with_verdict(known.join(n_unmatched, "submission_id", "left"), "n_unmatched")
 
 
 def unregistered_studies(
@@ -99,9 +142,7 @@ def registry_gaps(kept: DataFrame, master: DataFrame, studies: DataFrame, regist
     """Where the cleaned, ``kept`` master rows disagree with the registry, and entries in no ``master`` row."""
     key = ["study_family", "sample_id"]
     checked = with_mismatch(with_family(without_nulls(kept, "study", "sample_id"), studies), registry)
-    gaps = without_nulls(checked, "cause").selectExpr(
-        *key, "IF(cause = 'unknown_sample_id', 'not_registered', cause) AS gap"
-    )
+    gaps = without_nulls(checked, "cause").selectExpr(*key, _GAP)
     used = with_family(master, studies).select(*key).distinct()
     unused = registry.withColumnRenamed("study", "study_family").join(used, key, "left_anti")
     return count_rows(gaps, [*key, "gap"], "n_master_rows").unionByName(
@@ -109,6 +150,23 @@ def registry_gaps(kept: DataFrame, master: DataFrame, studies: DataFrame, regist
     )
 
 
+def lost_confirmations(kept: DataFrame, studies: DataFrame, registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``kept`` master samples that ``registry`` confirms but would not after ``changes``, and who is to blame.
+
+    Only an entry that gets deleted can stop confirming a sample, so only the samples of those are compared.
+    """
+    fates = changes.groupBy(F.col("study").alias("study_family"), "sample_id").agg(
+        F.expr("min_by(request_id, turn) FILTER (WHERE NOT is_addition) AS removed_by"),
+        F.expr("max_by(IF(is_addition, struct(request_id, global_sample_id, clinical_id), NULL), turn) AS final_entry"),
+    )
+    samples = lookup(with_family(kept, studies), fates, ["study_family", "sample_id"], "inner")
+    confirmed = with_mismatch(samples, registry).where("cause IS NULL")
+    afterwards = confirmed.withColumnRenamed("final_entry", "entry").withColumn("cause", _mismatch("study"))
+    ids = ["study", "sample_id", "manifest_id", "global_sample_id", "clinical_id"]
+    affected = without_nulls(afterwards, "cause").selectExpr(*ids, _GAP, "removed_by", "entry.request_id AS readded_by")
+    return count_rows(affected, affected.columns, "n_master_rows")
+
+
 def integrity_findings(registry: DataFrame, studies: DataFrame) -> DataFrame:
     """Entries that would be refused today, or lie under a linked study's code, where no check looks."""
     global_id = ["study", "global_sample_id"]
@@ -123,3 +181,24 @@ def integrity_findings(registry: DataFrame, studies: DataFrame) -> DataFrame:
     entries = lookup(registry, shared, global_id).join(linked_studies(studies), "study", "left")
     found = per_label(entries, "finding", findings)
     return found.select("study", "sample_id", "finding", "global_sample_id", "clinical_id")
+
+
+def _mismatch(spelling: str) -> Column:
+    """How a sample differs from its ``entry``, read in the spelling of the study in column ``spelling``."""
+    global_id = in_study_spelling("entry.global_sample_id", "study_family", spelling)
+    other_global_id = ~global_id.eqNullSafe(F.col("global_sample_id"))
+    other_clinical_id = F.expr("entry.clinical_id IS DISTINCT FROM clinical_id")
+    return first_label(
+        {
+            "unknown_sample_id": "entry IS NULL",
+            "both_differ": other_global_id & other_clinical_id,
+            "global_id_differs": other_global_id,
+            "clinical_id_differs": other_clinical_id,
+        }
+    )
+
+
+def _with_verdict(counted: DataFrame, *counts: str) -> DataFrame:
+    verdict = first_label({"unknown_study": "is_registered IS NULL", "unmatched_ids": "n_unmatched > 0"}, "ok")
+    known_counts = (F.expr(f"IF(is_registered, coalesce({name}, 0), NULL) AS {name}") for name in counts)
+    return counted.select("submission_id", verdict.alias("verdict"), *known_counts)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplegate.functions.labels import first_label
+from samplegate.functions.labels import first_label, per_label
 from samplegate.operators.claims import FAILS, MAX_CLAIMS_PER_TASK, accepted_changes, decide, per_id
 from samplegate.operators.frames import lookup, union_all
 from samplegate.operators.requests import Requests, addition_findings, refusals, removal_targets
@@ -57,6 +57,39 @@ def answer_requests(
     return Answers(_verdicts(heads, decided, changes), changes, union_all([findings, failed]))
 
 
+def offending_ids(requests: Requests, verdicts: DataFrame, offences: DataFrame) -> DataFrame:
+    """Each place in a rejected request's list, ``study`` and ``id_column`` that caused the request's ``verdict``.
+
+    Every occurrence of a repeated id counts. Faults that only a later rule would have caught are left out.
+    """
+    place = ["request_id", "entry_no"]
+    judged = offences.join(verdicts.select("request_id", "verdict"), "request_id")
+    own_faults = judged.where("finding = verdict OR verdict = 'bad_characters'").drop("study", "bad_value")
+    columns_at_fault = {
+        "study": "finding = 'missing_id' AND study IS NULL",
+        "sample_id": "IF(finding = 'missing_id', sample_id IS NULL, endswith(finding, '_sample_id'))",
+        "global_sample_id": (
+            "IF(finding = 'missing_id', global_sample_id IS NULL, finding IN ('duplicate_global_id', 'wrong_prefix'))"
+        ),
+        "clinical_id": "finding = 'bad_clinical_id'",
+    }
+    value = F.coalesce(*(F.when(F.col("id_column") == name, F.col(name)) for name in columns_at_fault))
+    faulty = per_label(requests.additions.join(own_faults, place), "id_column", columns_at_fault)
+
+    clashes = judged.selectExpr(
+        "request_id", "verdict", "study", "split(finding, '_', 2)[1] AS id_column", "bad_value AS id_value"
+    )
+    taken = per_id(requests.additions).join(
+        clashes.where("verdict = 'already_registered'"), ["request_id", "study", "id_column", "id_value"]
+    )
+    listed = requests.removals.withColumnRenamed("sample_id", "id_value")
+    lacking = clashes.where("verdict = 'unknown_ids'")
+    unknown = lookup(listed, lacking, ["request_id", "id_value"], "inner", match_nulls=True)
+    return union_all([faulty.withColumn("id_value", value), taken, unknown]).selectExpr(
+        "request_id", "verdict", "entry_no", "study", "id_column", "id_value AS bad_value"
+    )
+
+
 def _removal_claims(requests: Requests, known_studies: DataFrame, studies: DataFrame) -> DataFrame:
     """One claim per target and id, of which null is never held, and one per target that cannot fail.
 
@@ -64,7 +97,7 @@ def _removal_claims(requests: Requests, known_studies: DataFrame, studies: DataF
     """
     known = known_studies.withColumn("is_known", F.lit(True))
     targets = lookup(removal_targets(requests.heads, studies), known, ["study"])
-    ids = requests.removals.distinct().selectExpr(
+    ids = requests.removals.drop("entry_no").distinct().selectExpr(
         "request_id",
         "sample_id",
         "'sample_id' AS id_column",

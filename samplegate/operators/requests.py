@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.ids import has_bad_characters, has_wrong_prefix
 from samplegate.functions.labels import first_label, per_label
 from samplegate.operators.families import linked_studies
-from samplegate.operators.frames import count_rows, lookup, without_nulls
+from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.sources.tables import SCHEMAS
 from samplegate.template import ENTRY_COLUMNS
 
@@ -19,7 +19,7 @@ class Requests(NamedTuple):
 
     ``heads``: ``request_id``, ``request_kind``, ``requested_at`` and, for a removal, its ``study``.
     ``additions``: ``request_id``, ``entry_no`` and the entry's four columns.
-    ``removals``: ``request_id`` and a ``sample_id``.
+    ``removals``: ``request_id``, ``entry_no`` and a ``sample_id``.
     """
 
     heads: DataFrame
@@ -30,11 +30,22 @@ class Requests(NamedTuple):
     def from_log(cls, log: DataFrame) -> Self:
         """Flatten a log with one row per request. Kinds other than ``add`` and ``remove`` are ignored."""
         entries = log.where("request_kind = 'add'").selectExpr("request_id", "posexplode(entries) AS (place, entry)")
+        ids = log.where("request_kind = 'remove'").selectExpr("request_id", "posexplode(sample_ids) AS (place, id)")
         answerable = log.where("request_kind IN ('add', 'remove')")
         return cls(
             answerable.select("request_id", "request_kind", "requested_at", "study"),
             entries.selectExpr("request_id", "place + 1L AS entry_no", "entry.*"),
-            log.where("request_kind = 'remove'").selectExpr("request_id", "explode(sample_ids) AS sample_id"),
+            ids.selectExpr("request_id", "place + 1L AS entry_no", "id AS sample_id"),
+        )
+
+    @classmethod
+    def from_lists(cls, additions: DataFrame, removals: DataFrame) -> Self:
+        """The requests in two lists with one record per id (see ``sources.id_lists``)."""
+        head = ["request_id", "request_kind", "requested_at"]
+        return cls(
+            union_all([additions.select(*head), removals.select(*head, "study")]).distinct(),
+            without_nulls(additions, "entry_no").select("request_id", "entry_no", *ENTRY_COLUMNS),
+            without_nulls(removals, "entry_no").select("request_id", "entry_no", "sample_id"),
         )
 
     @classmethod
@@ -51,8 +62,8 @@ class Requests(NamedTuple):
         """One request to remove a whole table of ``sample_id`` from a study."""
         head = (request_id, "remove", requested_at, None, study, None)
         empty = cls.from_log(ids.sparkSession.createDataFrame([head], SCHEMAS["id_requests"]))
-        listed = ids.selectExpr(f"{request_id:d}L AS request_id", "string(sample_id) AS sample_id")
-        return empty._replace(removals=listed)
+        place = [f"{request_id:d}L AS request_id", "CAST(NULL AS bigint) AS entry_no"]
+        return empty._replace(removals=ids.selectExpr(*place, "string(sample_id) AS sample_id"))
 
     def without(self, answered: DataFrame) -> Self:
         """Leave out the requests whose ``request_id`` is in ``answered``."""

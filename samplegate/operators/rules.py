@@ -33,7 +33,7 @@ ERRORS = (
 )
 
 # Rules that only ask for a second look.
-WARNINGS = ("control_in_prodromal", "arm_diagnoses")
+WARNINGS = ("control_in_prodromal", "arm_diagnoses", "edited_copy")
 
 
 class RowRule(NamedTuple):

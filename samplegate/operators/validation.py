@@ -1,13 +1,13 @@
 """The base check: evaluate every rule on every manifest and report findings instead of stopping.
 
 A finding has the manifest's keys, ``rule_name``, ``severity``, ``study``, ``column_name``, the
-``bad_value`` at fault and the ``n_rows`` that hold it. Where rows disagree, ``competing_values`` shows
-the smallest and the greatest of their values.
+``bad_value`` at fault and the ``n_rows`` that hold it. Where those rows disagree on another column, there
+is one finding for each ``competing_value`` of it.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.labels import per_label
@@ -15,7 +15,7 @@ from samplegate.functions.spans import is_mixed, span_of
 from samplegate.functions.text import text_array
 from samplegate.operators.frames import count_rows, lookup, union_all
 from samplegate.operators.headers import header_faults
-from samplegate.operators.pools import OWNER, pooled_tally, tally
+from samplegate.operators.pools import OWNER, pooled_tally, submitted_part, tally
 from samplegate.operators.rules import (
     ERRORS,
     MANIFEST_GROUP_RULES,
@@ -29,6 +29,7 @@ from samplegate.operators.rules import (
     severity,
 )
 from samplegate.operators.vocabulary import Vocabulary
+from samplegate.runtime.scratch import materialize
 
 _GROUP = ("bad_value", "rule_no", "study")
 _DESIGN = ("study", "study_arm", "study_type", "diagnosis", "phenotype")
@@ -67,14 +68,24 @@ def row_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[RowRule])
 
 def group_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
     """Evaluate all group rules in one aggregation, within the manifests that ``keys`` tell apart."""
-    groups = tally(_memberships(rows, keys, rules), [*_GROUP, *keys], {"span": span_of("determined")}, "n_rows")
-    return _broken_groups(groups, keys, rules)
+    members, group = _memberships(rows, keys, rules), [*_GROUP, *keys]
+    broken = _broken_groups(tally(members, group, {"span": span_of("determined")}, "n_rows"), rules)
+    at_fault = lookup(members, broken.select(*group), group, "left_semi", match_nulls=True)
+    return _per_competing_value(at_fault, keys, rules)
 
 
 def pooled_group_findings(pool: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
-    """``group_findings`` of every submission together with its history; the result is pooled likewise."""
-    groups = pooled_tally(_memberships(pool, OWNER, rules), _GROUP, {"span": span_of("determined")}, "n_rows")
-    return _broken_groups(groups, OWNER, rules)
+    """``group_findings`` of every submission together with its history; the result is pooled likewise.
+
+    A history's values are findings of its own if it disagrees with itself, and else its one value competes
+    in each submission that breaks the group.
+    """
+    members, group = _memberships(pool, OWNER, rules), [*_GROUP, *OWNER]
+    broken = _broken_groups(pooled_tally(members, _GROUP, {"span": span_of("determined")}, "n_rows"), rules)
+    own = lookup(members, broken.select(*group), group, "left_semi", match_nulls=True)
+    against_history = submitted_part(broken).where(F.isnotnull("history_span") & ~is_mixed("history_span"))
+    earlier = against_history.selectExpr(*group, "history_span.low.value AS determined", "history_n_rows AS n_rows")
+    return _per_competing_value(union_all([own, earlier]), OWNER, rules)
 
 
 def manifest_verdicts(submissions: DataFrame, rows: DataFrame, findings: DataFrame) -> DataFrame:
@@ -105,7 +116,7 @@ def rows_in_error(master: DataFrame, findings: DataFrame, vocabulary: Vocabulary
     tangled = master.select("study", "participant_id", "clinical_id")
     for column in ("participant_id", "clinical_id"):
         ids = findings.where(f"rule_name = 'identity' AND column_name = '{column}'")
-        flags = ids.selectExpr("study", f"bad_value AS {column}", f"true AS bad_{column}")
+        flags = ids.selectExpr("study", f"bad_value AS {column}", f"true AS bad_{column}").distinct()
         tangled = lookup(tangled, flags, ["study", column])
     in_tangles = tangled.where("bad_participant_id OR bad_clinical_id").selectExpr(
         "study", "'identity' AS rule_name", "1L AS n_rows"
@@ -135,16 +146,18 @@ def _memberships(rows: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule
     return stacked(rows.withColumn("n_rows", F.lit(1)), on_ids).unionByName(stacked(designs, on_design))
 
 
-def _broken_groups(groups: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
+def _broken_groups(groups: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
     must_be_unique = F.col("rule_no").isin([no for no, rule in enumerate(rules) if rule.determines is None])
-    broken = groups.where(is_mixed("span") | (must_be_unique & (F.col("n_rows") > 1)))
-    competing = F.when(is_mixed("span"), F.array("span.low.value", "span.high.value"))
-    return _named(broken, keys, rules, competing.alias("competing_values"))
+    # Stored so that Spark knows its size: few broken groups fetch their rows without another shuffle.
+    return materialize(groups.where(is_mixed("span") | (must_be_unique & (F.col("n_rows") > 1))))
 
 
-def _named(
-    counted: DataFrame, keys: Sequence[str], rules: Sequence[RowRule | GroupRule], *details: Column
-) -> DataFrame:
+def _per_competing_value(members: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
+    values = members.groupBy(*keys, *_GROUP, F.col("determined").alias("competing_value"))
+    return _named(values.agg(F.sum("n_rows").alias("n_rows")), keys, rules, "competing_value")
+
+
+def _named(counted: DataFrame, keys: Sequence[str], rules: Sequence[RowRule | GroupRule], *details: str) -> DataFrame:
     """Replace ``rule_no``, which keeps the shuffle narrow, by the rule's name and column."""
     rule_name = F.get(text_array(rule.name for rule in rules), "rule_no").alias("rule_name")
     column_name = F.get(text_array(rule.column for rule in rules), "rule_no").alias("column_name")

@@ -15,15 +15,16 @@ from samplegate.operators.audit import (
     unmatched_in_pool,
 )
 from samplegate.operators.conflicts import column_verdicts, find_conflicts, long_report, wide_report
-from samplegate.operators.families import with_family
-from samplegate.operators.frames import count_rows, union_all
-from samplegate.operators.history import in_sequence
-from samplegate.operators.reconciliation import registry_verdicts, rows_to_check, unmatched_rows
+from samplegate.operators.families import families_of
+from samplegate.operators.frames import union_all
+from samplegate.operators.history import assemble_history, in_sequence, sequence_verdicts
+from samplegate.operators.pools import make_pool
+from samplegate.operators.reconciliation import check_ids
 from samplegate.operators.vocabulary import Vocabulary
-from samplegate.plans.standards import Standards
+from samplegate.plans.standards import Locations, Standards
 from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.runtime.tasks import concurrently
-from samplegate.sinks.reports import long_conflict_reports, unmatched_id_report, wide_conflict_reports
+from samplegate.sinks.reports import unmatched_id_report, write_long_reports, write_wide_reports
 from samplegate.sinks.store import Store, Version
 from samplegate.sources.delimited import read_corrections, read_exclusion_lines
 from samplegate.template import TRAIT_COLUMNS
@@ -31,50 +32,54 @@ from samplegate.template import TRAIT_COLUMNS
 
 @dropping_intermediates()
 def audit(
-    combined: Version,
+    submissions: DataFrame,
+    rows: DataFrame,
+    master: DataFrame,
     standards: Standards,
-    exclusions_path: str,
-    corrections_path: str,
+    locations: Locations,
     out: str,
     columns: Sequence[str] = TRAIT_COLUMNS,
     replicate_order: ReplicateOrder = "text",
 ) -> Version:
-    """Audit every submission that ``plans.history.combine`` accepted, together with its history.
+    """Audit every submission that continues its family's history, together with that history.
 
     Excluded samples are dropped and clinical ids corrected; what remains must pass the base check and
     the registry check. Participants who disagree on one of ``columns`` are reported but reject nothing.
 
-    Writes ``verdicts``, ``findings``, ``conflicts``, a PASS or FAIL per column as ``column_verdicts``,
-    and the CSV reports of ``sinks.reports``. Rows with a null ``submission_id`` concern a family's
-    history, and so all its submissions.
+    Writes the ``history_verdicts`` of ``plans.history.combine`` for all submissions. For those that it
+    accepts, writes ``verdicts``, ``findings``, ``conflicts``, a PASS or FAIL per column as
+    ``column_verdicts``, and the CSV reports of ``sinks.reports``. Rows with a null ``submission_id``
+    concern a family's history, and so all its submissions.
     """
-    spark, submissions = combined.spark, in_sequence(combined["verdicts"])
-    lists = read_exclusion_lines(spark, exclusions_path), read_corrections(spark, corrections_path)
-    cleaned = materialize(clean_pool(combined["pool"], *lists, standards.studies, columns))
-    remaining = cleaned.where(REMAINS)
+    spark, studies = rows.sparkSession, standards.studies
+    lists = read_exclusion_lines(spark, locations.exclusions), read_corrections(spark, locations.corrections)
+    history = assemble_history(families_of(submissions, studies), master, studies, locations.published_root)
 
     with Store(spark, out).new_version() as version:
+        accepted = in_sequence(version.save("history_verdicts", sequence_verdicts(submissions, rows, history, studies)))
+        cleaned = materialize(clean_pool(make_pool(accepted, rows, history.rows), *lists, studies, columns))
+        remaining = cleaned.where(REMAINS)
         conflicts, broken_rules, unmatched = concurrently(
             spark,
             [
                 lambda: version.save("conflicts", find_conflicts(cleaned, columns, counted=REMAINS)),
                 lambda: materialize(pool_findings(cleaned, Vocabulary(standards.vocabularies))),
-                lambda: materialize(unmatched_in_pool(submissions, cleaned, standards.registry)),
+                lambda: materialize(unmatched_in_pool(accepted, cleaned, standards.registry)),
             ],
         )
         findings = version.save("findings", union_all([broken_rules, replicate_findings(cleaned, conflicts)]))
-        judged = audit_verdicts(submissions, cleaned, findings, conflicts, unmatched, standards.registry)
+        judged = audit_verdicts(accepted, cleaned, findings, conflicts, unmatched, standards.registry)
         verdicts = version.save("verdicts", judged)
 
         compared = verdicts.where("n_conflicts IS NOT NULL")
         reported = conflicts.join(compared, "submission_id", "left_semi")
-        unconfirmed = submissions.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")
+        unconfirmed = accepted.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")
         concurrently(
             spark,
             [
                 lambda: version.save("column_verdicts", column_verdicts(compared, reported, columns)),
                 lambda: store_wide_report(version, wide_report(remaining, reported, columns, replicate_order)),
-                lambda: store_long_report(version, long_report(remaining, reported, columns)),
+                lambda: store_long_report(version, long_report(remaining, reported, columns), columns),
                 lambda: version.save_reports(unmatched_id_report(unmatched_for(unconfirmed, cleaned, unmatched))),
             ],
         )
@@ -86,27 +91,19 @@ def reconcile(submissions: DataFrame, rows: DataFrame, studies: DataFrame, regis
 
     Writes ``verdicts``, the ``unmatched`` rows and, if there are any, the CSV report ``unmatched_ids``.
     """
-    checked = rows_to_check(submissions, rows, studies, registry)
+    check = check_ids(submissions, rows, studies, registry)
     with Store(rows.sparkSession, out).new_version() as version:
-        unmatched = version.save("unmatched", unmatched_rows(checked, registry))
-        n_unmatched = count_rows(unmatched, ["submission_id"], "n_unmatched")
-        verdicts = registry_verdicts(with_family(submissions, studies), n_unmatched, registry)
-        counted = verdicts.join(count_rows(checked, ["submission_id"]), "submission_id", "left").selectExpr(
-            "submission_id",
-            "verdict",
-            "IF(verdict = 'unknown_study', NULL, coalesce(n_rows, 0)) AS n_checked",
-            "n_unmatched",
-        )
-        version.save("verdicts", counted)
-        version.save_reports(unmatched_id_report(unmatched))
+        stored = check._replace(unmatched=version.save("unmatched", check.unmatched))
+        version.save("verdicts", stored.verdicts())
+        version.save_reports(unmatched_id_report(stored.unmatched))
     return version
 
 
 def store_wide_report(version: Version, report: DataFrame) -> None:
     """Write the table ``wide_conflicts`` and its CSV form for each column with conflicts."""
-    version.save_reports(wide_conflict_reports(version.save("wide_conflicts", report)))
+    write_wide_reports(version.save("wide_conflicts", report), version.location)
 
 
-def store_long_report(version: Version, report: DataFrame) -> None:
+def store_long_report(version: Version, report: DataFrame, columns: Sequence[str]) -> None:
     """Write the table ``long_conflicts`` and its CSV form for each column with conflicts."""
-    version.save_reports(long_conflict_reports(version.save("long_conflicts", report)))
+    write_long_reports(version.save("long_conflicts", report), columns, version.location)

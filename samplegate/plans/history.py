@@ -1,7 +1,5 @@
 """Loading each family's history, and combining submissions with it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,29 +16,22 @@ def load_history(families: DataFrame, master: DataFrame, studies: DataFrame, pub
     """Store the history ``rows`` of each ``study_family``, and its status and ``batches``."""
     history = assemble_history(families, master, studies, published_root)
     with Store(master.sparkSession, out).new_version() as version:
-        stored = history._replace(rows=version.save("rows", history.rows))
-        version.save("batches", samples_per_batch(stored))
+        version.save_all(rows=history.rows, batches=samples_per_batch(history))
     return version
 
 
 @dropping_intermediates()
 def combine(
-    submissions: DataFrame,
-    rows: DataFrame,
-    master: DataFrame,
-    studies: DataFrame,
-    published_root: str,
-    out: str,
-    columns: Sequence[str] = MANIFEST_COLUMNS,
+    submissions: DataFrame, rows: DataFrame, master: DataFrame, studies: DataFrame, published_root: str, out: str
 ) -> Version:
     """Check that each submission continues its family's history, and pool the accepted ones with it.
 
-    Writes ``verdicts`` and the ``pool`` that the audit takes, with the given manifest ``columns``.
-    ``operators.pools.combined_rows`` gives any submission's combined rows from it.
+    Writes ``verdicts`` and the ``pool``. ``operators.pools.combined_rows`` gives any submission's combined
+    rows from it.
     """
     history = assemble_history(families_of(submissions, studies), master, studies, published_root)
     with Store(master.sparkSession, out).new_version() as version:
         verdicts = version.save("verdicts", sequence_verdicts(submissions, rows, history, studies))
         pool = make_pool(in_sequence(verdicts), rows.withColumn("origin", F.lit("submission")), history.rows)
-        version.save("pool", pool.select(*OWNER, "origin", *columns))
+        version.save("pool", pool.select(*OWNER, "origin", *MANIFEST_COLUMNS))
     return version

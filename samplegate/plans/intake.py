@@ -1,40 +1,32 @@
 """The whole way from uploaded workbooks to published manifests, for all studies, as one restartable job."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.labels import first_label
-from samplegate.operators.audit import audited_columns
 from samplegate.operators.publishing import WRITES, first_of_each_family
 from samplegate.plans.audit import audit
-from samplegate.plans.history import combine
 from samplegate.plans.ingest import ingest
 from samplegate.plans.publish import publish
-from samplegate.plans.standards import Standards
+from samplegate.plans.standards import Locations, Standards
 from samplegate.runtime.files import require_input
+from samplegate.runtime.runs import bind_to_inputs
 from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.store import Store, Version
+from samplegate.sources.delimited import read_corrections, read_exclusion_lines
+from samplegate.sources.folders import list_tree
 from samplegate.template import TRAIT_COLUMNS
 
 
-@dataclass(frozen=True)
-class Locations:
-    """Where the files are: the upload bucket, the published tree, and the two hand-kept lists."""
-
-    bucket: str
-    published_root: str
-    exclusions: str
-    corrections: str
-
-
 @dropping_intermediates()
 def intake(
     uploads: DataFrame,
     master: DataFrame,
     standards: Standards,
+    bucket: str,
     locations: Locations,
     out: str,
     columns: Sequence[str] = TRAIT_COLUMNS,
@@ -43,41 +35,42 @@ def intake(
 
     Nobody is there to ask, so an upload without history counts as a first batch, no file is replaced, and
     a family takes one new batch per run. Each stage stores its output under ``{out}/{stage}``. A run that
-    is started again with the same ``out`` goes on after the last finished stage; a new run takes a new
-    ``out``. Writes ``outcomes``: the stage at which each upload ended, and its verdict there.
+    is started again with the same ``out`` goes on after the last finished stage. If a table, a list
+    or the bucket's listing has changed meanwhile, it raises ``ChangedInputError`` instead: a new run takes a
+    new ``out``. Writes ``outcomes``: the stage at which each upload ended, and its verdict there.
     """
     spark = uploads.sparkSession
-    for location in astuple(locations):
+    for location in (bucket, *astuple(locations)):
         require_input(spark, location)
-    pooled_columns = audited_columns(columns)
+    lists = read_exclusion_lines(spark, locations.exclusions), read_corrections(spark, locations.corrections)
+    inputs = [uploads.drop("workbook"), list_tree(spark, bucket), master, *standards.tables(), *lists]
+    bind_to_inputs(out, inputs, str(locations.published_root), list(columns))
 
     def stage(name: str, job: Callable[..., Version], *inputs: object, **options: object) -> Version:
         return Store(spark, f"{out}/{name}").latest() or job(*inputs, out=f"{out}/{name}", **options)
 
-    ingested = stage("ingest", ingest, uploads, locations.bucket, standards.vocabularies)
+    ingested = stage("ingest", ingest, uploads, bucket, standards.vocabularies)
     answers = {"first_confirmed": F.lit(True), "may_overwrite": F.lit(False)}
     accepted = ingested["verdicts"].where("verdict = 'ok'")
     submissions, rows = accepted.drop("verdict", "n_rows", "filename").withColumns(answers), ingested["rows"]
 
-    history = master, standards.studies, locations.published_root
-    combined = stage("combine", combine, submissions, rows, *history, columns=pooled_columns)
-    audited = stage("audit", audit, combined, standards, locations.exclusions, locations.corrections, columns=columns)
+    audited = stage("audit", audit, submissions, rows, master, standards, locations, columns=columns)
 
     sound = submissions.join(audited["verdicts"].where("verdict = 'ok'"), "submission_id", "left_semi")
     admitted = materialize(first_of_each_family(sound, standards.studies))
     admitted_rows = rows.join(admitted, "submission_id", "left_semi")
     published = publish(admitted, admitted_rows, standards, locations.published_root, f"{out}/publish")
-    return stage("outcomes", _record_outcomes, ingested, combined, audited, published)
+    return stage("outcomes", _record_outcomes, ingested, audited, published)
 
 
-def _record_outcomes(ingested: Version, combined: Version, audited: Version, published: Version, out: str) -> Version:
+def _record_outcomes(ingested: Version, audited: Version, published: Version, out: str) -> Version:
     key = "submission_id"
     written = ["verdict AS publish", f"IF({WRITES}, target_path, NULL) AS target_path", "n_written"]
     stops = {"ingest": "combine IS NULL", "combine": "audit IS NULL", "audit": "audit != 'ok'"}
     outcomes = (
         ingested["verdicts"]
         .selectExpr(key, "object_path", "verdict AS ingest")
-        .join(combined["verdicts"].selectExpr(key, "verdict AS combine"), key, "left")
+        .join(audited["history_verdicts"].selectExpr(key, "verdict AS combine"), key, "left")
         .join(audited["verdicts"].selectExpr(key, "verdict AS audit", "n_conflicts"), key, "left")
         .join(published["verdicts"].selectExpr(key, *written), key, "left")
         .withColumn("stage", first_label(stops, otherwise="publish"))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from samplegate.operators.families import with_family
-from samplegate.operators.frames import count_rows
 from samplegate.operators.publishing import final_writers, publishing_verdicts
-from samplegate.operators.reconciliation import registry_verdicts, rows_to_check, unmatched_rows
+from samplegate.operators.reconciliation import IdCheck, check_ids
 from samplegate.operators.rules import first_error
 from samplegate.operators.validation import manifest_findings
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.plans.standards import Standards
+from samplegate.runtime.runs import bind_to_inputs
 from samplegate.runtime.scratch import dropping_intermediates
 from samplegate.runtime.tasks import concurrently
 from samplegate.sinks.manifest_files import manifest_lines, write_manifests
@@ -25,20 +24,25 @@ def publish(
     published_root: str,
     out: str,
     max_files: int | None = None,
+    id_check: IdCheck | None = None,
 ) -> Version:
     """Publish each submission that passes the base check and the registry check as one named CSV file.
 
     The run first stores its plan: the ``verdicts``, and the ``files`` to write with their ``lines``. Only
     then does it touch the tree, and it keeps a receipt for every file. Called again with the same
     ``out``, it follows that plan and writes the files without a receipt, so it never mistakes its own
-    files for older ones. ``max_files`` makes it stop early, to publish in instalments.
+    files for older ones. If the input has changed meanwhile, it raises ``ChangedInputError`` instead.
+    ``max_files`` makes it stop early, to publish in instalments. An ``id_check`` takes the place of the check
+    against the registry of ``standards``.
 
     A family's folder is never created, and a file is replaced only for a submission that ``may_overwrite``.
     If someone else's file takes a planned name in the meantime, the run fails and leaves that file alone.
     """
     spark = rows.sparkSession
+    bind_to_inputs(out, [submissions, rows, *standards.tables()], str(published_root))
+    id_check = id_check or check_ids(submissions, rows, standards.studies, standards.registry)
     plans, receipts = Store(spark, f"{out}/plan"), Store(spark, f"{out}/receipts")
-    plan = plans.latest() or _make_plan(submissions, rows, standards, published_root, plans)
+    plan = plans.latest() or _make_plan(submissions, rows, standards, id_check, published_root, plans)
 
     due = plan["files"]
     if instalments := receipts.versions():
@@ -52,23 +56,22 @@ def publish(
 
 
 def _make_plan(
-    submissions: DataFrame, rows: DataFrame, standards: Standards, published_root: str, plans: Store
+    submissions: DataFrame, rows: DataFrame, standards: Standards, id_check: IdCheck, published_root: str, plans: Store
 ) -> Version:
-    spark, studies, registry = rows.sparkSession, standards.studies, standards.registry
-    checked = rows_to_check(submissions, rows, studies, registry)
+    spark, studies = rows.sparkSession, standards.studies
     with plans.new_version() as plan:
         findings, unmatched, listing = concurrently(
             spark,
             [
                 lambda: plan.save("findings", manifest_findings(submissions, rows, Vocabulary(standards.vocabularies))),
-                lambda: plan.save("unmatched", unmatched_rows(checked, registry)),
+                lambda: plan.save("unmatched", id_check.unmatched),
                 lambda: list_tree(spark, published_root),
             ],
         )
         errors = findings.groupBy("submission_id").agg(first_error().alias("error"))
-        n_unmatched = count_rows(unmatched, ["submission_id"], "n_unmatched")
         rejections = (
-            registry_verdicts(with_family(submissions, studies), n_unmatched, registry)
+            id_check._replace(unmatched=unmatched)
+            .verdicts()
             .join(errors, "submission_id", "left")
             .selectExpr("submission_id", "coalesce(error, nullif(verdict, 'ok')) AS rejection")
         )

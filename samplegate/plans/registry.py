@@ -1,5 +1,6 @@
 """The stored ID registry: changing it, going back to earlier states, and its JSON form."""
 
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,15 @@ from samplegate.functions.names import snapshot_label
 from samplegate.operators.archives import Archives, restored_entries
 from samplegate.operators.claims import apply_changes
 from samplegate.operators.frames import count_rows, lookup, union_all
+from samplegate.operators.lifetimes import answer_lookups, entry_lifetimes
 from samplegate.operators.ordering import with_position, with_total_before
 from samplegate.operators.replay import ACCEPTED, answer_requests
 from samplegate.operators.requests import Requests, ids_per_study
-from samplegate.runtime.scratch import dropping_intermediates
+from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.registry_export import write_registry_documents
 from samplegate.sinks.store import Store, Version, read_together
 from samplegate.sources.folders import list_tree
-from samplegate.sources.registry_json import read_registry_documents
+from samplegate.sources.registry_json import RegistryDocuments, read_registry_documents
 from samplegate.template import ENTRY_COLUMNS
 
 # The order in which requests took effect. One that arrives late comes after those already applied.
@@ -36,19 +38,33 @@ class Registry:
         self.store = Store(spark, root)
 
     @classmethod
-    def create(cls, entries: DataFrame, root: str) -> Self:
-        """Archive ``entries`` as the first version at ``root``, unless a registry is there already."""
+    def create(cls, entries: DataFrame, root: str, studies: DataFrame | None = None) -> Self:
+        """Archive ``entries`` as the first version at ``root``, unless a registry is there already.
+
+        ``studies`` names registry keys that are known even without entries.
+        """
         registry = cls(entries.sparkSession, root)
         if registry.store.latest() is None:
-            registry._replace_entries(0, entries.selectExpr(*ENTRY_COLUMNS, "CAST(NULL AS bigint) AS request_id"))
+            registry.replace(entries, studies)
         return registry
 
+    def replace(self, entries: DataFrame, studies: DataFrame | None = None) -> Version:
+        """Make ``entries`` and their ``studies`` the whole registry, as a new version. Answers are remembered."""
+        unrequested = entries.selectExpr(*ENTRY_COLUMNS, "CAST(NULL AS bigint) AS request_id")
+        return self._replace(self.store.since_last("entries"), unrequested, studies)
+
     def entries(self) -> DataFrame:
         """The current entries, each with the ``request_id`` that added it, if one did."""
         base, *later = self._current_versions()
         entries = base["entries"].select(*ENTRY_COLUMNS, "request_id")
         return apply_changes(entries, read_together(later, "changes")) if later else entries
 
+    def known_studies(self) -> DataFrame:
+        """Each ``study`` that the registry knows. Removing all its entries does not make a study unknown."""
+        base, *later = self._current_versions()
+        known = base["studies"]
+        return known.union(read_together(later, "changes").select("study")).distinct() if later else known
+
     def verdicts(self) -> DataFrame:
         """The answer to every request so far."""
         return read_together(self.store.versions(), "verdicts")
@@ -59,15 +75,14 @@ class Registry:
 
         Besides verdicts and changes, the version reports the ``offences`` of rejected requests and the
         ``ids_per_study`` of additions. Without ``rewrite`` it holds no ``entries``, which saves copying a
-        large registry for a few changes; readers then apply the changes as they read.
+        large registry for a few changes; readers then apply the changes as they read. A version with entries
+        also sums up the known studies and answered requests, so nothing before it is opened again.
         """
-        versions = self.store.versions()
-        entries, base = self.entries(), self._current_versions()[0]
-        known = read_together(versions, "studies")
-        if any("verdicts" in version for version in versions):
-            requests = requests.without(read_together(versions, "verdicts").select("request_id"))
-            known = known.union(read_together(versions, "changes").select("study"))
-        answers = answer_requests(requests, entries, known.distinct(), studies)
+        versions = self._current_versions()
+        base, entries, known = versions[0], self.entries(), self.known_studies()
+        if answered := self._answered(versions):
+            requests = requests.without(answered["answered_before"])
+        answers = answer_requests(requests, entries, known, studies)
 
         # Numbered after the state that was read, so that a change made meanwhile stops this one.
         with self.store.new_version(versions[-1].number + 1) as version:
@@ -75,19 +90,20 @@ class Registry:
             changes = answers.changes.withColumn("turn", F.struct(number, "turn.requested_at", "turn.request_id"))
             label = F.when(F.col("verdict").isin(*ACCEPTED), snapshot_label("request_kind", "study", "requested_at"))
             place = {"version": number, "base_version": F.lit(base.number), "snapshot_label": label}
+            all_known = known.union(changes.select("study")).distinct()
+            summed_up = {"entries": apply_changes(entries, changes), "studies": all_known, **answered}
             version.save_all(
                 verdicts=answers.verdicts.withColumns(place),
                 changes=changes,
                 offences=answers.offences,
                 ids_per_study=ids_per_study(requests.additions),
-                **({"entries": apply_changes(entries, changes)} if rewrite else {}),
+                **(summed_up if rewrite else {}),
             )
         return version
 
     def restore(self, archives: Archives) -> Version:
         """Roll every archived study back to its latest archive, as a new version."""
-        number = self._current_versions()[-1].number + 1
-        return self._replace_entries(number, restored_entries(self.entries(), archives))
+        return self._replace(self._current_versions(), restored_entries(self.entries(), archives), self.known_studies())
 
     def snapshots(self) -> DataFrame:
         """The state before each accepted request: its ``snapshot_label``, ``version_no`` and ``n_entries``."""
@@ -113,6 +129,21 @@ class Registry:
         earlier = read_together(later, "changes").where(f"turn < ({number}, timestamp_micros({micros}), {request_id}L)")
         return apply_changes(base["entries"].select(*ENTRY_COLUMNS, "request_id"), earlier)
 
+    def look_up(self, lookups: DataFrame) -> DataFrame:
+        """Read many snapshots back at once, whole or by study; see ``operators.lifetimes.answer_lookups``."""
+        turn = F.struct(*_APPLIED_ORDER).alias("turn")
+        snapshots = self._labelled().select("snapshot_label", "version_no", "base_version", turn)
+        return answer_lookups(lookups, materialize(snapshots), materialize(self.lifetimes()))
+
+    def lifetimes(self) -> DataFrame:
+        """Every entry that some request has met or added, with the turns between which it was there."""
+        versions = self.store.versions()
+        bases = [base for base, following in pairwise(versions) if "entries" in base and "changes" in following]
+        entries = union_all(base["entries"].withColumn("base_version", F.lit(base.number)) for base in bases)
+        base_of = self.verdicts().select("version", "base_version").distinct()
+        changes = read_together(versions, "changes").withColumn("version", F.col("turn.version"))
+        return entry_lifetimes(entries, lookup(changes, base_of, ["version"]))
+
     def _labelled(self) -> DataFrame:
         labelled = self.verdicts().where("snapshot_label IS NOT NULL")
         return with_position(labelled, ["snapshot_label"], _APPLIED_ORDER, "version_no")
@@ -123,16 +154,37 @@ class Registry:
             raise FileNotFoundError(f"No registry at {self.store.root}")
         return versions
 
-    def _replace_entries(self, number: int, entries: DataFrame) -> Version:
-        with self.store.new_version(number) as version:
-            version.save_all(entries=entries, studies=entries.select("study").distinct())
+    def _replace(self, current: list[Version], entries: DataFrame, studies: DataFrame | None) -> Version:
+        named = union_all(table.select("study") for table in (entries, studies) if table is not None)
+        with self.store.new_version(current[-1].number + 1 if current else 0) as version:
+            version.save_all(entries=entries, studies=named.distinct(), **self._answered(current))
         return version
 
+    @staticmethod
+    def _answered(versions: list[Version]) -> dict[str, DataFrame]:
+        """The table ``answered_before`` of the ids answered up to these current versions, if there are any."""
+        held = [name for name in ("answered_before", "verdicts") if any(name in version for version in versions)]
+        ids = (read_together(versions, name).select("request_id") for name in held)
+        return {"answered_before": union_all(ids)} if held else {}
+
+
+def load_documents(spark: SparkSession, folder: str) -> RegistryDocuments:
+    """The ``.json`` files under ``folder`` as one registry.
+
+    Raises ``ValueError`` if one is malformed or two name the same study, since ids would then be lost or doubled.
+    """
+    documents = _read_documents(spark, folder)
+    if malformed := documents.malformed.first():
+        raise ValueError(f"The registry document {malformed.path} is malformed: {malformed.problem}")
+    if repeated := count_rows(documents.studies, ["study"]).where("n_rows > 1").first():
+        raise ValueError(f"{repeated.n_rows} registry documents hold the study {repeated.study!r}")
+    return documents
+
 
 @dropping_intermediates()
 def import_documents(spark: SparkSession, folder: str, out: str) -> Version:
     """Flatten every ``.json`` file under ``folder`` into ``entries``; list the ``malformed`` ones apart."""
-    documents = read_registry_documents(list_tree(spark, folder).where("endswith(path, '.json')"), folder)
+    documents = _read_documents(spark, folder)
     with Store(spark, out).new_version() as version:
         version.save_all(entries=documents.entries, malformed=documents.malformed)
     return version
@@ -144,3 +196,7 @@ def export_documents(entries: DataFrame, out: str) -> Version:
     with Store(entries.sparkSession, out).new_version() as version:
         write_registry_documents(entries, version.path("documents"))
     return version
+
+
+def _read_documents(spark: SparkSession, folder: str) -> RegistryDocuments:
+    return read_registry_documents(list_tree(spark, folder).where("endswith(path, '.json')"), folder)

@@ -1,11 +1,14 @@
-"""The tables that manifests are held to."""
+"""The tables and files that manifests are held to."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from samplegate.runtime.tasks import concurrently
 from samplegate.sources.tables import Tables
+from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unpack_published
 
 
 @dataclass(frozen=True)
@@ -19,3 +22,20 @@ class Standards:
     @classmethod
     def of(cls, tables: Tables) -> Self:
         return cls(tables.studies, tables.vocabularies, tables.id_registry)
+
+    def tables(self) -> list[DataFrame]:
+        return [self.studies, self.vocabularies, self.registry]
+
+
+@dataclass(frozen=True)
+class Locations:
+    """Where the tree of published manifests and the two hand-kept lists are."""
+
+    published_root: str
+    exclusions: str
+    corrections: str
+
+    @classmethod
+    def unpacked_from(cls, tables: Tables) -> Self:
+        unpackers = unpack_published, unpack_exclusions, unpack_corrections
+        return cls(*concurrently(tables.spark, [partial(unpack, tables) for unpack in unpackers]))

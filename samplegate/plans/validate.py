@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.text import text_array
+from samplegate.operators.differences import edited_rows
 from samplegate.operators.history import manifest_files
 from samplegate.operators.rules import MANIFEST_GROUP_RULES, MASTER_GROUP_RULES, first_error
 from samplegate.operators.submission_checks import arm_phenotype_summary
-from samplegate.operators.validation import manifest_findings, manifest_verdicts, master_findings, rows_in_error
+from samplegate.operators.validation import (
+    as_findings,
+    manifest_findings,
+    manifest_verdicts,
+    master_findings,
+    rows_in_error,
+)
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.runtime.scratch import dropping_intermediates, materialize
 from samplegate.sinks.store import Store, Version
 from samplegate.sources.csv_manifests import read_csv_headers, read_csv_rows
 from samplegate.sources.folders import list_tree
+from samplegate.sources.workbooks import read_workbooks
 from samplegate.template import MANIFEST_COLUMNS
 
 _EXAMPLES_IN_MESSAGE = 10
@@ -30,15 +38,25 @@ class ManifestError(ValueError):
         self.findings = findings
 
 
-def validate_submissions(submissions: DataFrame, rows: DataFrame, vocabularies: DataFrame, out: str) -> Version:
+@dropping_intermediates()
+def validate_submissions(
+    submissions: DataFrame, rows: DataFrame, vocabularies: DataFrame, out: str, bucket: str | None = None
+) -> Version:
     """Check every submission; one that fails does not stop the others.
 
     Writes ``findings`` (partitioned into errors and warnings), ``verdicts``, and the ``arm_summary`` of
-    the submissions that pass.
+    the submissions that pass. With the upload ``bucket``, it also writes the ``edits`` since each workbook
+    was stamped, and warns of an ``edited_copy``. The working copy is what gets checked.
     """
-    vocabulary = Vocabulary(vocabularies)
-    with Store(rows.sparkSession, out).new_version() as version:
-        findings = version.save("findings", manifest_findings(submissions, rows, vocabulary), ["severity"])
+    spark, found = rows.sparkSession, manifest_findings(submissions, rows, Vocabulary(vocabularies))
+    with Store(spark, out).new_version() as version:
+        if bucket is not None:
+            objects = list_tree(spark, bucket).where("n_bytes IS NOT NULL")
+            workbooks = read_workbooks(objects.join(submissions, F.expr("path = object_path"), "left_semi"), bucket)
+            edited = version.save("edits", edited_rows(submissions, rows, workbooks)).where("is_modified")
+            warning = "'edited_copy' AS rule_name", "greatest(n_only_original, n_only_working) AS n_rows"
+            found = as_findings([found, edited.selectExpr("submission_id", *warning)])
+        findings = version.save("findings", found, ["severity"])
         verdicts = version.save("verdicts", manifest_verdicts(submissions, rows, findings))
         passing = rows.join(verdicts.where("verdict = 'ok'"), "submission_id", "left_semi")
         version.save("arm_summary", arm_phenotype_summary(passing))
@@ -59,6 +77,7 @@ def validate_published(published_root: str, vocabularies: DataFrame, out: str) -
     return validate_submissions(headers, rows, vocabularies, out)
 
 
+@dropping_intermediates()
 def validate_master(master: DataFrame, vocabularies: DataFrame, out: str) -> Version:
     """Check the master sheet, which may hold many studies.
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from samplegate.operators import identities, participants
-from samplegate.operators.audit import audited_columns
 from samplegate.operators.conflicts import (
     column_verdicts,
     columns_for_reports,
@@ -15,23 +14,18 @@ from samplegate.operators.conflicts import (
 )
 from samplegate.operators.pools import OWNER, participant_pool, submitted_part
 from samplegate.plans.audit import audit, store_long_report, store_wide_report
-from samplegate.plans.history import combine
-from samplegate.plans.standards import Standards
+from samplegate.plans.standards import Locations, Standards
 from samplegate.runtime.scratch import materialize, scratch_path
 from samplegate.sinks.store import Store
 from samplegate.sources.tables import Tables
-from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unpack_published
 from samplegate.template import TRAIT_COLUMNS
 
 
 def audit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Audit each submission with its history: exclude, correct, revalidate, compare traits, check ids."""
     tables = Tables(spark, folder)
-    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies
-    columns = audited_columns(TRAIT_COLUMNS)
-    combined = combine(*inputs, unpack_published(tables), scratch_path(spark, "combine"), columns)
-    lists = unpack_exclusions(tables), unpack_corrections(tables)
-    return audit(combined, Standards.of(tables), *lists, scratch_path(spark, "audit"))["verdicts"]
+    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, Standards.of(tables)
+    return audit(*inputs, Locations.unpacked_from(tables), scratch_path(spark, "audit"))["verdicts"]
 
 
 def conflict_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +45,7 @@ def conflicts_long_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the long report: every sample of a conflicting participant, with the context to settle it."""
     columns = (*TRAIT_COLUMNS, "phenotype_for_qc")
     with Store(spark, scratch_path(spark, "long-report")).new_version() as version:
-        store_long_report(version, long_report(*_conflicts(Tables(spark, folder), columns), columns))
+        store_long_report(version, long_report(*_conflicts(Tables(spark, folder), columns), columns), columns)
     return version["long_conflicts"]
 
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplegate.operators.history import manifest_files
-from samplegate.plans.intake import Locations, intake
+from samplegate.plans.intake import intake
 from samplegate.plans.publish import publish
-from samplegate.plans.standards import Standards
+from samplegate.plans.register import RegistryFiles, register_and_publish
+from samplegate.plans.registry import export_documents
+from samplegate.plans.review import review
+from samplegate.plans.standards import Locations, Standards
 from samplegate.runtime.scratch import scratch_path
-from samplegate.runtime.tasks import concurrently
 from samplegate.sources.csv_manifests import read_csv_rows
 from samplegate.sources.folders import list_tree
+from samplegate.sources.id_lists import unpack_id_lists
 from samplegate.sources.tables import Tables
-from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unpack_published, unpack_uploads
+from samplegate.sources.unpack import unpack_published, unpack_uploads
 
 
 def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +50,23 @@ def resume_publishing(spark: SparkSession, folder: str, stop_after: int = 3) ->
 def intake_to_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Take every chosen upload from the bucket towards the published tree: where each ended, and why."""
     tables = Tables(spark, folder)
-    unpackers = unpack_uploads, unpack_published, unpack_exclusions, unpack_corrections
-    locations = Locations(*concurrently(spark, [partial(unpack, tables) for unpack in unpackers]))
-    out = scratch_path(spark, "intake")
-    return intake(tables.uploads, tables.master_samples, Standards.of(tables), locations, out)["outcomes"]
+    inputs = tables.uploads, tables.master_samples, Standards.of(tables)
+    files = unpack_uploads(tables), Locations.unpacked_from(tables)
+    return intake(*inputs, *files, scratch_path(spark, "intake"))["outcomes"]
+
+
+def review_working_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every check on each working copy without publishing: its verdicts, and whether it is ready."""
+    tables = Tables(spark, folder)
+    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, Standards.of(tables)
+    files = unpack_uploads(tables), Locations.unpacked_from(tables)
+    return review(*inputs, *files, scratch_path(spark, "review"))["outcomes"]
+
+
+def register_to_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Change a JSON registry by lists of ids, and publish each valid submission that it confirmed at its time."""
+    tables = Tables(spark, folder)
+    documents = export_documents(tables.id_registry, scratch_path(spark, "export")).path("documents")
+    inputs = tables.submissions, tables.submitted_samples, tables.studies, tables.vocabularies
+    files = RegistryFiles(documents, *unpack_id_lists(tables)), unpack_published(tables)
+    return register_and_publish(*inputs, *files, scratch_path(spark, "register"))["outcomes"]

@@ -6,10 +6,11 @@ from samplegate.operators import near_matches, reconciliation, requests
 from samplegate.operators.archives import Archives, changes_over_time
 from samplegate.operators.cleaning import with_corrections, with_disposition
 from samplegate.operators.frames import union_all
+from samplegate.operators.replay import Answers, answer_requests, offending_ids
 from samplegate.operators.requests import Requests
 from samplegate.plans.audit import reconcile
 from samplegate.plans.registry import Registry, export_documents, import_documents
-from samplegate.runtime.scratch import scratch_path
+from samplegate.runtime.scratch import materialize, scratch_path
 from samplegate.sinks.registry_export import read_exported_entries
 from samplegate.sources.tables import Tables
 from samplegate.sources.unpack import unpack_archives
@@ -54,9 +55,14 @@ def unregistered_studies(spark: SparkSession, folder: str) -> DataFrame:
 def master_registry_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Where the cleaned master sheet and the registry disagree, in both directions."""
     tables = Tables(spark, folder)
-    kept = with_disposition(tables.master_samples, tables.exclusion_lines).where("disposition = 'kept'")
-    cleaned = with_corrections(kept, tables.id_corrections)
-    return reconciliation.registry_gaps(cleaned, tables.master_samples, tables.studies, tables.id_registry)
+    return reconciliation.registry_gaps(_kept(tables), tables.master_samples, tables.studies, tables.id_registry)
+
+
+def registry_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the whole log: the master samples that the registry would no longer confirm, and by whose request."""
+    tables = Tables(spark, folder)
+    changes = _dry_run(tables).changes
+    return reconciliation.lost_confirmations(_kept(tables), tables.studies, tables.id_registry, changes)
 
 
 def registry_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +115,19 @@ def snapshot_registry(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(Tables(spark, folder)).snapshots()
 
 
+def registry_at_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that each of the curators' lookups asks for, read back from the snapshot that it names."""
+    tables = Tables(spark, folder)
+    return _replay(tables).look_up(tables.snapshot_lookups)
+
+
+def request_offences(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids for which each request of the log is rejected, as the registry stands at its turn."""
+    tables = Tables(spark, folder)
+    answers = _dry_run(tables)
+    return offending_ids(Requests.from_log(tables.id_requests), materialize(answers.verdicts), answers.offences)
+
+
 def restore_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The registry with every archived study rolled back to its latest readable archive."""
     tables = Tables(spark, folder)
@@ -140,6 +159,17 @@ def export_registry_json(spark: SparkSession, folder: str) -> DataFrame:
     return read_exported_entries(spark, exported.path("documents"))
 
 
+def _kept(tables: Tables) -> DataFrame:
+    """The master's rows that are neither excluded nor exempt, with their clinical ids corrected."""
+    kept = with_disposition(tables.master_samples, tables.exclusion_lines).where("disposition = 'kept'")
+    return with_corrections(kept, tables.id_corrections)
+
+
+def _dry_run(tables: Tables) -> Answers:
+    known = tables.id_registry.select("study").distinct()
+    return answer_requests(Requests.from_log(tables.id_requests), tables.id_registry, known, tables.studies)
+
+
 def _replay(tables: Tables, condition: str = "true") -> Registry:
     registry = Registry.create(tables.id_registry, scratch_path(tables.spark, "registry"))
     registry.apply(Requests.from_log(tables.id_requests.where(condition)), tables.studies)

@@ -15,13 +15,19 @@ from samplegate.runtime.tasks import map_records, spread
 
 
 def write_documents(
-    documents: DataFrame, pieces: DataFrame, root: str, separator: str = "", key: str = "path"
+    documents: DataFrame,
+    pieces: DataFrame,
+    root: str,
+    separator: str = "",
+    key: str = "path",
+    makes_top_folders: bool = False,
 ) -> DataFrame:
-    """Write one file per row of ``documents`` into existing top-level folders; return ``path`` and ``n_bytes``.
+    """Write one file per row of ``documents``, and return each one's ``path`` and ``n_bytes``.
 
     A document has a ``path`` under ``root``, whether it ``may_replace`` a file there, an ``opening`` and
     a ``closing``. Between those go the ``text`` of its pieces, by ``position`` and joined by ``separator``.
-    The text column ``key`` tells which pieces are a document's.
+    The text column ``key`` tells which pieces are a document's. A path's top-level folder must exist
+    unless the call ``makes_top_folders``.
 
     The pieces are sorted and staged by range, so many tasks share a large document. The task that
     finishes it only copies one block of bytes from each of them.
@@ -44,7 +50,7 @@ def write_documents(
 
     def assemble(records: Iterator[tuple]) -> Iterator[tuple]:
         for path, may_replace, opening, closing, blocks in records:
-            if path.count("/") > 1 and target.exists(path[: path.index("/") + 1]):
+            if makes_top_folders or (path.count("/") > 1 and target.exists(path[: path.index("/") + 1])):
                 target.make_folder_of(path)
             with target.writing(path, may_replace) as stream:
                 stream.write(opening.encode())

@@ -12,18 +12,20 @@ large one back in splits::
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplegate.functions.names import safe_file_name
 from samplegate.runtime.files import Folder
 from samplegate.sinks.documents import write_documents
 
 
-def write_registry_documents(entries: DataFrame, root: str) -> DataFrame:
-    """Write the documents into the folder ``root``; return their ``path`` and ``n_bytes``."""
-    # A study code may be any text, so only a digest makes a file name that is both safe and unique.
-    readable = F.left(F.regexp_replace("study", "[^A-Za-z0-9]", "-"), F.lit(40))
-    path = F.format_string("study-%s-%s.json", readable, F.left(F.sha2("study", 256), F.lit(32))).alias("path")
+def write_registry_documents(entries: DataFrame, root: str, studies: DataFrame | None = None) -> DataFrame:
+    """Write the documents into the folder ``root``; return their ``path`` and ``n_bytes``.
+
+    There is one for each of ``studies``, which must include those with entries, or else for those alone.
+    """
+    path = F.format_string("study-%s.json", safe_file_name(F.col("study"))).alias("path")
     opening = F.regexp_replace(F.to_json(F.create_map("study", F.lit(0))), r"0\}\z", " {\n")
     frame = [opening.alias("opening"), F.lit("\n}}\n").alias("closing"), F.lit(False).alias("may_replace")]
-    documents = entries.select("study").distinct().select("study", path, *frame)
+    documents = (entries if studies is None else studies).select("study").distinct().select("study", path, *frame)
     member = F.to_json(F.create_map("sample_id", F.array("global_sample_id", "clinical_id")))
     pieces = entries.select("study", F.col("sample_id").alias("position"), F.btrim(member, F.lit("{}")).alias("text"))
     Folder(entries.sparkSession, root).make_folder()

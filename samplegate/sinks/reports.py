@@ -1,60 +1,57 @@
-"""The CSV reports that curators send back to a study. A report without lines is not made at all."""
+"""The CSV reports that curators send back to a study. A report without lines is not made at all.
 
-import json
-from collections import defaultdict
-from operator import attrgetter
+A conflict report is a folder per compared column, with one file per submission. All files of a kind are
+written by one pass, however many columns and submissions there are.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samplegate.functions.names import safe_file_name
+from samplegate.functions.text import csv_line, text_array
 from samplegate.operators.conflicts import DESIGN_COLUMNS, DESIGN_CONTEXT, SAMPLE_IDS
+from samplegate.operators.frames import lookup
+from samplegate.sinks.documents import write_documents
 from samplegate.template import RAW_COLUMN_OF
 
-# There are 99 valid replicates, but the reports also cover rows that have not been validated.
-MAX_REPLICATE_COLUMNS = 1000
-
-_LEADING, _TRAILING = ["submission_id", "participant_id"], ["replacing_value", "study"]
-
+_LEADING, _TRAILING = ("submission_id", "participant_id"), ("replacing_value", "study")
 
-def wide_conflict_reports(wide: DataFrame, max_columns: int = MAX_REPLICATE_COLUMNS) -> dict[str, DataFrame]:
-    """``inconsistency_{column}``: a line per participant, with a column per replicate seen, in text order.
 
-    A report that would need more than ``max_columns`` of them holds the same values a line per replicate.
-    """
-    listed = wide.where("status = 'ok'")
-    in_text_order = Window.partitionBy("column_name").orderBy(F.asc_nulls_last("replicate"))
-    headings = (
-        listed.selectExpr("column_name", "explode(replicates) AS replicate")
-        .distinct()
-        .withColumn("place", F.row_number().over(in_text_order))
-        .where(F.col("place") <= max_columns + 1)
-    )
-    replicates_of = defaultdict(list)
-    for heading in sorted(headings.collect(), key=attrgetter("place")):
-        replicates_of[heading.column_name].append(heading.replicate)
+def write_wide_reports(wide: DataFrame, root: str) -> None:
+    """``inconsistency_{column}``: a line per participant, and a column per replicate of the file, in text order."""
+    listed = wide.where("status = 'ok'").withColumn("path", _report_path("inconsistency"))
+    # Replicates are boxed in arrays because null is one of them, which neither a set nor a map key can hold.
+    boxed = F.transform("replicates", lambda replicate: F.array(replicate))
+    seen = listed.withColumn("boxed", F.explode(boxed)).groupBy("path", "column_name")
+    files = seen.agg(F.array_sort(F.flatten(F.collect_set("boxed"))).alias("headings"))
 
-    def report(column: str, replicates: list[str | None]) -> DataFrame:
-        lines = listed.where(F.col("column_name") == column)
-        return _side_by_side(lines, column, replicates) if len(replicates) <= max_columns else _stacked(lines)
+    names = F.expr("transform(headings, replicate -> column_name || '_' || coalesce(replicate, ''))")
+    header = F.concat(text_array(_LEADING), names, text_array(_TRAILING))
+    mapped = listed.withColumn("value_of", F.map_from_arrays(boxed, "replicate_values"))
+    lines = lookup(mapped, files, ["path", "column_name"])
+    values = F.transform("headings", lambda replicate: F.col("value_of")[F.array(replicate)])
+    cells = F.concat(_texts(_LEADING), values, _texts(_TRAILING))
+    _write(files.select("path", header), lines.select("path", "participant_id", cells), root)
 
-    return {f"inconsistency_{column}": report(column, replicates) for column, replicates in replicates_of.items()}
 
-
-def long_conflict_reports(long: DataFrame) -> dict[str, DataFrame]:
+def write_long_reports(long: DataFrame, columns: Sequence[str], root: str) -> None:
     """``long_inconsistency_{column}``: a line per sample, with only the context that the column needs."""
 
-    def report(column: str) -> DataFrame:
+    def layout(column: str) -> dict[str, str]:
+        """Each heading, and the column of ``long`` that stands under it."""
+        shown = {name: name for name in ("submission_id", *SAMPLE_IDS)}
         if column in DESIGN_COLUMNS:
-            layout = DESIGN_CONTEXT
-        elif column in RAW_COLUMN_OF:
-            layout = (f"raw_value AS {RAW_COLUMN_OF[column]}", f"checked_value AS {column}")
-        else:
-            layout = () if column in SAMPLE_IDS else (f"checked_value AS {column}",)
-        lines = long.where(F.col("column_name") == column).orderBy("submission_id", "sort_rank")
-        return lines.selectExpr("submission_id", *SAMPLE_IDS, *layout)
+            return shown | {name: name for name in DESIGN_CONTEXT}
+        raw = {RAW_COLUMN_OF[column]: "raw_value"} if column in RAW_COLUMN_OF else {}
+        return shown | raw | {column: "checked_value"}
 
-    compared = long.select("column_name").distinct().collect()
-    return {f"long_inconsistency_{column}": report(column) for (column,) in compared}
+    layouts = [(F.col("column_name") == column, layout(column)) for column in columns]
+    header = F.coalesce(*(F.when(applies, text_array(shown)) for applies, shown in layouts))
+    cells = F.coalesce(*(F.when(applies, _texts(list(shown.values()))) for applies, shown in layouts))
+    lines = long.withColumn("path", _report_path("long_inconsistency"))
+    _write(lines.select("path", header).distinct(), lines.select("path", "sort_rank", cells), root)
 
 
 def unmatched_id_report(unmatched: DataFrame) -> dict[str, DataFrame]:
@@ -63,19 +60,17 @@ def unmatched_id_report(unmatched: DataFrame) -> dict[str, DataFrame]:
     return {} if unmatched.isEmpty() else {"unmatched_ids": unmatched.select(*columns, "cause")}
 
 
-def _side_by_side(lines: DataFrame, column: str, replicates: list[str | None]) -> DataFrame:
-    # Replicates are boxed in arrays because null is one of them, and a map key must not be null.
-    wanted = F.from_json(F.lit(json.dumps([[replicate] for replicate in replicates])), "array<array<string>>")
-    value_of = F.expr("map_from_arrays(transform(replicates, replicate -> array(replicate)), replicate_values)")
-    return (
-        lines.withColumn("value_of", value_of)
-        .select(*_LEADING, *_TRAILING, F.transform(wanted, lambda key: F.col("value_of")[key]).alias("cells"))
-        .orderBy(*_LEADING)
-        .selectExpr(*_LEADING, *(f"cells[{place}]" for place in range(len(replicates))), *_TRAILING)
-        .toDF(*_LEADING, *(f"{column}_{replicate or ''}" for replicate in replicates), *_TRAILING)
-    )
+def _report_path(kind: str) -> Column:
+    submission = safe_file_name(F.col("submission_id").cast("string"))
+    return F.format_string(f"{kind}_%s/submission-%s.csv", "column_name", submission)
+
+
+def _texts(columns: Sequence[str]) -> Column:
+    return F.array(*(F.col(column).cast("string") for column in columns))
 
 
-def _stacked(lines: DataFrame) -> DataFrame:
-    samples = "inline(arrays_zip(replicates, replicate_values)) AS (replicate_no, value)"
-    return lines.selectExpr(*_LEADING, samples, *_TRAILING).orderBy(*_LEADING, F.asc_nulls_last("replicate_no"))
+def _write(headers: DataFrame, records: DataFrame, root: str) -> None:
+    """``headers`` has each file's path and column names, and ``records`` each line's path, position and cells."""
+    frame = csv_line(F.col("names")).alias("opening"), F.lit("").alias("closing"), F.lit(True).alias("may_replace")
+    lines = records.toDF("path", "position", "cells").withColumn("text", csv_line(F.col("cells")))
+    write_documents(headers.toDF("path", "names").select("path", *frame), lines, root, makes_top_folders=True)

@@ -23,7 +23,7 @@ from samplegate.sources.delimited import CSV_DIALECT
 _log = logging.getLogger(__name__)
 
 _MARKER = "_COMMITTED"
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+/")
+_VERSION_FOLDER = re.compile(r"v(-?\d+)-[0-9a-f]+/")
 
 
 class Version:

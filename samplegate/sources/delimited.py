@@ -33,7 +33,7 @@ def read_master_sheet(spark: SparkSession, path: str) -> DataFrame:
     if (n_bytes := Folder(spark, path).file_size()) is not None:
         file = spark.createDataFrame([(name, n_bytes)], "path string, n_bytes bigint")
         return read_csv_rows(file, root or ".", MASTER_COLUMNS).select(*MASTER_COLUMNS)
-    sheet = _read_text_csv(spark, path)
+    sheet = read_text_csv(spark, path)
     present = set(sheet.columns)
     columns = (name if name in present else f"CAST(NULL AS string) AS {name}" for name in MASTER_COLUMNS)
     return without_missing_tokens(sheet.selectExpr(*columns))
@@ -41,7 +41,7 @@ def read_master_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     """``global_sample_id`` and its right ``clinical_id``, as text. Other columns are ignored."""
-    return _read_text_csv(spark, path).select("global_sample_id", "clinical_id")
+    return read_text_csv(spark, path).select("global_sample_id", "clinical_id")
 
 
 def read_exclusion_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +50,7 @@ def read_exclusion_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(str(path), lineSep="\n").select(F.col("value").alias("line_text"))
 
 
-def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Declare every column as text, so that ids keep their leading zeros. Differing headers are an error."""
     require_input(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NONCHARACTER)

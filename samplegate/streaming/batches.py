@@ -13,7 +13,7 @@ from samplegate.runtime.scratch import materialize
 from samplegate.sinks.store import Version
 from samplegate.sources.csv_manifests import read_csv_rows
 from samplegate.sources.workbooks import read_workbooks
-from samplegate.streaming.job import KeyedTable, StoredStreamJob
+from samplegate.streaming.job import KeyedTable, PrunedTable, StoredStreamJob
 
 
 class UploadIntake(StoredStreamJob):
@@ -26,11 +26,13 @@ class UploadIntake(StoredStreamJob):
         super().__init__(vocabularies.sparkSession, out)
         self.vocabulary = Vocabulary(vocabularies)
         self.batches = KeyedTable(self.store, "batches", ["study", "mid"])
+        self.samples = PrunedTable(self.store, "rows", self._of_current_uploads)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return chosen_uploads(stream)
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
+        self.samples.prune_if_due(version)
         workbooks = read_workbooks(batch.selectExpr("object_path AS path", "workbook AS content"))
         store_ingested(batch, workbooks, self.vocabulary, version)
         increments = version["verdicts"].selectExpr(
@@ -48,38 +50,37 @@ class UploadIntake(StoredStreamJob):
 
     def rows(self) -> DataFrame:
         """The stamped rows of each batch's current upload. A newer one replaces them all in one commit."""
-        current = self.result().selectExpr("object_path AS submission_id")
-        return self.appended("rows").join(current, "submission_id", "left_semi")
+        return self.samples.read()
+
+    def _of_current_uploads(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.result().selectExpr("object_path AS submission_id"), "submission_id", "left_semi")
 
 
 class LatestSubmissions(StoredStreamJob):
     """Keeps the curators' queue: the latest submission per family and batch, and how many claim that batch."""
 
-    output_mode = "update"
-
     def __init__(self, studies: DataFrame, out: str):
         super().__init__(studies.sparkSession, out)
         self.studies = studies
         self.queue = KeyedTable(self.store, "queue", BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # No watermark: a submission counts however late it arrives.
-        return (
-            with_family(stream, self.studies)
-            .groupBy(*BATCH)
-            .agg(
-                F.max(F.struct("submitted_at", "submission_id", "study", "object_path")).alias("latest"),
-                F.count("*").alias("n_claims"),
-                F.min("submitted_at").alias("first_submitted_at"),
-            )
-        )
+        return stream.drop("header_names")
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        latest = (f"latest.{name}" for name in ("submission_id", "study", "object_path", "submitted_at"))
-        self.queue.upsert(version, batch.select(*BATCH, *latest, "n_claims", "first_submitted_at"))
+        # Merged with the stored queue and not in operator state, so a submission counts however late it arrives.
+        claims = with_family(batch, self.studies).selectExpr(
+            *BATCH,
+            "struct(submitted_at, submission_id, study, object_path) AS latest",
+            "1L AS n_claims",
+            "submitted_at AS first_submitted_at",
+        )
+        merge = {"latest": F.max, "n_claims": F.sum, "first_submitted_at": F.min}
+        self.queue.accumulate(version, claims, *(aggregate(name).alias(name) for name, aggregate in merge.items()))
 
     def result(self) -> DataFrame:
-        return self.queue.read()
+        latest = (f"latest.{name}" for name in ("submission_id", "study", "object_path", "submitted_at"))
+        return self.queue.read().select(*BATCH, *latest, "n_claims", "first_submitted_at")
 
 
 class PublishedCatchUp(StoredStreamJob):
@@ -89,11 +90,13 @@ class PublishedCatchUp(StoredStreamJob):
         super().__init__(master.sparkSession, out)
         self.in_master = materialize(master_batches(master, studies))
         self.batches = KeyedTable(self.store, "batches", BATCH)
+        self.samples = PrunedTable(self.store, "rows", self._of_loaded_batches)
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         files = manifest_files(batch.selectExpr("file_path AS path", "saved_at", "csv_text AS content"))
         pending = lookup(files, self.in_master, BATCH, "left_anti")
-        rows = version.save("rows", read_csv_rows(pending))
+        self.samples.prune_if_due(version)
+        rows = version.save("rows", manifest_files(read_csv_rows(pending)))
         sizes = rows.groupBy("path").agg(
             F.count("*").alias("n_rows"), F.count_distinct("participant_id").alias("n_participants")
         )
@@ -116,4 +119,7 @@ class PublishedCatchUp(StoredStreamJob):
 
     def rows(self) -> DataFrame:
         """Exactly the rows of the loaded batches. The commit that withdraws a batch takes them out."""
-        return manifest_files(self.appended("rows")).join(self.result().where("status = 'loaded'"), BATCH, "left_semi")
+        return self.samples.read()
+
+    def _of_loaded_batches(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.result().where("status = 'loaded'"), BATCH, "left_semi")

@@ -1,14 +1,14 @@
 """What all streaming jobs share: exactly-once output, and keyed tables that grow by small updates."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samplegate.operators.frames import lookup
-from samplegate.runtime.scratch import dropping_intermediates
+from samplegate.runtime.scratch import dropping_intermediates, scratch_path
 from samplegate.sinks.store import Store, Version, read_together
 
 # How many micro-batches may store only their changes before one stores the whole table again.
@@ -33,6 +33,9 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result so far."""
         self.start(stream, availableNow=True).awaitTermination()
+        if not self.has_output():
+            # Nothing has arrived yet. An empty batch before the first gives the result its tables.
+            self.handle_batch(self.spark.createDataFrame([], self.prepare(stream).schema), -1)
         return self.result()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,6 +49,10 @@ class StreamJob(ABC):
     def handle_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Take one micro-batch. After a stop, Spark may deliver the last one again."""
 
+    @abstractmethod
+    def has_output(self) -> bool:
+        """Whether any micro-batch has been handled."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result over everything processed so far."""
@@ -66,6 +73,9 @@ class StoredStreamJob(StreamJob):
         with dropping_intermediates(), self.store.new_version(batch_no) as version:
             self.store_batch(batch, version)
 
+    def has_output(self) -> bool:
+        return self.store.latest() is not None
+
     def appended(self, name: str) -> DataFrame:
         """All rows that the micro-batches have written to table ``name``."""
         return read_together(self.store.versions(), name)
@@ -119,3 +129,49 @@ class KeyedTable:
             return rows
         latest = F.max_by(F.struct(*rows.columns), "_batch_no").alias("latest")
         return rows.groupBy(*self.keys).agg(latest).select("latest.*")
+
+
+class PrunedTable:
+    """A table in a store that micro-batches append to, and whose rows may stop being current.
+
+    ``current`` filters rows down to those that still count. Now and then those are stored together, and the
+    versions before are no longer read, so replaced rows do not pile up in the table.
+    """
+
+    def __init__(self, store: Store, name: str, current: Callable[[DataFrame], DataFrame]):
+        self.store = store
+        self.name = name
+        self.current = current
+        self._kept = f"kept_{name}"
+
+    def read(self) -> DataFrame:
+        return self.current(self.stored())
+
+    def stored(self) -> DataFrame:
+        """The rows that the last pruning kept, and all that were appended since."""
+        versions = self.store.since_last(self._kept)
+        appended = read_together(versions, self.name)
+        return appended.unionByName(versions[0][self._kept]) if self._kept in versions[0] else appended
+
+    def prune_if_due(self, version: Version) -> None:
+        """Store the current rows of all earlier versions in the open ``version``."""
+        if len(self.store.since_last(self._kept)) >= COMPACT_EVERY:
+            version.save(self._kept, self.read())
+
+
+class ShelvedTable:
+    """A large fixed table, reduced once and stored on shelves, so that a micro-batch opens only those it needs.
+
+    Rows with the same value of ``subject``, such as a study, share a shelf.
+    """
+
+    def __init__(self, table: DataFrame, subject: Column, n_shelves: int = 16):
+        self._shelf = F.pmod(F.xxhash64(subject), F.lit(n_shelves))
+        shelved, path = table.withColumn("shelf", self._shelf), scratch_path(table.sparkSession, "shelves")
+        shelved.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(path)
+        self._table = table.sparkSession.read.schema(shelved.schema).parquet(path)
+
+    def concerning(self, rows: DataFrame) -> DataFrame:
+        """At least the table's rows whose ``subject`` is that of one of ``rows``."""
+        shelves = [shelf for (shelf,) in rows.select(self._shelf).distinct().collect()]
+        return self._table.where(F.col("shelf").isin(shelves)).drop("shelf")

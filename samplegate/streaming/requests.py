@@ -1,15 +1,13 @@
 """Streaming jobs on requests to change the registry."""
 
-from itertools import pairwise
-from math import inf
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplegate.functions.names import utc_clock
 from samplegate.operators.requests import Requests
 from samplegate.plans.registry import Registry
-from samplegate.sinks.store import Version
+from samplegate.runtime.runs import bind_to_inputs
+from samplegate.sinks.store import Store, Version
 from samplegate.streaming.job import COMPACT_EVERY, KeyedTable, StoredStreamJob, StreamJob
 
 
@@ -26,7 +24,11 @@ class RegistryChanges(StreamJob):
         self.studies = studies
 
     def handle_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.registry.apply(Requests.from_log(batch), self.studies, rewrite=(batch_no + 1) % COMPACT_EVERY == 0)
+        is_due = len(self.registry.store.since_last("entries")) >= COMPACT_EVERY
+        self.registry.apply(Requests.from_log(batch), self.studies, rewrite=is_due)
+
+    def has_output(self) -> bool:
+        return any("verdicts" in version for version in self.registry.store.newest_first())
 
     def result(self) -> DataFrame:
         return self.registry.verdicts().select("request_id", "request_kind", "verdict", "n_changed")
@@ -34,18 +36,28 @@ class RegistryChanges(StreamJob):
     def backfill(self, log: DataFrame, n_slices: int) -> DataFrame:
         """Feed a stored ``log`` through the stream in slices of time, oldest first, and return the result.
 
-        A file stream takes files in the order they appear, whatever times they hold, so each slice is put
-        into the job's inbox only when the one before it is done.
+        A file stream takes files in the order they appear, whatever times they hold, so it is shown each slice
+        only when the one before it is done. The slices are stored once, all or none, and the stream remembers
+        which it has read. Called again after a stop it therefore goes on; with another log it raises
+        ``ChangedInputError``.
         """
-        inbox = f"{self.out}/inbox"
-        micros = F.unix_micros("requested_at")
-        shares = [place / n_slices for place in range(1, n_slices)]
-        cuts = log.select(micros.alias("micros")).approxQuantile("micros", shares, 0.01)
-        for number, (after, up_to) in enumerate(pairwise([-inf, *cuts, inf])):
-            log.where((micros > after) & (micros <= up_to)).write.parquet(f"{inbox}/slice-{number}")
-            arrivals = self.spark.readStream.schema(log.schema).parquet(f"{inbox}/*")
-            self.start(arrivals, availableNow=True).awaitTermination()
-        return self.result()
+        slices = Store(self.spark, f"{self.out}/slices")
+        bind_to_inputs(slices.root, [log], n_slices)
+        folder = (slices.latest() or _store_slices(log, n_slices, slices)).path("requests")
+        for n_shown in range(1, n_slices + 1):
+            shown = ",".join(map(str, range(n_shown)))
+            result = self.catch_up(self.spark.readStream.schema(log.schema).parquet(f"{folder}/slice={{{shown}}}/*"))
+        return result
+
+
+def _store_slices(log: DataFrame, n_slices: int, store: Store) -> Version:
+    micros = F.unix_micros("requested_at")
+    shares = [place / n_slices for place in range(1, n_slices)]
+    cuts = log.select(micros.alias("micros")).approxQuantile("micros", shares, 0.01)
+    number = sum(((micros > cut).eqNullSafe(True).cast("int") for cut in cuts), F.lit(0))
+    with store.new_version() as version:
+        version.save("requests", log.withColumn("slice", number), ["slice"])
+    return version
 
 
 class RequestActivity(StoredStreamJob):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplegate.functions.ids import study_of_participant
 from samplegate.functions.labels import all_labels
 from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
@@ -11,7 +12,7 @@ from samplegate.operators.rules import breaks_any, conditions_by_name, row_error
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.runtime.scratch import materialize
 from samplegate.sinks.store import Version
-from samplegate.streaming.job import KeyedTable, StoredStreamJob
+from samplegate.streaming.job import KeyedTable, ShelvedTable, StoredStreamJob
 from samplegate.template import ENTRY_COLUMNS, TRAIT_COLUMNS
 
 
@@ -42,7 +43,7 @@ class RegistryCheck(StoredStreamJob):
     def __init__(self, studies: DataFrame, registry: DataFrame, out: str):
         super().__init__(registry.sparkSession, out)
         self.studies = studies
-        self.registry = registry
+        self.registry = ShelvedTable(registry.select(*ENTRY_COLUMNS), F.col("study"))
         self.totals = KeyedTable(self.store, "totals", ["study"])
         self.affected = KeyedTable(self.store, "affected", ["study", "submission_id"])
 
@@ -53,7 +54,7 @@ class RegistryCheck(StoredStreamJob):
         # Stored so that Spark knows its size: a small batch picks its entries without shuffling the registry.
         samples = materialize(with_family(batch, self.studies))
         wanted = samples.selectExpr("study_family AS study", "sample_id").distinct()
-        checked = with_mismatch(samples, self.registry.join(wanted, wanted.columns, "left_semi"))
+        checked = with_mismatch(samples, self.registry.concerning(wanted).join(wanted, wanted.columns, "left_semi"))
         unmatched = version.save("unmatched", without_nulls(checked, "cause").select(*batch.columns, "cause"))
 
         affected = unmatched.select(*self.affected.keys).distinct()
@@ -77,9 +78,9 @@ class ParticipantConflicts(StoredStreamJob):
 
     def __init__(self, master: DataFrame, out: str):
         super().__init__(master.sparkSession, out)
-        self.master = master
         self.seen = KeyedTable(self.store, "seen", ["participant_id", *TRAIT_COLUMNS])
         self.conflicts = KeyedTable(self.store, "conflicts", ["participant_id", "column_name"])
+        self.master = ShelvedTable(self.prepare(master).distinct(), study_of_participant())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_nulls(stream, "participant_id").select(*self.seen.keys)
@@ -87,7 +88,7 @@ class ParticipantConflicts(StoredStreamJob):
     def store_batch(self, batch: DataFrame, version: Version) -> None:
         person = ["participant_id"]
         arrived = batch.selectExpr("*", "1L AS n_streamed", "false AS in_master")
-        in_master = lookup(self.master, arrived.select(*person).distinct(), person, "left_semi")
+        in_master = lookup(self.master.concerning(batch), arrived.select(*person).distinct(), person, "left_semi")
         samples = arrived.union(in_master.selectExpr(*self.seen.keys, "0L", "true"))
         merge = F.expr("sum(n_streamed) AS n_streamed"), F.expr("bool_or(in_master) AS in_master")
         variants = self.seen.accumulate(version, samples, *merge, touching=person)

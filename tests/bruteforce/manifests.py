@@ -13,7 +13,10 @@ from samplegate.template import (
     TRAIT_COLUMNS,
 )
 from tests.bruteforce.data import group, pick, states, values
-from tests.bruteforce.files import catalog, is_number, manifest_row, name_of, read_workbook
+from tests.bruteforce.files import catalog, edited_rows, is_number, manifest_row, name_of, read_workbook
+from tests.bruteforce.registry import in_turn, initial_state, replay
+
+first_state = cache(initial_state)
 
 RULE_ORDER = [
     "required_nulls",
@@ -72,21 +75,20 @@ def faults_by_row(data, rows):
 
 
 def findings(data, header, rows):
-    def extremes(peers, column):
-        ordered = sorted(values(peers, column), key=lambda value: (value is not None, value))
-        return [ordered[0], ordered[-1]]
+    def competing(peers, column, *finding):
+        return ((*finding, n_rows, value) for value, n_rows in Counter(row.get(column) for row in peers).items())
 
     for name in set(TEMPLATE_COLUMNS) ^ set(header) - {"modality", None}:
         yield "unexpected_columns" if name in header else "missing_columns", None, name, None, None, None
     cells = Counter((rule, row["study"], name, row[name]) for row in rows for rule, name in cell_faults(data, row))
     yield from ((*cell, n_rows, None) for cell, n_rows in cells.items())
     for rule, given, determined, peers in broken_groups(rows):
-        yield rule, peers[0]["study"], given, peers[0][given], len(peers), determined and extremes(peers, determined)
+        yield from competing(peers, determined, rule, peers[0]["study"], given, peers[0][given])
     if len(values(rows, "study")) > 1:
-        yield "several_studies", None, "study", None, len(rows), extremes(rows, "study")
+        yield from competing(rows, "study", "several_studies", None, "study", None)
     for arm, peers in group(rows, "study_arm").items():
         if arm is not None and len(values(peers, "diagnosis")) > 1:
-            yield "arm_diagnoses", None, "study_arm", arm, len(peers), extremes(peers, "diagnosis")
+            yield from competing(peers, "diagnosis", "arm_diagnoses", None, "study_arm", arm)
 
 
 def validate(data, header, rows):
@@ -154,13 +156,13 @@ def combine(data, submission, rows):
     return ("ok", expected, past + rows) if rows[0]["manifest_id"] == expected else ("out_of_sequence", expected, None)
 
 
-def reconcile(data, study, rows):
-    """The verdict and the unmatched rows."""
-    family = data.family(study)
-    if not data.entries_of[family]:
+def reconcile(data, study, rows, state=None):
+    """The verdict and the unmatched rows, against the given state of the registry or else its first."""
+    family, state = data.family(study), first_state(data) if state is None else state
+    if family not in state:
         return "unknown_study", None
     ids = ["sample_id", "global_sample_id", "clinical_id"]
-    known = {pick(entry, ids) for entry in data.entries_of[family]}
+    known = {(sample_id, *others[:2]) for sample_id, others in state[family].items()}
     if family != study:
         known = {(own, wide and wide.replace(f"{family}_", f"{study}_"), person) for own, wide, person in known}
         rows = [row for row in rows if row["study"] == study]
@@ -192,13 +194,14 @@ def audit(data, study, submitted, combined):
     return verdict, n_excluded, n_conflicts, unmatched
 
 
-def publish(data, submission, rows, taken):
+def publish(data, submission, rows, taken, state=None):
     """The verdict, the target path and the number of rows written. Adds to the ``taken`` paths."""
     name, family = name_of(submission), data.family(submission["study"])
     if not name:
         return "no_tag", None, 0
     path = f"{family}/{name}"
-    for verdict in validate(data, submission["header_names"], rows), reconcile(data, submission["study"], rows)[0]:
+    id_verdict, _ = reconcile(data, submission["study"], rows, state)
+    for verdict in validate(data, submission["header_names"], rows), id_verdict:
         if verdict != "ok":
             return verdict, path, 0
     if values(rows, "filename") != {name}:
@@ -344,3 +347,30 @@ def intake_to_publish(data):
         return "publish", verdict, n_conflicts, path if n_written else None, n_written
 
     return [(upload["object_path"], *take_through(upload)) for upload in chosen_in_order(data)]
+
+
+@states
+def register_to_publish(data):
+    taken, state, waiting = values(data.finalized_files, "file_path"), initial_state(data), in_turn(data)[::-1]
+    turns = replay(data, state)
+    for submission in sorted(data.submissions, key=lambda item: (item["submitted_at"], item["submission_id"])):
+        while waiting and waiting[-1]["requested_at"] <= submission["submitted_at"]:
+            waiting.pop()
+            next(turns)
+        rows = data.rows_of[submission["submission_id"]]
+        verdict, *written = publish(data, submission, rows, taken, state)
+        yield submission["submission_id"], verdict, size(reconcile(data, submission["study"], rows, state)[1]), *written
+
+
+@states
+def review_working_copies(data):
+    is_modified = {row[0]: row[-1] for row in edited_rows(data)}
+    audited = {row[0]: (row[1], row[3]) for row in audit_consistency(data)}
+    master_faults = group(validate_master_sheet(data), lambda fault: data.family(fault[0]))
+    for submission in data.submissions:
+        number, study = pick(submission, ["submission_id", "study"])
+        rows, (audit_verdict, n_conflicts) = data.rows_of[number], audited.get(number, (None, None))
+        base, ids = validate(data, submission["header_names"], rows), reconcile(data, study, rows)[0]
+        verdicts = base, ids, combine(data, submission, rows)[0], audit_verdict
+        rules = sorted(values(master_faults[data.family(study)], 1))
+        yield number, is_modified.get(number), *verdicts, n_conflicts, rules, base == ids == audit_verdict == "ok"

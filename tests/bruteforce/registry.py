@@ -4,9 +4,10 @@ import json
 import string
 from collections import Counter
 from datetime import UTC
-from itertools import pairwise
+from itertools import pairwise, product
 
-from tests.bruteforce.data import pick, states
+from samplegate.template import ENTRY_COLUMNS
+from tests.bruteforce.data import group, pick, states
 
 ID_CHARACTERS = set(string.ascii_letters + string.digits + " _-/().:=")
 
@@ -59,12 +60,15 @@ def initial_state(data):
     return state
 
 
+def in_turn(data, kinds=("add", "remove")):
+    answerable = (request for request in data.id_requests if request["request_kind"] in kinds)
+    return sorted(answerable, key=lambda request: (request["requested_at"], request["request_id"]))
+
+
 def replay(data, state, kinds=("add", "remove")):
     """Change ``state``, yielding each request, its verdict and the study of each entry it changed."""
-    for request in sorted(data.id_requests, key=lambda item: (item["requested_at"], item["request_id"])):
-        if request["request_kind"] in kinds:
-            is_addition = request["request_kind"] == "add"
-            yield request, *(add(state, request) if is_addition else remove(data, state, request))
+    for request in in_turn(data, kinds):
+        yield request, *(add(state, request) if request["request_kind"] == "add" else remove(data, state, request))
 
 
 def flat(state):
@@ -160,3 +164,81 @@ def registry_archive_changes(data):
                     kind = "added" if old is None else "removed" if new is None else "changed"
                     global_ids, clinical_ids = zip(old or (None, None), new or (None, None))
                     yield study, earlier, later, sample_id, kind, *global_ids, *clinical_ids
+
+
+@states
+def request_offences(data):
+    state = initial_state(data)
+    for request, verdict, _ in replay(data, state):
+        head = request["request_id"], verdict
+        if verdict == "unknown_ids":
+            for target in removal_targets(data, state, request["study"]):
+                listed = enumerate(request["sample_ids"], start=1)
+                yield from ((*head, no, target, "sample_id", one) for no, one in listed if one not in state[target])
+        elif request["request_kind"] == "add" and verdict != "added":
+            entries = [entry or dict.fromkeys(ENTRY_COLUMNS) for entry in request["entries"]]
+            for no, entry in enumerate(entries, start=1):
+                columns = columns_at_fault(verdict, entry, entries, state.get(entry["study"], {}))
+                yield from ((*head, no, entry["study"], column, entry[column]) for column in columns)
+
+
+def columns_at_fault(verdict, entry, entries, held):
+    def is_repeated(*columns):
+        return sum(pick(other, columns) == pick(entry, columns) for other in entries) > 1
+
+    match verdict:
+        case "missing_id":
+            return [name for name in ENTRY_COLUMNS[:3] if entry[name] is None]
+        case "duplicate_sample_id":
+            return ["sample_id"] * is_repeated("study", "sample_id")
+        case "duplicate_global_id":
+            return ["global_sample_id"] * is_repeated("global_sample_id")
+        case "wrong_prefix":
+            return ["global_sample_id"] * (not entry["global_sample_id"].startswith(entry["study"]))
+        case "bad_characters":
+            return [name for name in ("sample_id", "clinical_id") if is_unfit(entry[name])]
+    taken = {"sample_id": held, "global_sample_id": {ids[0] for ids in held.values()}}
+    return [name for name in taken if entry[name] in taken[name]]
+
+
+@states
+def registry_at_snapshot(data):
+    request_of = {(label, version_no): request_id for request_id, label, version_no, _ in snapshot_registry(data)}
+    asked = group(data.snapshot_lookups, lambda lookup: request_of.get(pick(lookup, ["snapshot_label", "version_no"])))
+    yield from ((lookup["lookup_id"], "unknown_snapshot", None, None, None, None) for lookup in asked[None])
+    state = initial_state(data)
+    turns = replay(data, state)
+    for request in in_turn(data):
+        for lookup in asked[request["request_id"]]:
+            wanted = {study: samples for study, samples in state.items() if lookup["study"] in (None, study)}
+            answers = [("ok", *entry[:4]) for entry in flat(wanted)] or [("empty", None, None, None, None)]
+            yield from ((lookup["lookup_id"], *answer) for answer in answers)
+        next(turns)
+
+
+@states
+def registry_change_impact(data):
+    first, final, removed_by = initial_state(data), initial_state(data), {}
+    for request, verdict, changed in replay(data, final):
+        for entry in product(set(changed), request["sample_ids"] or []) if verdict == "removed" else ():
+            removed_by.setdefault(entry, request["request_id"])
+
+    def gap(state, study, sample_id, global_id, clinical_id):
+        if (ids := state.get(data.family(study), {}).get(sample_id)) is None:
+            return "not_registered", None
+        spelt = ids[0] and ids[0].replace(f"{data.family(study)}_", f"{study}_")
+        names = [[None, "clinical_id_differs"], ["global_id_differs", "both_differ"]]
+        return names[spelt != global_id][ids[1] != clinical_id], ids[2]
+
+    exempt = {row["participant_id"] for row in data.master_samples if row["global_sample_id"] in data.excluded} - {None}
+    affected = Counter()
+    for row in data.master_samples:
+        study, sample_id, global_id, clinical_id = pick(row, ENTRY_COLUMNS)
+        corrections = [correction["clinical_id"] for correction in data.corrections_of[global_id]]
+        if len(corrections) == 1 and corrections != [None]:
+            (clinical_id,) = corrections
+        before, after = (gap(state, study, sample_id, global_id, clinical_id) for state in (first, final))
+        if global_id not in data.excluded and row["participant_id"] not in exempt and not before[0] and after[0]:
+            blamed = removed_by[data.family(study), sample_id], after[1]
+            affected[study, sample_id, row["manifest_id"], global_id, clinical_id, after[0], *blamed] += 1
+    return [(*sample, n_rows) for sample, n_rows in affected.items()]

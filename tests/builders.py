@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -9,6 +10,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -161,6 +163,13 @@ def package(rows_xml, strings_xml=""):
     return content.getvalue()
 
 
+def sample_folder(name="sf0.01"):
+    """Where a sample collection lies."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample collections", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 

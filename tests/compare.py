@@ -45,7 +45,7 @@ def assert_same_rows(actual, expected):
 def read_report(folder):
     """The header and the records of a CSV report, in the order of its parts."""
     headers, records = set(), []
-    for part in sorted(Path(folder).glob("part-*.csv")):
+    for part in sorted(Path(folder).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             header, *rest = csv.reader(text)
         headers.add(tuple(header))

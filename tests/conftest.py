@@ -1,21 +1,19 @@
-import os
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
-from pathlib import Path
 
 import pytest
 
 from samplegate.session import build_session
 from samplegate.sources.tables import Tables
-from tests.builders import write_collection
+from tests.builders import sample_folder, write_collection
 from tests.messy import messy_tables
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--collections",
-        default="sf0.01,messy-1",
+        default="sf0.01,odd,messy-1",
         help="what to compare the queries on: folders under TEST_DATA_DIR, 'empty', or generated 'messy-SEED'",
     )
 
@@ -42,7 +40,7 @@ def folder_of(spark, tmp_path_factory):
     def find(name):
         kind, _, seed = name.partition("-")
         if kind not in ("empty", "messy"):
-            return str(Path(os.environ["TEST_DATA_DIR"], name))
+            return sample_folder(name)
         tables = messy_tables(int(seed)) if kind == "messy" else {"vocabularies": []}
         return write_collection(tmp_path_factory.mktemp(name), **tables)
 

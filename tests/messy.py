@@ -96,6 +96,7 @@ class _Generator:
         self.rows["master_samples"].append({})
         for rows in self.rows.values():
             self.random.shuffle(rows)
+        self.add_lookups(n_families)
         return dict(self.rows, vocabularies=VOCABULARIES * 2)
 
     def chance(self, probability):
@@ -247,6 +248,15 @@ class _Generator:
                 correction = {"global_sample_id": row["global_sample_id"], "clinical_id": listed, "note": note}
                 self.rows["id_corrections"].append(correction)
 
+    def add_lookups(self, n_families):
+        for lookup_id in range(400):
+            family = f"F{self.random.randrange(n_families)}"
+            label = f"before_{self.one_of('add', 'add', f'rm_{family}')}_{self.some_moment():%Y%m%d_%H%M}"
+            version_no = self.one_of(None, 0, 1, 1, 2, self.random.randrange(100))
+            study = self.rarely(family, f"{family}-A", "STRAY", None, probability=0.12)
+            lookup = {"lookup_id": lookup_id, "snapshot_label": label, "version_no": version_no, "study": study}
+            self.rows["snapshot_lookups"].append(lookup)
+
     def add_archive(self, text):
         archive_id = 1000 - 3 * len(self.rows["registry_archives"])
         archive = {"archive_id": archive_id, "archived_at": self.some_moment(), "json_text": text}

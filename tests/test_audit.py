@@ -1,5 +1,6 @@
 """The audit's reports, on one study with a history and three submissions for its next batch."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -10,11 +11,9 @@ from samplegate.operators.participants import conflicting_participants
 from samplegate.operators.pools import OWNER, combined_rows, participant_pool
 from samplegate.plans.audit import audit, reconcile, store_wide_report
 from samplegate.plans.history import combine
-from samplegate.plans.standards import Standards
-from samplegate.sinks.reports import wide_conflict_reports
+from samplegate.plans.standards import Locations, Standards
 from samplegate.sinks.store import Store
 from samplegate.sources.tables import Tables
-from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unpack_published
 from tests.builders import entry_of, published, rows_of, sample, submission, write_collection
 from tests.compare import assert_same_rows, read_report
 
@@ -41,10 +40,10 @@ def jobs(spark, tmp_path_factory):
         id_corrections=[{"global_sample_id": mistyped["global_sample_id"], "clinical_id": "0003"}],
     )
     tables = Tables(spark, collection)
-    inputs = tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies
-    combined = combine(*inputs, unpack_published(tables), f"{folder}/combine")
-    lists = unpack_exclusions(tables), unpack_corrections(tables)
-    return combined, audit(combined, Standards.of(tables), *lists, f"{folder}/audit", COMPARED)
+    inputs = tables.submissions, tables.submitted_samples, tables.master_samples
+    locations = Locations.unpacked_from(tables)
+    combined = combine(*inputs, tables.studies, locations.published_root, f"{folder}/combine")
+    return combined, audit(*inputs, Standards.of(tables), locations, f"{folder}/audit", COMPARED)
 
 
 def test_the_history_is_stored_once_but_belongs_to_every_submission(jobs):
@@ -90,18 +89,42 @@ def test_the_long_reports_show_only_their_own_context(jobs):
     assert header[6:] == ["study_arm", "study_type", "diagnosis", "phenotype"]
 
 
-def test_the_wide_report_takes_any_text_as_a_replicate(spark, make_tables, out):
-    replicates = {"S1": "a", "s.`1": "b", "s1": "c", None: "d"}
-    rows = rows_of(1, *(sample(replicate_no=replicate, sex=sex) for replicate, sex in replicates.items()))
-    tables = make_tables(submissions=[submission(1)], submitted_samples=rows)
-    pool = participant_pool(tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies)
-    with Store(spark, out).new_version() as version:
-        store_wide_report(version, wide_report(pool, find_conflicts(pool, ["sex"]), ["sex"]))
-    header, (line,) = read_report(version.path("inconsistency_sex"))
-    assert dict(zip(header[2:6], line[2:6])) == {"sex_S1": "a", "sex_s.`1": "b", "sex_s1": "c", "sex_": "d"}
+@pytest.fixture
+def wide_files(spark, make_tables, out):
+    """Returns the records of each submission's wide report on ``sex``, given its value for each replicate."""
 
-    too_wide = wide_conflict_reports(version["wide_conflicts"], max_columns=3)["inconsistency_sex"]
-    assert too_wide.select("replicate_no", "value").collect() == list(replicates.items())
+    def write(*batches):
+        samples = [[sample(replicate_no=name, sex=sex) for name, sex in batch.items()] for batch in batches]
+        tables = make_tables(
+            submissions=[submission(no) for no in range(len(batches))],
+            submitted_samples=[row for no, rows in enumerate(samples) for row in rows_of(no, *rows)],
+        )
+        pool = participant_pool(tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies)
+        with Store(spark, out).new_version() as version:
+            store_wide_report(version, wide_report(pool, find_conflicts(pool, ["sex"]), ["sex"]))
+        paths = sorted(Path(version.path("inconsistency_sex")).iterdir())
+        return [list(csv.reader(path.read_text().splitlines())) for path in paths]
+
+    return write
+
+
+def test_the_wide_report_takes_any_text_as_a_replicate(wide_files):
+    ((header, line),) = wide_files({"S1": "a", "s.`1": "b", "s1": "c", None: "d"})
+    assert list(zip(header[2:-2], line[2:-2])) == [("sex_S1", "a"), ("sex_s.`1", "b"), ("sex_s1", "c"), ("sex_", "d")]
+
+
+def test_a_thousand_replicate_spellings_widen_only_their_own_submission_s_file(wide_files):
+    spellings = {f"tube {no:04d}": str(no) for no in range(1002)}
+    (header, line), (other_header, _) = wide_files(spellings, {"s1": "1", "s2": "2"})
+    assert dict(zip(header[2:-2], line[2:-2])) == {f"sex_{name}": sex for name, sex in spellings.items()}
+    assert other_header == ["submission_id", "participant_id", "sex_s1", "sex_s2", "replacing_value", "study"]
+
+
+def test_a_clash_with_the_history_counts_the_history_s_rows_too(jobs):
+    findings = jobs[1]["findings"].where("severity = 'error'").select("submission_id", "bad_value", "n_rows")
+    assert_same_rows(findings, [(3, "T2-1", 2)])
+    warnings = jobs[1]["findings"].where("severity = 'warning'").select("submission_id", "competing_value", "n_rows")
+    assert_same_rows(warnings, [(1, "healthy", 1), (1, "idiopathic PD", 3)])
 
 
 @pytest.mark.parametrize(("order", "proposal"), [("text", "Male"), ("numeric", "Female")])

@@ -75,3 +75,50 @@ def test_a_command_stores_its_output(spark, make_tables, tmp_path, out, command,
     assert main([*command.format(tables=tables.folder, files=files).split(), out]) == 0
     stored_at = f"{out}/plan" if command.startswith("publish") else out
     assert Store(spark, stored_at).latest()[table].count() == n_rows
+
+
+def test_a_refresh_keeps_a_batch_whose_file_has_since_left_the_tree(spark, make_tables, tmp_path, out):
+    tables, folder = make_tables(master_samples=[sample()]), tmp_path / "tree/ASH"
+    folder.mkdir(parents=True)
+    for mid in ("m2", "m3"):
+        (folder / f"ASH_{mid}.csv").write_text(csv_text(grid([sample(mid=mid)])))
+        main(["refresh-master", f"--tables={tables.folder}", f"--published={folder.parent}", f"--out={out}"])
+        (folder / f"ASH_{mid}.csv").unlink()
+    assert sorted(row.manifest_id for row in Store(spark, out).latest()["samples"].collect()) == ["m1", "m2", "m3"]
+
+
+def test_from_a_json_registry_and_a_list_of_ids_to_a_published_working_copy(spark, make_tables, tmp_path, capsys):
+    earlier, newer = sample(1, 1), sample(1, 2, mid="m2", race_for_qc="White")
+    original = upload("new", [newer | {"age": "60"}], mid="m2")
+    tables = make_tables(
+        master_samples=[earlier],
+        submissions=[submission(1, mid="m2", object_path=original["object_path"])],
+        submitted_samples=rows_of(1, newer),
+    )
+    contents = {
+        "json/ids.json": b'{"ASH": {"T1-1": ["ASH_000001_s1", "0001"], "spare": ["ASH_x", null]}}',
+        "add.csv": csv_text(grid([newer], list(entry_of(newer)))).encode(),
+        "remove.csv": b"sample_id\nspare\n",
+        f"bucket/{original['object_path']}": original["workbook"],
+        "tree/ASH/notes.txt": b"",
+        "exclusions": b"",
+        "corrections": b"global_sample_id,clinical_id\n",
+    }
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+
+    def run(command):
+        assert main(command.replace("@", f"{tmp_path}/").replace("--tables", f"--tables={tables.folder}").split()) == 0
+        return capsys.readouterr().out
+
+    assert "|unmatched_ids|1" in run("reconcile --tables --registry=@json --out=@reconciled")
+    run("import-registry --documents=@json --out=@registry")
+    assert "|added" in run("add-ids --tables --store=@registry --ids=@add.csv --request-id=1")
+    assert "|removed" in run("remove-ids --tables --store=@registry --study=ASH --ids=@remove.csv --request-id=2")
+    assert "|edited_copy|1" in run("validate --tables --originals=@bucket --out=@validated")
+    assert "|error" not in run("validate-master --tables --out=@master")
+    lists = "--exclusions=@exclusions --corrections=@corrections"
+    assert "|ok" in run(f"audit --tables --published=@tree {lists} --registry=@registry --out=@audited")
+    assert len(list(tmp_path.glob("audited/*/inconsistency_race_for_qc/*.csv"))) == 1
+    assert "|published|1" in run("publish --tables --published=@tree --registry=@registry --out=@published")

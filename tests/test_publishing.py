@@ -1,17 +1,21 @@
 import csv
+import json
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from samplegate.plans.intake import Locations, intake
+from samplegate.plans.intake import intake
 from samplegate.plans.publish import publish
-from samplegate.plans.standards import Standards
+from samplegate.plans.register import RegistryFiles, register_and_publish
+from samplegate.plans.standards import Locations, Standards
+from samplegate.runtime.runs import ChangedInputError
 from samplegate.sinks.store import Store
+from samplegate.sources.id_lists import unpack_id_lists
 from samplegate.sources.unpack import unpack_corrections, unpack_exclusions, unpack_uploads
 from samplegate.template import TEMPLATE_COLUMNS
-from tests.builders import TAG, entry_of, rows_of, sample, submission, upload
-from tests.compare import assert_same_rows, read_tree
+from tests.builders import TAG, addition, entry_of, removal, rows_of, sample, submission, upload
+from tests.compare import assert_same_rows, read_report, read_tree
 
 HEADER = list(reversed(TEMPLATE_COLUMNS))
 SAMPLES = [sample(2, remarks='say "redo",\r\ntwice\\'), sample(1, remarks=" é ")]
@@ -42,13 +46,13 @@ def run(make_tables, tmp_path):
         id_registry=[entry_of(row) for row in (*SAMPLES, sample(study="ELM"))],
     )
 
-    def run_in(name, **options):
+    def run_in(name, edit=lambda rows: rows, **options):
         tree = tmp_path / name
         if not tree.exists():
             (tree / "ASH").mkdir(parents=True)
             for mid in ("m2", "m3"):
                 (tree / path_of(mid)).write_bytes(b"older")
-        inputs = tables.submissions, tables.submitted_samples, Standards.of(tables)
+        inputs = tables.submissions, edit(tables.submitted_samples), Standards.of(tables)
         return publish(*inputs, str(tree), f"{tree}-run", **options)["verdicts"].select("submission_id", "verdict")
 
     return run_in
@@ -81,6 +85,14 @@ def test_a_run_ends_with_the_same_tree_wherever_it_stopped(run, tmp_path, fail_i
     assert {path: path.stat().st_mtime_ns for path in tree.rglob("*")} == written_at
 
 
+def test_changed_input_is_refused_under_an_old_output_folder_but_reordered_input_is_not(run):
+    run("tree", max_files=0)
+    assert_same_rows(run("tree", lambda rows: rows.repartition(3), max_files=0), VERDICTS)
+    swap = {"remarks": "alternative_id1", "alternative_id1": "remarks"}
+    with pytest.raises(ChangedInputError):
+        run("tree", lambda rows: rows.toDF(*(swap.get(name, name) for name in rows.columns)))
+
+
 def test_a_file_that_appears_after_planning_is_not_replaced(run, tmp_path):
     run("tree", max_files=0)
     (tmp_path / "tree" / path_of("m1")).write_bytes(b"put there by hand")
@@ -98,8 +110,8 @@ def test_a_restarted_intake_does_not_take_its_own_files_for_history(spark, make_
     )
     (tmp_path / "tree" / "ASH").mkdir(parents=True)
     lists = unpack_exclusions(tables), unpack_corrections(tables)
-    locations = Locations(unpack_uploads(tables), str(tmp_path / "tree"), *lists)
-    start = partial(intake, tables.uploads, tables.master_samples, Standards.of(tables), locations, out)
+    others = Standards.of(tables), unpack_uploads(tables), Locations(str(tmp_path / "tree"), *lists), out
+    start = partial(intake, tables.uploads, tables.master_samples, *others)
     for step in ("audit", "_record_outcomes"):
         with fail_in(f"samplegate.plans.intake.{step}"):
             start()
@@ -115,3 +127,33 @@ def test_a_restarted_intake_does_not_take_its_own_files_for_history(spark, make_
     assert read_tree(tmp_path / "tree").keys() == {"ASH", path_of("m2")}
     assert len(Store(spark, f"{out}/ingest").versions()) == len(Store(spark, f"{out}/publish/receipts").versions()) == 1
     assert Path(Store(spark, f"{out}/audit").latest().path("inconsistency_race_for_qc")).exists()
+    with pytest.raises(ChangedInputError):
+        intake(tables.uploads.limit(1), tables.master_samples, *others)
+
+
+def test_registering_and_publishing_restarts_and_writes_the_registry_back(spark, make_tables, tmp_path, out, fail_in):
+    row = sample(clinical_id="007")
+    tables = make_tables(
+        id_requests=[addition(2, entry_of(row)), removal(3, "ASH", "T1-1"), addition(4, entry_of(sample(9), clinical_id=""))],
+        submissions=[submission(no) for no in (1, 2, 3)],
+        submitted_samples=[listed for no in (1, 2, 3) for listed in rows_of(no, row)],
+    )
+    (tmp_path / "tree/ASH").mkdir(parents=True)
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json/ids.json").write_text('{"ASH": {}, "ELM": {}}')
+    inputs = tables.submissions, tables.submitted_samples, tables.studies, tables.vocabularies
+    files = RegistryFiles(f"{tmp_path}/json", *unpack_id_lists(tables))
+    start = partial(register_and_publish, *inputs, files, f"{tmp_path}/tree", out)
+    with fail_in("samplegate.plans.register.write_registry_documents"):
+        start()
+
+    version = start()
+    verdicts = version["outcomes"].select("submission_id", "verdict")
+    assert_same_rows(verdicts, [(1, "unmatched_ids"), (2, "published"), (3, "unmatched_ids")])
+    assert sorted(line[0] for line in read_report(version.path("unmatched_ids"))[1]) == ["1", "3"]
+    documents = [json.loads(path.read_bytes()) for path in sorted(Path(version.path("documents")).iterdir())]
+    assert documents == [{"ASH": {"T9-1": ["ASH_000009_s1", ""]}}, {"ELM": {}}]
+    assert len(Store(spark, f"{out}/registry").versions()) == 2
+    (tmp_path / "json/ids.json").write_text('{"ASH": {}}')
+    with pytest.raises(ChangedInputError):
+        start()

@@ -5,6 +5,7 @@ from samplegate.operators.archives import Archives
 from samplegate.operators.replay import answer_requests
 from samplegate.operators.requests import Requests
 from samplegate.plans.registry import Registry
+from samplegate.runtime.tasks import map_records
 from samplegate.sources.tables import Tables
 from tests.bruteforce import EXPECTED, Data
 from tests.bruteforce.registry import initial_state, removal_targets, replay
@@ -53,6 +54,23 @@ def test_a_long_chain_of_overlapping_requests(make_tables):
     assert_answered_as_if_in_order(answer(tables, max_claims_per_task=10), tables.folder)
 
 
+def test_only_the_shared_ids_of_large_chained_requests_are_walked(make_tables, monkeypatch):
+    requests = [addition(no, *(entry(f"{1999 * no + place}") for place in range(2000))) for no in range(30)]
+    tables, n_walked = make_tables(id_requests=requests), []
+
+    def counting(rows, *arguments):
+        n_walked.append(rows.count())
+        return map_records(rows, *arguments)
+
+    monkeypatch.setattr(claims, "map_records", counting)
+    answers = answer(tables)
+    expected = [(no, "already_registered", 0) if no % 2 else (no, "added", 2000) for no in range(30)]
+    assert_same_rows(answers.verdicts.select("request_id", "verdict", "n_changed"), expected)
+    assert answers.offences.count() == 2 * 15
+    # Both ids of a request's first and last entry, and one row for all the rest.
+    assert 0 < sum(n_walked) <= 30 * 5
+
+
 def test_a_storm_of_retries_needs_no_ordered_pass(make_tables, monkeypatch):
     monkeypatch.delattr(claims, "_decide_in_order")
     tables = make_tables(id_requests=[addition(no, entry("1")) for no in range(2000)])
@@ -125,6 +143,9 @@ def test_every_snapshot_can_be_read_back_across_versions_and_a_restore(make_tabl
         assert sorted(row.sample_id for row in registry.snapshot(label, version_no).collect()) == list(ids)
     with pytest.raises(KeyError):
         registry.snapshot(adding, 4)
+    lookups = [{"lookup_id": no, "snapshot_label": label, "version_no": version} for no, label, version, _ in expected]
+    answers = registry.look_up(make_tables(snapshot_lookups=lookups).snapshot_lookups)
+    assert_same_rows(answers.select("lookup_id", "sample_id"), [(no, one) for no, *_, ids in expected for one in ids])
 
 
 def test_restoring_twice_is_restoring_once_and_keeps_the_earlier_state(messy, out):

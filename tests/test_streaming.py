@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from samplegate.plans.registry import Registry
+from samplegate.runtime.runs import ChangedInputError
 from samplegate.sources.tables import Tables
 from samplegate.streaming.batches import LatestSubmissions, PublishedCatchUp, UploadIntake
 from samplegate.streaming.requests import RegistryChanges, RequestActivity
 from samplegate.streaming.samples import ParticipantConflicts, RegistryCheck, RowChecks
+from tests.builders import addition, entry_of, published, removal, sample
 from tests.compare import assert_same_rows, expected_rows
 
 N_DELIVERIES = 4
@@ -21,6 +23,7 @@ N_DELIVERIES = 4
 def feed(spark, messy, tmp_path, monkeypatch):
     """Delivers a table in parts, restarting the job for each. One micro-batch is delivered twice."""
     monkeypatch.setattr("samplegate.streaming.job.COMPACT_EVERY", 2)
+    monkeypatch.setattr("samplegate.streaming.requests.COMPACT_EVERY", 2)
 
     def run(make_job, name, order_by=None):
         table = pq.read_table(f"{messy.folder}/{name}.parquet")
@@ -101,3 +104,73 @@ def test_registry_changes(messy, feed, out):
     job = feed(lambda: RegistryChanges(registry, messy.studies, out), "id_requests", ["requested_at", "request_id"])
     assert_same_rows(job.result(), expected_rows("stream_registry_changes", messy.folder))
     assert_same_rows(registry.entries(), expected_rows("replay_registry_requests", messy.folder))
+
+
+def test_a_backfill_that_is_stopped_in_and_between_all_slices_ends_like_an_unbroken_one(make_tables, out, fail_in):
+    entry = entry_of(sample())
+    tables = make_tables(id_requests=[addition(no, entry) if no % 3 else removal(no, "ASH", "T1-1") for no in range(9)])
+    registry = Registry.create(tables.id_registry, f"{out}/registry")
+
+    def backfill(change=lambda job: job, log=tables.id_requests):
+        return change(RegistryChanges(registry, tables.studies, out)).backfill(log, n_slices=3)
+
+    def stopping_after_new_work(job):
+        def handle(batch, batch_no):
+            RegistryChanges.handle_batch(job, batch, batch_no)
+            if batch_no not in stopped_in:
+                stopped_in.append(batch_no)
+                raise RuntimeError("stopped")
+
+        job.handle_batch = handle
+        return job
+
+    stopped_in = []
+    with fail_in("samplegate.sinks.store.read_together"):
+        backfill()
+    for _ in range(3):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            backfill(stopping_after_new_work)
+        with fail_in("samplegate.streaming.requests.RegistryChanges.result"):
+            backfill()
+    assert stopped_in == [0, 1, 2]
+    assert_same_rows(backfill(), expected_rows("stream_registry_changes", tables.folder))
+    with pytest.raises(ChangedInputError):
+        backfill(log=tables.id_requests.limit(2))
+
+
+def test_a_late_batch_opens_no_version_before_the_last_compaction(make_tables, out, monkeypatch):
+    monkeypatch.setattr("samplegate.streaming.requests.COMPACT_EVERY", 2)
+    log = [addition(0, entry_of(sample())), removal(1, "ASH", "T1-1"), removal(2, "ASH", "T1-1")]
+    tables = make_tables(id_requests=log)
+    job = RegistryChanges(Registry.create(tables.id_registry, out), tables.studies, out)
+    for batch_no in range(2):
+        job.handle_batch(tables.id_requests.where(f"request_id = {batch_no}"), batch_no)
+    for version in job.registry.store.versions()[:-1]:
+        # Corrupted on purpose, to show that it is not opened.
+        Path(version.location, "_COMMITTED").write_text("not JSON")
+    job.handle_batch(tables.id_requests, 2)
+    assert_same_rows(job.registry.store.latest()["verdicts"].select("request_id", "verdict"), [(2, "unknown_ids")])
+
+
+def test_withdrawn_rows_leave_the_stored_table(make_tables, out, monkeypatch):
+    monkeypatch.setattr("samplegate.streaming.job.COMPACT_EVERY", 2)
+    paths = ["ASH/ASH_m1.csv", "ASH/ASH_copy_m1.csv", "ASH/ASH_m2.csv"]
+    tables = make_tables(finalized_files=[published(path, sample()) for path in paths])
+    job = PublishedCatchUp(tables.master_samples, tables.studies, out)
+    for batch_no, path in enumerate(paths):
+        job.handle_batch(tables.finalized_files.where(f"file_path = '{path}'"), batch_no)
+    assert_same_rows(job.samples.stored().select("path"), [(paths[2],)])
+
+
+@pytest.mark.parametrize(
+    ("name", "make_job"),
+    [
+        ("id_requests", lambda tables, out: RequestActivity(tables.spark, out)),
+        ("id_requests", lambda tables, out: RegistryChanges(Registry.create(tables.id_registry, out), tables.studies, out)),
+        ("submitted_samples", lambda tables, out: RowChecks(tables.vocabularies, out)),
+        ("submissions", lambda tables, out: LatestSubmissions(tables.studies, out)),
+    ],
+)
+def test_a_stream_over_an_empty_folder_returns_no_rows(spark, make_tables, tmp_path, out, name, make_job):
+    (tmp_path / f"{name}.parquet").mkdir()
+    assert make_job(make_tables(), out).catch_up(Tables(spark, str(tmp_path)).stream(name)).collect() == []

@@ -44,9 +44,10 @@ def check(make_tables):
 
 def test_one_manifest_stops_at_its_first_error_but_lists_all(check):
     with pytest.raises(ManifestError, match="identity: clinical_id='0001'") as raised:
-        check(sample(1), sample(2, clinical_id="0001", age=">89"))
-    findings = raised.value.findings.select("rule_name", "bad_value", "competing_values")
-    assert_same_rows(findings, [("identity", "0001", ["ASH_000001", "ASH_000002"]), ("age", ">89", None)])
+        check(sample(1), sample(2, clinical_id="0001", age=">89"), sample(3, clinical_id="0001"))
+    findings = raised.value.findings.select("rule_name", "bad_value", "competing_value")
+    competing = [("identity", "0001", f"ASH_00000{person}") for person in (1, 2, 3)]
+    assert_same_rows(findings, [*competing, ("age", ">89", None)])
 
 
 def test_a_wrongly_cased_column_is_missing(check):
@@ -59,7 +60,8 @@ def test_only_a_master_may_hold_several_studies(check):
     with pytest.raises(ManifestError, match="several_studies"):
         check(*samples)
     warnings = check(*samples, change=lambda manifest: manifest.withColumn("age", F.lit(61.5)), is_master=True)
-    assert_same_rows(warnings.select("rule_name", "severity"), [("arm_diagnoses", "warning")])
+    expected = [("arm_diagnoses", "warning", diagnosis) for diagnosis in ("idiopathic PD", "early PD")]
+    assert_same_rows(warnings.select("rule_name", "severity", "competing_value"), expected)
 
 
 def test_validation_keeps_warnings_apart_and_summarizes_what_passes(make_tables, out):
