@@ -18,10 +18,10 @@ from samplegate.llm.byte_bpe import ID_TYPE, ByteBpe
 from samplegate.llm.corpus import text_string
 from samplegate.llm.packing_plan import Pattern, plan_sequences
 from samplegate.llm.tasks import stored_step, with_fields
-from samplegate.operators.ordering import with_total_before
+from samplegate.operators.ordering import with_position
 from samplegate.runtime.scratch import materialize
 
-_SLOT_COLUMNS = ("length", "first_turn", "n_turns", "copies", "first_sequence", "first_offset")
+_SLOT_COLUMNS = ("length", "n_before", "n_places", "copies", "first_sequence", "first_offset")
 
 
 def cut_pieces(docs: DataFrame, vocabulary: ByteBpe, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -43,33 +43,21 @@ def cut_pieces(docs: DataFrame, vocabulary: ByteBpe, capacity: int = 2048, end_i
     return with_fields(docs, cut, [text_string()], fields).select("doc_id", F.inline("pieces"))
 
 
-@stored_step
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 and leave no gaps.
 
-    Only ``length`` is needed, and must lie between 1 and ``capacity``. The other columns are carried along.
+    Only ``length`` is needed, and must lie between 1 and ``capacity``. The other columns are stored once
+    and shuffled once, to meet their places.
+
     Pieces of one length are dealt out in the order of a digest of their rows, which mixes the sources and
     does not depend on how the input is partitioned. Repeated rows each get a place of their own.
     """
-    rows = materialize(pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row")))
-    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(rows.groupBy(fitting_length).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
-
-    planned = pd.DataFrame(_slots(plan_sequences(counts, capacity)), columns=_SLOT_COLUMNS, dtype="int64")
-    slots = pieces.sparkSession.createDataFrame(planned, ", ".join(f"{name} bigint" for name in _SLOT_COLUMNS))
-    # The place in the stored table only tells repeated rows apart.
-    lots = rows.select("*", F.xxhash64("row").alias("lot"), "_metadata.file_name", "_metadata.row_index")
-    in_turn = with_total_before(lots, ["length"], ["lot", "file_name", "row_index"], F.lit(1), "turn")
-    # The capacity bounds the size of the plan, whatever the number of pieces.
-    placed = in_turn.join(F.broadcast(slots), "length").where("turn >= first_turn AND turn < first_turn + n_turns")
-    own_columns = pieces.drop("sequence_id", "offset").columns
-    return placed.select(
-        *(F.col("row")[name].alias(name) for name in own_columns),
-        F.expr("first_sequence + (turn - first_turn) DIV copies AS sequence_id"),
-        F.expr("first_offset + (turn - first_turn) % copies * length AS offset"),
-    )
+    row = F.struct("*")
+    ticket = F.col("length").cast("bigint"), F.xxhash64(row), F.monotonically_increasing_id()
+    rows = materialize(pieces.select(*ticket, row).toDF("length", "lot", "row_id", "row"))
+    placed = rows.join(_places(rows.drop("row"), capacity), "row_id")
+    own_columns = (F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns)
+    return placed.select(*own_columns, "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -81,6 +69,23 @@ def assemble(packed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", ids.alias("ids"), "n_tokens", F.col("parts.offset").alias("offsets"))
 
 
+@stored_step
+def _places(tickets: DataFrame, capacity: int) -> DataFrame:
+    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(tickets.groupBy(fitting_length).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
+
+    planned = pd.DataFrame(_slots(plan_sequences(counts, capacity)), columns=_SLOT_COLUMNS, dtype="int64")
+    slots = tickets.sparkSession.createDataFrame(planned, ", ".join(f"{name} bigint" for name in _SLOT_COLUMNS))
+    in_turn = with_position(tickets, ["length"], ["lot", "row_id"], "turn")
+    # The capacity bounds the size of the plan, whatever the number of pieces.
+    offered = in_turn.join(F.broadcast(slots), "length").withColumn("place", F.expr("turn - n_before - 1"))
+    return offered.where("place >= 0 AND place < n_places").selectExpr(
+        "row_id", "first_sequence + place DIV copies AS sequence_id", "first_offset + place % copies * length AS offset"
+    )
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, which of that length's pieces it takes and where it puts them."""
     n_taken, first_sequence = Counter(), 0
