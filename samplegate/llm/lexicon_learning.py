@@ -95,7 +95,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> DataFrame:
     leaning = materialize(words.union(added_up(stems)).where(leans_toxic))
 
     # A stem that stands for no more than one of its extensions would only add words that were never seen.
-    shorter = F.when(F.col("term").endswith(ANY_ENDING), F.expr("left(term, length(term) - 2)")).otherwise(F.col("term"))
+    shorter = F.regexp_replace("term", rf".[{ANY_ENDING}]\z", "")
     needless = leaning.withColumn("term", F.concat(shorter, F.lit(ANY_ENDING)))
     needed = leaning.join(needless, leaning.columns, "left_anti")
     return needed.orderBy(F.expr("n_toxic * n_toxic / n").desc(), "term").limit(max_terms)

@@ -1,9 +1,7 @@
 """Small made-up corpora, and the odd rows that every operator has to take."""
 
-import os
 import random
 import re
-from pathlib import Path
 
 from samplegate.llm.tables import SCHEMAS
 
@@ -62,10 +60,6 @@ def write_tables(spark, folder, **tables):
     return str(folder)
 
 
-def sample_folder(name="sf0.01"):
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
-
-
 def component_ids(ids, links):
     """For each row, the smallest id that is not null among the rows that ``links`` connect it to, by row number."""
     groups = [{row} for row in range(len(ids))]

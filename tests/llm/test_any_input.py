@@ -42,7 +42,7 @@ def test_foreign_columns_do_not_disturb(docs, name):
     operator, result, expected = OPERATORS[name]
     output = operator(docs)
     assert len(set(output.columns)) == len(output.columns)
-    assert_same_rows(output.selectExpr("doc_id", result), enumerate(expected))
+    assert_same_rows(output.selectExpr(output.columns[0], result), enumerate(expected))
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -17,7 +17,8 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import odd_documents, write_tables
 
 AWKWARD = st.lists(
-    st.sampled_from([*"ab1'stl.,!_ \n\t\r\x1c\x85 　é漢。²🙂", "  ", "'re", "'ll", "<|endoftext|>"]), max_size=60
+    st.sampled_from([*"ab1'stl.,!_ \n\t\r\x1c\x85\xa0\u3000é漢。²🙂", "  ", "'re", "'ll", "<|endoftext|>"]),
+    max_size=60,
 ).map("".join)
 
 
@@ -64,7 +65,7 @@ def test_a_tokenizer_file_of_another_kind_is_refused():
         ByteBpe.from_tokenizer_file(tokenizer_path("word_bpe_49k.json"))
 
 
-@pytest.mark.parametrize("unit", ["a", " ", "7", "-", "　"])
+@pytest.mark.parametrize("unit", ["a", " ", "7", "-", "\u3000"])
 def test_a_run_of_a_million_characters_comes_back(vocabulary, unit):
     text = f"x{unit * 1_100_000}y"
     assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
@@ -77,7 +78,9 @@ def test_the_round_trip_of_odd_rows(spark, tmp_path, library):
         return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in digests)
 
     result = queries.bpe_round_trip(spark, write_tables(spark, tmp_path, documents=odd_documents()))
-    assert result.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    )
     assert_same_rows(result, [expected(*row) for row in odd_documents()])
 
 

@@ -7,8 +7,9 @@ from samplegate.llm import queries
 from samplegate.llm.embeddings import group_near_duplicates
 from samplegate.llm.product_codes import ProductCode, design_code
 from samplegate.llm.tables import read_table
+from tests.builders import sample_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import component_ids, sample_folder
+from tests.llm.corpora import component_ids
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 

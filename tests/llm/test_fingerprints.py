@@ -31,7 +31,8 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
         for side, weights in enumerate(pair)
         for trial in range(300)
     ]
-    prints = fingerprint_texts(spark.createDataFrame(rows, ["case", "trial", "side", "text"]), ["case", "trial", "side"])
+    keys = ["case", "trial", "side"]
+    prints = fingerprint_texts(spark.createDataFrame(rows, [*keys, "text"]), keys)
     pairs = prints.groupBy("case", "trial").agg(F.min("fingerprint").alias("one"), F.max("fingerprint").alias("other"))
     estimates = pairs.select("case", likeness(F.col("one"), F.col("other"))).collect()
     for case, pair in enumerate(WEIGHTS):

@@ -8,8 +8,9 @@ import pytest
 from samplegate.llm import queries
 from samplegate.llm.minhash import MinHash, drop_near_duplicates, group_near_duplicates
 from samplegate.llm.tables import read_table
+from tests.builders import sample_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import component_ids, documents, odd_documents, prose, sample_folder, words_of, write_tables
+from tests.llm.corpora import component_ids, documents, odd_documents, prose, words_of, write_tables
 
 
 def shingles_of(text):

@@ -15,8 +15,9 @@ from samplegate.llm.byte_bpe import ByteBpe, decode
 from samplegate.llm.packing import assemble, cut_pieces, pack
 from samplegate.llm.packing_plan import best_fit, plan_sequences
 from samplegate.llm.tables import read_table, tokenizer_path
+from tests.builders import sample_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_documents, prose, sample_folder, write_tables
+from tests.llm.corpora import documents, odd_documents, prose, write_tables
 
 COUNTS = st.dictionaries(st.integers(1, 40), st.integers(1, 30))
 
@@ -75,7 +76,8 @@ def test_sample_documents_and_odd_rows_are_packed_tightly(spark, tmp_path):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, end in enumerate(sorted(range(len(ids), 0, -2048))):
             part = ids[max(0, end - 2048) : end]
-            expected.append((doc_id, piece, end - len(part), len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
+            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
+            expected.append((doc_id, piece, end - len(part), len(part), checksum))
 
     result = queries.sequence_packing(spark, write_tables(spark, tmp_path, documents=rows))
     assert result.schema.simpleString() == (

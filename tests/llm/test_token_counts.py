@@ -7,8 +7,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from samplegate.llm import queries
 from samplegate.llm.tables import read_table, tokenizer_path
 from samplegate.llm.token_counts import UnigramVocabulary, count_tokens
+from tests.builders import sample_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_documents, sample_folder, write_tables
+from tests.llm.corpora import documents, odd_documents, write_tables
 
 
 def library_counts(vocabulary, rows):
@@ -22,7 +23,8 @@ def library_counts(vocabulary, rows):
 
 
 def test_counts_of_sample_documents_and_odd_rows(spark, tmp_path):
-    rows = [*read_table(spark, sample_folder("sf0.001"), "documents").select("doc_id", "text").collect(), *odd_documents()]
+    samples = read_table(spark, sample_folder("sf0.001"), "documents").select("doc_id", "text")
+    rows = [*samples.collect(), *odd_documents()]
     vocabulary = UnigramVocabulary.from_model_file(tokenizer_path("piece_bpe_32k.model"))
     counted = queries.token_counts(spark, write_tables(spark, tmp_path, documents=rows))
     assert_same_rows(counted, library_counts(vocabulary, rows))

@@ -9,8 +9,9 @@ from samplegate.llm import queries
 from samplegate.llm.lexicon_learning import learn_lexicon
 from samplegate.llm.tables import read_table
 from samplegate.llm.toxicity import Lexicon, Matcher, drop_toxic, score_toxicity
+from tests.builders import sample_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_documents, prose, sample_folder, write_tables
+from tests.llm.corpora import documents, odd_documents, prose, write_tables
 
 LEXICON = Lexicon({"idiot": 4.0, "scum": 3.0, "trash": 1.0, "moron*": 2.0, "shut up": 0.5})
 
@@ -21,7 +22,8 @@ def counts(text, lexicon=LEXICON):
 
 
 @pytest.mark.parametrize(
-    "text", ["IDIOT!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ídïôt", "id​i­ot", "id!ot", "(idiot)", "i̶diot"]
+    "text",
+    ["IDIOT!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ídïôt", "id\u200bi\xadot", "id!ot", "(idiot)", "i̶diot"],
 )
 def test_disguises_are_folded(text):
     assert counts(f"you {text} there") == {"idiot": 1}
@@ -76,7 +78,8 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
     rows = [(n, f"{prose(n, 30, 40)} {'blarg' * (n % 5 == 0)} {'flurb' * (n % 7 == 0)}") for n in range(100, 400)]
     is_held_out = {n: zlib.crc32(str(n).encode()) % 4 == 2 for n, _ in rows}
     labels = [(n, 0, int(n % (7 if is_held_out[n] else 5) == 0)) for n, _ in rows]
-    result = queries.toxicity_scores(spark, write_tables(spark, tmp_path, documents=rows + odd_documents(), labels=labels))
+    folder = write_tables(spark, tmp_path, documents=rows + odd_documents(), labels=labels)
+    result = queries.toxicity_scores(spark, folder)
     assert result.where("score BETWEEN 0 AND 1 AND held_out IS NOT NULL").count() == len(rows + odd_documents())
     expected = [(n, is_held_out[n], int(n % 5 == 0)) for n, _ in rows]
     assert_same_rows(result.where("doc_id BETWEEN 100 AND 400").drop("score"), expected)
