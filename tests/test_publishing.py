@@ -132,9 +132,9 @@ def test_a_restarted_intake_does_not_take_its_own_files_for_history(spark, make_
 
 
 def test_registering_and_publishing_restarts_and_writes_the_registry_back(spark, make_tables, tmp_path, out, fail_in):
-    row = sample(clinical_id="007")
+    row, without_clinical_id = sample(clinical_id="007"), entry_of(sample(9), clinical_id="")
     tables = make_tables(
-        id_requests=[addition(2, entry_of(row)), removal(3, "ASH", "T1-1"), addition(4, entry_of(sample(9), clinical_id=""))],
+        id_requests=[addition(2, entry_of(row)), removal(3, "ASH", "T1-1"), addition(4, without_clinical_id)],
         submissions=[submission(no) for no in (1, 2, 3)],
         submitted_samples=[listed for no in (1, 2, 3) for listed in rows_of(no, row)],
     )

@@ -70,7 +70,8 @@ def test_no_flipped_bit_in_the_zip_directory_stops_the_other_workbooks(spark, tm
     content = workbook([["sample_id"], ["T1"]])
     bits = range(8 * content.index(b"PK\x01\x02"), 8 * len(content))
     for bit in bits:
-        (tmp_path / str(bit)).write_bytes((int.from_bytes(content, "little") ^ 1 << bit).to_bytes(len(content), "little"))
+        flipped = int.from_bytes(content, "little") ^ (1 << bit)
+        (tmp_path / str(bit)).write_bytes(flipped.to_bytes(len(content), "little"))
     (tmp_path / "good").write_bytes(content)
     workbooks = read_workbooks(list_tree(spark, tmp_path), tmp_path)
     assert workbooks.files.count() == len(bits) + 1
@@ -115,8 +116,10 @@ def test_stray_quotes_give_the_parser_s_records_at_every_block_size(spark, tmp_p
     for name, text in texts.items():
         (tmp_path / name).write_bytes(f'"sample_id",remarks\n{text}'.encode("utf-8-sig"))
         reader = csv.reader(io.StringIO(text, newline=""))
-        expected += [(name, 1 + reader.line_num, *(cell or None for cell in [*cells, ""][:2])) for cells in reader if cells]
-    assert_same_rows(read_csv_rows(list_tree(spark, tmp_path), tmp_path, ["sample_id", "remarks"], block_bytes), expected)
+        for cells in filter(None, reader):
+            expected.append((name, 1 + reader.line_num, *(cell or None for cell in [*cells, ""][:2])))
+    rows = read_csv_rows(list_tree(spark, tmp_path), tmp_path, ["sample_id", "remarks"], block_bytes)
+    assert_same_rows(rows, expected)
 
 
 def test_the_standard_vocabularies_are_those_of_the_sample_collections(spark, folder_of):

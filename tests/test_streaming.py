@@ -162,11 +162,15 @@ def test_withdrawn_rows_leave_the_stored_table(make_tables, out, monkeypatch):
     assert_same_rows(job.samples.stored().select("path"), [(paths[2],)])
 
 
+def changes_to_a_new_registry(tables, out):
+    return RegistryChanges(Registry.create(tables.id_registry, f"{out}/registry"), tables.studies, out)
+
+
 @pytest.mark.parametrize(
     ("name", "make_job"),
     [
         ("id_requests", lambda tables, out: RequestActivity(tables.spark, out)),
-        ("id_requests", lambda tables, out: RegistryChanges(Registry.create(tables.id_registry, out), tables.studies, out)),
+        ("id_requests", changes_to_a_new_registry),
         ("submitted_samples", lambda tables, out: RowChecks(tables.vocabularies, out)),
         ("submissions", lambda tables, out: LatestSubmissions(tables.studies, out)),
     ],
