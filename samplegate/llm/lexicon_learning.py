@@ -64,7 +64,9 @@ def learn_lexicon(
 @stored_step
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     verdicts = without_nulls(labels, "doc_id", "toxic").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS is_toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Thinned out first, so that the task which takes the top does not get that many from every partition.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(verdicts.count() or 1))
+    chosen = verdicts.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.groupBy("doc_id", "is_toxic").agg(F.max(text_string()).alias("text"))
 
