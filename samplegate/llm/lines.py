@@ -70,7 +70,8 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
 @stored_step
 def _repeated_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     split = keyed(docs, F.split(text_string(), "\n").alias("lines"))
-    written = split.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    numbered = split.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line"))
+    written = numbered.where(F.col("line").rlike(r"\S"))
     lines = materialize(
         written.withColumn("n_chars", F.length("line")).select(
             F.struct(*_PLACE).alias("place"),
@@ -121,10 +122,10 @@ def _possible_neighbours(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every line that has an earlier one within ``max_edits`` edits.
 
-    A variant remembers the gaps where its characters were deleted. Two lines with the same variant are as many
-    edits apart, at most, as they have gaps between them, since a gap of both is one substitution. Lines with
-    the same variant and gaps are therefore interchangeable, and only the earliest of them is a candidate. That
-    bounds a line's candidates by its length, however many lines share a variant.
+    A variant remembers the gaps where its characters were deleted. Two lines with the same variant are at most
+    as many edits apart as they have gaps between them, since a gap of both is one substitution. Lines that agree
+    in the variant, their number of gaps and the gaps in common are therefore interchangeable, and only the
+    earliest is a candidate. So a variant has a few candidates, however many lines share it.
     """
     gaps = [f"gap_{number}" for number in range(max_edits)]
 
@@ -135,12 +136,16 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     variants = expand_rows(lines.select("line_id", "line"), list_variants, fields)
     spread = variants.groupBy("variant").agg((F.min("line_id") < F.max("line_id")).alias("is_shared"))
     shared = lookup(variants, spread.where("is_shared"), ["variant"], "left_semi")
-    own_gaps = F.array_remove(F.array(*gaps).cast("array<bigint>"), -1).alias("gaps")
     own_line = F.struct("place", "line_id").alias("own")
-    met = materialize(shared.join(lines, "line_id").select("variant", own_gaps, own_line))
-
-    earliest = met.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(F.min("own").alias("other"))
-    pairs = met.join(earliest, "variant").where(f"other < own AND size(array_union(gaps, other_gaps)) <= {max_edits}")
+    met = materialize(shared.join(lines, "line_id").select("variant", *gaps, own_line))
+
+    choices = (chosen for size in range(max_edits + 1) for chosen in combinations(gaps, size))
+    subsets = [F.array_remove(F.array(*chosen).cast("array<bigint>"), -1) for chosen in choices]
+    common = F.explode(F.array_distinct(F.array(*subsets)))
+    offers = met.select("variant", common.alias("common"), F.size(subsets[-1]).alias("n_gaps"), "own")
+    earliest = offers.groupBy("variant", "common", F.col("n_gaps").alias("n_others")).agg(F.min("own").alias("other"))
+    is_within_bound = F.expr("n_gaps + n_others - size(common)") <= max_edits
+    pairs = offers.join(earliest, ["variant", "common"]).where(is_within_bound & F.expr("other < own"))
     candidates = pairs.selectExpr("own.line_id", "other.line_id AS other_id").distinct()
     texts = candidates.join(lines, "line_id").join(lines.selectExpr("line_id AS other_id", "line AS other"), "other_id")
     both = [F.col("line"), F.col("other")]

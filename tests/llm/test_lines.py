@@ -67,3 +67,10 @@ def test_thousands_of_lines_with_one_variant_leave_the_first(spark):
     rows = [(n, f"Chapter {chr(0x4E00 + n)} of the book") for n in range(20_000)]
     result = remove_repeated_lines(documents(spark, rows))
     assert_same_rows(result.where("n_removed = 0").select("doc_id"), [(0,)])
+
+
+def test_long_runs_of_one_character_meet_in_linear_time(spark):
+    rule = "=" * 100_000
+    rows = enumerate([rule, f"{rule}=", f"{rule[:500]}-{rule[501:]}", f"{rule}==="])
+    result = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(result.select("doc_id", "n_removed"), enumerate([0, 1, 1, 0]))
