@@ -9,7 +9,7 @@ ones gets little.
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import replace
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from samplegate.runtime.tasks import map_records
 
 _MIN_STEM_LENGTH = 4
 _MAX_WORD_LENGTH = 40
-_EXAMPLES_PER_COUNT = 4096
+_WORDS_PER_COUNT = 1 << 18
 
 # A candidate is seen in toxic examples at least so often, and in at least this share of all its sightings.
 _MIN_TOXIC_SIGHTINGS = 2
@@ -76,11 +76,13 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> DataFrame:
     folding = Folding(keeps_accents=True)
 
     def count_words(records: Iterator[tuple]) -> Iterator[tuple]:
-        for batch in batched(records, _EXAMPLES_PER_COUNT):
+        for first in records:
             in_all, in_toxic = Counter(), Counter()
-            for text, is_toxic in batch:
+            for text, is_toxic in chain([first], records):
                 in_all.update(words := set(folding.words(text)))
                 in_toxic.update(words if is_toxic else ())
+                if len(in_all) >= _WORDS_PER_COUNT:
+                    break
             yield from ((word, in_toxic[word], n) for word, n in in_all.items() if len(word) <= _MAX_WORD_LENGTH)
 
     def added_up(counts: DataFrame) -> DataFrame:

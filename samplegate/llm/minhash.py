@@ -30,6 +30,9 @@ from samplegate.llm.tasks import stored_step, with_fields
 from samplegate.operators.frames import lookup
 from samplegate.runtime.scratch import materialize
 
+# In a tile a node counts as at least this many shingles, which bounds the number of very short texts there.
+_LEAST_NODE_SIZE = 64
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -182,9 +185,10 @@ def _tiles(members: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame
     unsettled = lookup(members, crowds.where("n > 1"), ["bucket"], "inner").select("crowd", "node", "component")
     mixed = materialize(unsettled.distinct()).join(sets, "node").withColumn("is_inner", F.expr("component = crowd"))
 
+    size = f"greatest(n_shingles, {_LEAST_NODE_SIZE})"
     layout = mixed.groupBy("crowd").agg(
-        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE NOT is_inner) / {tile_shingles}) AS n_outer"),
-        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE is_inner) / {tile_shingles}) AS n_inner"),
+        F.expr(f"ceil(sum({size}) FILTER (WHERE NOT is_inner) / {tile_shingles}) AS n_outer"),
+        F.expr(f"ceil(sum({size}) FILTER (WHERE is_inner) / {tile_shingles}) AS n_inner"),
     )
     dealt = lookup(mixed, layout, ["crowd"]).selectExpr(
         "*",
