@@ -1,8 +1,13 @@
 """From raw documents to packed training sequences, in five stages (see ``samplegate.llm.stages``)."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from samplegate.llm import stages
+from samplegate.llm.packing import assemble
+from samplegate.runtime.scratch import dropping_intermediates
+from samplegate.session import build_session
 
 STAGES = [
     ("toxicity", stages.drop_toxic_documents),
@@ -16,3 +21,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder, and return the packed pieces with their token ids."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+@dropping_intermediates()
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new Parquet folder for the training sequences")
+    options = parser.parse_args()
+    assemble(run(build_session(), options.tables)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
