@@ -66,6 +66,17 @@ def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return shared.groupBy(*KEY).agg(F.sort_array(F.collect_set("run")).alias("runs"))
 
 
+def settle_open_windows(found: DataFrame) -> DataFrame:
+    """Keep the rows that a task has found repeated, and those whose ``open_window`` a smaller ``rank`` has too.
+
+    A task leaves a window open, under a digest of it, if other tasks may have met the same one.
+    """
+    undecided = found.where("open_window IS NOT NULL")
+    firsts = undecided.groupBy("open_window").agg(F.min("rank").alias("first_rank"))
+    later = lookup(undecided, firsts, ["open_window"]).where("rank > first_rank").drop("first_rank")
+    return found.where("open_window IS NULL").union(later)
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the half-open spans that overlap or touch. There must be at least one."""
     order = np.argsort(starts)

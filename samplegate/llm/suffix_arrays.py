@@ -16,13 +16,11 @@ from itertools import batched, chain, count
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from samplegate.llm.corpus import KEY, KEY_FIELDS
-from samplegate.llm.repeats import Minimisers, cut_spans, per_document, with_shared_runs
+from samplegate.llm.repeats import Minimisers, cut_spans, per_document, settle_open_windows, with_shared_runs
 from samplegate.llm.tasks import stored_step
-from samplegate.operators.frames import lookup
 from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records
 
@@ -49,12 +47,7 @@ def _repeated_spans(docs: DataFrame, min_words: int, chunk_size: int) -> DataFra
     suffixes = materialize(_sampled_suffixes(docs, min_words))
     suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     fields = f"{KEY_FIELDS}, start bigint, end bigint, open_window binary"
-    found = materialize(map_records(suffix_array, compare, fields))
-
-    undecided = found.where("open_window IS NOT NULL")
-    firsts = undecided.groupBy("open_window").agg(F.min("rank").alias("first_rank"))
-    across_chunks = lookup(undecided, firsts, ["open_window"]).where("rank > first_rank").drop("first_rank")
-    return per_document(found.where("open_window IS NULL").union(across_chunks))
+    return per_document(settle_open_windows(materialize(map_records(suffix_array, compare, fields))))
 
 
 def _sampled_suffixes(docs: DataFrame, min_words: int) -> DataFrame:

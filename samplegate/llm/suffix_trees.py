@@ -4,7 +4,7 @@ The suffix tree of a corpus fits in no task, but the subtree under a long enough
 
 1. Passages that may be repeated are cut out of the documents, and equal passages are kept once. A suffix
    outside them ends in a leaf before the depth of ``min_words``, and is under no deep node.
-2. Suffixes are counted by prefix, and a prefix with too many is lengthened until it has few enough.
+2. A prefix that too many suffixes begin with is *crowded*, and is lengthened until it has few enough.
 3. The prefixes are dealt into groups of about ``group_size`` suffixes, and a task builds a group's subtrees
    from the top down. An internal node at the depth of ``min_words`` is a window that occurs several times.
 4. A suffix link leads from such a node to that of the next window. Following the links as far as they stay
@@ -14,7 +14,7 @@ Edges span ranges of words that triple with each level, and are labelled with a
 A suffix therefore travels as a handful of numbers.
 """
 
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import ceil
 
 import numpy as np
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.llm.corpus import KEY, KEY_FIELDS
-from samplegate.llm.digests import RangeDigests, word_digests
-from samplegate.llm.repeats import Minimisers, cut_spans, merge_spans, per_document, with_shared_runs
+from samplegate.llm.digests import RangeDigests, scramble, word_digests
+from samplegate.llm.repeats import Minimisers, cut_spans, merge_spans, per_document, settle_open_windows, with_shared_runs
 from samplegate.llm.tasks import expand_rows, stored_step
 from samplegate.operators.frames import lookup
 from samplegate.runtime.scratch import materialize
@@ -35,6 +35,12 @@ _LEAF = ("rank", "passage_key", "offset")
 # No prefix gets more than this share of a group, so that dealing prefixes out by digest fills groups evenly.
 _MAX_PREFIX_SHARE = 0.25
 
+# The table of crowded prefixes goes to every task. Rather than outgrow this per level, it lets groups grow.
+_MAX_CROWDED_PREFIXES = 1 << 20
+
+# Prefixes are planned from every n-th suffix, with an n at which a crowded one is seen about this often.
+_SIGHTINGS_OF_A_CROWD = 64
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, group_size: int = 1 << 18) -> DataFrame:
     """Cut out every passage of at least ``min_words`` words that also stands in a document with a smaller id.
@@ -52,8 +58,7 @@ def _repeated_spans(docs: DataFrame, min_words: int, group_size: int) -> DataFra
     passages = materialize(
         places.groupBy("passage", "n_words").agg(F.min("rank").alias("rank")).withColumn("digest", _digest())
     )
-    n_suffixes = passages.agg(F.sum(F.col("n_words") - min_words + 1)).first()[0] or 0
-    leaves = _repeated_leaves(_suffixes(passages, min_words), ceil(n_suffixes / group_size) or 1, group_size)
+    leaves = _repeated_leaves(passages.withColumn("passage_key", F.xxhash64("digest")), min_words, group_size)
 
     firsts = passages.selectExpr("digest", "rank AS first_rank")
     narrow = places.select(*KEY, "first_word", "n_words", _digest().alias("digest"))
@@ -85,59 +90,88 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     return map_records(with_shared_runs(docs, min_words), cut_out, fields)
 
 
-def _suffixes(passages: DataFrame, min_words: int) -> DataFrame:
-    """One row per suffix of at least ``min_words`` words: its ``_LEAF`` and the edge labels on its path."""
-    depths = [0]
-    while depths[-1] < min_words:
-        depths.append(min(3 * depths[-1] or 1, min_words))
-
-    def label_paths(rank: int, passage_key: int, passage: bytes):
-        words = passage.split()
-        ranges, n_suffixes = RangeDigests(word_digests(words)), len(words) - min_words + 1
-        labels = [ranges.sliding(below - above)[above:][:n_suffixes] for above, below in pairwise(depths)]
-        yield rank, passage_key, np.arange(n_suffixes), *np.array(labels).view(np.int64)
-
-    fields = ", ".join(f"{name} bigint" for name in (*_LEAF, *(f"edge_to_{depth}" for depth in depths[1:])))
-    return expand_rows(passages.select("rank", F.xxhash64("digest"), "passage"), label_paths, fields)
+def _repeated_leaves(passages: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    """The leaves under a deep node that also has a leaf of a smaller rank.
 
-
-def partition_by_prefix(suffixes: DataFrame, edges: list[str], max_suffixes: float) -> tuple[DataFrame, DataFrame]:
-    """Give each suffix the digest of its shortest ``prefix`` that at most ``max_suffixes`` suffixes begin with.
-
-    Returns those suffixes, and the ones whose whole path is more frequent than that. The latter need no
-    subtree, since their prefix is a deep node already. They come with its smallest rank as ``first_rank``.
+    A window that is crowded itself cannot be split by a longer prefix. Its leaves are dealt over all groups,
+    and an aggregation settles among those that come first in theirs.
     """
-    placed = suffixes.withColumns({"prefix": F.lit(0).cast("bigint"), "first_rank": F.lit(0)})
-    is_crowded = F.col("first_rank").isNotNull()
-    for edge in edges:
-        placed = placed.withColumn("prefix", F.when(is_crowded, F.xxhash64("prefix", edge)).otherwise(F.col("prefix")))
-        lengthened = placed.where(is_crowded).groupBy("prefix")
-        counts = lengthened.agg(F.count("*").alias("n"), F.min("rank").alias("first_rank"))
-        crowded = materialize(counts.where(F.col("n") > max_suffixes).drop("n"))
-        if crowded.isEmpty():
-            return placed, placed.where(F.lit(False))
-        placed = lookup(placed.drop("first_rank"), crowded, ["prefix"])
-    return placed.where(~is_crowded), placed.where(is_crowded)
-
-
-def _repeated_leaves(suffixes: DataFrame, n_groups: int, group_size: int) -> DataFrame:
-    """The leaves under a deep node that also has a leaf of a smaller rank."""
-    edges = suffixes.drop(*_LEAF).columns
-    in_subtrees, under_crowded_nodes = partition_by_prefix(suffixes, edges, _MAX_PREFIX_SHARE * group_size)
+    n_suffixes = passages.agg(F.sum(F.col("n_words") - min_words + 1)).first()[0] or 1
+    n_groups = ceil(n_suffixes / group_size)
+    max_suffixes = max(_MAX_PREFIX_SHARE * group_size, n_suffixes / _MAX_CROWDED_PREFIXES)
+    crowded = crowded_prefixes(passages, min_words, max_suffixes)
+    edges = [f"edge_to_{depth}" for depth in _depths(min_words)[1:]]
+
+    def deal_suffixes(rank: int, passage_key: int, passage: bytes):
+        labels = edge_labels(passage, min_words)
+        prefixes, is_crowded = shortest_prefixes(labels, crowded)
+        groups = np.where(is_crowded, prefixes ^ passage_key, prefixes) % n_groups
+        yield groups, rank, passage_key, np.arange(len(groups)), *labels
 
     def search_subtrees(group: pa.Table) -> pa.Table:
-        leaves, nodes = deep_nodes([group[edge].to_numpy() for edge in edges])
+        labels = np.array([group[edge].to_numpy() for edge in edges])
+        leaves, nodes = deep_nodes(labels)
         ranks = group["rank"].to_numpy()[leaves]
         first_ranks = np.full(len(group), np.iinfo(np.int64).max)
         np.minimum.at(first_ranks, nodes, ranks)
-        return group.select(_LEAF).take(leaves[ranks > first_ranks[nodes]])
+        is_repeated = np.zeros(len(group), bool)
+        is_repeated[leaves] = ranks > first_ranks[nodes]
+        windows, is_crowded = shortest_prefixes(labels, crowded)
+        found = group.select(_LEAF).append_column("open_window", pa.array(windows, mask=is_repeated))
+        return found.filter(is_repeated | is_crowded)
+
+    fields = ", ".join(f"{name} bigint" for name in ("group", *_LEAF, *edges))
+    groups = expand_rows(passages.select("rank", "passage_key", "passage"), deal_suffixes, fields).groupBy("group")
+    found = groups.applyInArrow(search_subtrees, ", ".join(f"{name} bigint" for name in (*_LEAF, "open_window")))
+    return settle_open_windows(materialize(found))
+
+
+def edge_labels(passage: bytes, min_words: int) -> np.ndarray:
+    """By level and suffix, the labels on the paths of a passage's suffixes of at least ``min_words`` words."""
+    words = passage.split()
+    ranges, n_suffixes = RangeDigests(word_digests(words)), len(words) - min_words + 1
+    levels = [ranges.sliding(below - above)[above:][:n_suffixes] for above, below in pairwise(_depths(min_words))]
+    return np.array(levels).view(np.int64)
+
 
-    groups = in_subtrees.select(F.pmod("prefix", F.lit(n_groups)).alias("group"), *_LEAF, *edges).groupBy("group")
-    found = groups.applyInArrow(search_subtrees, suffixes.select(*_LEAF).schema)
-    return found.union(under_crowded_nodes.where("rank > first_rank").select(*_LEAF))
+def crowded_prefixes(passages: DataFrame, min_words: int, max_suffixes: float) -> np.ndarray:
+    """The sorted digests of the prefixes that more than about ``max_suffixes`` suffixes begin with.
+
+    Like the bounds of a range partitioning, they are estimates that decide only which task gets a suffix.
+    """
+    stride = ceil(max_suffixes / _SIGHTINGS_OF_A_CROWD)
+
+    def sight(passage_key: int, passage: bytes):
+        yield (_prefixes(edge_labels(passage, min_words)[:, passage_key % stride :: stride]).ravel(),)
+
+    sighted = passages.where(F.pmod("passage_key", F.lit(stride)) <= F.col("n_words") - min_words)
+    counts = expand_rows(sighted.select("passage_key", "passage"), sight, "prefix bigint").groupBy("prefix").count()
+    return np.sort(counts.where(F.col("count") * stride > max_suffixes).toArrow()["prefix"].to_numpy())
+
+
+def shortest_prefixes(labels: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's shortest prefix that is not ``crowded``, or else its whole path, and whether it is the latter."""
+    prefixes = _prefixes(labels)
+    is_crowded = np.searchsorted(crowded, prefixes, "left") < np.searchsorted(crowded, prefixes, "right")
+    is_all_crowded = is_crowded.all(axis=0)
+    levels = np.where(is_all_crowded, len(labels) - 1, is_crowded.argmin(axis=0))
+    return prefixes[levels, np.arange(len(levels))], is_all_crowded
+
+
+def _prefixes(labels: np.ndarray) -> np.ndarray:
+    """By level and suffix, a digest of the path down to there."""
+    paths = accumulate(labels.view(np.uint64), lambda above, edge: scramble(above) + edge)
+    return np.array(list(paths)).view(np.int64)
+
+
+def _depths(min_words: int) -> list[int]:
+    depths = [0]
+    while depths[-1] < min_words:
+        depths.append(min(3 * depths[-1] or 1, min_words))
+    return depths
 
 
-def deep_nodes(labels_by_level: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def deep_nodes(labels_by_level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Grow the tree of some suffixes level by level, and return those under its deepest internal nodes.
 
     At each level a node's suffixes go to one child per edge label. A child with one suffix is a leaf and grows

@@ -3,18 +3,21 @@ import random
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from samplegate.llm import queries, suffix_arrays, suffix_trees
+from tests.builders import sample_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_documents, prose, rank_of, sample_folder, words_of
+from tests.llm.corpora import documents, odd_documents, prose, rank_of, words_of
 
 METHODS = pytest.mark.parametrize("method", [suffix_trees, suffix_arrays], ids=["trees", "arrays"])
 
 
 def brute_force(rows, min_words):
     """Per row its id, kept words, number of words and removed positions, from a table of all windows."""
-    windows_of = lambda words: [tuple(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
+
+    def windows_of(words):
+        return [tuple(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
+
     first_rank = {}
     for doc_id, text in sorted(rows, key=lambda row: rank_of(row[0])):
         for window in windows_of(words_of(text)):
@@ -71,15 +74,17 @@ def test_small_tasks_and_hot_windows_change_nothing(spark, many_partitions, meth
 
 
 def test_a_prefix_grows_only_until_it_has_few_enough_suffixes(spark):
-    paths = [(1, n, 0) for n in range(3)] + [(2, n % 2, n) for n in range(6)] + [(3, 3, 3)] * 4
-    suffixes = spark.createDataFrame([(rank, *path) for rank, path in enumerate(paths)], ["rank", "a", "b", "c"])
-    placed, crowded = suffix_trees.partition_by_prefix(suffixes, ["a", "b", "c"], max_suffixes=3)
-    groups = placed.groupBy("prefix").agg(F.sort_array(F.collect_list("rank"))).drop("prefix")
-    assert_same_rows(groups, [([0, 1, 2],), ([3, 5, 7],), ([4, 6, 8],)])
-    assert_same_rows(crowded.select("rank", "first_rank"), [(rank, 9) for rank in range(9, 13)])
+    texts = [f"a {n} x x" for n in range(3)] + [f"b {n % 2} x {n}" for n in range(6)] + ["c c c c"] * 4
+    passages = spark.createDataFrame([(0, 4, text.encode()) for text in texts], ["passage_key", "n_words", "passage"])
+    crowded = suffix_trees.crowded_prefixes(passages, min_words=4, max_suffixes=3)
+    labels = np.hstack([suffix_trees.edge_labels(text.encode(), 4) for text in texts])
+    prefixes, is_crowded = suffix_trees.shortest_prefixes(labels, crowded)
+    groups = sorted(np.flatnonzero(prefixes == prefix).tolist() for prefix in set(prefixes))
+    assert groups == [[0, 1, 2], [3, 5, 7], [4, 6, 8], [9, 10, 11, 12]]
+    assert np.flatnonzero(is_crowded).tolist() == groups[-1]
 
 
 def test_deep_nodes_hold_the_suffixes_with_equal_paths():
     paths = np.array([[1, 5, 7], [2, 5, 7], [1, 5, 7], [1, 5, 8], [2, 6, 7], [2, 6, 7]])
-    suffixes, nodes = suffix_trees.deep_nodes(list(paths.T))
+    suffixes, nodes = suffix_trees.deep_nodes(paths.T)
     assert sorted(sorted(suffixes[nodes == node]) for node in set(nodes)) == [[0, 2], [4, 5]]
