@@ -77,7 +77,7 @@ def settle_open_windows(found: DataFrame) -> DataFrame:
     return found.where("open_window IS NULL").union(later)
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the half-open spans that overlap or touch. There must be at least one."""
     order = np.argsort(starts)
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
@@ -99,7 +99,7 @@ def cut_spans(docs: DataFrame, spans_per_document: DataFrame) -> DataFrame:
     def cut(text: bytes | None, spans: list[dict] | None) -> tuple:
         if not spans:
             return text, len((text or b"").split()), 0, []
-        starts, ends = merge_spans(*np.array([(span["start"], span["end"]) for span in spans]).T)
+        starts, ends = _merge_spans(*np.array([(span["start"], span["end"]) for span in spans]).T)
         words = _WORD_AND_SPACE.findall(text)
         indent = text[: len(text) - len(text.lstrip())]
         kept = (b"".join(words[start:end]) for start, end in zip([0, *ends], [*starts, len(words)]))

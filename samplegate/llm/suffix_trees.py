@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from samplegate.llm.corpus import KEY, KEY_FIELDS
 from samplegate.llm.digests import RangeDigests, scramble, word_digests
-from samplegate.llm.repeats import Minimisers, cut_spans, merge_spans, per_document, settle_open_windows, with_shared_runs
+from samplegate.llm.repeats import Minimisers, cut_spans, per_document, settle_open_windows, with_shared_runs
 from samplegate.llm.tasks import expand_rows, stored_step
 from samplegate.operators.frames import lookup
 from samplegate.runtime.scratch import materialize
@@ -41,6 +41,9 @@ _MAX_CROWDED_PREFIXES = 1 << 20
 # Prefixes are planned from every n-th suffix, with an n at which a crowded one is seen about this often.
 _SIGHTINGS_OF_A_CROWD = 64
 
+# A passage is cut at one minimiser in this many, chosen by content, so that near copies have equal passages.
+_RUNS_PER_PASSAGE = 3
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, group_size: int = 1 << 18) -> DataFrame:
     """Cut out every passage of at least ``min_words`` words that also stands in a document with a smaller id.
@@ -76,13 +79,15 @@ def _digest() -> Column:
 
 
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every longest stretch of windows whose minimisers are shared, with its words joined by single spaces."""
+    """The stretches of windows whose minimisers are shared, with their words joined by single spaces."""
 
     def cut_out(records):
         for rank, text_key, text, runs in records:
             words, runs = text.split(), np.array(runs)
-            starts = Minimisers(words, min_words).starts
-            for first, beyond in zip(*merge_spans(starts[runs], starts[runs + 1])):
+            chosen = Minimisers(words, min_words)
+            is_cut = (np.diff(runs) > 1) | (chosen.seeds[runs[1:]] % _RUNS_PER_PASSAGE == 0)
+            first_runs, last_runs = runs[np.append(True, is_cut)], runs[np.append(is_cut, True)]
+            for first, beyond in zip(chosen.starts[first_runs].tolist(), chosen.starts[last_runs + 1].tolist()):
                 passage = words[first : beyond + min_words - 1]
                 yield rank, text_key, first, len(passage), b" ".join(passage)
 
