@@ -38,7 +38,9 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Give each row of ``docs`` the other columns of ``results``, which has at most one row per ``KEY``."""
     names = [name for name in results.columns if name not in KEY]
     own_rank, own_text_key = (unused_name(docs.columns, name) for name in KEY)
-    found = results.withColumnsRenamed({"rank": own_rank, "text_key": own_text_key})
+    # A hash join streams the texts, where a merge join would sort them. Results grow with the corpus and
+    # shrink tenfold in Parquet, so their stored size is no safe ground for a broadcast.
+    found = results.withColumnsRenamed({"rank": own_rank, "text_key": own_text_key}).hint("shuffle_hash")
     # Null-safe equality gives both sides a shuffle of their own, which lets Spark split a skewed key.
     same_document = rank().eqNullSafe(F.col(own_rank)) & text_key().eqNullSafe(F.col(own_text_key))
     return docs.drop(*names).join(found, same_document, how).drop(own_rank, own_text_key)
