@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.ids import ReplicateOrder, replicate_sort_key, study_of_participant
 from samplegate.functions.spans import is_mixed, span_of
 from samplegate.functions.text import text_array, to_number
-from samplegate.operators.frames import lookup, without_nulls
+from samplegate.operators.frames import lookup, union_all, without_nulls
 from samplegate.operators.ordering import with_rank
 from samplegate.operators.pools import OWNER, combined_rows, pooled_tally, submitted_part
 from samplegate.runtime.scratch import materialize
@@ -95,15 +95,20 @@ def wide_report(
     conflicts = submitted_part(conflicts).drop("is_new")
     repeaters = repeated_replicates(pool, conflicts).withColumn("status", F.lit("repeated_replicate"))
     judged = materialize(lookup(conflicts, repeaters, [*OWNER, "participant_id"]).fillna("ok", ["status"]))
+    listed = values_by_replicate(pool, judged.where("status = 'ok'").drop("status"), columns, order)
+    unordered = judged.where("status != 'ok'").select(*CONFLICT, "status", study_of_participant().alias("study"))
+    return union_all([listed, unordered])
+
+
+def values_by_replicate(
+    pool: DataFrame, conflicts: DataFrame, columns: Sequence[str], order: ReplicateOrder = "text"
+) -> DataFrame:
+    """The ``wide_report`` of submissions' conflicts whose participants are known to repeat no replicate."""
     sample = F.struct(replicate_sort_key(order), "replicate_no", _by_column({c: c for c in columns}).alias("value"))
-    listed = (
-        combined_rows(pool, judged.where("status = 'ok'"), ["participant_id"])
-        .groupBy(*CONFLICT)
-        .agg(F.sort_array(F.collect_list(sample)).alias("samples"))
-    )
-    return judged.join(listed, CONFLICT, "left").select(
+    per_conflict = combined_rows(pool, conflicts, ["participant_id"]).groupBy(*CONFLICT)
+    return per_conflict.agg(F.sort_array(F.collect_list(sample)).alias("samples")).select(
         *CONFLICT,
-        "status",
+        F.lit("ok").alias("status"),
         F.col("samples.replicate_no").alias("replicates"),
         F.col("samples.value").alias("replicate_values"),
         F.element_at("samples.value", -1).alias("replacing_value"),
@@ -112,21 +117,22 @@ def wide_report(
 
 
 def long_report(pool: DataFrame, conflicts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per conflict of a submission and sample of its participant, with the context to settle it.
+    """The ``conflict_samples`` with their ``sort_rank`` by ``global_sample_id`` within a submission and column."""
+    key = ["submission_id", "column_name"]
+    ranked = with_rank(materialize(conflict_samples(pool, conflicts, columns)), key, "global_sample_id", "sort_rank")
+    return ranked.select(*key, "sort_rank", *SAMPLE_IDS, "raw_value", "checked_value", *DESIGN_CONTEXT)
 
-    ``sort_rank`` orders the rows of a submission and column by ``global_sample_id``.
-    """
+
+def conflict_samples(pool: DataFrame, conflicts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per conflict of a submission and sample of its participant, with the context to settle it."""
     is_design = F.col("column_name").isin(*DESIGN_COLUMNS)
     details = [
         _by_column(RAW_COLUMN_OF).alias("raw_value"),
         _by_column({column: column for column in columns}).alias("checked_value"),
         *(F.when(is_design, F.col(column)).alias(column) for column in DESIGN_CONTEXT),
     ]
-    key = ["submission_id", "column_name"]
     samples = combined_rows(pool, submitted_part(conflicts), ["participant_id"])
-    lines = materialize(samples.select(*key, *SAMPLE_IDS, *details))
-    ranked = with_rank(lines, key, "global_sample_id", "sort_rank")
-    return ranked.select(*key, "sort_rank", *SAMPLE_IDS, "raw_value", "checked_value", *DESIGN_CONTEXT)
+    return samples.select("submission_id", "column_name", *SAMPLE_IDS, *details)
 
 
 def _by_column(source_of: Mapping[str, str]) -> Column:

@@ -14,7 +14,7 @@ from samplegate.operators.audit import (
     unmatched_for,
     unmatched_in_pool,
 )
-from samplegate.operators.conflicts import column_verdicts, find_conflicts, long_report, wide_report
+from samplegate.operators.conflicts import column_verdicts, conflict_samples, find_conflicts, values_by_replicate
 from samplegate.operators.families import families_of
 from samplegate.operators.frames import union_all
 from samplegate.operators.history import assemble_history, in_sequence, sequence_verdicts
@@ -74,13 +74,16 @@ def audit(
         compared = verdicts.where("n_conflicts IS NOT NULL")
         reported = conflicts.join(compared, "submission_id", "left_semi")
         unconfirmed = accepted.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")
+        # A submission gets as far as the comparison only if none of its conflicts repeats a replicate.
+        wide = values_by_replicate(remaining, reported, columns, replicate_order)
+        answered_for = unmatched_for(unconfirmed, cleaned, unmatched)
         concurrently(
             spark,
             [
                 lambda: version.save("column_verdicts", column_verdicts(compared, reported, columns)),
-                lambda: store_wide_report(version, wide_report(remaining, reported, columns, replicate_order)),
-                lambda: store_long_report(version, long_report(remaining, reported, columns), columns),
-                lambda: version.save_reports(unmatched_id_report(unmatched_for(unconfirmed, cleaned, unmatched))),
+                lambda: store_wide_report(version, wide),
+                lambda: store_long_report(version, conflict_samples(remaining, reported, columns), columns),
+                lambda: version.save_reports(unmatched_id_report(version.save("unmatched", answered_for))),
             ],
         )
     return version

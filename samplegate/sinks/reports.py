@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.names import safe_file_name
-from samplegate.functions.text import csv_line, text_array
+from samplegate.functions.text import csv_line, nulls_last, text_array
 from samplegate.operators.conflicts import DESIGN_COLUMNS, DESIGN_CONTEXT, SAMPLE_IDS
 from samplegate.operators.frames import lookup
 from samplegate.sinks.documents import write_documents
@@ -51,7 +51,7 @@ def write_long_reports(long: DataFrame, columns: Sequence[str], root: str) -> No
     header = F.coalesce(*(F.when(applies, text_array(shown)) for applies, shown in layouts))
     cells = F.coalesce(*(F.when(applies, _texts(list(shown.values()))) for applies, shown in layouts))
     lines = long.withColumn("path", _report_path("long_inconsistency"))
-    _write(lines.select("path", header).distinct(), lines.select("path", "sort_rank", cells), root)
+    _write(lines.select("path", header).distinct(), lines.select("path", nulls_last("global_sample_id"), cells), root)
 
 
 def unmatched_id_report(unmatched: DataFrame) -> dict[str, DataFrame]:

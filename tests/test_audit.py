@@ -5,13 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from samplegate.operators.conflicts import columns_for_reports, find_conflicts, wide_report
+from samplegate.operators.conflicts import (
+    columns_for_reports,
+    conflict_samples,
+    find_conflicts,
+    values_by_replicate,
+    wide_report,
+)
 from samplegate.operators.history import in_sequence
 from samplegate.operators.participants import conflicting_participants
 from samplegate.operators.pools import OWNER, combined_rows, participant_pool
-from samplegate.plans.audit import audit, reconcile, store_wide_report
+from samplegate.plans.audit import audit, reconcile, store_long_report, store_wide_report
 from samplegate.plans.history import combine
 from samplegate.plans.standards import Locations, Standards
+from samplegate.runtime.scratch import materialize
 from samplegate.sinks.store import Store
 from samplegate.sources.tables import Tables
 from tests.builders import entry_of, published, rows_of, sample, submission, write_collection
@@ -148,3 +155,21 @@ def test_only_unmatched_submissions_are_reported(make_tables, out, registered, r
     version = reconcile(tables.submissions, tables.submitted_samples, tables.studies, tables.id_registry, out)
     report = Path(version.path("unmatched_ids"))
     assert ([line[0] for line in read_report(report)[1]] if report.exists() else None) == reported
+
+
+def test_more_compared_columns_take_no_more_spark_jobs(spark, make_tables, tmp_path):
+    differing = {"sex": "2", "race": "other", "remarks": "redo", "age": "70"}
+    tables = make_tables(submissions=[submission(1)], submitted_samples=rows_of(1, sample(), sample(1, 2, **differing)))
+    pool = participant_pool(tables.submissions, tables.submitted_samples, tables.master_samples, tables.studies)
+
+    def n_jobs(columns):
+        folder, conflicts = str(tmp_path / str(len(columns))), materialize(find_conflicts(pool, columns))
+        spark.sparkContext.setJobGroup(folder, "reports")
+        with Store(spark, folder).new_version() as version:
+            store_wide_report(version, values_by_replicate(pool, conflicts, columns))
+            store_long_report(version, conflict_samples(pool, conflicts, columns), columns)
+        assert len(list(Path(version.location).glob("*inconsistency_*/*.csv"))) == 2 * len(columns)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    # Adaptive execution may plan a stage or two differently from run to run.
+    assert n_jobs(list(differing)) <= n_jobs(["sex"]) + 2
