@@ -96,7 +96,8 @@ class ByteBpe:
 def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add the ``ids`` of each text, without special tokens, and their number ``n_tokens``.
 
-    A null or empty text has no ids. Every row is encoded on its own, without a shuffle.
+    A null or empty text has no ids. Every text is encoded whole and on its own, without a shuffle.
+    Null and tied ids and repeated rows make no difference, other columns are passed on, and no rows give no rows.
     """
 
     def encode_text(text: str) -> tuple[bytes, int]:

@@ -44,7 +44,9 @@ def group_near_duplicates(
 
     A vector that is null, empty or zero, or that holds a null or non-finite number, links with nothing, and
     nor do vectors of different lengths. Repeated rows count as separate vectors and link with each other.
-    A null id is never smallest. Other columns are left out. ``block_size`` never changes the result.
+    A null id is never smallest. Other columns are left out, and no rows give no rows.
+
+    ``block_size`` sets the memory of a task and never changes the result.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")

@@ -16,7 +16,11 @@ _DIGITS_PER_SAMPLE = 4
 
 
 def fingerprint_documents(docs: DataFrame, n_samples: int = 64) -> DataFrame:
-    """Add each text's ``fingerprint``, as ``fingerprint_texts`` defines it."""
+    """Add each text's ``fingerprint``, as ``fingerprint_texts`` defines it.
+
+    It depends on the whole text and nothing else, so null and tied ids and repeated rows get theirs like any
+    other. Other columns are passed on, and no rows give no rows.
+    """
     return attach(docs, fingerprint_texts(keyed(docs, "text"), KEY, n_samples))
 
 

@@ -32,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     and are compared as written; blank ones always stay. A line is earlier if its document is, or if it stands
     further up in the same one. Documents that share an id are ordered by a digest of their text. Lines are
     judged on the input, so a line also goes if its earlier neighbour goes. A null or empty text has no lines
-    and stays as it is.
+    and stays as it is. A null id comes last, repeated rows get equal results, other columns are passed on, and
+    no rows give no rows.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

@@ -97,7 +97,9 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_sh
     Words lie between ASCII white space, and A to Z are lower-cased. ``component_id`` is the smallest id that
     links lead to, the document's own included, and ``kept`` tells that it is its own. A null text or one
     without words has no shingles and no links. A null id is never smallest, so ``component_id`` is null only
-    if all ids of a component are. Rows that share an id are linked by their texts alone.
+    if all ids of a component are. Repeated rows and rows that share an id are linked by their texts alone.
+    Other columns are left out, and no rows give no rows.
+
     ``tile_shingles`` sets the memory of a task and never changes the result.
     """
     grouped = _components(docs, minhash, tile_shingles)

@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, vocabulary: ByteBpe, capacity: int = 2048, end_i
     A document is its text's ids followed by ``end_id``, so a null or empty text is one piece of one token.
     Only a document longer than ``capacity`` is cut, into full pieces after a first one that holds the
     remainder. Every row gives its own pieces, even if it is repeated or has a null id. Other columns are
-    left out.
+    left out, and no rows give no pieces.
     """
     ending = np.array([end_id], ID_TYPE)
 

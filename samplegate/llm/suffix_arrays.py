@@ -31,7 +31,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, chunk_size: int = 1 <<
     """Cut out every passage of at least ``min_words`` words that also stands in a document with a smaller id.
 
     ``repeats`` defines the result, and ``repeats.cut_spans`` its columns. A passage that recurs only within
-    one document, or only under one id, stays. So do texts with fewer than ``min_words`` words.
+    one document, or only under one id, stays. So do null texts and those with fewer than ``min_words`` words.
+    A null id comes last, repeated rows get equal results, other columns are passed on, and no rows give no rows.
+
     ``chunk_size`` is the number of suffixes that a task holds at a time, and never changes the result.
     """
     return cut_spans(docs, _repeated_spans(docs, min_words, chunk_size))

@@ -48,7 +48,9 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     The count is that of the tokenizers library's unigram model behind its Metaspace splitter. Every space,
     and the start of the text, opens a word with ``WORD_START``. Among segmentations of equal score, the one
     whose last piece is longest wins. Without byte fallback, a run of unknown characters is one token.
-    Every row is counted on its own, without a shuffle.
+
+    Every text is counted whole and on its own, without a shuffle.
+    Null and tied ids and repeated rows make no difference, other columns are passed on, and no rows give no rows.
     """
     if not vocabulary.scores:
         raise ValueError("The vocabulary has no pieces")

@@ -129,7 +129,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, name: str = "score") -> Da
     """Add a score from 0 to 1: one minus the exponential of minus the weighted sum of the terms' densities.
 
     It depends on the text alone. A null or empty text scores 0, and so does every text under an empty lexicon.
-    Every row is scored on its own, without a shuffle.
+    Every text is scored whole and on its own, without a shuffle.
+    Null and tied ids and repeated rows make no difference, other columns are passed on, and no rows give no rows.
     """
     matcher, weights = Matcher(lexicon), dict(lexicon.weights)
 
