@@ -14,6 +14,7 @@ Edges span ranges of words that triple with each level, and are labelled with a
 A suffix therefore travels as a handful of numbers.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from math import ceil
 
@@ -83,7 +84,7 @@ def _digest() -> Column:
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     """The stretches of windows whose minimisers are shared, with their words joined by single spaces."""
 
-    def cut_out(records):
+    def cut_out(records: Iterator[tuple]) -> Iterator[tuple]:
         for rank, text_key, text, runs in records:
             words, runs = text.split(), np.array(runs)
             chosen = Minimisers(words, min_words)
