@@ -16,6 +16,12 @@ def span_of(value: str, where: str = "true") -> Column:
     return F.expr(f"named_struct('low', min({boxed}), 'high', max({boxed}))")
 
 
+def digest_span_of(column: str) -> Column:
+    """A span of the 64-bit digests of a column. It cannot name a value, but it is aggregated without a sort."""
+    digest = F.xxhash64(column)
+    return F.struct(F.min(digest).alias("low"), F.max(digest).alias("high"))
+
+
 def merge_spans(one: str, other: str) -> Column:
     """The span of two groups together. Either may be null."""
     low, high = f"least({one}.low, {other}.low)", f"greatest({one}.high, {other}.high)"

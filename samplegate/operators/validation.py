@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.functions.labels import per_label
-from samplegate.functions.spans import is_mixed, span_of
+from samplegate.functions.spans import digest_span_of, is_mixed, span_of
 from samplegate.functions.text import text_array
 from samplegate.operators.frames import count_rows, lookup, union_all
 from samplegate.operators.headers import header_faults
@@ -69,7 +69,7 @@ def row_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[RowRule])
 def group_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
     """Evaluate all group rules in one aggregation, within the manifests that ``keys`` tell apart."""
     members, group = _memberships(rows, keys, rules), [*_GROUP, *keys]
-    broken = _broken_groups(tally(members, group, {"span": span_of("determined")}, "n_rows"), rules)
+    broken = _broken_groups(tally(members, group, {"span": digest_span_of("determined")}, "n_rows"), rules)
     at_fault = lookup(members, broken.select(*group), group, "left_semi", match_nulls=True)
     return _per_competing_value(at_fault, keys, rules)
 

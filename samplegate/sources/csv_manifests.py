@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from math import inf
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
@@ -41,11 +42,13 @@ def read_csv_rows(
     """
     first = {"start": F.lit(0), "is_quoted": F.lit(False), "n_lines": F.lit(0)}
     blocks = files.withColumns(first)
-    if root is not None and not files.where(F.col("n_bytes") > block_bytes).isEmpty():
+    sizes = "coalesce(sum(n_bytes), 0)", "coalesce(max(n_bytes), 0)"
+    n_bytes, largest = (0, 0) if root is None else files.selectExpr(*sizes).first()
+    if largest > block_bytes:
         blocks = blocks.unionByName(materialize(_later_blocks(files, root, block_bytes)), allowMissingColumns=True)
-    read = partial(_block_rows, columns, block_bytes)
+    read = partial(_block_rows, columns, inf if root is None else block_bytes)
     fields = f"line_no bigint, {text_fields(columns)}"
-    return without_missing_tokens(decode_files(blocks, root, read, fields, list(first)))
+    return without_missing_tokens(decode_files(blocks, root, read, fields, list(first), n_bytes))
 
 
 def read_csv_headers(files: DataFrame, root: str | None = None) -> DataFrame:
@@ -82,7 +85,7 @@ def _later_blocks(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
 
 
 def _block_rows(
-    columns: Sequence[str], block_bytes: int, stream: BinaryIO, start: int, is_quoted: bool, n_lines: int
+    columns: Sequence[str], block_bytes: float, stream: BinaryIO, start: int, is_quoted: bool, n_lines: int
 ) -> Iterator[tuple]:
     """The records that begin in the block's lines, which are those after a line feed within it."""
     header = _Records(stream, _line_after(stream, 0))
@@ -100,7 +103,7 @@ def _header(stream: BinaryIO) -> list[str]:
     return next(filter(None, _Records(stream, _line_after(stream, 0)).reader), [])
 
 
-def _line_after(stream: BinaryIO, position: int) -> int:
+def _line_after(stream: BinaryIO, position: float) -> int:
     """Where the line after the next line feed begins. For position 0, where the file's text does."""
     stream.seek(min(position, stream.seek(0, os.SEEK_END)))
     if position == 0:

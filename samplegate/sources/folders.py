@@ -41,11 +41,13 @@ def decode_files(
     decode: Callable[..., Iterable[tuple]],
     fields: str,
     arguments: Sequence[str] = (),
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Run ``decode`` on every file and return its records, each led by the file's ``path``.
 
     ``files`` has their ``path`` under ``root`` and their ``n_bytes`` or, without a root, their ``content``.
-    ``decode`` gets a binary stream and the row's values of the columns ``arguments``.
+    ``decode`` gets a binary stream and the row's values of the columns ``arguments``. Tasks are sized by
+    the files' total ``n_bytes``, which is added up here unless the caller knows it.
     """
     folder = None if root is None else Folder(files.sparkSession, root)
     wanted = files.selectExpr("path", f"CAST({'NULL' if folder else 'content'} AS binary) AS content", *arguments)
@@ -56,6 +58,8 @@ def decode_files(
                 for record in decode(io.BufferedReader(raw, _READ_BYTES), *values):
                     yield path, *record
 
+    if folder and n_bytes is None:
+        (n_bytes,) = files.selectExpr("coalesce(sum(n_bytes), 0)").first()
     # Contents that travel in the rows are sized by the shuffle itself.
-    sized = spread(wanted, files.selectExpr("sum(n_bytes)").first()[0] or 0) if folder else wanted.hint("rebalance")
+    sized = spread(wanted, n_bytes) if folder else wanted.hint("rebalance")
     return map_records(sized, run, f"path string, {fields}")

@@ -86,7 +86,8 @@ def test_each_csv_file_is_read_under_its_own_header(spark):
             plain='sample_id,remarks\r\n007,"a ""b"",\r\nc\\"\r\n\r\n"NA"\r\n',
             swapped=f"\N{BYTE ORDER MARK}\nremarks,Sample_id,sample_id,sample_id\n{long_remark},1, 2 ,3,4",
             broken='sample_id\n"never closed',
-        )
+        ),
+        block_bytes=8,
     )
     expected = [("plain", "007", 'a "b",\r\nc\\'), ("plain", None, None), ("swapped", " 2 ", long_remark)]
     assert_same_rows(rows.where("path != 'broken'").select("path", "sample_id", "remarks"), expected)
