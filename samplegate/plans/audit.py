@@ -63,7 +63,7 @@ def audit(
             spark,
             [
                 lambda: version.save("conflicts", find_conflicts(cleaned, columns, counted=REMAINS)),
-                lambda: materialize(pool_findings(cleaned, Vocabulary(standards.vocabularies))),
+                lambda: pool_findings(cleaned, Vocabulary(standards.vocabularies)),
                 lambda: materialize(unmatched_in_pool(accepted, cleaned, standards.registry)),
             ],
         )
