@@ -69,16 +69,10 @@ def assemble_history(families: DataFrame, master: DataFrame, studies: DataFrame,
     listing, master_counts = concurrently(
         spark, [lambda: list_tree(spark, published_root), lambda: materialize(count_rows(master, batch))]
     )
-    catalog = materialize(file_catalog(listing, master_counts, studies))
-    clashes = catalog.groupBy("study_family").agg(F.bool_or("is_duplicate").alias("has_duplicate"))
-    problem = first_label({"no_folder": "has_folder IS NULL", "duplicate_mid": "has_duplicate"})
-    families = materialize(
-        families.join(family_folders(listing), "study_family", "left")
-        .join(clashes, "study_family", "left")
-        .select("study_family", problem.alias("problem"))
-    )
+    families = materialize(_with_problems(families, listing))
     usable = families.where("problem IS NULL")
-    pending = catalog.where("is_pending").join(usable, "study_family", "left_semi")
+    files = manifest_files(listing).join(usable, "study_family", "left_semi")
+    pending = materialize(lookup(files, master_batches(master_counts, studies), BATCH, "left_anti"))
     read = materialize(read_csv_rows(pending, published_root))
     from_files = read.withColumns({"study_family": top_folder("path"), "origin": F.lit("file")})
 
@@ -92,6 +86,15 @@ def assemble_history(families: DataFrame, master: DataFrame, studies: DataFrame,
     return History(families, with_files(master, from_files, MANIFEST_COLUMNS), batches)
 
 
+def _with_problems(families: DataFrame, listing: DataFrame) -> DataFrame:
+    entries = union_all([family_folders(listing), manifest_files(listing).select(*BATCH)])
+    trees = count_rows(entries, [*BATCH, "has_folder"]).groupBy("study_family").agg(
+        F.bool_or("has_folder").alias("has_folder"), F.expr("bool_or(n_rows > 1) AS has_duplicate")
+    )
+    problem = first_label({"no_folder": "has_folder IS NULL", "duplicate_mid": "has_duplicate"})
+    return families.join(trees, "study_family", "left").select("study_family", problem.alias("problem"))
+
+
 def samples_per_batch(history: History) -> DataFrame:
     """Each family's ``status`` and, if that is ``ok``, its number of samples per origin and batch."""
     batches = history.batches.groupBy("study_family", "origin", "manifest_id").agg(F.sum("n_rows").alias("n_samples"))
