@@ -11,7 +11,7 @@ from samplegate.operators.families import with_family
 from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.operators.pools import OWNER, combined_rows, history_part, submitted_part
 from samplegate.operators.reconciliation import IN_SCOPE, registry_verdicts, unmatched_rows
-from samplegate.operators.rules import MANIFEST_GROUP_RULES, RowRule, first_error, row_rules
+from samplegate.operators.rules import ERRORS, MANIFEST_GROUP_RULES, RowRule, first_error, row_rules
 from samplegate.operators.validation import as_findings, pooled_group_findings, row_findings
 from samplegate.operators.vocabulary import Vocabulary
 from samplegate.template import AGE_COLUMNS, REQUIRED_COLUMNS
@@ -69,6 +69,13 @@ def unmatched_in_pool(submissions: DataFrame, cleaned: DataFrame, registry: Data
     return unmatched_rows(checked, registry, [*OWNER, "checked_as", "participant_id"])
 
 
+def without_errors(submissions: DataFrame, findings: DataFrame) -> DataFrame:
+    """The submissions for which the pooled ``findings`` hold no error, be it their own or their history's."""
+    errors = findings.where(F.col("rule_name").isin(*ERRORS))
+    sound = submissions.join(submitted_part(errors).select("submission_id").distinct(), "submission_id", "left_anti")
+    return lookup(sound, history_part(errors).select("study_family").distinct(), ["study_family"], "left_anti")
+
+
 def audit_verdicts(
     submissions: DataFrame,
     cleaned: DataFrame,

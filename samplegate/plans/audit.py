@@ -13,6 +13,7 @@ from samplegate.operators.audit import (
     replicate_findings,
     unmatched_for,
     unmatched_in_pool,
+    without_errors,
 )
 from samplegate.operators.conflicts import column_verdicts, conflict_samples, find_conflicts, values_by_replicate
 from samplegate.operators.families import families_of
@@ -52,8 +53,15 @@ def audit(
     concern a family's history, and so all its submissions.
     """
     spark, studies = rows.sparkSession, standards.studies
-    lists = read_exclusion_lines(spark, locations.exclusions), read_corrections(spark, locations.corrections)
-    history = assemble_history(families_of(submissions, studies), master, studies, locations.published_root)
+    history, vocabulary, *lists = concurrently(
+        spark,
+        [
+            lambda: assemble_history(families_of(submissions, studies), master, studies, locations.published_root),
+            lambda: Vocabulary(standards.vocabularies),
+            lambda: read_exclusion_lines(spark, locations.exclusions),
+            lambda: read_corrections(spark, locations.corrections),
+        ],
+    )
 
     with Store(spark, out).new_version() as version:
         accepted = in_sequence(version.save("history_verdicts", sequence_verdicts(submissions, rows, history, studies)))
@@ -63,29 +71,34 @@ def audit(
             spark,
             [
                 lambda: version.save("conflicts", find_conflicts(cleaned, columns, counted=REMAINS)),
-                lambda: pool_findings(cleaned, Vocabulary(standards.vocabularies)),
+                lambda: pool_findings(cleaned, vocabulary),
                 lambda: materialize(unmatched_in_pool(accepted, cleaned, standards.registry)),
             ],
         )
         findings = version.save("findings", union_all([broken_rules, replicate_findings(cleaned, conflicts)]))
-        judged = audit_verdicts(accepted, cleaned, findings, conflicts, unmatched, standards.registry)
-        verdicts = version.save("verdicts", judged)
-
-        compared = verdicts.where("n_conflicts IS NOT NULL")
-        reported = conflicts.join(compared, "submission_id", "left_semi")
-        unconfirmed = accepted.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")
-        # A submission gets as far as the comparison only if none of its conflicts repeats a replicate.
-        wide = values_by_replicate(remaining, reported, columns, replicate_order)
-        answered_for = unmatched_for(unconfirmed, cleaned, unmatched)
-        concurrently(
-            spark,
-            [
-                lambda: version.save("column_verdicts", column_verdicts(compared, reported, columns)),
-                lambda: store_wide_report(version, wide),
-                lambda: store_long_report(version, conflict_samples(remaining, reported, columns), columns),
-                lambda: version.save_reports(unmatched_id_report(version.save("unmatched", answered_for))),
-            ],
-        )
+
+        def give_verdicts() -> None:
+            judged = audit_verdicts(accepted, cleaned, findings, conflicts, unmatched, standards.registry)
+            verdicts = version.save("verdicts", judged)
+            unconfirmed = accepted.join(verdicts.where("verdict = 'unmatched_ids'"), "submission_id", "left_semi")
+            answered_for = version.save("unmatched", unmatched_for(unconfirmed, cleaned, unmatched))
+            version.save_reports(unmatched_id_report(answered_for))
+
+        def report_conflicts() -> None:
+            compared = materialize(without_errors(accepted, findings).select("submission_id"))
+            reported = conflicts.join(compared, "submission_id", "left_semi")
+            # A submission gets as far as the comparison only if none of its conflicts repeats a replicate.
+            wide = values_by_replicate(remaining, reported, columns, replicate_order)
+            concurrently(
+                spark,
+                [
+                    lambda: version.save("column_verdicts", column_verdicts(compared, reported, columns)),
+                    lambda: store_wide_report(version, wide),
+                    lambda: store_long_report(version, conflict_samples(remaining, reported, columns), columns),
+                ],
+            )
+
+        concurrently(spark, [give_verdicts, report_conflicts])
     return version
 
 

@@ -57,9 +57,9 @@ def validate_submissions(
             warning = "'edited_copy' AS rule_name", "greatest(n_only_original, n_only_working) AS n_rows"
             found = as_findings([found, edited.selectExpr("submission_id", *warning)])
         findings = version.save("findings", found, ["severity"])
-        verdicts = version.save("verdicts", manifest_verdicts(submissions, rows, findings))
+        verdicts = manifest_verdicts(submissions, rows, findings)
         passing = rows.join(verdicts.where("verdict = 'ok'"), "submission_id", "left_semi")
-        version.save("arm_summary", arm_phenotype_summary(passing))
+        version.save_all(verdicts=verdicts, arm_summary=arm_phenotype_summary(passing))
     return version
 
 
