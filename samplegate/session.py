@@ -23,6 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A job generates several hundred classes, many of them more than once. The default cache holds 100.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # The jobs add no artifacts, and a class loader per session slows every compilation down.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
