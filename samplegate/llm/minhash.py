@@ -7,6 +7,8 @@
 3. A star misses two nodes that resemble each other but not the hub. Buckets whose nodes are still in several
    components are therefore cut into tiles, and within a tile each node in turn is the hub for those that
    it is not yet connected to.
+4. Pages filled in from one template share buckets without being linked, and would all meet in tiles. A shingle
+   that only one component has is shared with no other, so counting those rules such pages out beforehand.
 
 The components are those that comparing all pairs of every bucket would give. Each link is confirmed on the
 full sets of shingle digests.
@@ -26,13 +28,16 @@ from xxhash import xxh3_128_digest
 from samplegate.llm.corpus import KEY, attach, keyed, rank, text_bytes, text_key, unused_name
 from samplegate.llm.digests import RangeDigests, scramble, word_digests
 from samplegate.llm.graphs import with_components
-from samplegate.llm.tasks import stored_step, with_fields
-from samplegate.operators.frames import lookup
+from samplegate.llm.tasks import expand_rows, stored_step, with_fields
+from samplegate.operators.frames import count_rows, lookup
 from samplegate.runtime.scratch import materialize
 
 # In a tile a node counts as at least this many shingles, which bounds the number of very short texts there.
 _LEAST_NODE_SIZE = 64
 
+# Up to this many blocks, sending a node to its tiles costs less than counting its shingles one by one.
+_FEW_BLOCKS = 3
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -157,7 +162,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shing
     sets = materialize(with_sets.drop("doc_id", "text"))
 
     stars = materialize(with_components(sets.select("node"), _confirmed_spokes(sets, minhash), "node"))
-    tiles = _tiles(members.join(stars, "node"), sets, tile_shingles)
+    crowds = materialize(_crowds(members.join(stars, "node")).join(sets.select("node", "n_shingles"), "node"))
+    tiles = _tiles(_without_loners(crowds, sets, minhash, tile_shingles), sets, tile_shingles)
     bridges = tiles.groupBy("crowd", "row", "column").applyInArrow(
         lambda tile: _bridge_components(tile, minhash), "node bigint, other bigint"
     )
@@ -174,25 +180,69 @@ def _confirmed_spokes(sets: DataFrame, minhash: MinHash) -> DataFrame:
     return checked.where("is_link").selectExpr("node", "hub AS other")
 
 
-def _tiles(members: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the nodes of the buckets that hold several components into tiles, by ``crowd``, ``row`` and ``column``.
+def _crowds(members: DataFrame) -> DataFrame:
+    """The ``node`` and ``component`` of the members of buckets that hold several components, by ``crowd``.
 
     A bucket's *crowd* is its largest component, and the buckets of one crowd are handled together so that a
-    node travels once for all of them. Their nodes are cut into blocks, those outside the crowd first. A tile
-    is two blocks, of which the first is outside the crowd: the crowd is never compared with itself.
+    node travels once for all of them.
     """
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
     crowds = sizes.groupBy("bucket").agg(largest.alias("crowd"), F.count("*").alias("n"))
     unsettled = lookup(members, crowds.where("n > 1"), ["bucket"], "inner").select("crowd", "node", "component")
-    mixed = materialize(unsettled.distinct()).join(sets, "node").withColumn("is_inner", F.expr("component = crowd"))
+    return unsettled.distinct().withColumn("is_inner", F.expr("component = crowd"))
+
+
+def _without_loners(crowds: DataFrame, sets: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+    """Leave out the nodes of large crowds that have too many private shingles to be linked to another component.
+
+    A node shares at most the shingles that are not private. Its best possible partner has all of those, and is
+    as small and has as few private ones as any node of the crowd.
+    """
+    large = _count_blocks(crowds, tile_shingles).where(F.col("n_outer") > _FEW_BLOCKS)
+    if large.isEmpty():
+        return crowds
+    screened = lookup(crowds, large, ["crowd"], "left_semi")
+    nodes = screened.select("node", "component").distinct().join(sets.select("node", "shingles"), "node")
+    counted = screened.join(_count_private_shingles(nodes), "node", "left").fillna(0, "n_private")
+    least = F.min("n_shingles").alias("least_size"), F.min("n_private").alias("least_private")
+    bounded = lookup(counted, counted.groupBy("crowd").agg(*least), ["crowd"])
+    n_shared = F.col("n_shingles") - F.col("n_private")
+    partner_size = F.greatest("least_size", n_shared + F.col("least_private"))
+    loners = bounded.where(~minhash.links(n_shared, F.col("n_shingles"), partner_size))
+    return materialize(crowds.join(loners.select("crowd", "node"), ["crowd", "node"], "left_anti"))
+
+
+@stored_step
+def _count_private_shingles(nodes: DataFrame) -> DataFrame:
+    """Per ``node`` that has any, the number ``n_private`` of its shingles that no other ``component`` has."""
 
+    def list_shingles(node: int, component: int, shingles: bytes) -> list[tuple]:
+        return [(node, component, np.frombuffer(shingles, np.int64))]
+
+    held = expand_rows(nodes, list_shingles, "node bigint, component bigint, shingle bigint")
+    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    return count_rows(lookup(held, spread.where("is_shared"), ["shingle"], "left_anti"), ["node"], "n_private")
+
+
+def _count_blocks(crowds: DataFrame, tile_shingles: int) -> DataFrame:
+    """How many blocks the nodes outside and inside each ``crowd`` fill: ``n_outer`` and ``n_inner``."""
     size = f"greatest(n_shingles, {_LEAST_NODE_SIZE})"
-    layout = mixed.groupBy("crowd").agg(
+    return crowds.groupBy("crowd").agg(
         F.expr(f"ceil(sum({size}) FILTER (WHERE NOT is_inner) / {tile_shingles}) AS n_outer"),
         F.expr(f"ceil(sum({size}) FILTER (WHERE is_inner) / {tile_shingles}) AS n_inner"),
     )
-    dealt = lookup(mixed, layout, ["crowd"]).selectExpr(
+
+
+def _tiles(crowds: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal the nodes of ``crowds`` into tiles, by ``crowd``, ``row`` and ``column``.
+
+    The nodes are cut into blocks, those outside the crowd first. A tile is two blocks, of which the first is
+    outside the crowd: the crowd is never compared with itself.
+    """
+    layout = _count_blocks(crowds, tile_shingles).where("n_outer > 0").fillna(0, "n_inner")
+    laid_out = lookup(crowds, layout, ["crowd"], "inner")
+    dealt = laid_out.join(sets.select("node", "buckets", "shingles"), "node").selectExpr(
         "*",
         "IF(is_inner, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS block",
         "explode(sequence(0L, n_outer - 1 + IF(is_inner, 0, n_inner))) AS partner",
@@ -214,10 +264,13 @@ def _walk_stars(tile: pa.Table, minhash: MinHash) -> Iterator[tuple[int, int]]:
     sizes = np.fromiter(map(len, digests), np.int64)
     distinct, numbers = np.unique(np.concatenate(digests), return_inverse=True)
     sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    is_common = np.bincount(numbers) > 1
+    n_common = np.array([np.count_nonzero(is_common[shingles]) for shingles in sets])
     in_column, in_hub = blocks == tile["column"][0].as_py(), np.zeros(len(distinct), bool)
 
     for hub in np.flatnonzero(blocks == tile["row"][0].as_py()):
-        apart = np.flatnonzero(in_column & (components != components[hub]))
+        may_link = minhash.links(np.minimum(n_common[hub], n_common), sizes[hub], sizes)
+        apart = np.flatnonzero(in_column & may_link & (components != components[hub]))
         in_hub[sets[hub]], in_column[hub] = True, False
         for spoke in apart[(buckets[apart] == buckets[hub]).any(axis=1)]:
             if components[spoke] == components[hub]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from samplegate.llm import queries
-from samplegate.llm.minhash import MinHash, drop_near_duplicates, group_near_duplicates
+from samplegate.llm.minhash import MinHash, _tiles, drop_near_duplicates, group_near_duplicates
 from samplegate.llm.tables import read_table
 from tests.builders import sample_folder
 from tests.compare import assert_same_rows
@@ -57,6 +57,24 @@ def test_no_link_is_lost_where_spokes_are_unlike_their_hub(spark, many_partition
     assert_same_rows(group_near_duplicates(documents(spark, rows), MinHash(0.85), tile_shingles), expected)
 
 
+def test_pages_of_one_template_do_not_meet_in_tiles_but_their_copies_are_found(spark, many_partitions, monkeypatch):
+    n_dealt = []
+
+    def counted_tiles(*arguments):
+        tiles = _tiles(*arguments)
+        n_dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr("samplegate.llm.minhash._tiles", counted_tiles)
+    template = prose("template", 100)
+    pages = [(n, " ".join([template, *(f"field{n}-{at}" for at in range(12))])) for n in range(400)]
+    rows = pages + [(1000 + n, f"{text} again") for n, text in pages[:10]]
+    expected = brute_force(rows, 85)
+    assert sum(kept for *_, kept in expected) == len(pages)
+    assert_same_rows(group_near_duplicates(documents(spark, rows), MinHash(0.85), 2_000), expected)
+    assert n_dealt[0] < len(pages)
+
+
 @pytest.mark.parametrize("n_words", [6, 40, 2000])
 def test_densified_signatures_agree_at_the_rate_of_the_jaccard_similarity(n_words):
     minhash, rates = MinHash(shingle_words=1), []
