@@ -173,3 +173,12 @@ def test_more_compared_columns_take_no_more_spark_jobs(spark, make_tables, tmp_p
 
     # Adaptive execution may plan a stage or two differently from run to run.
     assert n_jobs(list(differing)) <= n_jobs(["sex"]) + 2
+
+
+def test_columns_are_judged_for_exactly_the_submissions_whose_verdict_counts_conflicts(messy, out):
+    inputs = messy.submissions, messy.submitted_samples, messy.master_samples, Standards.of(messy)
+    run = audit(*inputs, Locations.unpacked_from(messy), out)
+    verdicts = run["verdicts"].collect()
+    compared = {row.submission_id for row in verdicts if row.n_conflicts is not None}
+    assert 0 < len(compared) < len(verdicts)
+    assert {row.submission_id for row in run["column_verdicts"].collect()} == compared
