@@ -23,15 +23,21 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def map_records(
-    frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType
+    frame: DataFrame,
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str | StructType,
+    records_per_batch: int = _RECORDS_PER_BATCH,
 ) -> DataFrame:
-    """Stream each partition through ``transform`` as tuples, moving them in Arrow batches."""
+    """Stream each partition through ``transform`` as tuples, moving them in Arrow batches.
+
+    A ``transform`` that yields large records should return fewer ``records_per_batch``.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for row in records_of(batch))
-        for chunk in batched(transform(records), _RECORDS_PER_BATCH):
+        for chunk in batched(transform(records), records_per_batch):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 

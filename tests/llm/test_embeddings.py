@@ -1,6 +1,8 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from samplegate.llm import queries
@@ -9,6 +11,7 @@ from samplegate.llm.product_codes import ProductCode, design_code
 from samplegate.llm.tables import read_table
 from tests.builders import sample_folder
 from tests.compare import assert_same_rows
+from tests.costs import costs_of
 from tests.llm.corpora import component_ids
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -87,3 +90,23 @@ def test_list_decoding_finds_every_filter_that_a_vector_passes(n_blocks):
 def test_more_vectors_get_more_filters():
     small, large = (design_code(64, n_vectors, 0.9, 0.99).words.shape for n_vectors in (100, 10**6))
     assert large[1] ** large[0] > 100 * small[1] ** small[0]
+
+
+def test_unrelated_vectors_are_not_shuffled_once_per_filter_or_meeting(tmp_path):
+    vectors = np.random.default_rng(5).standard_normal((4000, 64)).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": range(4000), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    costs = costs_of(queries.embedding_near_dedup, tmp_path, tmp_path)
+    assert_same_rows(costs.rows, [(vec_id, 0, vec_id, True) for vec_id in range(4000)])
+    assert costs.shuffled_bytes < 8 * vectors.nbytes
+
+
+def test_several_passes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("samplegate.llm.filter_join._MIN_PASS_BYTES", 0)
+    monkeypatch.setattr("samplegate.llm.embeddings._MIN_VECTORS_PER_PASS", 1000)
+    generator = np.random.default_rng(6)
+    others = unit(generator.standard_normal((200, 64)))
+    crowd = at_cosine(generator, np.tile(others[0], (80, 1)), 0.95)
+    vectors = np.concatenate([others, at_cosine(generator, others, 0.96), crowd])
+    ids = list(range(len(vectors)))
+    embeddings = spark.createDataFrame(list(zip(ids, vectors.tolist())), SCHEMA)
+    assert_same_rows(group_near_duplicates(embeddings, recall=1), brute_force(ids, vectors))
