@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplegate.functions.labels import first_label
-from samplegate.operators.frames import union_all
+from samplegate.operators.frames import count_rows, union_all
+from samplegate.runtime.scratch import materialize
 from samplegate.template import ENTRY_COLUMNS
 
+ENTRIES_PER_SLICE = 20_000
+
+_STUDY = ["base_version", "study"]
+_HELD_AT_TURN = "(since >= turn OR until < turn) IS NOT TRUE"
+
 
 def entry_lifetimes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The lifetimes that begin with ``entries`` and go through ``changes``, within each ``base_version``."""
@@ -26,17 +32,28 @@ def answer_lookups(lookups: DataFrame, snapshots: DataFrame, lifetimes: DataFram
 
     ``snapshots`` gives the ``base_version`` and ``turn`` of each ``snapshot_label`` and ``version_no``. A lookup
     without entries gets one row, with the ``status`` ``unknown_snapshot`` or ``empty`` in place of ``ok``.
+
+    A large study is read in slices, and the entries found are not shuffled again, so no task holds a whole answer.
     """
-    asked = lookups.join(snapshots, ["snapshot_label", "version_no"], "left")
+    asked = materialize(lookups.join(snapshots, ["snapshot_label", "version_no"], "left"))
+    spans = materialize(count_rows(lifetimes, [*_STUDY, "since", "until"]))
+    sizes = spans.groupBy(*_STUDY).agg(F.ceil(F.sum("n_rows") / ENTRIES_PER_SLICE).alias("n_slices"))
+    large = materialize(sizes.where("n_slices > 1"))
+
+    def with_slice(rows: DataFrame, slice_no: str) -> DataFrame:
+        # Each of these rows stands for more than a slice of entries, so there are few.
+        counted = rows.join(F.broadcast(large), _STUDY, "left").fillna(1, ["n_slices"])
+        return counted.withColumn("slice_no", F.expr(slice_no)).drop("n_slices")
+
     # Spelt out by study, a question about the whole registry is an equi-join like the others.
-    every_study = lifetimes.select("base_version", "study").distinct()
-    whole = asked.where("study IS NULL").drop("study").join(every_study, "base_version")
+    whole = asked.where("study IS NULL").drop("study").join(sizes.select(*_STUDY), "base_version")
+    questions = union_all([asked, whole])
     found = (
-        union_all([asked, whole])
-        .join(lifetimes, ["base_version", "study"])
-        .where("(since >= turn OR until < turn) IS NOT TRUE")
-        .select("lookup_id", *ENTRY_COLUMNS)
+        with_slice(questions, "explode(sequence(0L, n_slices - 1))")
+        .join(with_slice(lifetimes, "pmod(xxhash64(sample_id), n_slices)"), [*_STUDY, "slice_no"])
+        .where(_HELD_AT_TURN)
+        .selectExpr("lookup_id", "'ok' AS status", *ENTRY_COLUMNS)
     )
-    status = first_label({"unknown_snapshot": "turn IS NULL", "empty": "study IS NULL"}, otherwise="ok")
-    answers = asked.drop("study").join(found, "lookup_id", "left")
-    return answers.select("lookup_id", status.alias("status"), *ENTRY_COLUMNS)
+    answered = questions.join(spans, _STUDY).where(_HELD_AT_TURN).select("lookup_id").distinct()
+    status = first_label({"unknown_snapshot": "turn IS NULL"}, otherwise="empty").alias("status")
+    return union_all([found, asked.join(answered, "lookup_id", "left_anti").select("lookup_id", status)])

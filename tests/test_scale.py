@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from samplegate.operators.components import connected_components
 from samplegate.operators.frames import count_rows, lookup
+from samplegate.operators.lifetimes import answer_lookups
 from samplegate.operators.ordering import with_position, with_previous, with_rank, with_total_before
 from samplegate.operators.submission_checks import required_null_counts
 from samplegate.operators.validation import manifest_findings
@@ -120,3 +121,21 @@ def test_reading_a_collection_leaves_the_session_as_it_was(spark, messy):
     session = spark.newSession()
     Tables(session, messy.folder).studies.count()
     assert session.conf.get("spark.sql.sources.fileCompressionFactor", None) is None
+
+
+def test_no_task_holds_the_whole_answer_to_a_lookup(spark, many_partitions, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = (f"string(id) AS {name}" for name in ("sample_id", "global_sample_id", "clinical_id"))
+    turns = "IF(id < 10, 5, 1) AS since", "IF(id < 30, 7, NULL) AS until"
+    lifetimes = spark.range(300_000).selectExpr("0 AS base_version", "'ASH' AS study", *ids, *turns)
+    snapshots = spark.range(9).selectExpr(
+        "'a' AS snapshot_label", "id AS version_no", "0 AS base_version", "id AS turn"
+    )
+    lookups = spark.createDataFrame(
+        [(1, "a", 5, None), (2, "a", 8, "ASH"), (3, "a", 1, None), (4, "a", 5, "ELM"), (5, "b", 5, "ASH")],
+        ["lookup_id", "snapshot_label", "version_no", "study"],
+    )
+    answers = answer_lookups(lookups, snapshots, lifetimes).withColumn("task", F.spark_partition_id())
+    shares = count_rows(answers, ["lookup_id", "status", "task"]).groupBy("lookup_id", "status")
+    sizes = [(1, "ok", 299_990), (2, "ok", 299_970), (3, "empty", 1), (4, "empty", 1), (5, "unknown_snapshot", 1)]
+    assert_same_rows(shares.agg(F.sum("n_rows"), F.max("n_rows") < 150_000), [(*size, True) for size in sizes])
