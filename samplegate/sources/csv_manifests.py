@@ -31,6 +31,10 @@ _LONGEST_FIELD = 2**31 - 1
 # Text in which every quoted cell is closed. As for the parser, a quote opens one only at the start of a cell.
 _CLOSED_CELLS = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
 
+# A file's text up to the end of its first record that is not blank. A quote that is never closed takes all the rest.
+_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
+_UP_TO_HEADER_END = rf"\A\uFEFF?+[\r\n]*+{_CELL}(?:,{_CELL})*+"
+
 
 def read_csv_rows(
     files: DataFrame, root: str | None = None, columns: Sequence[str] = MANIFEST_COLUMNS, block_bytes: int = BLOCK_BYTES
@@ -53,6 +57,9 @@ def read_csv_rows(
 
 def read_csv_headers(files: DataFrame, root: str | None = None) -> DataFrame:
     """``path`` and ``header_names`` of every file; an empty file has no names."""
+    if root is None:
+        # Cut where the text is scanned, so that the records are neither shuffled nor handed to Python.
+        files = files.withColumn("content", F.regexp_extract(F.col("content").cast("string"), _UP_TO_HEADER_END, 0))
     return decode_files(files, root, lambda stream: [(_header(stream),)], "header_names array<string>")
 
 

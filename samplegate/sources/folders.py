@@ -2,6 +2,10 @@
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,10 @@ from samplegate.runtime.tasks import map_records, spread
 
 _LISTING = "path string, n_bytes bigint"
 _READ_BYTES = 1 << 20
+_MAX_BYTES_IN_MEMORY = 4 << 20
+
+# Rows reach Python thousands at a time, so pieces of this size make batches of a few megabytes.
+_PIECE_BYTES = 1 << 10
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -49,17 +57,55 @@ def decode_files(
     ``decode`` gets a binary stream and the row's values of the columns ``arguments``. Tasks are sized by
     the files' total ``n_bytes``, which is added up here unless the caller knows it.
     """
-    folder = None if root is None else Folder(files.sparkSession, root)
-    wanted = files.selectExpr("path", f"CAST({'NULL' if folder else 'content'} AS binary) AS content", *arguments)
+    schema = f"path string, {fields}"
 
-    def run(records: Iterator[tuple]) -> Iterator[tuple]:
-        for path, content, *values in records:
-            with folder.open(path) if folder else io.BytesIO(content) as raw:
-                for record in decode(io.BufferedReader(raw, _READ_BYTES), *values):
-                    yield path, *record
+    def records_in(raw: BinaryIO, path: str, *values: object) -> Iterator[tuple]:
+        for record in decode(io.BufferedReader(raw, _READ_BYTES), *values):
+            yield path, *record
+
+    def read_content(pieces: Iterator[bytes], *row: object) -> Iterator[tuple]:
+        with SpooledTemporaryFile(_MAX_BYTES_IN_MEMORY) as raw:
+            for piece in pieces:
+                raw.write(piece)
+            raw.seek(0)
+            yield from records_in(raw, *row)
+
+    if root is None:
+        # Contents that travel in the rows are sized by the shuffle itself.
+        return map_contents(files.selectExpr("path", "content", *arguments).hint("rebalance"), read_content, schema)
 
-    if folder and n_bytes is None:
+    folder = Folder(files.sparkSession, root)
+
+    def read_files(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for path, *values in rows:
+            with folder.open(path) as raw:
+                yield from records_in(raw, path, *values)
+
+    if n_bytes is None:
         (n_bytes,) = files.selectExpr("coalesce(sum(n_bytes), 0)").first()
-    # Contents that travel in the rows are sized by the shuffle itself.
-    sized = spread(wanted, n_bytes) if folder else wanted.hint("rebalance")
-    return map_records(sized, run, f"path string, {fields}")
+    return map_records(spread(files.selectExpr("path", *arguments), n_bytes), read_files, schema)
+
+
+def map_contents(files: DataFrame, transform: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The records that ``transform`` makes of each row's ``content`` and the values of its other columns.
+
+    The content comes as an iterator over small pieces of bytes, so Python never has to hold it. Null is empty.
+    """
+    starts = f"sequence(1, greatest(length(whole), 1), {_PIECE_BYTES})"
+    # As a lambda's variable, the content is taken from its row once rather than once per piece.
+    cut = f"whole -> transform({starts}, start -> substring(whole, start, {_PIECE_BYTES}))"
+    pieces = f"posexplode(transform(array(CAST(content AS binary)), {cut})[0]) AS (piece_no, piece)"
+
+    def run(records: Iterator[tuple]) -> Iterator[tuple]:
+        n_files = 0
+
+        def file_no(record: tuple) -> int:
+            nonlocal n_files
+            n_files += record[-2] == 0
+            return n_files
+
+        for _, of_file in groupby(records, file_no):
+            *values, _, first = next(of_file)
+            yield from transform(chain([first or b""], map(itemgetter(-1), of_file)), *values)
+
+    return map_records(files.selectExpr("*", pieces).drop("content"), run, schema)

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from samplegate.sources.csv_manifests import read_csv_rows
+from samplegate.runtime.tasks import map_records
+from samplegate.sources.csv_manifests import read_csv_headers, read_csv_rows
 from samplegate.sources.delimited import read_corrections, read_master_sheet
 from samplegate.sources.folders import list_tree
 from samplegate.sources.registry_json import read_registry_documents
@@ -181,3 +182,21 @@ def test_listing_shows_every_unpacked_path_and_none_leaves_the_tree(spark, make_
     sizes = {path: None if text is None else len(text) for path, text in texts.items()}
     assert dict(list_tree(spark, root).collect()) == sizes | dict.fromkeys(["A/", "A/../", "A/../../"])
     assert b"123" in read_tree(Path(root.removeprefix("file:"))).values()
+
+
+def test_headers_are_read_without_handing_the_records_to_python(spark, monkeypatch):
+    chooser, sent = random.Random(2), []
+
+    def recording(frame, *arguments):
+        sent.extend(len(cell) for row in frame.collect() for cell in row if isinstance(cell, bytes | bytearray))
+        return map_records(frame, *arguments)
+
+    def header_of(text):
+        return next(filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))), [])
+
+    monkeypatch.setattr("samplegate.sources.folders.map_records", recording)
+    texts = {f"odd{number}": "".join(chooser.choices('"",,\r\n\ufeffaé ', k=number % 15)) for number in range(1500)}
+    texts |= {"long": '\ufeff\r\n"a\n""b",c\r\n' + "1,2\n" * 300_000, "wide": '"a""b",' * 10_000 + "\n1"}
+    expected = [(path, header_of(text)) for path, text in texts.items()]
+    assert_same_rows(read_csv_headers(files(spark, **texts, nothing=None)), [*expected, ("nothing", [])])
+    assert sum(sent) < 100_000 and max(sent) <= 1024
