@@ -2,19 +2,33 @@
 
 ``from_json`` is too lenient to vouch for an archive: it turns numbers into text, ignores what follows
 the document and keeps both values of a repeated key. Documents are parsed strictly inside tasks instead.
+A large one is streamed, and Spark then settles its repeated keys and whether it is well-formed.
 """
 
 import json
+import os
+import re
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from samplegate.operators.frames import lookup, union_all
 from samplegate.runtime.scratch import materialize
 from samplegate.sources.folders import decode_files
+from samplegate.sources.json_scanner import JsonScanner
 from samplegate.sources.tables import text_fields
 from samplegate.template import ENTRY_COLUMNS
 
+MAX_BYTES_AT_ONCE = 2 << 20
+
+_FIELDS = f"{text_fields(ENTRY_COLUMNS)}, problem string, study_no bigint, place bigint"
+_NO_STUDIES, _NO_IDS = "Not an object of studies", "An entry is not an array of ids"
+_NO_TEXT = "An escape stands for half a surrogate pair"
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
+
 
 class RegistryDocuments(NamedTuple):
     """Parsed documents, each known by its ``path``.
@@ -29,12 +43,18 @@ class RegistryDocuments(NamedTuple):
     malformed: DataFrame
 
 
-def read_registry_documents(files: DataFrame, root: str | None = None) -> RegistryDocuments:
+def read_registry_documents(
+    files: DataFrame, root: str | None = None, max_bytes_at_once: int = MAX_BYTES_AT_ONCE
+) -> RegistryDocuments:
     """Parse every document once. Nothing is loaded from a malformed one.
 
     ``files`` has a ``path`` under ``root`` or, without a root, a ``path`` and its ``content``.
+    ``max_bytes_at_once`` sets the memory of a task, and changes at most the wording of a ``problem``.
     """
-    parsed = materialize(decode_files(files, root, _records, f"{text_fields(ENTRY_COLUMNS)}, problem string"))
+    records = materialize(decode_files(files, root, partial(_records, max_bytes_at_once=max_bytes_at_once), _FIELDS))
+    parsed, streamed = records.where("place IS NULL").drop("study_no", "place"), records.where("place IS NOT NULL")
+    if streamed.count():
+        parsed = union_all([parsed, _settled(streamed)])
     return RegistryDocuments(
         entries=parsed.where("sample_id IS NOT NULL").drop("problem"),
         studies=parsed.where("sample_id IS NULL AND problem IS NULL").select("path", "study"),
@@ -42,27 +62,85 @@ def read_registry_documents(files: DataFrame, root: str | None = None) -> Regist
     )
 
 
-def _records(stream: BinaryIO) -> Iterator[tuple]:
+def _settled(streamed: DataFrame) -> DataFrame:
+    """The records of streamed documents as if each were parsed whole: a repeated key has its last value."""
+    heads = streamed.where("sample_id IS NULL").groupBy("path", "study")
+    last_studies = materialize(heads.agg(F.max("study_no").alias("study_no")))
+    current = lookup(streamed, last_studies, last_studies.columns, "left_semi", match_nulls=True)
+    last = F.max(F.struct("place", "global_sample_id", "clinical_id", "problem")).alias("member")
+    key = ["path", "study", "sample_id"]
+    standing = materialize(current.groupBy(*key).agg(last).select(*key, "member.*"))
+    faults = standing.where("problem IS NOT NULL").groupBy("path")
+    problems = materialize(faults.agg(F.max_by("problem", "place").alias("problem")))
+    return union_all([standing.join(problems, "path", "left_anti").drop("place"), problems])
+
+
+def _records(stream: BinaryIO, max_bytes_at_once: int = MAX_BYTES_AT_ONCE) -> Iterator[tuple]:
+    n_bytes = stream.seek(0, os.SEEK_END)
+    stream.seek(0)
+    return _whole_records(stream) if n_bytes <= max_bytes_at_once else _streamed_records(stream)
+
+
+def _whole_records(stream: BinaryIO) -> Iterator[tuple]:
     try:
         document = _parse(stream.read().decode())
     except (ValueError, RecursionError) as error:
-        yield None, None, None, None, str(error)
+        yield None, None, None, None, str(error), None, None
         return
     for study, samples in document.items():
-        yield study, None, None, None, None
+        yield study, None, None, None, None, None, None
         for sample_id, ids in samples.items():
             global_sample_id, clinical_id, *_ = *ids, None, None
-            yield study, sample_id, global_sample_id, clinical_id, None
+            yield study, sample_id, global_sample_id, clinical_id, None, None, None
+
+
+def _streamed_records(stream: BinaryIO) -> Iterator[tuple]:
+    place = 0
+    try:
+        for place, member in enumerate(_members(JsonScanner(stream))):
+            yield *member, place
+    except (ValueError, RecursionError) as error:
+        yield None, None, None, None, str(error), None, place + 1
+
+
+def _members(scanner: JsonScanner) -> Iterator[tuple]:
+    """Every study and entry as it comes. A fault goes with its member, since a later one may still replace that."""
+    if scanner.peek() != "{":
+        raise ValueError(_NO_STUDIES)
+    for study_no, study in enumerate(scanner.keys()):
+        if _SURROGATE.search(study):
+            raise ValueError(_NO_TEXT)
+        if scanner.peek() != "{":
+            scanner.value()
+            yield study, None, None, None, _NO_STUDIES, study_no
+            continue
+        yield study, None, None, None, None, study_no
+        for sample_id in scanner.keys():
+            yield study, *_entry(sample_id, scanner.value()), study_no
+    if scanner.peek():
+        raise ValueError("Extra data")
+
+
+def _entry(sample_id: str, ids: object) -> tuple:
+    if _SURROGATE.search(sample_id):
+        return None, None, None, _NO_TEXT
+    if not _are_ids(ids):
+        return sample_id, None, None, _NO_IDS
+    if _SURROGATE.search("".join(filter(None, ids))):
+        return sample_id, None, None, _NO_TEXT
+    return sample_id, *(*ids, None, None)[:2], None
+
+
+def _are_ids(ids: object) -> bool:
+    return isinstance(ids, list) and all(one is None or isinstance(one, str) for one in ids)
 
 
 def _parse(text: str) -> dict[str, dict[str, list[str | None]]]:
     document = json.loads(text)
     if not isinstance(document, dict) or not all(isinstance(study, dict) for study in document.values()):
-        raise ValueError("Not an object of studies")
-    for samples in document.values():
-        for ids in samples.values():
-            if not isinstance(ids, list) or not all(one is None or isinstance(one, str) for one in ids):
-                raise ValueError("An entry is not an array of ids")
+        raise ValueError(_NO_STUDIES)
+    if not all(_are_ids(ids) for samples in document.values() for ids in samples.values()):
+        raise ValueError(_NO_IDS)
     if "\\ud" in text or "\\uD" in text:
         # An escape for half a surrogate pair parses but is no text; encoding it raises.
         json.dumps(document, ensure_ascii=False).encode()

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from samplegate.runtime.files import Folder
 from samplegate.runtime.scratch import scratch_path
-from samplegate.runtime.tasks import map_records
 from samplegate.sources.delimited import CSV_DIALECT
+from samplegate.sources.folders import map_contents
 from samplegate.sources.tables import Tables
 
 
@@ -55,13 +55,13 @@ def _unpack(files: DataFrame, purpose: str) -> str:
     folder = Folder(files.sparkSession, root)
     folder.make_folder()
 
-    def write(records: Iterator[tuple]) -> Iterator[tuple]:
-        for path, content in records:
-            folder.make_folder_of(path)
-            if not path.endswith("/"):
-                with folder.writing(path) as stream:
-                    stream.write(content or b"")
-            yield (path,)
+    def write(pieces: Iterator[bytes], path: str) -> Iterator[tuple]:
+        folder.make_folder_of(path)
+        if not path.endswith("/"):
+            with folder.writing(path) as stream:
+                for piece in pieces:
+                    stream.write(piece)
+        yield (path,)
 
-    map_records(files, write, "path string").write.format("noop").mode("append").save()
+    map_contents(files.toDF("path", "content"), write, "path string").write.format("noop").mode("append").save()
     return root
