@@ -7,7 +7,7 @@ its values are in the collection, as in Fellegi and Sunter (1969). No share of d
 a link's probability is the share of the matches at least as rare that chance cannot account for.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import mul
 
 from pyspark.sql import DataFrame, Window
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from samplegate.functions.text import fold_ascii_case, is_one_of, strip_white_space, to_number
 from samplegate.operators.components import connected_components
 from samplegate.operators.families import with_family
-from samplegate.operators.frames import count_rows, lookup, without_nulls
+from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
 from samplegate.runtime.scratch import materialize
+from samplegate.runtime.tasks import concurrently
 from samplegate.template import LIFE_EVENT_AGES, MISSING_TOKENS
 
 MIN_PROBABILITY = 0.5
@@ -67,9 +68,13 @@ def _match_keys(samples: DataFrame, studies: DataFrame) -> DataFrame:
     known = with_family(without_nulls(samples, "study", "participant_id"), studies)
     profiles = materialize(_profiles(known))
     n_participants = max(profiles.count(), 1)
+
+    def shares_of(fact: str) -> DataFrame:
+        # Stored so that Spark knows its size: a few values are broadcast, and the profiles are not shuffled by them.
+        return materialize(profiles.groupBy(fact).agg((F.count("*") / n_participants).alias(f"{fact}_share")))
+
     facts = profiles
-    for fact in _FACTS:
-        shares = profiles.groupBy(fact).agg((F.count("*") / n_participants).alias(f"{fact}_share"))
+    for fact, shares in zip(_FACTS, concurrently(samples.sparkSession, [partial(shares_of, fact) for fact in _FACTS])):
         facts = lookup(facts, shares, [fact])
     facts = facts.join(_alternative_ids(known, n_participants), "participant_id", "left")
     keys = (
@@ -106,18 +111,25 @@ def _alternative_ids(samples: DataFrame, n_participants: int) -> DataFrame:
         .select("participant_id", fold_ascii_case("text").alias("alternative_id"))
         .distinct()
     )
+    holders = count_rows(ids, ["alternative_id"], "n_holders").selectExpr(
+        "*",
+        "regexp_count(alternative_id, '[0-9]') AS n_digits",
+        "regexp_replace(alternative_id, '[1-9]', '0') AS zeros",
+    )
+    # A block is the id with zeros for its last ``n_free`` digits.
     blocks = (
-        count_rows(ids, ["alternative_id"], "n_holders")
-        .selectExpr("*", "regexp_count(alternative_id, '[0-9]') AS n_digits")
+        materialize(holders)
         .selectExpr("*", "explode(sequence(0, n_digits)) AS n_free")
-        .selectExpr("*", "'[0-9](?!(?:[^0-9]*+[0-9]){' || n_free || '})' AS free_digits")
-        .withColumn("block", F.regexp_replace("alternative_id", F.col("free_digits"), F.lit("0")))
+        .selectExpr("*", "substring_index(zeros, '0', -n_free - 1) AS tail")
+        .selectExpr("*", "left(alternative_id, length(alternative_id) - length(tail)) || tail AS block")
     )
-    crowds = blocks.groupBy("block", "n_free").agg(F.sum("n_holders").alias("n_in_block"))
+    # An id that is alone in a block has a density of zero there, unless the block frees all its digits.
+    matters = F.expr("count(*) > 1 OR bool_or(n_free = n_digits) AS matters")
+    crowds = blocks.groupBy("block", "n_free").agg(F.sum("n_holders").alias("n_in_block"), matters).where("matters")
     # An id's own holders count as one, spread over all its digits, or every match would explain itself.
     density = "(n_in_block - n_holders + int(n_free = n_digits)) / pow(10, n_free)"
     share = F.expr(f"max({density}) / {n_participants} AS alternative_id_share")
-    shares = lookup(blocks, crowds, ["block", "n_free"]).groupBy("alternative_id").agg(share)
+    shares = lookup(blocks, crowds, ["block", "n_free"], "inner").groupBy("alternative_id").agg(share)
     return lookup(ids, shares, ["alternative_id"])
 
 
@@ -129,13 +141,18 @@ def _believable_groups(keys: DataFrame, min_probability: float) -> DataFrame:
     group, stratum = ["evidence", "values"], ["evidence", "rarity"]
     rare = materialize(keys.where("by_chance < 1").withColumn("rarity", F.floor(-F.log10("by_chance"))))
     spans_families = F.expr("count(*) > 1 AND count(*) = count(DISTINCT study_family) AS is_link")
-    groups = rare.groupBy(*group).agg(F.min("participant_id").alias("hub"), spans_families)
-    judged = materialize(lookup(rare, groups.where("is_link"), group))
-
-    strata = judged.groupBy(*stratum).agg(F.sum("by_chance").alias("expected"), F.count("hub").alias("observed"))
+    # Most rare keys have a single holder. Counting their digests rules those out without sorting any values.
+    digested = rare.withColumn("digest", F.xxhash64(*group))
+    repeated = materialize(count_rows(digested, ["digest"]).where("n_rows > 1").select("digest"))
+    shared = materialize(digested.join(repeated, "digest", "left_semi").drop("digest", "by_chance"))
+    groups = shared.groupBy(*group).agg(F.min("participant_id").alias("hub"), spans_families)
+    linked = materialize(lookup(shared, groups.where("is_link"), group, "inner"))
+
+    totals = F.sum("by_chance").alias("expected"), F.count("hub").alias("observed")
+    strata = union_all([rare, linked]).groupBy(*stratum).agg(*totals)
     this_rare = Window.partitionBy("evidence").orderBy(F.desc("rarity"))
     expected, observed = F.sum("expected").over(this_rare), F.sum("observed").over(this_rare)
     # A chance match brings two participants at once, which doubles the variance of their number.
     unexplained = 1 - F.try_divide(expected + _DEVIATIONS * F.sqrt(2 * expected), observed)
     scored = strata.select(*stratum, unexplained.alias("probability"))
-    return lookup(judged.where("is_link"), scored.where(F.col("probability") >= min_probability), stratum, "inner")
+    return lookup(linked, scored.where(F.col("probability") >= min_probability), stratum, "inner")

@@ -13,6 +13,7 @@ from tests.bruteforce.data import group, values
 from tests.bruteforce.files import is_number
 from tests.builders import rows_of, sample, submission
 from tests.compare import assert_same_rows
+from tests.costs import costs_of
 
 
 def test_participant_counts_are_within_five_percent(spark, collection):
@@ -182,3 +183,13 @@ def test_feature_shifts_agree_with_the_full_contingency_table(spark, make_tables
     assert found.z_score == pytest.approx(((chi_squared / 3) ** (1 / 3) - 1 + 2 / 27) / (2 / 27) ** 0.5, abs=1e-3)
     assert found.shift == pytest.approx(sum(abs(new / 12 - old / 45) for new, old in table.values()) / 2, abs=1e-6)
     assert (found.n_batch, found.n_history, found.excess_value) == (12, 45, "Control")
+
+
+def test_ids_and_keys_that_nobody_shares_are_ruled_out_early(make_tables, tmp_path):
+    chooser = random.Random(7)
+    people = [sample(person, alternative_id1=f"BB-{chooser.randrange(10**20):020d}") for person in range(2000)]
+    twin = sample(1, study="ELM", alternative_id1=people[1]["alternative_id1"])
+    folder = make_tables(master_samples=[*people, twin]).folder
+    costs = costs_of(estimates.link_participants_across_studies, folder, tmp_path)
+    assert sorted(row[:2] for row in costs.rows) == [["ASH_000001", "ASH_000001"], ["ASH_000001", "ELM_000001"]]
+    assert costs.shuffled_records < 65 * len(people)
