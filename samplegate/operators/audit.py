@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplegate.operators.cleaning import flag_excluded, with_corrections
+from samplegate.operators.cleaning import excluded_ids, flag_excluded, with_corrections
 from samplegate.operators.conflicts import columns_for_reports, repeated_replicates
 from samplegate.operators.families import with_family
-from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
+from samplegate.operators.frames import count_rows, lookup, sieve, union_all, without_nulls
 from samplegate.operators.pools import OWNER, combined_rows, history_part, submitted_part
 from samplegate.operators.reconciliation import IN_SCOPE, registry_verdicts, unmatched_rows
 from samplegate.operators.rules import ERRORS, MANIFEST_GROUP_RULES, RowRule, first_error, row_rules
@@ -30,8 +30,13 @@ def clean_pool(
     pool: DataFrame, exclusion_lines: DataFrame, corrections: DataFrame, studies: DataFrame, compared: Sequence[str]
 ) -> DataFrame:
     """The columns that the audit needs, with corrections applied and excluded rows marked ``is_excluded``."""
-    flagged = flag_excluded(pool.select(*OWNER, *audited_columns(compared)), exclusion_lines)
-    return with_family(with_corrections(flagged, corrections).drop("old_clinical_id"), studies, "own_family")
+    samples, key = pool.select(*OWNER, *audited_columns(compared)), ["global_sample_id"]
+    listed = excluded_ids(exclusion_lines).select(*key).union(corrections.select(*key))
+    patched = with_corrections(flag_excluded(sieve(samples, listed, key), exclusion_lines), corrections)
+    unlisted = sieve(samples, listed, key, "left_anti").selectExpr(
+        "*", "false AS is_excluded", "'unchanged' AS outcome"
+    )
+    return with_family(patched.drop("old_clinical_id").unionByName(unlisted), studies, "own_family")
 
 
 def pool_findings(cleaned: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.ids import ReplicateOrder, replicate_sort_key, study_of_participant
 from samplegate.functions.spans import is_mixed, span_of
 from samplegate.functions.text import text_array, to_number
-from samplegate.operators.frames import lookup, union_all, without_nulls
+from samplegate.operators.frames import lookup, sieve, union_all, without_nulls
 from samplegate.operators.ordering import with_rank
 from samplegate.operators.pools import OWNER, combined_rows, pooled_tally, submitted_part
 from samplegate.runtime.scratch import materialize
@@ -63,7 +63,7 @@ def repeated_replicates(pool: DataFrame, conflicts: DataFrame) -> DataFrame:
     """
     person = ["study_family", "participant_id"]
     conflicted = conflicts.select(*OWNER, "participant_id").distinct()
-    samples = lookup(pool, conflicts.select(*person).distinct(), person, "left_semi")
+    samples = lookup(sieve(pool, conflicts, person), conflicts.select(*person).distinct(), person, "left_semi")
     repeats = pooled_tally(samples, ["participant_id", "replicate_no"], {}).where("n_rows > 1")
     repeaters = repeats.selectExpr(*person, "submission_id AS source").distinct()
     # A repeat counts whether the submission takes part in it or it lies in the history alone.

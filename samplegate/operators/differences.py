@@ -26,8 +26,8 @@ def edited_rows(submissions: DataFrame, rows: DataFrame, workbooks: Workbooks) -
     )
     # The stamps are the same in every original row, so a working row with other stamps pairs with none.
     content = _fingerprint([column for column in MANIFEST_COLUMNS if column not in STAMPED_COLUMNS])
-    working = rows.join(sources, "submission_id").withColumn(
-        "fingerprint", F.when(F.expr("manifest_id = mid AND filename = name"), content)
+    working = rows.withColumn("fingerprint", content).join(sources, "submission_id").withColumn(
+        "fingerprint", F.expr("IF(manifest_id = mid AND filename = name, fingerprint, NULL)")
     )
     originals = workbooks.rows.withColumn("fingerprint", content)
     return _pair_rows(sources, working, "submission_id", originals, ["path"]).selectExpr(

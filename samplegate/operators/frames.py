@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -23,6 +25,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """All ``rows`` whose keys are in ``table``, null matching null, and a few others, without shuffling them.
+
+    This is a Bloom filter of at most 4 MB of bits, to put before a join that few rows will match. A larger
+    ``table`` only lets more other rows through. With ``how`` as ``left_anti``, it gives the rows held back.
+    """
+    digest = f"xxhash64({', '.join(f'CAST({key} AS string)' for key in keys)})"
+    word = f"pmod({digest}, {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48))
+    words = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
 def without_nulls(frame: DataFrame, *columns: str) -> DataFrame:
     """Like ``dropna``, but as a filter that reaches the scan."""
     return frame.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))

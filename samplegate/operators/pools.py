@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from samplegate.functions.spans import merge_spans
 from samplegate.operators.families import with_family
-from samplegate.operators.frames import lookup, union_all
+from samplegate.operators.frames import lookup, sieve, union_all
 from samplegate.runtime.scratch import materialize
 
 OWNER = ("study_family", "submission_id")
@@ -48,6 +48,8 @@ def combined_rows(pool: DataFrame, wanted: DataFrame, keys: Sequence[str] = ())
 
     ``wanted`` has ``study_family``, ``submission_id`` and ``keys``; further columns are carried along.
     """
+    if keys:
+        pool = sieve(pool, wanted, ["study_family", *keys])
     own = submitted_part(pool).join(wanted, [*OWNER, *keys])
     shared = history_part(pool).drop("submission_id").join(wanted, ["study_family", *keys])
     return own.unionByName(shared)
@@ -68,11 +70,13 @@ def pooled_tally(
     own figures are kept as ``history_{name}``. The history's groups follow with a null ``submission_id``:
     what holds for them holds for every submission of the family.
     """
-    own = tally(submitted_part(pool), [*OWNER, *keys], spans, weight)
-    shared = tally(history_part(pool), ["study_family", *keys], spans, weight)
+    # Structs are equal even where they hold nulls, so the history's tally is joined without another shuffle.
+    grouped = pool.withColumn("_group", F.struct("study_family", *keys))
+    own = tally(submitted_part(grouped), ["_group", "submission_id"], spans, weight)
+    shared = tally(history_part(grouped), ["_group"], spans, weight)
     earlier = shared.withColumnsRenamed({name: f"history_{name}" for name in ("n_rows", *spans)})
     merged = {name: merge_spans(name, f"history_{name}") for name in spans}
-    together = lookup(own, earlier, ["study_family", *keys], match_nulls=True).withColumns(
+    together = own.join(earlier, "_group", "left").withColumns(
         {"n_rows": F.expr("n_rows + coalesce(history_n_rows, 0)"), **merged}
     )
-    return union_all([together, shared])
+    return union_all(part.select("_group.*", "*").drop("_group") for part in (together, shared))

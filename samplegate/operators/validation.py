@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.labels import per_label
 from samplegate.functions.spans import digest_span_of, is_mixed, span_of
 from samplegate.functions.text import text_array
-from samplegate.operators.frames import count_rows, lookup, union_all
+from samplegate.operators.frames import count_rows, lookup, sieve, union_all
 from samplegate.operators.headers import header_faults
 from samplegate.operators.pools import OWNER, pooled_tally, submitted_part, tally
 from samplegate.operators.rules import (
@@ -70,8 +70,7 @@ def group_findings(rows: DataFrame, keys: Sequence[str], rules: Sequence[GroupRu
     """Evaluate all group rules in one aggregation, within the manifests that ``keys`` tell apart."""
     members, group = _memberships(rows, keys, rules), [*_GROUP, *keys]
     broken = _broken_groups(tally(members, group, {"span": digest_span_of("determined")}, "n_rows"), rules)
-    at_fault = lookup(members, broken.select(*group), group, "left_semi", match_nulls=True)
-    return _per_competing_value(at_fault, keys, rules)
+    return _per_competing_value(_members_of(members, broken, group), keys, rules)
 
 
 def pooled_group_findings(pool: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
@@ -82,7 +81,7 @@ def pooled_group_findings(pool: DataFrame, rules: Sequence[GroupRule]) -> DataFr
     """
     members, group = _memberships(pool, OWNER, rules), [*_GROUP, *OWNER]
     broken = _broken_groups(pooled_tally(members, _GROUP, {"span": span_of("determined")}, "n_rows"), rules)
-    own = lookup(members, broken.select(*group), group, "left_semi", match_nulls=True)
+    own = _members_of(members, broken, group)
     against_history = submitted_part(broken).where(F.isnotnull("history_span") & ~is_mixed("history_span"))
     earlier = against_history.selectExpr(*group, "history_span.low.value AS determined", "history_n_rows AS n_rows")
     return _per_competing_value(union_all([own, earlier]), OWNER, rules)
@@ -152,6 +151,10 @@ def _broken_groups(groups: DataFrame, rules: Sequence[GroupRule]) -> DataFrame:
     return materialize(groups.where(is_mixed("span") | (must_be_unique & (F.col("n_rows") > 1))))
 
 
+def _members_of(members: DataFrame, broken: DataFrame, group: Sequence[str]) -> DataFrame:
+    return lookup(sieve(members, broken, group), broken.select(*group), group, "left_semi", match_nulls=True)
+
+
 def _per_competing_value(members: DataFrame, keys: Sequence[str], rules: Sequence[GroupRule]) -> DataFrame:
     values = members.groupBy(*keys, *_GROUP, F.col("determined").alias("competing_value"))
     return _named(values.agg(F.sum("n_rows").alias("n_rows")), keys, rules, "competing_value")
