@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplegate.operators.components import connected_components
-from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
+from samplegate.operators.frames import count_rows, lookup, sieve, union_all, without_nulls
 from samplegate.runtime.scratch import materialize
 from samplegate.runtime.tasks import map_records
 from samplegate.template import ENTRY_COLUMNS
@@ -47,7 +47,7 @@ def per_id(entries: DataFrame) -> DataFrame:
 def decide(claims: DataFrame, registry: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
     """Fill in the facts that ``claims`` depend on, and add whether their request ``is_rejected``."""
     pending = materialize(claims.select(*CLAIM_COLUMNS, F.lit(False).alias("is_rejected")))
-    claimed = lookup(per_id(registry), pending.select(*_ID).distinct(), _ID, "left_semi")
+    claimed = lookup(sieve(per_id(registry), pending, _ID), pending.select(*_ID).distinct(), _ID, "left_semi")
     held = materialize(claimed.select(*ENTRY_COLUMNS).distinct())
     decided, backlog = [], []
     while True:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samplegate.functions.labels import first_label
 from samplegate.functions.text import strip_white_space
-from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
+from samplegate.operators.frames import count_rows, lookup, sieve, union_all, without_nulls
 
 _SAMPLE = ["global_sample_id"]
 
@@ -31,14 +31,17 @@ def flag_excluded(samples: DataFrame, exclusion_lines: DataFrame) -> DataFrame:
     return listed.withColumn("is_excluded", F.isnotnull("n_listed")).drop("n_listed")
 
 
-def with_disposition(samples: DataFrame, exclusion_lines: DataFrame) -> DataFrame:
+def with_disposition(samples: DataFrame, exclusion_lines: DataFrame, sheet: DataFrame | None = None) -> DataFrame:
     """Add ``disposition``: ``excluded``, ``exempt`` or ``kept``.
 
     When a tube got two ids, the registry may have kept the one that the manifest dropped. The other
     samples of a participant who lost one are therefore exempt from the registry check, and only from it.
+    If ``samples`` are only some rows of a ``sheet``, that tells who lost one.
     """
     flagged = flag_excluded(samples, exclusion_lines)
-    affected = flagged.where("is_excluded").selectExpr("participant_id", "true AS lost_a_sample").distinct()
+    suspects = sieve(samples if sheet is None else sheet, excluded_ids(exclusion_lines), _SAMPLE)
+    lost = flag_excluded(suspects, exclusion_lines).where("is_excluded")
+    affected = lost.selectExpr("participant_id", "true AS lost_a_sample").distinct()
     disposition = first_label({"excluded": "is_excluded", "exempt": "lost_a_sample"}, otherwise="kept")
     marked = lookup(flagged, affected, ["participant_id"]).withColumn("disposition", disposition)
     return marked.drop("is_excluded", "lost_a_sample")

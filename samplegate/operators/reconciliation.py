@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from samplegate.functions.ids import has_bad_characters, has_wrong_prefix, in_study_spelling
 from samplegate.functions.labels import first_label, per_label
 from samplegate.operators.families import linked_studies, with_family
-from samplegate.operators.frames import count_rows, lookup, union_all, without_nulls
+from samplegate.operators.frames import count_rows, lookup, sieve, union_all, without_nulls
 
 # A linked study answers only for its own rows; any other study for all rows it is given.
 IN_SCOPE = "checked_as = study_family OR checked_as = study"
@@ -150,17 +150,25 @@ def registry_gaps(kept: DataFrame, master: DataFrame, studies: DataFrame, regist
     )
 
 
+def samples_at_risk(samples: DataFrame, studies: DataFrame, changes: DataFrame) -> DataFrame:
+    """All samples whose entry one of the ``changes`` deletes, and a few others, without shuffling ``samples``."""
+    deleted = changes.where("NOT is_addition").select("study", "sample_id")
+    as_linked = deleted.withColumnRenamed("study", "study_family").join(linked_studies(studies), "study_family")
+    return sieve(samples, union_all([deleted, as_linked]), deleted.columns)
+
+
 def lost_confirmations(kept: DataFrame, studies: DataFrame, registry: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``kept`` master samples that ``registry`` confirms but would not after ``changes``, and who is to blame.
 
     Only an entry that gets deleted can stop confirming a sample, so only the samples of those are compared.
     """
-    fates = changes.groupBy(F.col("study").alias("study_family"), "sample_id").agg(
+    deleted = changes.where("NOT is_addition").select("study", "sample_id")
+    fates = sieve(changes, deleted, deleted.columns).groupBy(F.col("study").alias("study_family"), "sample_id").agg(
         F.expr("min_by(request_id, turn) FILTER (WHERE NOT is_addition) AS removed_by"),
         F.expr("max_by(IF(is_addition, struct(request_id, global_sample_id, clinical_id), NULL), turn) AS final_entry"),
     )
     samples = lookup(with_family(kept, studies), fates, ["study_family", "sample_id"], "inner")
-    confirmed = with_mismatch(samples, registry).where("cause IS NULL")
+    confirmed = with_mismatch(samples, sieve(registry, deleted, deleted.columns)).where("cause IS NULL")
     afterwards = confirmed.withColumnRenamed("final_entry", "entry").withColumn("cause", _mismatch("study"))
     ids = ["study", "sample_id", "manifest_id", "global_sample_id", "clinical_id"]
     affected = without_nulls(afterwards, "cause").selectExpr(*ids, _GAP, "removed_by", "entry.request_id AS readded_by")

@@ -55,14 +55,16 @@ def unregistered_studies(spark: SparkSession, folder: str) -> DataFrame:
 def master_registry_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Where the cleaned master sheet and the registry disagree, in both directions."""
     tables = Tables(spark, folder)
-    return reconciliation.registry_gaps(_kept(tables), tables.master_samples, tables.studies, tables.id_registry)
+    kept = _kept(tables, tables.master_samples)
+    return reconciliation.registry_gaps(kept, tables.master_samples, tables.studies, tables.id_registry)
 
 
 def registry_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the whole log: the master samples that the registry would no longer confirm, and by whose request."""
     tables = Tables(spark, folder)
     changes = _dry_run(tables).changes
-    return reconciliation.lost_confirmations(_kept(tables), tables.studies, tables.id_registry, changes)
+    kept = _kept(tables, reconciliation.samples_at_risk(tables.master_samples, tables.studies, changes))
+    return reconciliation.lost_confirmations(kept, tables.studies, tables.id_registry, changes)
 
 
 def registry_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,9 +161,9 @@ def export_registry_json(spark: SparkSession, folder: str) -> DataFrame:
     return read_exported_entries(spark, exported.path("documents"))
 
 
-def _kept(tables: Tables) -> DataFrame:
-    """The master's rows that are neither excluded nor exempt, with their clinical ids corrected."""
-    kept = with_disposition(tables.master_samples, tables.exclusion_lines).where("disposition = 'kept'")
+def _kept(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Those of the master's ``rows`` that are neither excluded nor exempt, with their clinical ids corrected."""
+    kept = with_disposition(rows, tables.exclusion_lines, tables.master_samples).where("disposition = 'kept'")
     return with_corrections(kept, tables.id_corrections)
 
 

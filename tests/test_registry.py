@@ -5,12 +5,14 @@ from samplegate.operators.archives import Archives
 from samplegate.operators.replay import answer_requests
 from samplegate.operators.requests import Requests
 from samplegate.plans.registry import Registry
+from samplegate.queries.registry import registry_change_impact
 from samplegate.runtime.tasks import map_records
 from samplegate.sources.tables import Tables
 from tests.bruteforce import EXPECTED, Data
 from tests.bruteforce.registry import initial_state, removal_targets, replay
-from tests.builders import addition, moment, removal
+from tests.builders import addition, entry_of, moment, removal, sample
 from tests.compare import assert_same_rows, read_tree
+from tests.costs import costs_of
 
 
 def entry(sample_id, global_id=None, study="ASH"):
@@ -157,3 +159,16 @@ def test_restoring_twice_is_restoring_once_and_keeps_the_earlier_state(messy, ou
 def test_a_missing_registry_is_an_error(spark, out):
     with pytest.raises(FileNotFoundError):
         Registry(spark, out).entries()
+
+
+def test_a_dry_run_shuffles_only_the_samples_and_entries_that_it_touches(make_tables, tmp_path):
+    master = [*map(sample, range(3000)), sample(2, replicate=2)]
+    tables = make_tables(
+        master_samples=master,
+        id_registry=list(map(entry_of, master)),
+        id_requests=[removal(1, "ASH", "T1-1", "T2-1")],
+        exclusion_lines=[{"line_text": "ASH_000002_s2"}],
+    )
+    costs = costs_of(registry_change_impact, tables.folder, tmp_path)
+    assert costs.rows == [["ASH", "T1-1", "m1", "ASH_000001_s1", "0001", "not_registered", 1, None, 1]]
+    assert costs.shuffled_records < len(master) / 10
